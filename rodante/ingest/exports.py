@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 RAW_TABLE = "RAW_REGISTRATIONS"
 QUARANTINE_TABLE = "REJECTED_LINES"
 LOAD_LOG_TABLE = "LOAD_LOG"
+LOAD_LOG_SCHEMA = (
+    "file_name string, usable boolean, loaded_rows bigint, rejected_lines bigint, blank_lines bigint, "
+    "missing_required string"
+)
 
 
 def read_export(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> DataFrame:

@@ -68,15 +68,19 @@ def _descriptions(members: DataFrame, brand_sheet: DataFrame) -> Measured:
     return materialize(numbered.select("id", *_FORMS, "facts", "is_listed", "commonest.*"))
 
 
-def _leaders_but_for_one_attribute(descriptions: DataFrame) -> DataFrame:
-    """Edges to the description that dominates all those with the same other six attributes."""
-    blocks = [
-        F.struct(
-            fingerprint(F.lit(form), *[other for other in _FORMS if other != form]).alias("block"),
-            F.col(form).isNotNull().alias("is_stated"),
-        )
-        for form in _FORMS
-    ]
+def _block_leaders(descriptions: DataFrame) -> DataFrame:
+    """Edges to the description that dominates all those with the same other six attributes.
+
+    A brand has many models, so these are also blocked by their sorted letters, which swapped
+    letters don't change.
+    """
+
+    def block(form: str, remainder: Column) -> Column:
+        others = [other for other in _FORMS if other != form]
+        return F.struct(fingerprint(remainder, *others).alias("block"), F.col(form).isNotNull().alias("is_stated"))
+
+    sorted_letters = F.array_join(F.sort_array(F.split("modelo_form", "")), "")
+    blocks = [block("modelo_form", sorted_letters), *[block(form, F.lit(form)) for form in _FORMS]]
     blocked = descriptions.select(F.col("id").alias("a"), "facts", F.inline(F.array(*blocks)))
     leaders = (
         blocked.where("is_stated")
@@ -125,7 +129,7 @@ def _followers(descriptions: Measured, usage: DataFrame) -> DataFrame:
     named = descriptions.frame.where(F.col("modelo_form").isNotNull())
     candidates = union_all([
         lookup(usage.withColumnRenamed("id", "a"), prevailing.select("categoria", "b"), ["categoria"]),
-        _leaders_but_for_one_attribute(descriptions.frame),
+        _block_leaders(descriptions.frame),
         one_slip_edges(named, "id", "modelo_form", within=[form for form in _FORMS if form != "modelo_form"]),
     ])
     pairs = (

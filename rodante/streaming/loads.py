@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rodante.incremental.current_records import CurrentRecords
 from rodante.incremental.growing_star import GrowingStar
-from rodante.ingest.exports import LOAD_LOG_TABLE, QUARANTINE_TABLE, RAW_TABLE, Delivery
+from rodante.ingest.exports import LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, QUARANTINE_TABLE, RAW_TABLE, Delivery
 from rodante.operators.dimension import POSITION
-from rodante.operators.sizing import materialize
+from rodante.operators.sizing import materialize, small_frame
 from rodante.plans.star import FACT, KEYS, describe_facts
 from rodante.registry.fields import TECHNOLOGY, VEHICLE
 from rodante.registry.readings import reading
@@ -48,8 +48,8 @@ class CsvIngest(StreamJob):
         self._log.append(delivery.load_log(just_loaded), batch)
 
     def read(self) -> DataFrame:
-        """The load log: a row per file."""
-        return self._log.read()
+        """The load log: a row per file that has arrived."""
+        return self._log.read() if self._log.exists() else small_frame(self.spark, [], LOAD_LOG_SCHEMA)
 
 
 class StarLoad(StreamJob):

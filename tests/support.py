@@ -1,14 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rodante import settings
 from rodante.operators.sizing import small_frame
@@ -79,6 +82,20 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_write(path_part: str) -> Iterator[None]:
+    """Make Parquet writes fail wherever the path holds this text."""
+    real_write = DataFrameWriter.parquet
+
+    def write(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        if path_part in path:
+            raise OSError("a failure made up for the test")
+        real_write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write):
+        yield
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -124,3 +141,45 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     found, wanted = _without_zones(actual.toArrow()), _without_zones(run_sql(statement, data_dir))
     assert found.schema == wanted.schema, (found.schema, wanted.schema)
     assert_rows(found, wanted)
+
+
+def edit_distance(left: str, right: str) -> int:
+    """Levenshtein distance, the slow and obvious way."""
+    previous = list(range(len(right) + 1))
+    for row, letter in enumerate(left, start=1):
+        current = [row]
+        for column, other in enumerate(right, start=1):
+            current.append(min(previous[column] + 1, current[-1] + 1, previous[column - 1] + (letter != other)))
+        previous = current
+    return previous[-1]
+
+
+def connected_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """Connected components, the slow and obvious way."""
+    group_of = {node: frozenset([node]) for node in nodes}
+    for left, right in edges:
+        merged = group_of[left] | group_of[right]
+        group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
+@contextmanager
+def checks_in_background(request, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """Start `check` for every selected case of the requesting module, and give a way to await each.
+
+    Small Spark jobs spend their time being planned and scheduled, so they overlap well.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    try:
+        yield lambda **case: running[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
