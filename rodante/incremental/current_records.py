@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup
 from rodante.operators.rows import last_per_key
-from rodante.operators.sizing import Measured, materialize
+from rodante.operators.sizing import materialize
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
-from rodante.session import concurrently
+from rodante.session import together
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.loaded_table import LoadedTable
 
@@ -79,7 +79,7 @@ class CurrentRecords:
             self.uncoded.append(uncoded.withColumn("delivery", F.lit(delivery)), load)
 
         with exclusive_lease(self._spark, self._target):
-            concurrently(self._spark, lambda step: step(), [apply_coded, set_aside_uncoded])
+            together(self._spark, apply_coded, set_aside_uncoded)
 
     def changes(self, rows: DataFrame, delivery: int, replaced_fields: Sequence[str] = ()) -> Changes:
         """What a delivery would change, with the `replaced_fields` of the rows that it displaces."""
@@ -88,7 +88,7 @@ class CurrentRecords:
         if not self._records.exists():
             return Changes(challengers.withColumn("replaced", F.when(F.lit(False), details)), 0)
 
-        offered: Measured = materialize(challengers)
+        offered = materialize(challengers)
         stored = self.read().select("record_code", details.alias("replaced"))
         incumbents = lookup(stored, offered.select("record_code"), ["record_code"], "left_semi")
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])

@@ -1,9 +1,10 @@
 """Loading the registry's CSV exports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodante.errors import require_columns
@@ -12,15 +13,16 @@ from rodante.operators.dimension import POSITION
 from rodante.operators.rows import cells
 from rodante.operators.sizing import Measured, materialize
 from rodante.registry.fields import EXPORT_LAYOUT, FIELDS, REQUIRED
-from rodante.session import concurrently
+from rodante.session import together
 from rodante.sources import deliveries
-from rodante.sources.csv_files import read_csv, with_file_position
+from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import replace_table, table_location
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "RAW_REGISTRATIONS"
 QUARANTINE_TABLE = "REJECTED_LINES"
+UNUSABLE_FILES_TABLE = "UNUSABLE_FILES"
 LOAD_LOG_TABLE = "LOAD_LOG"
 LOAD_LOG_SCHEMA = (
     "file_name string, usable boolean, loaded_rows bigint, rejected_lines bigint, blank_lines bigint, "
@@ -28,24 +30,26 @@ LOAD_LOG_SCHEMA = (
 )
 
 
-def read_export(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> DataFrame:
+def _headers_by_field(headers: Sequence[str]) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for index, header in enumerate(headers):
+        # Spark tells repeated headers apart by appending the column's index.
+        for spelling in (header, header.removesuffix(str(index))):
+            if spelling in EXPORT_LAYOUT.field_by_header:
+                found.setdefault(EXPORT_LAYOUT.field_by_header[spelling], header)
+    require_columns(found, REQUIRED)
+    return found
+
+
+def read_export(files: CsvFiles) -> DataFrame:
     """One export, in one file or several with the same header, as `row_ord` and the 20 fields.
 
     Columns are found by header, in any order; the first of two counts, and optional ones may be
     absent. Raises `MissingColumnsError` if a required one is.
     """
-    scan = read_csv(spark, path, separator, multi_line)
-    header_of: dict[str, str] = {}
-    for index, header in enumerate(scan.columns):
-        # Spark tells repeated headers apart by appending the column's index.
-        for spelling in (header, header.removesuffix(str(index))):
-            if spelling in EXPORT_LAYOUT.field_by_header:
-                header_of.setdefault(EXPORT_LAYOUT.field_by_header[spelling], header)
-    require_columns(header_of, REQUIRED)
-
-    absent = F.lit(None).cast("string")
+    header_of, absent = _headers_by_field(files.headers), F.lit(None).cast("string")
     values = [(F.col(f"`{header_of[name]}`") if name in header_of else absent).alias(name) for name in FIELDS]
-    return with_file_position(scan, POSITION).select(POSITION, *values)
+    return files.in_order(POSITION).select(POSITION, *values)
 
 
 @dataclass(frozen=True)
@@ -112,11 +116,14 @@ def load_records(delivery: Delivery, warehouse: str) -> DataFrame:
     return stored
 
 
-def load_delivery(lines: DataFrame, warehouse: str) -> DataFrame:
-    """Store a delivery's records, bad lines and load log. Returns the stored records."""
-    delivery = Delivery.of(lines)
-    steps = [load_records, quarantine_bad_lines]
-    return concurrently(lines.sparkSession, lambda step: step(delivery, warehouse), steps)[0]
+def report_problems(delivery: Delivery, warehouse: str) -> None:
+    """Store the bad lines and the unusable files, each with what is wrong with it."""
+    unusable = delivery.headers.frame.where("NOT usable").select("file_name", "missing_required", "data_lines")
+    together(
+        unusable.sparkSession,
+        lambda: quarantine_bad_lines(delivery, warehouse),
+        lambda: replace_table(unusable, table_location(warehouse, UNUSABLE_FILES_TABLE)),
+    )
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def category_families(rows: DataFrame) -> DataFrame:
     # Nodes are known by their first row. If a model and a subcategory share it, they are linked anyway.
     named = uses.where(non_empty(*MODEL))
     models = named.groupBy(*MODEL).agg(F.min(FIRST_POSITION).alias("b"))
-    from_category = lookup(named, categories.select("categoria", F.col(FIRST_POSITION).alias("a")), ["categoria"])
+    from_category = lookup(named, categories.select("categoria", a=FIRST_POSITION), ["categoria"])
     return _with_component_figures(
         categories.frame,
         lookup(from_category, models, MODEL),

@@ -49,7 +49,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
     """Replace the nodes in `column` by their components. A node without one stands for itself."""
-    table = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    table = labels.select(**{column: "node", "_label": "component"})
     return lookup(rows, table, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -73,5 +73,5 @@ class Dimension:
 
     def resolve(self, rows: DataFrame, stored: Measured, how: str = "left") -> DataFrame:
         """Add the key of every stored member that a row matches. `inner` drops rows without one."""
-        attributes = [F.col(name).alias(own) for name, own in zip(self.natural_key, self.lookup_columns)]
-        return lookup(rows, stored.select(self.key, *attributes), self.lookup_columns, how)
+        members = stored.select(self.key, **dict(zip(self.lookup_columns, self.natural_key)))
+        return lookup(rows, members, self.lookup_columns, how)

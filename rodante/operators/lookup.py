@@ -22,9 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how:
     """Join many `rows` to a `table` that has only a few rows per key.
 
     A table measured to be small is broadcast, and `rows` are not shuffled. Otherwise both sides
-    are shuffled; the rows of each hot key are salted by their content, and its table rows are
-    repeated once per salt. `rows` should carry a column that tells copies apart, such as a
-    position. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    are shuffled; the rows of each hot key are salted, and its table rows are repeated once per
+    salt. `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     table = materialize(table)
     if table.fits_broadcast:
@@ -35,7 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how:
         return null_safe_join(rows, table.frame, on, how)
 
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
-    salted = hot.mark(rows).withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces)).drop(PIECES)
+    # A salt by input partition also spreads identical rows, and unlike a random one survives a retried task.
+    salted = hot.mark(rows).withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces)).drop(PIECES)
     # Equal keys only hash alike if they have the same type.
     same_types = table.frame.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     repeated = hot.mark(same_types).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

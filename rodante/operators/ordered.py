@@ -18,8 +18,7 @@ _CARRY = "_carry"
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
     spark = rows.sparkSession
-    slices = max(settings.shuffle_partitions(spark), 1)
-    slices = min(slices, math.ceil(4 * row_count / settings.task_rows(spark)))
+    slices = 2 * min(settings.shuffle_partitions(spark), math.ceil(row_count / settings.task_rows(spark)))
     ranged = rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
     # Range bounds are sampled, so the slices must be pinned before two passes rely on them.
     return ranged.checkpoint()
@@ -35,7 +34,7 @@ class OrderedGroups:
 
     Groups of ordinary size get plain windows. A hot group is cut into consecutive slices, and
     the window runs within each slice. What a slice needs from the others is carried in through
-    a summary with one row per slice and hot group: at most two per shuffle partition.
+    a summary with one row per slice and hot group: at most three per shuffle partition.
     """
 
     by: Sequence[str]
@@ -138,7 +137,8 @@ class OrderedGroups:
         group = Window.partitionBy(*self.by)
         whole, sliced = self.whole, self.sliced
         if whole is not None:
-            whole = whole.withColumn(name, within(group))
+            # Rows without groups are only left whole when they were measured to fit one partition.
+            whole = whole.withColumn(name, within(group if self.by else Window.partitionBy(F.spark_partition_id())))
         if sliced is not None:
             piece = [*self.by, _SLICE]
             carried = sliced.groupBy(*piece).agg(summary.alias(_CARRY)).withColumn(_CARRY, carry(group))

@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Positions are widened to this type when they must also tell several inputs apart.
-WIDE_POSITION = "decimal(38,0)"
-
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Like `select`, but each expression is evaluated once per row.
@@ -26,11 +23,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def concatenate(frames: Sequence[DataFrame], position: str) -> DataFrame:
-    """The frames one after another: their 64-bit `position` is widened to order all the rows."""
+    """The frames one after another, each with its 64-bit `position` shifted past those before it."""
     if len(frames) == 1:
         return frames[0]
+    least, greatest = union_all(frames).agg(F.min(position), F.max(position)).first()
+    stride = 0 if least is None else greatest - least + 1
+    kind = "long" if max(greatest or 0, 0) + stride * len(frames) < 2**63 else "decimal(38,0)"
     return union_all(
-        frame.withColumn(position, F.lit(str(index << 64)).cast(WIDE_POSITION) + F.col(position))
+        frame.withColumn(position, F.lit(str(index * stride)).cast(kind) + F.col(position))
         for index, frame in enumerate(frames)
     )
 

@@ -1,7 +1,7 @@
 """DataFrames of known size. Every broadcast and single-task step is decided on these figures."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,49 +13,59 @@ from rodante import settings
 from rodante.session import shared_folder
 
 _BYTES_PER_CELL = 8
+_ROWS = "_rows"
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with its exact number of rows and their uncompressed size."""
+    """A DataFrame with its exact number of rows, and the uncompressed bytes of each variable-width column."""
 
     frame: DataFrame
     row_count: int
-    byte_count: int
+    column_bytes: Mapping[str, int]
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.byte_count <= settings.broadcast_bytes(self.frame.sparkSession)
+        fixed_bytes = _BYTES_PER_CELL * (len(self.frame.columns) + 1) * self.row_count
+        return fixed_bytes + sum(self.column_bytes.values()) <= settings.broadcast_bytes(self.frame.sparkSession)
 
     @property
     def fits_one_task(self) -> bool:
         return self.row_count <= settings.task_rows(self.frame.sparkSession)
 
-    def select(self, *columns: Column | str) -> "Measured":
-        """Fewer or renamed columns of the same rows. The byte count stays an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+    def select(self, *names: str, **renamed: str) -> "Measured":
+        """Some columns of the same rows. A keyword gives a column a new name."""
+        origins = {**{name: name for name in names}, **renamed}
+        frame = self.frame.selectExpr(*[f"`{origin}` AS `{name}`" for name, origin in origins.items()])
+        sizes = {name: self.column_bytes.get(origin, 0) for name, origin in origins.items()}
+        return Measured(frame, self.row_count, sizes)
 
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
-    row_bytes = [f"{_BYTES_PER_CELL * (len(frame.columns) + 1)}L"]
+    metrics = [f"count(*) AS {_ROWS}"]
     for field in frame.schema:
+        name = f"`{field.name}`"
         if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-            row_bytes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+            metrics.append(f"sum(octet_length(CAST({name} AS string))) AS {name}")
         elif isinstance(field.dataType, T.StringType | T.BinaryType):
-            row_bytes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS byte_count")]
+            metrics.append(f"sum(octet_length({name})) AS {name}")
+    return [F.expr(metric) for metric in metrics]
+
+
+def _with_size(frame: DataFrame, metrics: Mapping[str, int | None]) -> Measured:
+    return Measured(frame, metrics[_ROWS], {name: size or 0 for name, size in metrics.items() if name != _ROWS})
 
 
 def measure(frame: DataFrame) -> Measured:
     """Size a stored table with one scan."""
-    return Measured(frame, *frame.agg(*_size_metrics(frame)).first())
+    return _with_size(frame, frame.agg(*_size_metrics(frame)).first().asDict())
 
 
 def measure_while(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Measured:
     """Size the rows as `store` writes them, at no extra scan. `store` returns what it wrote."""
     observation = Observation()
     stored = store(frame.observe(observation, *_size_metrics(frame)))
-    return Measured(stored, **observation.get)
+    return _with_size(stored, observation.get)
 
 
 def materialize(frame: DataFrame | Measured) -> Measured:

@@ -1,13 +1,14 @@
 """Finding the keys that hold more rows than one task should get."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rodante import settings
-from rodante.operators.sizing import materialize
+from rodante.operators.sizing import small_frame
 
 PIECES = "_pieces"
 _KEY_HASH = "_key_hash"
@@ -34,22 +35,26 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of `rows`, or None if there are none.
+    """The keys with more rows than both the task limit and half an even shuffle partition, if any.
 
     They are estimated from a sample. The estimate only steers where rows go, so a wrong one
     costs time and never changes a result.
     """
     spark = rows.sparkSession
     limit, partitions = settings.task_rows(spark), settings.shuffle_partitions(spark)
-    rate = min(1.0, _HITS_AT_LIMIT / limit)
-    tasks_needed = F.ceil(F.col("count") / (rate * limit))
-    hot = materialize(
+    rate, sample = min(1.0, _HITS_AT_LIMIT / limit), Observation()
+    largest = (
         rows.sample(fraction=rate, seed=0)
-        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+        .select(F.xxhash64(*keys).alias(_KEY_HASH))
+        .observe(sample, F.count("*").alias("rows"))
+        .groupBy(_KEY_HASH)
         .count()
-        .where(tasks_needed > 1)
+        .where(F.col("count") > rate * limit)
         .orderBy(F.desc("count"))
-        .limit(partitions)
-        .select(_KEY_HASH, (4 * F.least(tasks_needed, F.lit(partitions))).cast("int").alias(PIECES))
+        .take(partitions)
     )
-    return HotKeys(keys, hot.frame) if hot.row_count else None
+    if not largest:
+        return None
+    fair_hits = max(rate * limit, sample.get["rows"] / partitions / 2)
+    hot = [(key_hash, math.ceil(2 * hits / fair_hits)) for key_hash, hits in largest if hits > fair_hits]
+    return HotKeys(keys, small_frame(spark, hot, f"{_KEY_HASH} long, {PIECES} int")) if hot else None

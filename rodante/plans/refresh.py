@@ -5,25 +5,27 @@ therefore has two slots. A run writes to the one that is not published, notes ea
 in the journal, and switches readers over with its last journal entry.
 """
 
+import hashlib
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rodante.errors import NothingStoredError, require_columns
 from rodante.ingest.code_lists import read_brand_list
-from rodante.ingest.exports import load_delivery, read_export
+from rodante.ingest.exports import Delivery, read_export, report_problems
 from rodante.operators.dimension import POSITION
 from rodante.operators.rows import concatenate
 from rodante.operators.sizing import Measured, small_frame
 from rodante.plans.star import FACT, STAGING, TABLES, Mode, StoredTables, build_fact, stage
 from rodante.registry.fields import REQUIRED
 from rodante.session import concurrently
+from rodante.sources.files import list_files
 from rodante.sources.journal import Journal, describe_table, other_slot, reopen_table
 from rodante.sources.lease import exclusive_lease
+from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -35,18 +37,18 @@ RETRIES_PER_TABLE = 1
 class Source:
     """The rows of a refresh, ordered by `row_ord`.
 
-    `paths` and `settings` say where they came from, which lets a restart tell whether the source
-    is still the same. A source without paths is always loaded from scratch.
+    The `fingerprint` changes whenever the source does, which tells a restart whether finished
+    tables still hold. A source without one is always loaded from scratch.
     """
 
     rows: DataFrame
-    paths: Sequence[str] = ()
-    settings: str = ""
+    fingerprint: str | None = None
 
     @classmethod
     def csv(cls, spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> "Source":
         """An export in one CSV file, or in a folder of files with the same header."""
-        return cls(read_export(spark, path, separator, multi_line), [path], f"{separator} {multi_line}")
+        files = CsvFiles(spark, path, separator, multi_line)
+        return cls(read_export(files), _digest(files.listing, separator, multi_line))
 
     @classmethod
     def parquet(cls, spark: SparkSession, *paths: str) -> "Source":
@@ -54,16 +56,11 @@ class Source:
         tables = [spark.read.parquet(path) for path in paths]
         for table in tables:
             require_columns(table.columns, [POSITION, *REQUIRED])
-        return cls(concatenate(tables, POSITION), paths)
+        return cls(concatenate(tables, POSITION), _digest(*[list_files(spark, path) for path in paths]))
 
-    def fingerprint(self) -> str | None:
-        """Changes whenever a file of the source does. Only the file listing is read."""
-        if not self.paths:
-            return None
-        reader = self.rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(list(self.paths))
-        digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return f"{list(self.paths)} {self.settings} {digest}"
+
+def _digest(*facts: object) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
 class _Run:
@@ -76,7 +73,7 @@ class _Run:
         self._published = state.get("published")
         self._run = {
             "slot": other_slot(self._published and self._published["slot"]),
-            "source": source.fingerprint(),
+            "source": source.fingerprint,
             "mode": mode.value,
         }
         unfinished = state.get("unfinished")
@@ -163,10 +160,11 @@ def refresh_from_delivery(lines: DataFrame, target: str, mode: Mode | str = Mode
 
     Unusable files and bad lines feed nothing; they are reported in tables under `target/delivery`.
     """
-    spark, landing = lines.sparkSession, f"{target}/delivery"
-    with exclusive_lease(spark, landing):
-        records = load_delivery(lines, landing).withColumnRenamed("line_id", POSITION)
-        return refresh_star(spark, Source(records), target, mode)
+    spark, delivery, reports = lines.sparkSession, Delivery.of(lines), f"{target}/delivery"
+    source = Source(delivery.records().withColumnRenamed("line_id", POSITION))
+    with exclusive_lease(spark, reports):
+        report_problems(delivery, reports)
+        return refresh_star(spark, source, target, mode)
 
 
 def published_star(spark: SparkSession, target: str) -> StoredTables:

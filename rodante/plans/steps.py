@@ -160,7 +160,8 @@ def reorder_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four dimensions and read every member back, as one table with all their attributes."""
     warehouse = new_folder(spark, "warehouse")
-    stored = star.load_dimensions(tables.registrations(spark, data_dir), warehouse)
+    star.load_dimensions(tables.registrations(spark, data_dir), warehouse)
+    stored = star.read_dimensions(spark, warehouse)
     return union_all(
         stored[dimension.name]
         .frame.withColumnRenamed(dimension.key, "member_key")

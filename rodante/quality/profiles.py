@@ -15,7 +15,7 @@ from rodante.operators.rows import cells, commonest, select_once, total_if, valu
 from rodante.operators.sizing import small_frame
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import cleaned, day_first, month_first, number, raw
-from rodante.session import concurrently
+from rodante.session import together
 
 CLEANED_FIELDS = ("marca", "modelo", "pais", "tipo_combustible")
 DATE_FIELDS = ("fecha_proceso", "fecha_compra")
@@ -109,7 +109,7 @@ def date_ambiguity(rows: DataFrame, fields: Sequence[str] = DATE_FIELDS) -> Data
 
 def distribution_drift(loaded: DataFrame, delivered: DataFrame, fields: Sequence[str] = DRIFT_FIELDS) -> DataFrame:
     """Per field, the total variation distance between two tables' cleaned values, and what is new or gone."""
-    loaded_rows, delivered_rows = concurrently(loaded.sparkSession, lambda rows: rows.count(), [loaded, delivered])
+    loaded_rows, delivered_rows = together(loaded.sparkSession, loaded.count, delivered.count)
     is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
     per_value = (
         cells(loaded, fields)

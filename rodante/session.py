@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,11 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_DIR, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+        if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+        elif in_use is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rodante-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rodante-"))
         return context.getCheckpointDir()
 
 
@@ -63,3 +66,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like `concurrently`, for jobs that take no argument."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -10,8 +10,8 @@ BROADCAST_BYTES = "spark.rodante.broadcastBytes"
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is asked to handle."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    """The number of rows below which a table or a key is not worth splitting over several tasks."""
+    return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -21,4 +21,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of the session's shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))

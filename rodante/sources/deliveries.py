@@ -17,7 +17,7 @@ from rodante.functions.text import non_empty, null_if_token
 from rodante.operators.lookup import lookup
 from rodante.operators.rows import select_once
 from rodante.operators.sizing import Measured
-from rodante.sources.csv_files import with_file_position
+from rodante.sources.files import list_files, with_file_position
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FAULTS = ("unusable_file", "broken_quote", "too_many_cells")
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
     )
-    return with_file_position(scan, "line_id").select("line_id", "file_name", "line_text")
+    return with_file_position(scan, list_files(spark, folder), "line_id").select("line_id", "file_name", "line_text")
 
 
 def _unquote(cell: Column) -> Column:

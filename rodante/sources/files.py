@@ -1,6 +1,53 @@
-"""The few file-system calls that jobs need for their small bookkeeping files."""
+"""File listings, row positions within them, and the few file-system calls that bookkeeping needs."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rodante.operators.lookup import lookup
+from rodante.operators.sizing import Measured, small_frame
+
+# Spark counts a task's rows in this many bits.
+_ROWS_PER_TASK = 1 << 33
+# A task reads about one split's worth of bytes, so its rows fit many times between two splits' positions.
+_POSITIONS_PER_BYTE = 1 << 10
+
+
+class ListedFile(NamedTuple):
+    uri: str
+    size: int
+    modified_at: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[ListedFile]:
+    """The non-empty files that a scan of `path` reads, by name. Spark holds the same list to plan that scan."""
+    listing = spark.read.format("binaryFile").load(path)
+    rows = listing.selectExpr("_metadata.file_path", "length", "unix_millis(modificationTime)").collect()
+    return sorted(ListedFile(*row) for row in rows)
+
+
+def position_in_file(split_start: Column) -> Column:
+    """A number that ascends down each file of a scan, given the byte offset of the row's split."""
+    return split_start * _POSITIONS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
+
+
+def with_file_position(scan: DataFrame, files: Sequence[ListedFile], position: str) -> DataFrame:
+    """Add a unique `position` to a scan of `files` that ascends from file to file and down each one.
+
+    Tasks take files and splits in any order, so a plain row counter would not do.
+    """
+    uris = [file.uri for file in files]
+    offsets = accumulate((file.size * _POSITIONS_PER_BYTE + _ROWS_PER_TASK for file in files), initial=0)
+    starts = small_frame(scan.sparkSession, list(zip(uris, offsets)), "_uri string, _offset long")
+    placed = scan.withColumns({
+        "_uri": F.col("_metadata.file_path"),
+        position: position_in_file(F.col("_metadata.file_block_start")),
+    })
+    placed = lookup(placed, Measured(starts, len(uris), {"_uri": sum(map(len, uris))}), ["_uri"], "inner")
+    return placed.withColumn(position, F.col("_offset") + F.col(position)).drop("_uri", "_offset")
 
 
 class Location:
@@ -18,19 +65,15 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
-    def modified_at(self) -> float:
-        """Seconds since the epoch, by the file system's clock."""
-        return self._files.getFileStatus(self._hadoop_path).getModificationTime() / 1000
-
-    def children(self, pattern: str = "*") -> dict[str, float]:
-        """The names in this folder that match a glob pattern, with their modification times."""
-        found = self._files.globStatus((self / pattern)._hadoop_path) or []
+    def children(self) -> dict[str, float]:
+        """The names in this folder, with their modification times in seconds by the file system's clock."""
+        found = self._files.listStatus(self._hadoop_path)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in found}
 
-    def read_text(self) -> str:
+    def read_bytes(self, at_most: int | None = None) -> bytes:
         stream = self._files.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
         finally:
             stream.close()
 

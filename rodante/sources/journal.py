@@ -38,7 +38,7 @@ class Journal:
             else:
                 step //= 2
         if length != self._length:
-            self._length, self._state = length, json.loads(self._entry(length).read_text())
+            self._length, self._state = length, json.loads(self._entry(length).read_bytes())
         return self._state
 
     def record(self, state: State) -> None:
@@ -56,7 +56,7 @@ def other_slot(slot: str | None) -> str:
 
 def describe_table(table: Measured) -> State:
     """What a journal keeps of a stored table, so that reopening it takes no scan."""
-    return {"schema": table.frame.schema.jsonValue(), "rows": table.row_count, "bytes": table.byte_count}
+    return {"schema": table.frame.schema.jsonValue(), "rows": table.row_count, "bytes": table.column_bytes}
 
 
 def reopen_table(spark: SparkSession, description: State, *folders: str) -> Measured:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from rodante.errors import TargetBusyError
 from rodante.sources.files import Location
 
-LEASE_SECONDS = 300
+LEASE_SECONDS = 120
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """A Parquet table that takes numbered loads exactly once."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.errors import NothingStoredError
@@ -39,18 +41,17 @@ class LoadedTable:
 
     def part_rows(self) -> list[int]:
         """The rows in each part: the last replacement or first load, then every later append."""
-        return [rows for rows, _ in self._journal.state().get("parts", [])]
+        return [part["rows"] for part in self._journal.state().get("parts", [])]
 
     def measured(self, parts: slice = slice(None)) -> Measured:
         """The table, or some of its parts, with the size that was recorded on writing."""
         state = self._journal.state()
         if not state:
             raise NothingStoredError(f"nothing has been loaded into {self._location}")
-        sizes = state["parts"][parts]
         description = {
             "schema": state["schema"],
-            "rows": sum(rows for rows, _ in sizes),
-            "bytes": sum(size for _, size in sizes),
+            "rows": sum(part["rows"] for part in state["parts"][parts]),
+            "bytes": sum((Counter(part["bytes"]) for part in state["parts"][parts]), Counter()),
         }
         folders = [self._folder(state["slot"], part) for part in range(len(state["parts"]))[parts]]
         return reopen_table(self._spark, description, *folders)
@@ -75,5 +76,5 @@ class LoadedTable:
     def _write(self, rows: DataFrame, load: int, slot: str, earlier_parts: list) -> None:
         loads = _with_load(self._journal.state().get("loads", []), load)
         written = describe_table(replace_table(rows, self._folder(slot, len(earlier_parts))))
-        parts = [*earlier_parts, [written["rows"], written["bytes"]]]
-        self._journal.record({"slot": slot, "schema": written["schema"], "parts": parts, "loads": loads})
+        schema = written.pop("schema")
+        self._journal.record({"slot": slot, "schema": schema, "parts": [*earlier_parts, written], "loads": loads})

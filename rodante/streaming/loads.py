@@ -8,12 +8,12 @@ from rodante.incremental.current_records import CurrentRecords
 from rodante.incremental.growing_star import GrowingStar
 from rodante.ingest.exports import LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, QUARANTINE_TABLE, RAW_TABLE, Delivery
 from rodante.operators.dimension import POSITION
-from rodante.operators.sizing import materialize, small_frame
+from rodante.operators.sizing import small_frame
 from rodante.plans.star import FACT, KEYS, describe_facts
 from rodante.registry.fields import TECHNOLOGY, VEHICLE
 from rodante.registry.readings import reading
-from rodante.session import concurrently
-from rodante.sources.csv_files import position_in_file
+from rodante.session import together
+from rodante.sources.files import position_in_file
 from rodante.sources.loaded_table import LoadedTable
 from rodante.streaming.job import StreamJob, watch_folder
 
@@ -40,10 +40,12 @@ class CsvIngest(StreamJob):
         return lines.writeStream.foreachBatch(self._load)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
-        numbered = lines.withColumn("line_id", position_in_file(F.col("split_start"))).drop("split_start")
-        delivery = Delivery.of(materialize(numbered).frame)
-        writes = [(self.records, delivery.records()), (self.bad_lines, delivery.bad_lines())]
-        concurrently(lines.sparkSession, lambda write: write[0].append(write[1], batch), writes)
+        delivery = Delivery.of(lines.withColumn("line_id", position_in_file(F.col("split_start"))))
+        together(
+            lines.sparkSession,
+            lambda: self.records.append(delivery.records(), batch),
+            lambda: self.bad_lines.append(delivery.bad_lines(), batch),
+        )
         just_loaded = self.records.measured(slice(-1, None)).frame
         self._log.append(delivery.load_log(just_loaded), batch)
 

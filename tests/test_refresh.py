@@ -15,6 +15,7 @@ from rodante.plans.star import FACT, Mode
 from rodante.quality.star_checks import check_integrity
 from rodante.registry import tables
 from rodante.sources.lease import exclusive_lease
+from rodante.sources.ordered_csv import CsvFiles
 from tests.support import assert_rows, plan_of, registrations
 
 # An export made up for the test. Row 3 has an unclean country, row 4 a padded canton, row 6 no date.
@@ -140,7 +141,7 @@ def test_columns_are_found_by_header(spark, export):
     titles = HEADER.strip().replace("PAÍS", "PAIS").split(",")[::-1]
     lines = [[*titles, "NOTA. `X`", "MARCA", "PAÍS"], [*map(str.lower, titles), "n", "later", "later"]]
     export.write_bytes("".join(";".join(line) + "\r\n" for line in lines).encode("utf-8-sig"))
-    row = read_export(spark, str(export), separator=";").first()
+    row = read_export(CsvFiles(spark, str(export), separator=";")).first()
     assert (row.marca, row.pais, row.canton, row.color_1) == ("marca", "pais", "cantón", None)
 
 

@@ -1,4 +1,6 @@
+import csv
 import os
+import random
 import time
 from itertools import product
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from rodante.sources.deliveries import read_lines, split_cells
 from rodante.sources.journal import Journal
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.loaded_table import LoadedTable
+from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import read_table, replace_table, write_table
 from tests.awkward_data import ODD_TEXTS
 from tests.support import assert_rows, session_settings
@@ -84,6 +87,34 @@ def test_positions_follow_file_order_across_splits(spark, tmp_path):
     assert [row.line_text for row in sorted(found)] == lines
 
 
+@pytest.mark.parametrize(
+    "line_end, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL), ("\r", csv.QUOTE_MINIMAL)]
+)
+def test_a_large_file_with_line_breaks_in_cells_is_read_in_parallel(spark, either_plan, tmp_path, line_end, quoting):
+    chance = random.Random(7)
+    rows = [["".join(chance.choices(['"', ",", "\n", "\r\n", "añ "], k=k)) for k in (1, 4, 9)] for _ in range(300)]
+    rows[150][1] = "a cell that spans whole splits\n" * 200
+    for name, part in (("1.csv", rows[:250]), ("2.csv", rows[250:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([["x", "y.1", "z"], *part])
+            file.write(f'{line_end}ARO 17",short{line_end}')
+    stray_quote = ['ARO 17"', "short", None]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        files = CsvFiles(spark, str(tmp_path), whole_file_bytes=2000)
+        found = files.in_order("at").select("at", "x", "`y.1`", "z", F.spark_partition_id()).collect()
+    assert [list(row[1:4]) for row in sorted(found)] == [*rows[:250], stray_quote, *rows[250:], stray_quote]
+    assert len({row[4] for row in found}) > 1
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "1.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "2.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        CsvFiles(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).in_order("at").collect()
+
+
 def cells_by_hand(line: str, separator: str) -> list[str] | None:
     cells, rest = [], line + separator
     while rest:
