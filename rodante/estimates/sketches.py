@@ -93,7 +93,7 @@ def frequent_values(rows: DataFrame, fields: Sequence[str] = FREQUENT_FIELDS, sh
     The cut is made at three quarters of the share, so that the sketch's error can neither hide
     such a value nor admit one that has under half the share.
     """
-    candidates = round(2 / share)
+    candidates = int(2 / share)
     tracked = max(TRACKED_VALUES, 10 * candidates)
     values = typed(rows, **{name: F.coalesce(cleaned(name), F.lit("")) for name in fields})
     leaders = [

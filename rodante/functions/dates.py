@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rodante.functions.text import strip
 
-SLASHED_DATE = r"\A\d\d?/\d\d?/\d\d(?:\d\d)?\z"
+SLASHED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?\z"
 TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-ISO_DATE = rf"\A\d{{4}}-\d\d-\d\d(?:[ T]{TIME_OF_DAY})?\z"
+ISO_DATE = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{TIME_OF_DAY})?\z"
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
@@ -29,8 +29,8 @@ def parse_date(text: Column, day_first: bool = False) -> Column:
         can_be_month = F.lpad(first, 2, "0") <= "12"
         reordered = F.when(can_be_month, F.concat_ws("-", year, first, second)).otherwise(reordered)
     return (
-        F.when(text.rlike(rf"{SLASHED_DATE}(?<!0000)"), reordered)
-        .when(text.rlike(rf"\A(?!0000){ISO_DATE}"), F.substring(text, 1, 10))
+        F.when(text.rlike(SLASHED_DATE), reordered)
+        .when(text.rlike(ISO_DATE), F.substring(text, 1, 10))
         .try_cast("date")
     )
 

@@ -11,8 +11,8 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
-# Every Unicode white-space character; the last one is U+3000.
-WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+# Every Unicode white-space character, as the inside of a regular expression's character class.
+WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 # Accented capitals of Spanish, and the plain letters they fold to.
 ACCENTED_LETTERS = "ÁÉÍÓÚÜÑ"
@@ -37,12 +37,13 @@ def null_if_token(text: Column) -> Column:
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space.
 
-    Trimming against a character set is slow, so text that starts and ends in a visible ASCII
-    character is passed through after two byte comparisons.
+    Most text starts and ends in a visible ASCII character, and is passed through after comparing
+    those two bytes.
     """
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    inner = rf"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?"
+    return F.when(is_bare, text).otherwise(F.regexp_extract(text, inner, 0))
 
 
 def clean(text: Column) -> Column:

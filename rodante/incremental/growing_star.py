@@ -7,7 +7,7 @@ from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured
 from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, resolve_keys
-from rodante.registry.readings import typed
+from rodante.registry.readings import typed, typed_first_appearances
 from rodante.session import concurrently
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.loaded_table import LoadedTable
@@ -21,7 +21,7 @@ def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame,
     Each member remembers its `first_delivery`. Returns the whole dimension.
     """
     if not table.has_load(delivery):
-        members, last_key = dimension.members(typed(rows, POSITION, *dimension.identity)), 0
+        members, last_key = dimension.members(typed_first_appearances(rows, *dimension.identity)), 0
         if table.exists():
             stored = table.measured()
             members = lookup(members, stored.select(*dimension.identity), dimension.identity, "left_anti")

@@ -1,7 +1,7 @@
 """The registry's code lists, which arrive as padded spreadsheet pages with lists side by side."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import small_frame
-from rodante.registry.fields import BRAND_SHEET_SCHEMA
 from rodante.registry.readings import cleaned, raw
-from rodante.sources.csv_files import read_optional_csv
-from rodante.sources.files import Location
+from rodante.sources.csv_files import read_csv, without_null_tokens
+from rodante.sources.files import Location, list_files, with_file_position
 
 log = logging.getLogger(__name__)
 
 CODE_LIST_TABLE = "CODE_LISTS"
+BRAND_SHEET_COLUMNS = ("etiqueta", "marca", "segmento", "familia")
 
 
 class CodeList(NamedTuple):
@@ -40,14 +40,31 @@ CODE_LISTS = (
 )
 
 
+def read_sheet(spark: SparkSession, path: str, columns: Sequence[str | None], **csv_options: str) -> DataFrame:
+    """A sheet as `rec_no` and its raw `columns`, from a `.parquet` table or a `;`-separated file.
+
+    A file's cells are taken by position, and None skips one, such as the spacer between two lists.
+    Its rows are numbered in file order unless the first column is `rec_no`. A sheet is optional: an
+    absent one gives a warning and no rows, while any other failure is raised.
+    """
+    names = [name for name in columns if name]
+    if not Location(spark, path).exists():
+        log.warning("optional file %s is absent; going on without it", path)
+        return small_frame(spark, [], ", ".join(["rec_no bigint", *[f"{name} string" for name in names]]))
+    if path.endswith(".parquet"):
+        return without_null_tokens(spark.read.parquet(path).select("rec_no", *names))
+
+    scan = read_csv(spark, path, ";", enforceSchema=True, **csv_options)
+    headers = scan.drop("rec_no").columns
+    if scan.columns[0] != "rec_no":
+        scan = with_file_position(scan, list_files(spark, path), "rec_no")
+    cells = [F.col(f"`{headers[index]}`").alias(name) for index, name in enumerate(columns) if name]
+    return without_null_tokens(scan.select("rec_no", *cells))
+
+
 def read_brand_list(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:
-    """The brand sheet, from a `.parquet` table or a `;`-separated file. If absent, warn and give no rows."""
-    if not path.endswith(".parquet"):
-        return read_optional_csv(spark, path, BRAND_SHEET_SCHEMA, ";", **csv_options)
-    if Location(spark, path).exists():
-        return spark.read.parquet(path)
-    log.warning("optional file %s is absent; going on without it", path)
-    return small_frame(spark, [], BRAND_SHEET_SCHEMA)
+    """The optional brand sheet; see `read_sheet`."""
+    return read_sheet(spark, path, BRAND_SHEET_COLUMNS, **csv_options)
 
 
 def sheet_entries(sheet: DataFrame, code_column: str, name: str, **details: Column) -> DataFrame:

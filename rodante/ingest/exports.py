@@ -29,6 +29,9 @@ LOAD_LOG_SCHEMA = (
     "missing_required string"
 )
 
+# The types that can be inferred, narrowest first.
+_TYPES = ["bigint", "double", "string"]
+
 
 def _headers_by_field(headers: Sequence[str]) -> dict[str, str]:
     found: dict[str, str] = {}
@@ -134,11 +137,17 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     """
     delivery = Delivery.of(lines)
     value = F.col("value")
+    # Numbers start with a character before the colon, which spares most text from both patterns.
+    narrowest = (
+        F.when(value >= ":", _TYPES.index("string"))
+        .when(to_integer(value).isNotNull(), _TYPES.index("bigint"))
+        .when(value.isNull() | to_number(value).isNotNull(), _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
+    )
     seen = cells(delivery.records(), FIELDS, keep=["file_name"]).groupBy("file_name", "field_name").agg(
-        F.every(to_integer(value).isNotNull()).alias("all_integers"),
-        F.every(value.isNull() | to_number(value).isNotNull()).alias("all_numbers"),
+        F.get(F.lit(_TYPES), F.max(narrowest)).alias("inferred_type"),
         F.count_if(value.isNull()).alias("null_count"),
-        F.count_if(value.rlike(r"\A0\d")).alias("leading_zero_count"),
+        F.count_if(F.substring(value, 1, 2).between("00", "09")).alias("leading_zero_count"),
     )
     named = (
         delivery.headers.frame.where("usable")
@@ -146,9 +155,4 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .where(F.col("value") > 0)
         .select("file_name", F.col("key").alias("field_name"))
     )
-    inferred = F.when(F.col("all_integers"), "bigint").when(F.col("all_numbers"), "double").otherwise("string")
-    return (
-        named.join(seen, ["file_name", "field_name"], "left")
-        .select("file_name", "field_name", inferred.alias("inferred_type"), "null_count", "leading_zero_count")
-        .fillna(0)
-    )
+    return named.join(seen, ["file_name", "field_name"], "left").fillna(0).fillna({"inferred_type": "string"})

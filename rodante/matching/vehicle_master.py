@@ -1,7 +1,7 @@
 """Merging the vehicle members that describe one real vehicle.
 
-1. Members that differ only in case, accents, punctuation or an appended note are one
-   *description*.
+1. Members that differ only in case, accents, punctuation, the way the year is written or an
+   appended note are one *description*.
 2. A description that prevails in some subcategory, on more than one fact, is *established*. Two
    established descriptions never merge: real models are often only a letter apart.
 3. Any other description may follow one commoner description that it doesn't contradict: the one
@@ -12,17 +12,17 @@ real vehicles together.
 """
 
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rodante import settings
 from rodante.functions.text import NULL_TOKENS, clean, fingerprint, without_accents
-from rodante.ingest.code_lists import sheet_entries
 from rodante.operators.components import connected_components, relabel
 from rodante.operators.lookup import lookup
 from rodante.operators.ordered import number_rows
-from rodante.operators.rows import first_per_key, union_all
+from rodante.operators.rows import first_per_key, select_once, union_all
 from rodante.operators.sizing import Measured, materialize
 from rodante.operators.spelling import one_slip_edges
 from rodante.plans.star import FACT, VEHICULO
@@ -41,27 +41,36 @@ NOTE = r"(?s)\s(?:OBS|OBSERVACION(?:ES)?|NOTAS?|NOTES?)\s*[:.].*"
 DOMINANCE = 3
 
 _FORMS = [f"{name}_form" for name in VEHICLE]
+_COMPARED = [*_FORMS, "family"]
 
 
 def _words(text: Column) -> Column:
-    upper = clean(text)
-    stated = F.when(~upper.isin(sorted({token.upper() for token in NULL_TOKENS})), upper)
+    """The runs of letters and digits that a cleaned text states, without accents or a trailing note."""
+    stated = F.when(~text.isin(sorted({token.upper() for token in NULL_TOKENS})), text)
     return F.regexp_extract_all(F.regexp_replace(without_accents(stated), NOTE, ""), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _form(text: Column) -> Column:
-    """Only the letters and digits that a text states, or null if it states nothing."""
-    return F.nullif(F.array_join(_words(text), ""), F.lit(""))
+def _with_forms(members: DataFrame) -> DataFrame:
+    """Add each attribute's words run together, null if it has none, and the model's first word as `family`."""
+    # Spreadsheets also write the model year 2024 as `24` and `2024.0`.
+    year = F.regexp_extract("anio_modelo", r"\A\s*(\d\d|\d{4})(?:\.0+)?\s*\z", 1)
+    full_year = F.when(year != "", F.lpad(year, 4, "20")).otherwise(F.col("anio_modelo"))
+    attributes = F.array(*[full_year if name == "anio_modelo" else name for name in VEHICLE])
+    words = F.transform(F.transform(attributes, clean), _words)
+    forms = {form: F.expr(f"nullif(array_join(words[{index}], ''), '')") for index, form in enumerate(_FORMS)}
+    family = F.get(F.col("words")[VEHICLE.index("modelo")], 0)
+    return select_once(members, "*", words.alias("words")).withColumns({**forms, "family": family}).drop("words")
 
 
 def _descriptions(members: DataFrame, brand_sheet: DataFrame) -> Measured:
     """The distinct forms, numbered as `id` from the most to the least trusted, with their commonest member."""
-    brands = sheet_entries(brand_sheet, "marca", "marca").select(_form(F.col("marca")).alias("marca_form"))
+    brand_form = F.array_join(_words(clean(F.col("marca"))), "").alias("marca_form")
+    brands = brand_sheet.select(brand_form).dropna().distinct()
     grouped = members.groupBy(*_FORMS).agg(
         F.sum("fact_rows").alias("facts"),
         F.min_by(F.struct(KEY, "family"), F.struct(-F.col("fact_rows"), KEY)).alias("commonest"),
     )
-    listed = lookup(grouped, brands.distinct().withColumn("is_listed", F.lit(True)), ["marca_form"]).fillna(False)
+    listed = lookup(grouped, brands.withColumn("is_listed", F.lit(True)), ["marca_form"]).fillna(False)
     gaps = reduce(add, [F.col(form).isNull().cast("int") for form in _FORMS])
     distrust = F.struct(-F.col("facts"), gaps, ~F.col("is_listed"), F.col("commonest")[KEY])
     numbered = number_rows(listed.withColumn("distrust", distrust), ["distrust"], "id")
@@ -91,27 +100,38 @@ def _block_leaders(descriptions: DataFrame) -> DataFrame:
     return lookup(blocked, leaders.drop("lead"), ["block"], "inner").select("a", "b")
 
 
+def _slips() -> Column:
+    """For each of `_COMPARED`, whether a pair's two texts are a slip apart at most, and have the same digits."""
+
+    def compare(own: Column, other: Column) -> Column:
+        allowance = F.when(F.length(other) >= 5, 2).otherwise(1)
+        return F.struct(
+            F.levenshtein(own, other, 2).between(0, allowance).alias("is_near"),
+            (F.regexp_replace(own, r"\D", "") == F.regexp_replace(other, r"\D", "")).alias("keeps_digits"),
+        )
+
+    return F.zip_with(*[F.array(*[f"{side}_{name}" for name in _COMPARED]) for side in ("own", "other")], compare)
+
+
 def _match_reason() -> Column:
-    """Why description `own` may follow description `other`, or null if it contradicts it."""
-    own, other, vouched = F.col("own"), F.col("other"), F.col("shared_facts") > 0
+    """Why a pair's own description may follow the other, or null if it contradicts it."""
+    vouched = F.col("shared_facts") > 0
 
-    def is_slip(form: str) -> Column:
-        allowance = F.when(F.length(other[form]) >= 5, 2).otherwise(1)
-        keeps_digits = F.regexp_replace(own[form], r"\D", "") == F.regexp_replace(other[form], r"\D", "")
-        slipped = F.levenshtein(own[form], other[form], 2).between(0, allowance)
-        return F.coalesce(slipped & (keeps_digits | (vouched & F.lit(form != "anio_modelo_form"))), F.lit(False))
+    def is_slip(name: str) -> Column:
+        slip = F.col("slips")[_COMPARED.index(name)]
+        digits_pass = slip.keeps_digits if name == "anio_modelo_form" else slip.keeps_digits | vouched
+        return F.coalesce(slip.is_near & digits_pass, F.lit(False))
 
     def agrees(form: str) -> Column:
-        return own[form].isNull() | is_slip(form)
+        return F.col(f"own_{form}").isNull() | is_slip(form)
 
-    two_listed_brands = own.is_listed & other.is_listed & (own.marca_form != other.marca_form)
-    plausible = (vouched | (other.facts >= DOMINANCE * own.facts)) & ~two_listed_brands
+    two_listed_brands = F.expr("own_is_listed AND other_is_listed AND own_marca_form != other_marca_form")
+    plausible = (vouched | (F.col("other_facts") >= DOMINANCE * F.col("own_facts"))) & ~two_listed_brands
     rest_agrees = reduce(and_, [agrees(form) for form in _FORMS if form != "modelo_form"], plausible)
-    has_slip = F.coalesce(reduce(or_, [own[form] != other[form] for form in _FORMS]), F.lit(False))
+    has_slip = F.expr(" OR ".join(f"own_{form} != other_{form}" for form in _FORMS))
     return (
-        F.when(~rest_agrees, None)
-        .when(agrees("modelo_form"), F.when(has_slip, "typo").otherwise("missing_attribute"))
-        .when(vouched & is_slip("family"), "renamed_model")
+        F.when(rest_agrees & agrees("modelo_form"), F.when(has_slip, "typo").otherwise("missing_attribute"))
+        .when(rest_agrees & vouched & is_slip("family"), "renamed_model")
     )
 
 
@@ -138,8 +158,10 @@ def _followers(descriptions: Measured, usage: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum("shared_facts"), F.lit(0)).alias("shared_facts"))
     )
     pairs = materialize(pairs).frame
-    for end, name in (("a", "own"), ("b", "other")):
-        pairs = lookup(pairs, descriptions.select(F.col("id").alias(end), F.struct("*").alias(name)), [end])
+    for end, side in (("a", "own"), ("b", "other")):
+        details = {f"{side}_{name}": name for name in (*_COMPARED, "facts", "is_listed")}
+        pairs = lookup(pairs, descriptions.select(**{end: "id"}, **details), [end])
+    pairs = select_once(pairs, "*", _slips().alias("slips"))
     judged = pairs.select("a", "b", _match_reason().alias("match_reason"), (-F.col("shared_facts")).alias("doubt"))
     return first_per_key(judged.where(F.col("match_reason").isNotNull()), ["a"], ["doubt", "b"]).drop("doubt")
 
@@ -147,12 +169,10 @@ def _followers(descriptions: Measured, usage: DataFrame) -> DataFrame:
 def resolve_vehicles(vehicles: Measured, fact: DataFrame, brand_sheet: DataFrame) -> DataFrame:
     """Every vehicle member with its `master_key`, the `match_reason` and the master's attributes."""
     usage = materialize(fact.groupBy(KEY, "categoria").count()).frame
-    forms = {form: _form(F.col(name)) for form, name in zip(_FORMS, VEHICLE)}
-    members = materialize(
-        vehicles.frame.join(usage.groupBy(KEY).agg(F.sum("count").alias("fact_rows")), KEY, "left")
-        .fillna(0, ["fact_rows"])
-        .withColumns({**forms, "family": F.get(_words(F.col("modelo")), 0)})
-    ).frame
+    counted = vehicles.frame.join(usage.groupBy(KEY).agg(F.sum("count").alias("fact_rows")), KEY, "left")
+    # A stored dimension may be a single file, and working out the forms is the costliest step.
+    spread = counted.fillna(0, ["fact_rows"]).repartition(settings.shuffle_partitions(fact.sparkSession), KEY)
+    members = materialize(_with_forms(spread)).frame
     descriptions = _descriptions(members, brand_sheet)
     members = lookup(members, descriptions.select("id", *_FORMS), _FORMS)
 
@@ -160,15 +180,15 @@ def resolve_vehicles(vehicles: Measured, fact: DataFrame, brand_sheet: DataFrame
     followers = materialize(_followers(descriptions, coded))
     trees = relabel(descriptions.frame.withColumn("tree", F.col("id")), "tree", connected_components(followers.frame))
     masters = lookup(trees, trees.groupBy("tree").agg(F.min_by(KEY, "id").alias("master_key")), ["tree"])
-    verdicts = lookup(masters.select("id", "master_key"), followers.select(F.col("a").alias("id"), "match_reason"), ["id"])
+    verdicts = lookup(masters.select("id", "master_key"), followers.select("match_reason", id="a"), ["id"])
 
     is_master = F.col(KEY) == F.col("master_key")
     reason = F.when(is_master, "master").otherwise(F.coalesce("match_reason", F.lit("formatting")))
     mapped = lookup(members, verdicts, ["id"]).select(
         KEY, *VEHICLE, "fact_rows", "master_key", reason.alias("match_reason")
     )
-    attributes = [F.col(name).alias(f"master_{name}") for name in VEHICLE]
-    return lookup(mapped, vehicles.select(F.col(KEY).alias("master_key"), *attributes), ["master_key"])
+    attributes = {f"master_{name}": name for name in VEHICLE}
+    return lookup(mapped, vehicles.select(master_key=KEY, **attributes), ["master_key"])
 
 
 def store_vehicle_master(vehicles: Measured, fact: DataFrame, brand_sheet: DataFrame, warehouse: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rodante.plans.refresh import Source, published_star, refresh_from_delivery,
 from rodante.plans.star import FACT, Mode
 from rodante.registry import tables
 from rodante.registry.fields import VEHICLE
-from rodante.registry.readings import typed
+from rodante.registry.readings import typed_first_appearances
 from rodante.session import new_folder
 from rodante.sources.tables import replace_table, table_location
 
@@ -128,7 +128,7 @@ def star_wide_export(spark: SparkSession, data_dir: str, target: str | None = No
 
 def dim_vehiculo_brand_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the vehicle dimension with each brand's segment and family, if there is a brand list."""
-    vehicles = star.VEHICULO.build(typed(tables.registrations(spark, data_dir), POSITION, *VEHICLE))
+    vehicles = star.VEHICULO.build(typed_first_appearances(tables.registrations(spark, data_dir), *VEHICLE))
     brands = read_brand_list(spark, tables.location(data_dir, "brand_sheet"))
     return _store(extensions.with_brand_details(vehicles, brands), target, extensions.ENRICHED_VEHICULO_TABLE)
 

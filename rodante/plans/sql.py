@@ -44,7 +44,9 @@ dim_tecnologia AS (
 """
 
 
-_ROW_COUNTS = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _TABLES)
+_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _TABLES
+)
 _FACTS_PER_DAY = "SELECT fecha, count(*) AS row_count FROM resolved JOIN dim_tiempo USING (tiempo_key) GROUP BY 1"
 _CONFORMED = f"(SELECT * REPLACE (pais AS pais_raw, canton AS canton_raw) FROM {REGISTRATIONS})"
 _DELIVERED = f"(WITH {DELIVERY} SELECT line_id AS row_ord, {sql.typed_fields()} FROM records)"

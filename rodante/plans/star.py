@@ -12,7 +12,7 @@ from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured, measure
 from rodante.registry.fields import TECHNOLOGY, VEHICLE
-from rodante.registry.readings import province, province_code, size_band, typed
+from rodante.registry.readings import province, province_code, size_band, typed, typed_first_appearances
 from rodante.session import concurrently
 from rodante.sources.tables import read_table, replace_table, table_location
 
@@ -109,7 +109,7 @@ def describe_facts(fact: DataFrame, stored: StoredTables, attributes: Sequence[s
 
 def load_dimension(rows: DataFrame, dimension: Dimension, warehouse: str) -> Measured:
     """Create or replace one dimension's table, reading only the source columns that it needs."""
-    members = dimension.build(typed(rows, POSITION, *dimension.identity))
+    members = dimension.build(typed_first_appearances(rows, *dimension.identity))
     return replace_table(members, table_location(warehouse, dimension.name))
 
 

@@ -17,7 +17,7 @@ from rodante.operators.rows import union_all
 from rodante.plans import star
 from rodante.registry import tables
 from rodante.registry.fields import PROVINCES, REQUIRED
-from rodante.registry.readings import number, province_code, raw, size_band, stripped, typed
+from rodante.registry.readings import number, province_code, raw, size_band, stripped, typed, typed_first_appearances
 from rodante.session import new_folder
 
 _CLEANED_FIELDS = ("marca", "modelo", "pais", "tipo_combustible")
@@ -28,7 +28,7 @@ def _per_row(spark: SparkSession, data_dir: str, *names: str, **others: Column)
 
 
 def _members(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return dimension.members(_per_row(spark, data_dir, *dimension.identity))
+    return dimension.members(typed_first_appearances(tables.registrations(spark, data_dir), *dimension.identity))
 
 
 def _looked_up(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

@@ -1,12 +1,13 @@
 """Checking source values against the data dictionary and its code lists."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodante.functions.codes import decode
-from rodante.functions.text import non_empty
+from rodante.functions.text import is_null_token, non_empty
 from rodante.ingest.code_lists import CODE_LISTS, sheet_entries, tidy_code_lists
 from rodante.operators.dimension import FIRST_POSITION, POSITION, first_appearances
 from rodante.operators.lookup import lookup
@@ -15,35 +16,48 @@ from rodante.registry.fields import FIELDS
 from rodante.registry.readings import cleaned, day_first, number, province_code, raw, stripped, typed
 
 VIOLATIONS_TABLE = "FIELD_VIOLATIONS"
+VIOLATIONS = ("too_short", "too_long", "not_number", "not_date")
 
 
-def rule_violations(rows: DataFrame, field_sheet: DataFrame) -> DataFrame:
-    """One row per value and declared rule (format, least or greatest length) that it breaks."""
-    rules = sheet_entries(
-        field_sheet,
-        "campo",
-        "campo",
-        formato=cleaned("formato"),
-        shortest=number("longitud_min"),
-        longest=number("longitud_max"),
-    ).withColumn("field_name", decode(F.col("campo"), {name.upper(): name for name in FIELDS}))
-    # At most one rule per field is left, so they can be broadcast whatever the sheet's size.
-    rules = F.broadcast(rules.where(F.col("field_name").isNotNull()))
-
-    checks = {
-        "too_short": F.length("value") < F.col("shortest"),
-        "too_long": F.length("value") > F.col("longest"),
-        "not_number": (F.col("formato") == "NUMERO") & number("value").isNull(),
-        "not_date": (F.col("formato") == "FECHA") & day_first("value").isNull(),
-    }
-    found = [F.when(is_broken, violation) for violation, is_broken in checks.items()]
+class Rule(NamedTuple):
+    """What the data dictionary declares about a field. None declares nothing."""
+
+    formato: str | None = None
+    shortest: float | None = None
+    longest: float | None = None
+
+    def breaches(self, field: str) -> Column:
+        """A struct of the field's `raw_value` and, for each of `VIOLATIONS`, whether it applies."""
+        length, passes = F.length(field), F.lit(False)
+        checks = (
+            passes if self.shortest is None else length < self.shortest,
+            passes if self.longest is None else length > self.longest,
+            number(field).isNull() if self.formato == "NUMERO" else passes,
+            day_first(field).isNull() if self.formato == "FECHA" else passes,
+        )
+        flags = [check.alias(name) for name, check in zip(VIOLATIONS, checks)]
+        return F.struct(F.col(field).alias("raw_value"), *flags)
+
+
+def declared_rules(field_sheet: DataFrame) -> dict[str, Rule]:
+    """The rule of each of the 20 fields: that of the first sheet row which names it."""
+    details = {"formato": cleaned("formato"), "shortest": number("longitud_min"), "longest": number("longitud_max")}
+    entries = sheet_entries(field_sheet, "campo", "campo", **details)
+    about_fields = entries.where(F.col("campo").isin([name.upper() for name in FIELDS])).collect()
+    declared = {entry.campo: Rule(entry.formato, entry.shortest, entry.longest) for entry in about_fields}
+    return {name: declared.get(name.upper(), Rule()) for name in FIELDS}
+
+
+def rule_violations(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """One row per non-null value and way in which it breaks its field's rule. Nothing is shuffled."""
+    checks = [rule.breaches(name).alias(name) for name, rule in rules.items()]
+    found = F.explode(F.array(*[F.when(F.col(name), name) for name in VIOLATIONS]))
     return (
-        cells(rows, FIELDS, keep=[POSITION])
-        .join(rules, "field_name")
-        .where(F.coalesce(*found).isNotNull() & raw("value").isNotNull())
-        .select(POSITION, "field_name", F.explode(F.array(*found)).alias("violation"), "value")
+        rows.unpivot(POSITION, checks, "field_name", "checked")
+        .select(POSITION, "field_name", "checked.*")
+        .where(F.expr(" OR ".join(VIOLATIONS)) & ~is_null_token(F.col("raw_value")))
+        .select(POSITION, "field_name", found.alias("violation"), "raw_value")
         .where(F.col("violation").isNotNull())
-        .withColumnRenamed("value", "raw_value")
     )
 
 

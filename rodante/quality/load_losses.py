@@ -7,7 +7,7 @@ So whether a lookup fails can be read off the row itself, and none of these audi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rodante.operators.rows import total_if
+from rodante.operators.rows import select_once, total_if
 from rodante.registry.readings import cleaned, month_first, province, raw, stripped, typed
 
 REJECTS_TABLE = "FACT_REJECTS"
@@ -30,7 +30,8 @@ def is_rejected() -> Column:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that the fact load drops, as stored, with a flag per failed lookup."""
-    return rows.where(is_rejected()).withColumns(lookup_faults())
+    faults = lookup_faults()
+    return select_once(rows.withColumns(faults), "*").where(" OR ".join(faults))
 
 
 def reconcile_row_counts(rows: DataFrame) -> DataFrame:

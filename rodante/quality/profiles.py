@@ -96,9 +96,9 @@ def date_ambiguity(rows: DataFrame, fields: Sequence[str] = DATE_FIELDS) -> Data
         .when(loaded == documented, "same")
         .otherwise("different")
     )
-    both = [month_first("value").alias("month_first"), day_first("value").alias("day_first")]
+    read_once = select_once(value_counts(rows, fields), "*", month_first("value").alias("month_first"))
     return (
-        select_once(value_counts(rows, fields), "*", *both)
+        select_once(read_once, "*", day_first("value").alias("day_first"))
         .groupBy("field_name", outcome.alias("outcome"))
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -77,7 +77,7 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_rule_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every breach of the formats and lengths that the data dictionary declares."""
-    rules = tables.read(spark, data_dir, "field_sheet")
+    rules = dictionary_checks.declared_rules(tables.read(spark, data_dir, "field_sheet"))
     violations = dictionary_checks.rule_violations(tables.registrations(spark, data_dir), rules)
     return _store(violations, target, dictionary_checks.VIOLATIONS_TABLE)
 

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from rodante.functions.dates import utc_day
 from rodante.functions.written_dates import with_written_date
 from rodante.operators.dimension import POSITION
+from rodante.operators.lookup import lookup
 from rodante.operators.ordered import OrderedGroups
+from rodante.operators.rows import cells
+from rodante.operators.sizing import materialize
 from rodante.quality.profiles import DATE_FIELDS
 from rodante.registry.readings import day_first, month_first, typed
 
@@ -29,11 +32,17 @@ def settle_ambiguous_dates(rows: DataFrame) -> DataFrame:
 
 
 def read_written_dates(rows: DataFrame) -> DataFrame:
-    """Both dates of every row, read leniently: the stored text, its date and the form it was in."""
-    rows = rows.select(POSITION, *[F.col(name).alias(f"{name}_text") for name in DATE_FIELDS])
+    """Both dates of every row, read leniently: the stored text, its date and the form it was in.
+
+    Trying many forms is costly and the same texts recur, so each distinct text is read once.
+    """
+    texts = cells(rows, DATE_FIELDS).select("value").distinct()
+    known = materialize(with_written_date(texts, "value", "date", "form"))
+    dated = rows.select(POSITION, *[F.col(name).alias(f"{name}_text") for name in DATE_FIELDS])
     for name in DATE_FIELDS:
-        rows = with_written_date(rows, f"{name}_text", name, f"{name}_form")
-    return rows.select(POSITION, *[name + suffix for name in DATE_FIELDS for suffix in ("_text", "", "_form")])
+        columns = {f"{name}_text": "value", name: "date", f"{name}_form": "form"}
+        dated = lookup(dated, known.select(**columns), [f"{name}_text"])
+    return dated.select(POSITION, *[name + suffix for name in DATE_FIELDS for suffix in ("_text", "", "_form")])
 
 
 def fill_appraisals_as_of(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,6 @@ EXPORT_LAYOUT = Layout(HEADERS, REQUIRED)
 
 # A table of registrations: the position in the export, the time of receipt, and the fields as text.
 REGISTRATION_SCHEMA = "row_ord bigint, received_at timestamp, " + ", ".join(f"{name} string" for name in FIELDS)
-BRAND_SHEET_SCHEMA = "rec_no bigint, etiqueta string, marca string, segmento string, familia string"
 
 # The provinces of Ecuador, by the first two characters of a canton code.
 PROVINCES = {

@@ -4,7 +4,7 @@ A *stored* value is the cell as it is. A *raw* value is null where the cell hold
 *Stripped* and *cleaned* values start from the raw one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from rodante.functions.codes import decode
 from rodante.functions.dates import parse_date
 from rodante.functions.numbers import band, to_number
 from rodante.functions.text import clean, is_null_token, null_if_token, strip
+from rodante.operators.dimension import POSITION
 from rodante.operators.rows import select_once
 from rodante.registry.fields import MODEL, PROFILE, PROVINCES, SIZE_BANDS, UNKNOWN_PROVINCE, UNKNOWN_SIZE
 
@@ -106,10 +107,24 @@ def reading(name: str) -> Column:
     return read(field).alias(name)
 
 
+def _source_fields(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(READINGS[name][1] if name in READINGS else name for name in names))
+
+
 def typed(rows: DataFrame, *names: str, **others: Column) -> DataFrame:
     """The named readings of stored rows, followed by any `others`.
 
     Raises `MissingColumnsError` at once if the rows lack a field that a reading needs.
     """
-    require_columns(rows.columns, [READINGS[name][1] if name in READINGS else name for name in names])
+    require_columns(rows.columns, _source_fields(names))
     return select_once(rows, *map(reading, names), *[value.alias(name) for name, value in others.items()])
+
+
+def typed_first_appearances(rows: DataFrame, *names: str) -> DataFrame:
+    """Like `typed`, with `row_ord`, but only for the first row of each combination of stored cells.
+
+    That is all that a dimension needs, and spares it from cleaning every repeat.
+    """
+    fields = _source_fields(names)
+    require_columns(rows.columns, [POSITION, *fields])
+    return typed(rows.groupBy(*fields).agg(F.min(POSITION).alias(POSITION)), POSITION, *names)

@@ -6,10 +6,10 @@ run those statements as an independent check; no Spark job uses them.
 
 from collections.abc import Iterable
 
-from rodante.functions.text import NULL_TOKENS, WHITE_SPACE
+from rodante.functions.text import NULL_TOKENS
 from rodante.registry.fields import PROFILE, PROVINCES, SIZE_BANDS, UNKNOWN_PROVINCE, UNKNOWN_SIZE, VEHICLE
 
-_SPACE = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]"
+_SPACE = "[" + "".join(f"\\x{{{point:x}}}" for point in range(0x3001) if chr(point).isspace()) + "]"
 TOKENS = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 
 ASCII_SPACE = r"[\x09-\x0d ]"

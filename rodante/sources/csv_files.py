@@ -1,17 +1,12 @@
 """CSV files in and out, with nothing trimmed, recased or converted on the way."""
 
-import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.functions.text import null_if_token
-from rodante.operators.sizing import small_frame
-
-log = logging.getLogger(__name__)
 
 
 def read_csv(
@@ -44,23 +39,6 @@ def without_null_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: null_if_token(F.col(f"`{name}`")) for name in texts})
 
 
-def read_optional_csv(
-    spark: SparkSession, path: str, schema: str, separator: str = ",", **options: str
-) -> DataFrame:
-    """A side file whose columns, by position, are those of `schema`. Null tokens are null.
-
-    An absent file gives a warning and an empty table. Any other failure is raised.
-    """
-    reader = spark.read.schema(schema).options(header=True, sep=separator, escape='"', multiLine=True)
-    try:
-        return without_null_tokens(reader.options(**options).csv(path))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log.warning("optional file %s is absent; going on without it", path)
-        return small_frame(spark, [], schema)
-
-
 def write_csv(
     rows: DataFrame, path: str, folders_by: Sequence[str] = (), separator: str = ",", **options: str
 ) -> None:

@@ -1,5 +1,9 @@
 """Streams that remember rows, in RocksDB state, in order to recognise or pair them later."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,7 +34,8 @@ class _AppendedRows(StreamJob):
 class Deduplication(_AppendedRows):
     """Passes each distinct record on once, however far apart its copies arrive.
 
-    The state holds a 32-byte fingerprint per record instead of its 20 fields.
+    The state holds a 32-byte fingerprint per record instead of its 20 fields. Spark's streaming
+    deduplication sends every copy of a record to one task, so copies are thinned out before it.
     """
 
     table_name = "DISTINCT_RECORDS"
@@ -38,7 +43,13 @@ class Deduplication(_AppendedRows):
     def writer(self, registrations: DataFrame) -> DataStreamWriter:
         records = registrations.select(*[raw(name).alias(name) for name in FIELDS])
         marked = records.withColumn("fingerprint", fingerprint(*FIELDS))
-        return self.sink(marked.dropDuplicates(["fingerprint"]).drop("fingerprint"))
+
+        def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(pc.index_in(pc.unique(batch["fingerprint"]), value_set=batch["fingerprint"]))
+
+        thinned = marked.mapInArrow(first_copies, marked.schema)
+        return self.sink(thinned.dropDuplicates(["fingerprint"]).drop("fingerprint"))
 
 
 class CorrectionMatch(_AppendedRows):

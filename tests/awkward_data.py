@@ -82,7 +82,8 @@ def _export_lines(chance: random.Random, count: int) -> list[dict]:
         fields, separator, _ = files[name]
         record = _record(chance)
         line = _line([record.get(field, "x") for field in fields], separator, chance)
-        damaged = [None, "", " ", separator * 3, line + separator, line[:25], f'"a"b{line}', f'{line[:9]}{separator}"a""']
+        damaged = [None, "", " ", separator * 3, line + separator, line[:25]]
+        damaged += [f'"a"b{line}', f'{line[:9]}{separator}"a""']
         lines.append((name, chance.choice(damaged) if chance.random() < 0.25 else line))
     return [
         {"line_id": 1000 * index - 5000, "file_name": name, "line_text": text}

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -50,6 +51,8 @@ PLAIN_RECORD = {
     "tipo_persona": "NATURAL",
 }
 
+_stdout_lock = threading.Lock()
+
 
 def at(**elapsed: float) -> datetime:
     """The instant that long after the start of 2024."""
@@ -165,7 +168,7 @@ def connected_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as output:
+    with _stdout_lock, redirect_stdout(io.StringIO()) as output:
         rows.explain("formatted")
     return output.getvalue()
 

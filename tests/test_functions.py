@@ -30,13 +30,15 @@ def test_null_tokens_match_exactly(check):
 
 
 def test_strip_agrees_with_python(check):
-    edges = [*text.WHITE_SPACE, "", "!", "~", "\x7f", "\x00", "é", "\N{ZERO WIDTH SPACE}"]
-    samples = [f"{left}{middle}{right}" for left in edges for right in edges for middle in ("", "a b")]
+    edges = ["", " ", "\n", "\xa0", "!", "~", "\x7f", "é", "\U0001f697"]
+    samples = [f"{left}{middle}{right}" for left in edges for right in edges for middle in ("", "a\nb")]
+    samples += [f"{edge}a{edge}" for edge in map(chr, range(0x3100))]
     check(text.strip(F.col("value")), {sample: sample.strip() for sample in samples})
 
 
 def test_clean_keeps_accents_and_inner_spaces(check):
-    check(readings.cleaned("value"), {"\tespaña ": "ESPAÑA", "a  b": "A  B", "  ": "", "ß": "SS", "na": "NA", "NA": None})
+    expected = {"\tespaña ": "ESPAÑA", "a  b": "A  B", "  ": "", "ß": "SS", "na": "NA", "NA": None}
+    check(readings.cleaned("value"), expected)
 
 
 def test_cleaning_twice_changes_nothing(spark):
@@ -54,7 +56,8 @@ def test_fingerprints_tell_null_empty_and_borders_apart(spark):
 
 
 def test_numbers(check):
-    readable = {"1600": 1600, "\t1600 ": 1600, "1e3": 1000, "1000.5": 1000.5, "-5": -5, ".5": 0.5, "5.": 5, "+1E-1": 0.1}
+    readable = {"1600": 1600, "\t1600 ": 1600, "1e3": 1000, "1000.5": 1000.5, "-5": -5}
+    readable |= {".5": 0.5, "5.": 5, "+1E-1": 0.1}
     unreadable = ["1,5", "1600cc", "1600d", "0x1p3", "1_000", "NaN", "inf", "", ".", "1e999", "1 0", "٣", None]
     check(numbers.to_number(F.col("value")), {**readable, **dict.fromkeys(unreadable)})
     check(numbers.to_number(F.col("value")).cast("string"), {"-0": "0.0", "-1e-999": "0.0"})
@@ -84,7 +87,8 @@ def test_provinces(check):
 
 
 def test_record_codes(check):
-    check(readings.record_code("value"), {" 0012 ": "0012", **dict.fromkeys(["0", "000", "S/N", "1 2", "-1", "", None])})
+    placeholders = dict.fromkeys(["0", "000", "S/N", "1 2", "-1", "", None])
+    check(readings.record_code("value"), {" 0012 ": "0012", **placeholders})
 
 
 @pytest.mark.parametrize("day_first", [False, True])
@@ -102,7 +106,8 @@ def test_dates(check, day_first):
         "2024-03-05 23:59:59": date(2024, 3, 5),
         "9999-12-31T00:00:00": date(9999, 12, 31),
     }
-    unreadable = ["31/02/24", "0/1/24", "1/1/0000", "0000-01-01", "1/1/024", "2024-3-5", "2024-03-05 24:00:00", "2024", None]
+    unreadable = ["31/02/24", "0/1/24", "1/1/0000", "0000-01-01"]
+    unreadable += ["1/1/024", "2024-3-5", "2024-03-05 24:00:00", "2024", None]
     check(dates.parse_date(F.col("value"), day_first), {**expected, **dict.fromkeys(unreadable)})
 
 
@@ -130,8 +135,9 @@ def test_written_dates_in_other_forms(spark):
         "miércoles, 4 Dic. 24": (date(2024, 12, 4), "month_name"),
         "1st of Sept 2024": (date(2024, 9, 1), "month_name"),
         "03/13/24": (date(2024, 3, 13), "numeric"),
-        **dict.fromkeys(["por confirmar", "--", "31.02.24", "5-Foo-2024", "2024-13-40", "00/00/00", "2024", None], (None, None)),
     }
+    unreadable = ["por confirmar", "--", "31.02.24", "5-Foo-2024", "2024-13-40", "00/00/00", "2024", None]
+    expected |= dict.fromkeys(unreadable, (None, None))
     written = small_frame(spark, [(value,) for value in expected], "text string")
     found = with_written_date(written, "text", "day", "form").collect()
     assert {row.text: (row.day, row.form) for row in found} == expected

@@ -129,7 +129,8 @@ def test_the_forecast_beats_a_flat_one(spark, medium_dir):
 def test_the_forecast_learns_nothing_from_its_horizon(spark):
     history = [{"received_at": at(days=day)} for day in (0, 0, 1, 2, 30)]
     rush = [{"received_at": at(days=3), "canton": canton} for canton in ["17001", "09001"] * 20]
-    calm, busy = [backtest_intake(registrations(spark, rows)).drop("actual_count") for rows in (history, history + rush)]
+    calm = backtest_intake(registrations(spark, history)).drop("actual_count")
+    busy = backtest_intake(registrations(spark, history + rush)).drop("actual_count")
     assert calm.count() == 28
     assert_rows(busy, calm)
 

@@ -11,7 +11,6 @@ from rodante.matching import queries, vehicle_master
 from rodante.operators.sizing import small_frame
 from rodante.plans.star import FACT, VEHICULO, Mode, load_star
 from rodante.registry import sql
-from rodante.registry.fields import BRAND_SHEET_SCHEMA
 from tests.support import (
     TINY_LIMITS,
     assert_rows,
@@ -92,7 +91,7 @@ def test_every_member_gets_one_master_and_no_fact_is_lost(spark, data_dir, tmp_p
 
 def resolve(spark, tmp_path, rows: list[dict], brands: list[str]) -> list:
     star = load_star(registrations(spark, rows), str(tmp_path), Mode.CONFORMED)
-    sheet = small_frame(spark, [(n, None, brand, None, None) for n, brand in enumerate(brands)], BRAND_SHEET_SCHEMA)
+    sheet = small_frame(spark, list(enumerate(brands)), "rec_no long, marca string")
     return vehicle_master.resolve_vehicles(star[VEHICULO.name], star[FACT].frame, sheet).orderBy(VEHICULO.key).collect()
 
 
@@ -105,6 +104,8 @@ def test_what_is_merged_and_what_is_kept_apart(spark, tmp_path):
         (row(), 30, "master"),
         (row(marca="NANDUCAR", modelo="PAMPERO-BQ 1,6", clase="auto "), 1, "formatting"),
         (row(modelo="PAMPERO BQ 1.6 OBS: " + "LOTE 7, " * 200), 1, "formatting"),
+        (row(anio_modelo="24"), 1, "formatting"),
+        (row(anio_modelo="2024.0"), 1, "formatting"),
         (row(modelo="PAMPREO BQ 1.6"), 1, "typo"),
         (row(marca="ÑANDUCARR", categoria=None), 1, "typo"),
         (row(modelo="PAMPERO TOPE 2.0"), 2, "renamed_model"),

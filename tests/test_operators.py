@@ -157,7 +157,7 @@ def test_one_slip_edges_connect_what_comparing_all_pairs_does(spark):
         for place in (0, 62, 63, 64, length - 1, length):
             text = "".join(chance.choices("ABCD", k=length))
             head, tail = text[:place], text[place:]
-            variants = [head + "X" + tail, head + "X" + tail[1:], head + tail[1:], head + "1" + tail, head + "XY" + tail]
+            variants = [head + rest for rest in ("X" + tail, "X" + tail[1:], tail[1:], "1" + tail, "XY" + tail)]
             names += {(f"{length} {place} {n}", name) for n, other in enumerate(variants) for name in (text, other)}
     names = sorted(set(names))
 
@@ -165,7 +165,8 @@ def test_one_slip_edges_connect_what_comparing_all_pairs_does(spark):
         same_digits = re.sub(r"\D", "", left[1]) == re.sub(r"\D", "", right[1])
         return left[0] == right[0] and same_digits and edit_distance(left[1], right[1]) == 1
 
-    rows = small_frame(spark, [(node, *name) for node, name in enumerate(names)], "node long, brand string, name string")
+    numbered = [(node, *name) for node, name in enumerate(names)]
+    rows = small_frame(spark, numbered, "node long, brand string, name string")
     edges = one_slip_edges(rows, "node", "name", ["brand"]).collect()
     nodes = range(len(names))
     assert all(linked(names[a], names[b]) for a, b in edges)

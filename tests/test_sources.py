@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rodante.errors import NothingStoredError, TargetBusyError
+from rodante.ingest.code_lists import read_sheet
 from rodante.operators.sizing import small_frame
 from rodante.session import new_folder, shared_folder
 from rodante.sources import csv_files
@@ -67,15 +68,18 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert_rows(csv_files.read_csv(spark, str(tmp_path), infer_types=True), [(1, 1.5)])
 
 
-def test_optional_file(spark, tmp_path, caplog):
-    path, schema = tmp_path / "side.csv", "n bigint, name string"
-    absent = csv_files.read_optional_csv(spark, str(path), schema, ";")
-    assert absent.isEmpty() and absent.columns == ["n", "name"] and "is absent" in caplog.text
+def test_an_optional_sheet_may_be_absent_but_a_source_may_not(spark, tmp_path, caplog):
+    absent = read_sheet(spark, str(tmp_path / "absent.csv"), ["code", None, "fuel"])
+    assert absent.isEmpty() and absent.columns == ["rec_no", "code", "fuel"] and "is absent" in caplog.text
     with pytest.raises(AnalysisException):
-        csv_files.read_csv(spark, str(path))
+        csv_files.read_csv(spark, str(tmp_path / "absent.csv"))
 
-    path.write_bytes('n;name\r1;" a;""b"""\r2;NA\r3;\r\n'.encode("utf-8-sig"))
-    assert_rows(csv_files.read_optional_csv(spark, str(path), schema, ";"), [(1, ' a;"b"'), (2, None), (3, None)])
+
+def test_a_sheet_is_read_as_a_spreadsheet_saves_it(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_bytes('Valor;;Valor;\r01;;" a;""b""";\r02;;NA;\r;;;\r'.encode("utf-8-sig"))
+    sheet = read_sheet(spark, str(path), ["code", None, "fuel"])
+    assert [row[1:] for row in sorted(sheet.collect())] == [("01", ' a;"b"'), ("02", None), (None, None)]
 
 
 def test_positions_follow_file_order_across_splits(spark, tmp_path):
