@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches. Each task sends fixed-size summaries, whatever the skew."""
+"""Estimates from mergeable sketches. Each task sends fixed-size summaries, whatever the skew.
+
+Where there are only a few groups, one task would have to merge a summary from every input split.
+Those sketches are merged in two levels instead.
+"""
 
 from collections.abc import Sequence
 
@@ -12,15 +16,20 @@ from rodante.registry.readings import cleaned, typed
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the values.
+QUANTILE_SKETCH_SIZE = 4096
 # Counts of frequent values are off by less than four parts of the table in this many.
 TRACKED_VALUES = 4096
+SPLITS_PER_MERGE = 512
 
 PERCENTILE_NUMBERS = (10, 25, 50, 75, 90, 99)
 FREQUENT_FIELDS = ("categoria", "marca", "modelo", "canton")
 
 
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SPLITS_PER_MERGE).alias("merge_group")
+
+
 def _member_hash(*columns: str) -> Column:
     # The hash skips nulls, so their places are hashed too.
     return F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
@@ -45,9 +54,12 @@ def dimension_growth(rows: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("dimension_name").orderBy("month_start")
     return (
         typed(rows, *VEHICLE, *TECHNOLOGY, "canton_raw", "record_code", month_start=utc_month(F.col("received_at")))
-        .groupBy("month_start")
+        .select("*", _merge_group())
+        .groupBy("month_start", "merge_group")
         .agg(*[_distinct_sketch(member).alias(name) for name, member in members.items()])
         .unpivot("month_start", list(members), "dimension_name", "sketch")
+        .groupBy("dimension_name", "month_start")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "dimension_name",
             "month_start",
@@ -72,16 +84,17 @@ def rolling_active_models(rows: DataFrame, days: int = 30) -> DataFrame:
 def appraisal_quantiles(rows: DataFrame, percentile_numbers: Sequence[int] = PERCENTILE_NUMBERS) -> DataFrame:
     """Estimated percentiles of the positive appraisals, per province and for the `TOTAL`."""
     fractions = [number / 100 for number in percentile_numbers]
-    quantiles = F.arrays_zip(F.lit(list(percentile_numbers)), "quantiles")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(fractions))
+    numbered = F.inline(F.arrays_zip(F.lit(list(percentile_numbers)), quantiles)).alias("percentile_no", "avaluo")
     return (
         typed(rows, "provincia_nombre", "avaluo")
         .where(F.col("avaluo") > 0)
+        .select("*", _merge_group())
+        .groupBy("provincia_nombre", "merge_group")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("avaluo", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .rollup("provincia_nombre")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx("avaluo", fractions, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select("provincia_nombre", "row_count", F.inline(quantiles).alias("percentile_no", "avaluo"))
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("provincia_nombre", "row_count", numbered)
         .select("provincia_nombre", "percentile_no", "row_count", "avaluo")
         .fillna({"provincia_nombre": "TOTAL"})
     )
@@ -95,14 +108,16 @@ def frequent_values(rows: DataFrame, fields: Sequence[str] = FREQUENT_FIELDS, sh
     """
     candidates = int(2 / share)
     tracked = max(TRACKED_VALUES, 10 * candidates)
-    values = typed(rows, **{name: F.coalesce(cleaned(name), F.lit("")) for name in fields})
-    leaders = [
-        F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked)).alias(name)
-        for name in fields
-    ]
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in fields]
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        values.agg(F.count("*").alias("all_rows"), *leaders)
-        .unpivot("all_rows", list(fields), "field_name", "leaders")
+        typed(rows, **{name: F.coalesce(cleaned(name), F.lit("")) for name in fields})
+        .select("*", _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("rows").alias("all_rows"), leaders.alias("leaders"))
         .select("all_rows", "field_name", F.inline("leaders").alias("field_value", "estimated_rows"))
         .where(non_empty("field_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("all_rows")))
         .drop("all_rows")

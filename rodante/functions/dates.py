@@ -9,6 +9,8 @@ SLASHED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?\z"
 TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 ISO_DATE = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{TIME_OF_DAY})?\z"
 
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
@@ -75,7 +77,7 @@ def quarter_label(date: Column) -> Column:
 
 def day_name(date: Column) -> Column:
     """The full English name of the weekday."""
-    return F.date_format(date, "EEEE")
+    return F.get(F.lit(DAY_NAMES), F.weekday(date))
 
 
 def is_weekend(date: Column) -> Column:

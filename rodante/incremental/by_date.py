@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rodante.errors import NothingStoredError
 from rodante.operators.lookup import lookup
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import REGISTRATION_SCHEMA
 from rodante.registry.readings import reading
+from rodante.session import concurrently
+from rodante.sources.files import Location
 from rodante.sources.journal import Journal
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.tables import replace_table
@@ -50,15 +53,17 @@ class RegistrationsByDate:
     def load(self, rows: DataFrame, delivery: int) -> None:
         """Create or replace the whole table."""
         with exclusive_lease(self._spark, self._target):
-            self._journal.state()
+            Location(self._spark, self._rows).require_replaceable()
             self._write_folders(_tagged(rows, delivery), "static")
-            self._journal.record({"applied": [delivery], "pending": None})
+            self._journal.record({**self._journal.state(), "applied": [delivery], "pending": None})
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
         """Delete the stored rows whose record code the delivery holds, and insert all its rows."""
         with exclusive_lease(self._spark, self._target):
             self._finish_pending()
             state = self._journal.state()
+            if not state:
+                raise NothingStoredError(f"nothing has been loaded into {self._target}")
             if delivery not in state["applied"]:
                 self._prepare(_tagged(rows, delivery), delivery)
                 self._journal.record({**state, "pending": delivery})
@@ -80,7 +85,7 @@ class RegistrationsByDate:
     def _prepare(self, incoming: DataFrame, delivery: int) -> None:
         incoming, stored = materialize(incoming).frame, self.read()
         codes = materialize(incoming.select("record_code", F.lit(True).alias("is_deleted")).dropna().distinct())
-        marked = lookup(stored.select("fecha", "record_code", "row_ord"), codes, ["record_code"])
+        marked = lookup(stored.select("fecha", "record_code"), codes, ["record_code"])
         plan = (
             union_all([marked, incoming.select("fecha", F.lit(True).alias("is_inserted"))])
             .groupBy("fecha")
@@ -105,8 +110,8 @@ class RegistrationsByDate:
         # A dynamic overwrite never visits a date that is left without rows.
         is_emptied = F.col("rows_before") - F.col("rows_deleted") + F.col("rows_inserted") == 0
         no_rows = replacement.drop("fecha").where(F.lit(False))
-        for row in self._plan(delivery).where(is_emptied).collect():
-            replace_table(no_rows, f"{self._rows}/fecha={row.fecha or _UNDATED_FOLDER}")
+        emptied = [row.fecha or _UNDATED_FOLDER for row in self._plan(delivery).where(is_emptied).collect()]
+        concurrently(self._spark, lambda day: replace_table(no_rows, f"{self._rows}/fecha={day}"), emptied)
         self._journal.record({"applied": [*state["applied"], delivery], "pending": None})
 
     def _write_folders(self, rows: DataFrame, overwrite_mode: str) -> None:

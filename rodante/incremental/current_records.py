@@ -14,14 +14,13 @@ from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
 from rodante.session import together
 from rodante.sources.lease import exclusive_lease
-from rodante.sources.loaded_table import LoadedTable
+from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
 
 # Of two versions of a record, the later in this order wins.
 TIME_ORDER = ("received_at", "delivery", POSITION)
 
-# Changes are folded into the base once they reach this share of it, or this many parts.
-COMPACTION_SHARE = 0.25
-COMPACTION_PARTS = 64
+# Changes are folded into the base once they exceed this share of it.
+REWRITE_SHARE = 0.25
 
 
 def latest_versions(rows: DataFrame, delivery: int) -> DataFrame:
@@ -32,7 +31,10 @@ def latest_versions(rows: DataFrame, delivery: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Changes:
-    """The rows of a delivery that win, each with the stored row it displaces in the struct `replaced`."""
+    """The rows of a delivery that win, each with the stored row it displaces in the struct `replaced`.
+
+    `at_most` bounds the number of rows that they lay over the stored ones.
+    """
 
     winners: DataFrame
     at_most: int
@@ -55,13 +57,11 @@ class CurrentRecords:
         return self._records.has_load(load)
 
     def read(self) -> DataFrame:
-        base = self._records.measured(slice(0, 1)).frame
-        appended_parts = len(self._records.part_rows()) - 1
-        if not appended_parts:
-            return base
-        changes = self._records.measured(slice(1, None))
-        newest = changes.frame if appended_parts == 1 else last_per_key(changes.frame, ["record_code"], TIME_ORDER)
-        return lookup(base, changes.select("record_code"), ["record_code"], "left_anti").unionByName(newest)
+        base, changes = self._records.base_and_appended()
+        if changes is None:
+            return base.frame
+        unchanged = lookup(base.frame, changes.select("record_code"), ["record_code"], "left_anti")
+        return unchanged.unionByName(last_per_key(changes.frame, ["record_code"], TIME_ORDER))
 
     def merge(self, rows: DataFrame, delivery: int, load: int | None = None) -> None:
         """Apply a delivery, and set its rows without a record code aside. Older rows never overwrite.
@@ -102,11 +102,16 @@ class CurrentRecords:
     def commit(self, changes: Changes, load: int) -> None:
         """Store changes that were worked out against the table as it still is."""
         winners = changes.winners.drop("replaced")
-        base_rows, *appended = self._records.part_rows() or [0]
-        has_piled_up = sum(appended) + changes.at_most > COMPACTION_SHARE * base_rows
-        if self._records.exists() and (has_piled_up or len(appended) >= COMPACTION_PARTS):
+        if self._is_due_for_rewrite(changes):
             stored_winners = materialize(winners)
             kept = lookup(self.read(), stored_winners.select("record_code"), ["record_code"], "left_anti")
             self._records.replace(kept.unionByName(stored_winners.frame), load)
         else:
             self._records.append(winners, load)
+
+    def _is_due_for_rewrite(self, changes: Changes) -> bool:
+        if not self._records.exists():
+            return False
+        base, appended = self._records.base_and_appended()
+        changed_rows = changes.at_most + (appended.row_count if appended else 0)
+        return changed_rows > REWRITE_SHARE * base.row_count or self._records.part_count() >= MOST_PARTS

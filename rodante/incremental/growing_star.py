@@ -10,7 +10,7 @@ from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, r
 from rodante.registry.readings import typed, typed_first_appearances
 from rodante.session import concurrently
 from rodante.sources.lease import exclusive_lease
-from rodante.sources.loaded_table import LoadedTable
+from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
 
 DIMENSIONS = Mode.CONFORMED.dimensions
 
@@ -20,13 +20,19 @@ def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame,
 
     Each member remembers its `first_delivery`. Returns the whole dimension.
     """
-    if not table.has_load(delivery):
-        members, last_key = dimension.members(typed_first_appearances(rows, *dimension.identity)), 0
-        if table.exists():
-            stored = table.measured()
-            members = lookup(members, stored.select(*dimension.identity), dimension.identity, "left_anti")
-            last_key = stored.row_count
-        table.append(dimension.keyed(members, last_key).withColumn("first_delivery", F.lit(delivery)), delivery)
+    if table.has_load(delivery):
+        return table.measured()
+
+    members, last_key = dimension.members(typed_first_appearances(rows, *dimension.identity)), 0
+    if table.exists():
+        stored = table.measured()
+        members = lookup(members, stored.select(*dimension.identity), dimension.identity, "left_anti")
+        last_key = stored.row_count
+    added = dimension.keyed(members, last_key).withColumn("first_delivery", F.lit(delivery))
+    if table.part_count() < MOST_PARTS:
+        table.append(added, delivery)
+    else:
+        table.replace(table.read().unionByName(added), delivery)
     return table.measured()
 
 

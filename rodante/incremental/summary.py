@@ -41,21 +41,29 @@ class BrandProvinceSummary:
         self._summary = LoadedTable(spark, f"{target}/BRAND_PROVINCE_SUMMARY")
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        """Merge a delivery. The records are stored last, so a retry finds the same changes again."""
+        """Merge a delivery into the current records and their summary. A retry completes what is missing."""
         with exclusive_lease(self._spark, self._target):
-            if self._records.has_load(delivery):
-                return
-            changes = self._records.changes(rows, delivery, _SOURCE_FIELDS)
-            winners = materialize(changes.winners).frame
-            replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
-            stored = [self._summary.read()] if self._summary.exists() else []
-            merged = (
-                union_all([*stored, _contributions(winners, 1), _contributions(replaced, -1)])
-                .groupBy(*GROUP, "magnitude")
-                .agg(F.sum("record_count").alias("record_count"), F.sum("avaluo_sum").alias("avaluo_sum"))
-            )
-            self._summary.replace(merged.where(F.col("record_count") > 0), delivery)
-            self._records.commit(replace(changes, winners=winners), delivery)
+            if not self._summary.exists():
+                self._start(rows, delivery)
+            elif not self._records.has_load(delivery):
+                self._follow(rows, delivery)
+
+    def _start(self, rows: DataFrame, delivery: int) -> None:
+        self._records.commit(self._records.changes(rows, delivery), delivery)
+        self._store([_contributions(self._records.read(), 1)], delivery)
+
+    def _follow(self, rows: DataFrame, delivery: int) -> None:
+        changes = self._records.changes(rows, delivery, _SOURCE_FIELDS)
+        winners = materialize(changes.winners).frame
+        replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+        self._store([self._summary.read(), _contributions(winners, 1), _contributions(replaced, -1)], delivery)
+        # The records are stored last, so that a retry finds the same changes again.
+        self._records.commit(replace(changes, winners=winners), delivery)
+
+    def _store(self, parts: list[DataFrame], delivery: int) -> None:
+        totals = [F.sum(name).alias(name) for name in ("record_count", "avaluo_sum")]
+        merged = union_all(parts).groupBy(*GROUP, "magnitude").agg(*totals)
+        self._summary.replace(merged.where(F.col("record_count") > 0), delivery)
 
     def read(self) -> DataFrame:
         """One row per brand and province that has current records."""

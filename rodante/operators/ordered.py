@@ -3,25 +3,25 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.operators.lookup import null_safe_join
-from rodante.operators.sizing import Measured, materialize
+from rodante.operators.sizing import Measured, materialize, small_frame
 from rodante.operators.skew import PIECES, find_hot_keys
 
 _SLICE = "_slice"
 _CARRY = "_carry"
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """The rows cut into consecutive slices. The bounds are sampled, so pin them before a second pass."""
     spark = rows.sparkSession
     slices = 2 * min(settings.shuffle_partitions(spark), math.ceil(row_count / settings.task_rows(spark)))
-    ranged = rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
-    # Range bounds are sampled, so the slices must be pinned before two passes rely on them.
-    return ranged.checkpoint()
+    return rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -50,14 +50,14 @@ class OrderedGroups:
         if table.fits_one_task:
             return cls(by, order, rows if by else rows.coalesce(1), None)
         if not by:
-            return cls(by, order, None, _cut_into_slices(rows, order, table.row_count))
+            return cls(by, order, None, materialize(_in_ranges(rows, order, table.row_count)).frame)
         hot = find_hot_keys(rows, by)
         if hot is None:
             return cls(by, order, rows, None)
         marked = hot.mark(rows)
         ordinary = marked.where(F.col(PIECES).isNull()).drop(PIECES)
         crowded = marked.where(F.col(PIECES).isNotNull()).drop(PIECES)
-        return cls(by, order, ordinary, _cut_into_slices(crowded, [*by, *order], table.row_count))
+        return cls(by, order, ordinary, materialize(_in_ranges(crowded, [*by, *order], table.row_count)).frame)
 
     @property
     def frame(self) -> DataFrame:
@@ -151,5 +151,19 @@ class OrderedGroups:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows 1..N in ascending `order`, which must not tie."""
-    return OrderedGroups.of(rows, [], order).with_row_number(name).frame
+    """Number all rows 1..N in ascending `order`, which must not tie.
+
+    Beyond one task's worth this takes a single shuffle: each sorted slice counts its own rows,
+    and is then moved up by the sizes of the slices before it.
+    """
+    table = materialize(rows)
+    if table.fits_one_task:
+        return OrderedGroups.of(table, [], order).with_row_number(name).frame
+
+    in_order = _in_ranges(table.frame, order, table.row_count).sortWithinPartitions(*order)
+    counted = materialize(in_order.withColumn(name, F.monotonically_increasing_id())).frame
+    slices = sorted(counted.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
+    first_numbers = accumulate((size for _, _, size in slices), initial=1)
+    shifts = [(piece, first_number - first_id) for (piece, first_id, _), first_number in zip(slices, first_numbers)]
+    shifted = counted.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_SLICE} int, {_CARRY} long")), _SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col(_CARRY)).drop(_SLICE, _CARRY)

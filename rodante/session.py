@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
 _folder_lock = threading.Lock()
 
 
@@ -62,8 +64,7 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 
     The jobs keep the caller's job group and tags. A failure is raised once the others have ended.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.functions.text import null_if_token
+from rodante.sources.files import Location
 
 
 def read_csv(
@@ -46,6 +47,7 @@ def write_csv(
 
     Padding is kept. Null is an empty cell, and the empty string a pair of quotes.
     """
+    Location(rows.sparkSession, path).require_replaceable()
     writer = rows.write.mode("overwrite").options(
         header=True,
         sep=separator,

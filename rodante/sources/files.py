@@ -70,6 +70,12 @@ class Location:
         found = self._files.listStatus(self._hadoop_path)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in found}
 
+    def require_replaceable(self) -> None:
+        """Raise FileExistsError unless this is absent, empty or Spark output, so that a wrong path costs no files."""
+        if self.exists() and not (self / "_SUCCESS").exists():
+            if not all(name.startswith(("part-", "_", ".")) or "=" in name for name in self.children()):
+                raise FileExistsError(f"{self.path} holds files that are no table of Spark's; not replacing it")
+
     def read_bytes(self, at_most: int | None = None) -> bytes:
         stream = self._files.open(self._hadoop_path)
         try:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rodante.errors import NothingStoredError
 from rodante.operators.sizing import Measured
-from rodante.sources.journal import Journal, describe_table, other_slot, reopen_table
+from rodante.sources.journal import Journal, State, describe_table, other_slot, reopen_table
 from rodante.sources.tables import replace_table
 
+# A table that every load reads back is rewritten as one part once it has this many.
+MOST_PARTS = 64
+
 
 def _with_load(spans: list[list[int]], load: int) -> list[list[int]]:
     """Add a load to [first, last] spans, which keep a stream's endless batch numbers short."""
@@ -21,11 +24,19 @@ def _with_load(spans: list[list[int]], load: int) -> list[list[int]]:
     return merged
 
 
+def _combined(table: State, other: State | None) -> State:
+    if other is None:
+        return table
+    column_bytes = Counter(table["bytes"]) + Counter(other["bytes"])
+    return {**table, "rows": table["rows"] + other["rows"], "bytes": column_bytes}
+
+
 class LoadedTable:
     """A table fed by deliveries or stream batches, by one writer at a time.
 
-    Each load writes a folder that readers don't see until the journal names it. A load that
-    stopped halfway is therefore written again from scratch, and one that finished is skipped.
+    Each load writes a folder, a *part*, that readers don't see until the journal counts it. A load
+    that stopped halfway is therefore written again from scratch, and one that finished is skipped.
+    The first part, or the last replacement, is the table's *base*.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -34,47 +45,62 @@ class LoadedTable:
         self._journal = Journal(spark, location)
 
     def exists(self) -> bool:
-        return bool(self._journal.state())
+        return self.part_count() > 0
+
+    def part_count(self) -> int:
+        return self._journal.state().get("parts", 0)
 
     def has_load(self, load: int) -> bool:
         return any(first <= load <= last for first, last in self._journal.state().get("loads", []))
 
-    def part_rows(self) -> list[int]:
-        """The rows in each part: the last replacement or first load, then every later append."""
-        return [part["rows"] for part in self._journal.state().get("parts", [])]
-
-    def measured(self, parts: slice = slice(None)) -> Measured:
-        """The table, or some of its parts, with the size that was recorded on writing."""
-        state = self._journal.state()
-        if not state:
-            raise NothingStoredError(f"nothing has been loaded into {self._location}")
-        description = {
-            "schema": state["schema"],
-            "rows": sum(part["rows"] for part in state["parts"][parts]),
-            "bytes": sum((Counter(part["bytes"]) for part in state["parts"][parts]), Counter()),
-        }
-        folders = [self._folder(state["slot"], part) for part in range(len(state["parts"]))[parts]]
-        return reopen_table(self._spark, description, *folders)
-
     def read(self) -> DataFrame:
         return self.measured().frame
 
+    def measured(self) -> Measured:
+        """The table, with the size that was recorded on writing."""
+        state = self._stored_state()
+        return self._open(state, _combined(state["base"], state["appended"]), slice(None))
+
+    def base_and_appended(self) -> tuple[Measured, Measured | None]:
+        """The base, and the rows appended since if there are any."""
+        state = self._stored_state()
+        appended = state["appended"] and self._open(state, state["appended"], slice(1, None))
+        return self._open(state, state["base"], slice(1)), appended
+
+    def last_part(self) -> DataFrame:
+        """The rows that the latest load wrote."""
+        state = self._stored_state()
+        return self._open(state, state["base"], slice(-1, None)).frame
+
     def append(self, rows: DataFrame, load: int) -> None:
         """Add the rows, unless this load is already in the table."""
-        if not self.has_load(load):
+        if not self.exists():
+            self.replace(rows, load)
+        elif not self.has_load(load):
             state = self._journal.state()
-            self._write(rows, load, state.get("slot", other_slot(None)), state.get("parts", []))
+            appended = _combined(self._write(rows, state["slot"], state["parts"]), state["appended"])
+            loads = _with_load(state["loads"], load)
+            self._journal.record({**state, "parts": state["parts"] + 1, "appended": appended, "loads": loads})
 
     def replace(self, rows: DataFrame, load: int) -> None:
         """Make the rows the whole table, unless this load is already in it. They may derive from it."""
         if not self.has_load(load):
-            self._write(rows, load, other_slot(self._journal.state().get("slot")), [])
+            state = self._journal.state()
+            slot, loads = other_slot(state.get("slot")), _with_load(state.get("loads", []), load)
+            base = self._write(rows, slot, 0)
+            self._journal.record({"slot": slot, "parts": 1, "base": base, "appended": None, "loads": loads})
+
+    def _stored_state(self) -> State:
+        if not self.exists():
+            raise NothingStoredError(f"nothing has been loaded into {self._location}")
+        return self._journal.state()
 
     def _folder(self, slot: str, part: int) -> str:
         return f"{self._location}/{slot}/part-{part:06d}"
 
-    def _write(self, rows: DataFrame, load: int, slot: str, earlier_parts: list) -> None:
-        loads = _with_load(self._journal.state().get("loads", []), load)
-        written = describe_table(replace_table(rows, self._folder(slot, len(earlier_parts))))
-        schema = written.pop("schema")
-        self._journal.record({"slot": slot, "schema": schema, "parts": [*earlier_parts, written], "loads": loads})
+    def _open(self, state: State, description: State, parts: slice) -> Measured:
+        folders = [self._folder(state["slot"], part) for part in range(state["parts"])[parts]]
+        return reopen_table(self._spark, description, *folders)
+
+    def _write(self, rows: DataFrame, slot: str, part: int) -> State:
+        return describe_table(replace_table(rows, self._folder(slot, part)))

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.operators.sizing import Measured, measure_while
+from rodante.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ def _write(rows: DataFrame, location: str, save_mode: str) -> Measured:
         if location.startswith(CATALOG_PREFIX):
             observed.write.saveAsTable(location.removeprefix(CATALOG_PREFIX), mode=save_mode)
             return read_table(spark, location)
+        Location(spark, location).require_replaceable()
         observed.write.parquet(location, mode=save_mode)
         return spark.read.schema(rows.schema).parquet(location)
 

@@ -46,8 +46,7 @@ class CsvIngest(StreamJob):
             lambda: self.records.append(delivery.records(), batch),
             lambda: self.bad_lines.append(delivery.bad_lines(), batch),
         )
-        just_loaded = self.records.measured(slice(-1, None)).frame
-        self._log.append(delivery.load_log(just_loaded), batch)
+        self._log.append(delivery.load_log(self.records.last_part()), batch)
 
     def read(self) -> DataFrame:
         """The load log: a row per file that has arrived."""

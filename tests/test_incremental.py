@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from rodante.incremental import growing_star
 from rodante.incremental.by_date import RegistrationsByDate
 from rodante.incremental.current_records import CurrentRecords
 from rodante.incremental.growing_star import GrowingStar
 from rodante.incremental.summary import BrandProvinceSummary
-from rodante.plans.star import FACT
+from rodante.plans.star import FACT, VEHICULO
 from rodante.sources.loaded_table import LoadedTable
 from tests.support import assert_rows, at, failing_write, registrations
 
@@ -29,6 +30,16 @@ def test_a_delivery_is_added_once_even_after_a_failure(spark, tmp_path):
     assert_rows(facts, [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 2)])
 
 
+def test_a_dimension_of_many_parts_is_rewritten_with_the_same_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing_star, "MOST_PARTS", 2)
+    table = LoadedTable(spark, str(tmp_path))
+    for delivery, brand in enumerate("CBA", start=1):
+        growing_star.extend_dimension(table, VEHICULO, registrations(spark, [{"marca": brand}]), delivery)
+    assert table.part_count() == 1
+    members = table.read().select("vehiculo_key", "marca", "first_delivery")
+    assert_rows(members, [(1, "C", 1), (2, "B", 2), (3, "A", 3)])
+
+
 def test_small_merges_are_appended_and_later_folded_in(spark, tmp_path):
     def version(code: int | str, day: int, avaluo: str) -> dict:
         return {"codigo_vehiculo": str(code), "received_at": at(days=day), "avaluo": avaluo}
@@ -50,7 +61,7 @@ def test_small_merges_are_appended_and_later_folded_in(spark, tmp_path):
                 expected[code] = moment, row["avaluo"], first_delivery
         found = records.read().select("record_code", "avaluo", "first_delivery")
         assert_rows(found, [(code, *values[1:]) for code, values in expected.items()])
-        assert len(LoadedTable(spark, str(tmp_path / "CURRENT_RECORDS")).part_rows()) == parts
+        assert LoadedTable(spark, str(tmp_path / "CURRENT_RECORDS")).part_count() == parts
     assert_rows(records.uncoded.read().select("avaluo", "delivery"), [("uncoded", 3)])
 
 

@@ -54,6 +54,14 @@ def test_write_modes(spark, tmp_path, in_catalog):
     assert read_table(spark, location).columns == ["id"]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write, path in product([replace_table, csv_files.write_csv], [tmp_path, tmp_path / "notes.txt"]):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     schema = "first string, number double, last string"
     rows = [(text, 0.1 * index, text) for index, text in enumerate([*ODD_TEXTS, "#x", "\r", "\x00"])]
