@@ -59,7 +59,7 @@ def read_sheet(spark: SparkSession, path: str, columns: Sequence[str | None], **
     if scan.columns[0] != "rec_no":
         scan = with_file_position(scan, list_files(spark, path), "rec_no")
     cells = [F.col(f"`{headers[index]}`").alias(name) for index, name in enumerate(columns) if name]
-    return without_null_tokens(scan.select("rec_no", *cells))
+    return without_null_tokens(scan.select(F.col("rec_no").cast("bigint"), *cells))
 
 
 def read_brand_list(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -36,6 +37,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which every executor can reach.
 
@@ -48,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and f"{urlsplit(configured).path.rstrip('/')}/" not in (in_use or ""):
             context.setCheckpointDir(configured)
         elif in_use is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="rodante-"))
         return context.getCheckpointDir()

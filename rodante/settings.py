@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.rodante.taskRows"
 BROADCAST_BYTES = "spark.rodante.broadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -22,4 +23,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of the session's shuffles."""
     adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive_width or spark.conf.get(SHUFFLE_PARTITIONS))

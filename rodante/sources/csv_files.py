@@ -54,6 +54,7 @@ def write_csv(
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        partitionOverwriteMode="static",
     )
     writer.options(**options).partitionBy(*folders_by).csv(path)
 

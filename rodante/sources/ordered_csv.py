@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rodante import settings
 from rodante.operators.lookup import lookup
 from rodante.operators.ordered import OrderedGroups
 from rodante.operators.rows import select_once
@@ -18,7 +19,8 @@ from rodante.operators.sizing import materialize
 from rodante.sources.csv_files import read_csv
 from rodante.sources.files import Location, list_files, with_file_position
 
-WHOLE_FILE_BYTES = 512 * 1024 * 1024
+# Files up to this size, or up to two shuffle partitions' share of the source, hold nobody up.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
 _HEADER_BYTES = 64 * 1024
 _COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
@@ -41,10 +43,9 @@ class CsvFiles:
         self.listing = list_files(spark, path)
         # Spark's check that all headers agree would also refuse a lone file that repeats a column.
         self._scan = read_csv(spark, path, separator, multi_line, enforceSchema=len(self.listing) == 1)
+        limit = max(whole_file_bytes, 2 * sum(file.size for file in self.listing) / settings.shuffle_partitions(spark))
         self._oversized = [
-            file
-            for file in self.listing
-            if multi_line and file.size > whole_file_bytes and not file.uri.endswith(_COMPRESSED)
+            file for file in self.listing if multi_line and file.size > limit and not file.uri.endswith(_COMPRESSED)
         ]
 
     @property

@@ -4,9 +4,11 @@ import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from rodante.registry.fields import REGISTRATION_SCHEMA
+from rodante.session import is_single_machine, session_settings
+from rodante.settings import SHUFFLE_PARTITIONS
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -14,8 +16,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 _start_lock = threading.Lock()
 
 
-def watch_folder(spark: SparkSession, files_per_batch: int | None = None):
-    """A stream reader for files that land, complete, in a folder or below it."""
+def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader for files that land, complete, in a folder or below it, however old they are."""
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -46,17 +48,19 @@ class StreamJob(ABC):
         """Run a batch `every` interval, such as "5 minutes". Without one, stop when the input is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.target}/_checkpoint")
-        writer = writer.trigger(**trigger)
-        with _start_lock:
-            if not self.has_large_state or self.spark.conf.get(STATE_STORE, None):
-                return writer.start()
-            # A query copies the session's settings as it starts.
-            self.spark.conf.set(STATE_STORE, ROCKSDB)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.unset(STATE_STORE)
+        # A query copies the session's settings as it starts.
+        with _start_lock, session_settings(self.spark, self._state_settings()):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*streams).awaitTermination()
+
+    def _state_settings(self) -> dict[str, str]:
+        chosen, cores = {}, self.spark.sparkContext.defaultParallelism
+        if self.has_large_state and not self.spark.conf.get(STATE_STORE, None):
+            chosen[STATE_STORE] = ROCKSDB
+        # Every shuffle partition commits a state store in every batch, however little it holds.
+        if is_single_machine(self.spark) and int(self.spark.conf.get(SHUFFLE_PARTITIONS)) > cores:
+            chosen[SHUFFLE_PARTITIONS] = str(cores)
+        return chosen

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from rodante.session import build_session
+from rodante.session import build_session, session_settings
 from tests.awkward_data import write_data_folder
-from tests.support import TINY_LIMITS, session_settings
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

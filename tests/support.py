@@ -73,18 +73,6 @@ def registrations(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
     return small_frame(spark, rows, REGISTRATION_SCHEMA)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextmanager
 def failing_write(path_part: str) -> Iterator[None]:
     """Make Parquet writes fail wherever the path holds this text."""

@@ -8,7 +8,7 @@ from rodante.functions import dates, numbers, text
 from rodante.functions.written_dates import with_written_date
 from rodante.operators.sizing import small_frame
 from rodante.registry import readings
-from tests.support import session_settings
+from rodante.session import session_settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

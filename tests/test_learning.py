@@ -16,7 +16,8 @@ from rodante.learning.imputation import impute_appraisals, impute_classes
 from rodante.learning.price_index import price_index
 from rodante.learning.segments import market_segments
 from rodante.registry import sql, tables
-from tests.support import TINY_LIMITS, assert_rows, at, registrations, run_sql, session_settings
+from rodante.session import session_settings
+from tests.support import TINY_LIMITS, assert_rows, at, registrations, run_sql
 
 
 @pytest.fixture(params=["small_dir", "medium_dir"])

@@ -11,15 +11,8 @@ from rodante.matching import queries, vehicle_master
 from rodante.operators.sizing import small_frame
 from rodante.plans.star import FACT, VEHICULO, Mode, load_star
 from rodante.registry import sql
-from tests.support import (
-    TINY_LIMITS,
-    assert_rows,
-    connected_groups,
-    edit_distance,
-    registrations,
-    run_sql,
-    session_settings,
-)
+from rodante.session import session_settings
+from tests.support import TINY_LIMITS, assert_rows, connected_groups, edit_distance, registrations, run_sql
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])

@@ -16,7 +16,8 @@ from rodante.operators.rows import concatenate, select_once
 from rodante.operators.sizing import materialize, small_frame
 from rodante.operators.skew import find_hot_keys
 from rodante.operators.spelling import near_words, one_slip_edges
-from tests.support import TINY_LIMITS, assert_rows, connected_groups, edit_distance, plan_of, session_settings
+from rodante.session import session_settings
+from tests.support import TINY_LIMITS, assert_rows, connected_groups, edit_distance, plan_of
 
 
 def skewed_rows(count: int = 300) -> list[tuple]:

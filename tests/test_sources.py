@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rodante.errors import NothingStoredError, TargetBusyError
 from rodante.ingest.code_lists import read_sheet
 from rodante.operators.sizing import small_frame
-from rodante.session import new_folder, shared_folder
+from rodante.session import new_folder, session_settings, shared_folder
 from rodante.sources import csv_files
 from rodante.sources.deliveries import read_lines, split_cells
 from rodante.sources.journal import Journal
@@ -21,7 +21,7 @@ from rodante.sources.loaded_table import LoadedTable
 from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import read_table, replace_table, write_table
 from tests.awkward_data import ODD_TEXTS
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
