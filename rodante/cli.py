@@ -5,12 +5,12 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rodante.catalog import jobs
 from rodante.errors import MissingColumnsError, NothingStoredError, TargetBusyError
 from rodante.plans.export import export_by_province
-from rodante.plans.refresh import Source, published_star, refresh_from_delivery, refresh_star
+from rodante.plans.refresh import Source, publish_views, published_star, refresh_from_delivery, refresh_star
 from rodante.plans.star import Mode
 from rodante.quality.star_checks import check_integrity
 from rodante.session import build_session
@@ -57,17 +57,23 @@ def _run(options: argparse.Namespace) -> bool:
     return True
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.format == "parquet":
+        return Source.parquet(spark, options.source)
+    dialect = {"separator": options.separator, "multi_line": not options.single_line, "strict": options.strict}
+    return Source.csv(spark, options.source, **dialect)
+
+
 def _refresh(options: argparse.Namespace) -> bool:
     """Rebuild and publish the star. Run the same command again to resume after a failure."""
-    spark = build_session()
+    spark, how = build_session(), {"mode": options.mode, "day_first": options.day_first}
     if options.format == "mixed":
-        _show(refresh_from_delivery(read_lines(spark, options.source), options.target, options.mode))
-        return True
-    if options.format == "parquet":
-        source = Source.parquet(spark, options.source)
+        report = refresh_from_delivery(read_lines(spark, options.source), options.target, **how)
     else:
-        source = Source.csv(spark, options.source, options.separator, multi_line=not options.single_line)
-    _show(refresh_star(spark, source, options.target, options.mode, options.brand_list))
+        report = refresh_star(spark, _source(spark, options), options.target, brand_list=options.brand_list, **how)
+    if options.views:
+        publish_views(spark, options.target, options.views)
+    _show(report)
     return True
 
 
@@ -119,7 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--mode", choices=list(map(str, Mode)), default=Mode.RAW)
     refresh.add_argument("--separator", default=",")
     refresh.add_argument("--single-line", action="store_true", help="no cell holds a line break")
+    refresh.add_argument("--strict", action="store_true", help="fail on a record with too many or too few cells")
+    refresh.add_argument("--day-first", action="store_true", help="read 05/03/24 as 5 March")
     refresh.add_argument("--brand-list")
+    refresh.add_argument("--views", metavar="SCHEMA", help="point views in this catalog schema at the new star")
 
     command(_check).add_argument("target")
 

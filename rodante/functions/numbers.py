@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INTEGER_PATTERN = r"\A\s*+[+-]?\d++\s*+\z"
 
+_CURRENCY_OR_UNIT = r"\A(?:\$|USD) ?| ?(?:USD|CC|CM3)\z"
+_DECIMAL_COMMA = r"\A[+-]?(?:\d{1,3}(?:\.\d{3})++|\d++),\d\d?\z"
+# A lone comma before three digits could mark thousands or decimals, so that form stays unread.
+_GROUPED_THOUSANDS = r"\A(?![+-]?\d++,\d{3}\z)[+-]?\d{1,3}(?:[,_ ]\d{3})++(?:\.\d++)?\z"
+
 
 def to_number(text: Column) -> Column:
     """The text as a finite double, or null. Decimal commas, units and overflow give null."""
@@ -17,6 +22,16 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number + 0.0)
 
 
+def to_number_leniently(cleaned_text: Column) -> Column:
+    """Like `to_number`, but also reads `$1,250.50`, `1.250,50`, `1_250` and `1250 CC`."""
+    bare = F.regexp_replace(cleaned_text, _CURRENCY_OR_UNIT, "")
+    return to_number(
+        F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",.", "."))
+        .when(bare.rlike(_GROUPED_THOUSANDS), F.translate(bare, ",_ ", ""))
+        .otherwise(bare)
+    )
+
+
 def to_integer(text: Column) -> Column:
     """The text as a 64-bit integer, or null unless it is a sign and digits that fit one."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured
-from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, resolve_keys
-from rodante.registry.readings import typed, typed_first_appearances
+from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, resolve_keys, stage
+from rodante.registry.readings import typed_first_appearances
 from rodante.session import concurrently
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
@@ -53,9 +53,7 @@ class GrowingStar:
                 return dimension.name, extend_dimension(self._tables[dimension.name], dimension, rows, delivery)
 
             stored = dict(concurrently(self._spark, extend, DIMENSIONS))
-            natural_keys = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-            staged = typed(rows, POSITION, "categoria", "avaluo", *natural_keys)
-            facts = resolve_keys(staged, DIMENSIONS, stored, "inner")
+            facts = resolve_keys(stage(rows), DIMENSIONS, stored, "inner")
             facts = facts.select(F.lit(delivery).alias("delivery"), POSITION, *FACT_COLUMNS)
             self._tables[FACT].append(facts, delivery)
 

@@ -5,7 +5,7 @@ in, and from ever broader groups for rarer vehicles. A model is thus a set of ag
 which suits codes with millions of values, and gives the same answer however the data is split.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ class Level(NamedTuple):
 
 
 APPRAISAL_LEVELS = (
-    Level(("categoria",), 1),
+    Level(("categoria", "marca"), 1),
     Level(("marca", "modelo", "anio_modelo"), 1),
     Level(("marca", "clase", "engine", "anio_modelo"), 2),
     Level(("clase", "engine", "anio_modelo"), 3),
@@ -48,6 +48,10 @@ CLASS_LEVELS = (
 LOG_STEP = 0.005
 _GREATEST_LOG = 700.0
 
+# Engines and prices count as alike within steps of this width on a log scale.
+ENGINE_STEP = 0.4
+PRICE_STEP = 0.25
+
 
 def _log_step(amount: Column, step: float) -> Column:
     return F.floor(F.log(amount) / step + 0.5)
@@ -60,15 +64,17 @@ def _with_role(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_role", role)
 
 
-def _predict(rows: DataFrame, levels: Sequence[Level], typical: Callable[[], Column]) -> DataFrame:
+def _predict(rows: DataFrame, levels: Sequence[Level], typical: Column) -> DataFrame:
     """The rows with a `prediction`: the `typical` training label at the first level that has one."""
     inputs = list(dict.fromkeys(name for level in levels for name in level.inputs))
     training_label = F.when(F.col("row_role") == "train", F.col("label")).alias("label")
     cells = materialize(rows.groupBy(*inputs, training_label).agg(F.count("*").alias("row_count"))).frame
 
     def typical_by(columns: Sequence[str]) -> DataFrame:
-        labels = cells.dropna(subset=["label"]).groupBy(*columns, "label").agg(F.sum("row_count").alias("row_count"))
-        return labels.groupBy(*columns).agg(typical().alias("estimate"), F.sum("row_count").alias("support"))
+        # Rows that merely lack the same input are not alike, so they back off instead of forming a group.
+        known = cells.dropna(subset=[*columns, "label"])
+        labels = known.groupBy(*columns, "label").agg(F.sum("row_count").alias("row_count"))
+        return labels.groupBy(*columns).agg(typical.alias("estimate"), F.sum("row_count").alias("support"))
 
     def fit(level: Level) -> Measured:
         return materialize(typical_by(level.inputs).where(F.col("support") >= level.least_rows).drop("support"))
@@ -84,13 +90,20 @@ def _predict(rows: DataFrame, levels: Sequence[Level], typical: Callable[[], Col
     return lookup(rows.select(POSITION, "row_role", *inputs), answers, inputs)
 
 
+def _examples(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """The cleaned `texts` of each row, with its numbers and their coarse steps."""
+    values = typed(rows, POSITION, "received_at", "avaluo", "cilindraje", **{name: cleaned(name) for name in texts})
+    return values.withColumns({
+        "price": _log_step(F.col("avaluo"), PRICE_STEP),
+        "engine": _log_step(F.col("cilindraje") + 1, ENGINE_STEP),
+    })
+
+
 def impute_appraisals(rows: DataFrame) -> DataFrame:
     """A positive `predicted_avaluo` for every row: the median appraisal of vehicles like it."""
-    examples = typed(
-        rows, POSITION, "received_at", "categoria", "marca", "modelo", "avaluo", "cilindraje",
-        clase=cleaned("clase"), anio_modelo=cleaned("anio_modelo"),
-    ).withColumns({"label": _log_step(F.col("avaluo"), LOG_STEP), "engine": _log_step(F.col("cilindraje") + 1, 0.4)})
-    predicted = _predict(_with_role(examples), APPRAISAL_LEVELS, lambda: F.percentile("label", 0.5, F.col("row_count")))
+    examples = _examples(rows, ["categoria", "marca", "modelo", "anio_modelo", "clase"])
+    labelled = _with_role(examples.withColumn("label", _log_step(F.col("avaluo"), LOG_STEP)))
+    predicted = _predict(labelled, APPRAISAL_LEVELS, F.percentile("label", 0.5, F.col("row_count")))
     log_value = F.coalesce("prediction", F.lit(0.0)) * LOG_STEP
     finite = F.greatest(F.least(log_value, F.lit(_GREATEST_LOG)), F.lit(-_GREATEST_LOG))
     return predicted.select(POSITION, "row_role", F.exp(finite).alias("predicted_avaluo"))
@@ -98,9 +111,7 @@ def impute_appraisals(rows: DataFrame) -> DataFrame:
 
 def impute_classes(rows: DataFrame) -> DataFrame:
     """A `predicted_clase` for every row: the commonest class among like brands, engines and values."""
-    examples = typed(
-        rows, POSITION, "received_at", "marca", "pais", "tipo_combustible", "avaluo", "cilindraje",
-        label=F.nullif(cleaned("clase"), F.lit("")), anio_modelo=cleaned("anio_modelo"), tipo=cleaned("tipo"),
-    ).withColumns({"price": _log_step(F.col("avaluo"), 0.25), "engine": _log_step(F.col("cilindraje") + 1, 0.4)})
-    predicted = _predict(_with_role(examples), CLASS_LEVELS, lambda: commonest("label"))
+    examples = _examples(rows, ["marca", "pais", "anio_modelo", "tipo", "tipo_combustible", "clase"])
+    labelled = _with_role(examples.withColumn("label", F.nullif("clase", F.lit(""))))
+    predicted = _predict(labelled, CLASS_LEVELS, commonest("label"))
     return predicted.select(POSITION, "row_role", F.col("prediction").alias("predicted_clase"))

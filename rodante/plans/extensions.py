@@ -1,4 +1,4 @@
-"""Dimensions beyond the core star: brand attributes, record codes and registration profiles."""
+"""Dimensions beyond the core star: brand and canton details, record codes and registration profiles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from rodante.operators.dimension import POSITION, Dimension, assign_keys, first_
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured
 from rodante.registry.fields import PROFILE
-from rodante.registry.readings import raw, typed
+from rodante.registry.readings import province_name, raw, stripped, typed
 
 ENRICHED_VEHICULO_TABLE = "DIM_VEHICULO_ENRIQUECIDA"
+ENRICHED_UBICACION_TABLE = "DIM_UBICACION_ENRIQUECIDA"
 REGISTRO_TABLE = "DIM_REGISTRO"
 
 PERFIL = Dimension("DIM_PERFIL", "perfil_key", PROFILE)
@@ -23,6 +24,21 @@ def with_brand_details(vehicles: DataFrame, brand_sheet: DataFrame) -> DataFrame
     return lookup(vehicles, brands, ["marca"]).select(*vehicles.columns, is_listed, "segmento", "familia")
 
 
+def with_canton_details(locations: DataFrame, canton_sheet: DataFrame) -> DataFrame:
+    """The locations with their canton's name, and the province that the canton list gives it.
+
+    Many codes don't start with their province's. So the listed province replaces the one taken
+    from the code, which remains only for cantons that the list says nothing about.
+    """
+    details = {"canton_nombre": raw("descripcion"), "listed_code": F.nullif(stripped("provincia"), F.lit(""))}
+    code = F.coalesce("listed_code", "provincia_codigo")
+    return lookup(locations, sheet_entries(canton_sheet, "codigo", "canton", **details), ["canton"]).withColumns({
+        "provincia_codigo": code,
+        "provincia_nombre": province_name(code),
+        "is_province_listed": F.col("listed_code").isNotNull(),
+    }).drop("rec_no", "listed_code")
+
+
 def record_dimension(rows: DataFrame) -> DataFrame:
     """One keyed row per record code, with its first position and number of rows.
 

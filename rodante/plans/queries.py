@@ -133,6 +133,13 @@ def dim_vehiculo_brand_enriched(spark: SparkSession, data_dir: str, target: str
     return _store(extensions.with_brand_details(vehicles, brands), target, extensions.ENRICHED_VEHICULO_TABLE)
 
 
+def dim_ubicacion_canton_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the conformed location dimension with the names and provinces of the canton list."""
+    locations = star.UBICACION.build(typed_first_appearances(tables.registrations(spark, data_dir), "canton"))
+    enriched = extensions.with_canton_details(locations, tables.read(spark, data_dir, "canton_fuel_sheet"))
+    return _store(enriched, target, extensions.ENRICHED_UBICACION_TABLE)
+
+
 def dim_registro(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a dense key for every record code."""
     records = extensions.record_dimension(tables.registrations(spark, data_dir))

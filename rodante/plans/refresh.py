@@ -23,7 +23,7 @@ from rodante.plans.star import FACT, STAGING, TABLES, Mode, StoredTables, build_
 from rodante.registry.fields import REQUIRED
 from rodante.session import concurrently
 from rodante.sources.files import list_files
-from rodante.sources.journal import Journal, describe_table, other_slot, reopen_table
+from rodante.sources.journal import Journal, State, describe_table, other_slot, reopen_table
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import replace_table
@@ -45,10 +45,10 @@ class Source:
     fingerprint: str | None = None
 
     @classmethod
-    def csv(cls, spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> "Source":
-        """An export in one CSV file, or in a folder of files with the same header."""
-        files = CsvFiles(spark, path, separator, multi_line)
-        return cls(read_export(files), _digest(files.listing, separator, multi_line))
+    def csv(cls, spark: SparkSession, path: str, **options) -> "Source":
+        """An export in one CSV file, or in a folder of files with the same header. See `CsvFiles` for options."""
+        files = CsvFiles(spark, path, **options)
+        return cls(read_export(files), _digest(files.listing, sorted(options.items())))
 
     @classmethod
     def parquet(cls, spark: SparkSession, *paths: str) -> "Source":
@@ -64,9 +64,9 @@ def _digest(*facts: object) -> str:
 
 
 class _Run:
-    """One refresh of a target, picking up after an unfinished run of the same source and mode."""
+    """One refresh of a target, picking up after an unfinished run of the same source and options."""
 
-    def __init__(self, spark: SparkSession, target: str, source: Source, mode: Mode):
+    def __init__(self, spark: SparkSession, target: str, source: Source, mode: Mode, day_first: bool):
         self._spark, self._target = spark, target
         self._journal, self._journal_lock = Journal(spark, target), threading.Lock()
         state = self._journal.state()
@@ -75,6 +75,7 @@ class _Run:
             "slot": other_slot(self._published and self._published["slot"]),
             "source": source.fingerprint,
             "mode": mode.value,
+            "day_first": day_first,
         }
         unfinished = state.get("unfinished")
         resumable = unfinished and self._run["source"] and self._run.items() <= unfinished.items()
@@ -117,6 +118,7 @@ def refresh_star(
     source: Source | str,
     target: str,
     mode: Mode | str = Mode.RAW,
+    day_first: bool = False,
     brand_list: str | None = None,
     stop_after_dimensions: bool = False,
 ) -> DataFrame:
@@ -129,6 +131,7 @@ def refresh_star(
     Args:
         source: a `Source`, or the path of a comma-separated export.
         mode: how rows are matched to members; see `Mode`.
+        day_first: read `05/03/24` as 5 March, as the registry documents, instead of 3 May.
         brand_list: where the delivery's optional brand list should be. It is checked, and a
             warning is logged if it is absent; the five tables don't depend on it.
         stop_after_dimensions: leave the run unfinished, for instance to inspect new dimensions
@@ -136,12 +139,12 @@ def refresh_star(
     """
     mode = Mode(mode)
     source = Source.csv(spark, source) if isinstance(source, str) else source
-    typed_rows = stage(source.rows)
+    typed_rows = stage(source.rows, day_first)
     if brand_list is not None:
         log.info("the brand list has %d rows", read_brand_list(spark, brand_list).count())
 
     with exclusive_lease(spark, target):
-        run = _Run(spark, target, source, mode)
+        run = _Run(spark, target, source, mode, day_first)
         staged = run.table(STAGING, lambda: typed_rows)
         dimensions = concurrently(
             spark, lambda each: run.table(each.name, lambda: each.build(staged.frame)), mode.dimensions
@@ -155,7 +158,9 @@ def refresh_star(
     return small_frame(spark, counts, "table_name string, row_count bigint")
 
 
-def refresh_from_delivery(lines: DataFrame, target: str, mode: Mode | str = Mode.RAW) -> DataFrame:
+def refresh_from_delivery(
+    lines: DataFrame, target: str, mode: Mode | str = Mode.RAW, day_first: bool = False
+) -> DataFrame:
     """Rebuild the star from the lines of files in mixed dialects.
 
     Unusable files and bad lines feed nothing; they are reported in tables under `target/delivery`.
@@ -164,12 +169,26 @@ def refresh_from_delivery(lines: DataFrame, target: str, mode: Mode | str = Mode
     source = Source(delivery.records().withColumnRenamed("line_id", POSITION))
     with exclusive_lease(spark, reports):
         report_problems(delivery, reports)
-        return refresh_star(spark, source, target, mode)
+        return refresh_star(spark, source, target, mode, day_first)
 
 
-def published_star(spark: SparkSession, target: str) -> StoredTables:
-    """The five tables of the last complete refresh. They stay readable throughout the next one."""
+def _published_run(spark: SparkSession, target: str) -> State:
     run = Journal(spark, target).state().get("published")
     if run is None:
         raise NothingStoredError(f"no refresh of {target} has finished")
+    return run
+
+
+def published_star(spark: SparkSession, target: str) -> StoredTables:
+    """The five tables of the last complete refresh. They stay readable throughout the next one."""
+    run = _published_run(spark, target)
     return {name: reopen_table(spark, run["tables"][name], f"{target}/{run['slot']}/{name}") for name in TABLES}
+
+
+def publish_views(spark: SparkSession, target: str, schema: str) -> None:
+    """Point five views in a catalog schema at the published star, so that SQL finds it by fixed names."""
+    folder = f"{target}/{_published_run(spark, target)['slot']}".replace("`", "``")
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
+    for name in TABLES:
+        view = f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT * FROM parquet.`{folder}/{name}`"
+        spark.sql(view, [f"{schema}.{name}"])

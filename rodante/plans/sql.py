@@ -89,6 +89,17 @@ DIM_VEHICULO_BRAND_ENRICHED = f"""{star()}, brands AS (
 SELECT v.*, brand IS NOT NULL AS is_listed, segmento, familia FROM dim_vehiculo v LEFT JOIN brands ON marca = brand
 """
 
+DIM_UBICACION_CANTON_ENRICHED = f"""{star(_CONFORMED)}, cantons AS (
+    SELECT {sql.cleaned('codigo')} AS code, {sql.raw('descripcion')} AS canton_nombre,
+        nullif({sql.stripped('provincia')}, '') AS listed
+    FROM canton_fuel_sheet WHERE code <> '' QUALIFY rec_no = min(rec_no) OVER (PARTITION BY code)
+)
+SELECT ubicacion_key, canton, coalesce(listed, u.provincia_codigo) AS provincia_codigo,
+    coalesce({sql.listed_province('coalesce(listed, u.provincia_codigo)')}, 'NO IDENTIFICADA') AS provincia_nombre,
+    canton_nombre, listed IS NOT NULL AS is_province_listed
+FROM dim_ubicacion u LEFT JOIN cantons ON code = canton
+"""
+
 DIM_REGISTRO = f"""
 SELECT row_number() OVER (ORDER BY min(row_ord)) AS registro_key, record_code,
     min(row_ord) AS first_row_ord, count(*) AS row_count

@@ -7,13 +7,16 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rodante.errors import require_columns
 from rodante.functions.dates import calendar_attributes
 from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured, measure
-from rodante.registry.fields import TECHNOLOGY, VEHICLE
+from rodante.registry import readings
+from rodante.registry.fields import REQUIRED, TECHNOLOGY, VEHICLE
 from rodante.registry.readings import province, province_code, size_band, typed, typed_first_appearances
 from rodante.session import concurrently
+from rodante.sources.files import spread_over_cores
 from rodante.sources.tables import read_table, replace_table, table_location
 
 STAGING = "STAGING"
@@ -48,9 +51,8 @@ RAW_UBICACION = replace(UBICACION, told_apart_by=("canton_raw",), looked_up_by={
 
 KEYS = (VEHICULO.key, TECNOLOGIA.key, UBICACION.key, TIEMPO.key)
 FACT_COLUMNS = ("categoria", *KEYS, "avaluo", "cilindraje")
-STAGING_COLUMNS = (
-    POSITION, "categoria", *VEHICLE, "tipo_combustible", "canton", "pais_raw", "canton_raw",
-    "avaluo", "cilindraje", "fecha",
+STAGED_READINGS = (
+    POSITION, "categoria", *VEHICLE, "tipo_combustible", "canton", "pais_raw", "canton_raw", "avaluo", "cilindraje",
 )
 TABLES = (VEHICULO.name, TECNOLOGIA.name, UBICACION.name, TIEMPO.name, FACT)
 
@@ -78,9 +80,11 @@ class Mode(StrEnum):
         return VEHICULO, TECNOLOGIA, UBICACION, TIEMPO
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, day_first: bool = False) -> DataFrame:
     """The source rows cleaned and typed, with all that the dimensions and the fact need."""
-    return typed(rows, *STAGING_COLUMNS)
+    require_columns(rows.columns, [POSITION, *REQUIRED])
+    fecha = (readings.day_first if day_first else readings.month_first)("fecha_proceso")
+    return typed(spread_over_cores(rows, POSITION), *STAGED_READINGS, fecha=fecha)
 
 
 def resolve_keys(

@@ -24,7 +24,7 @@ DRIFT_FIELDS = ("marca", "modelo", "pais", "clase", "tipo_combustible", "canton"
 
 
 def _for_every_field(figures: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The figures with a row for each field, even if the source is empty."""
+    """The figures, which have at most one row per field, with exactly one even if the source is empty."""
     names = small_frame(figures.sparkSession, [(name,) for name in fields], "field_name string")
     return names.join(F.broadcast(figures), "field_name", "left")
 

@@ -118,6 +118,17 @@ def free_form_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.read_written_dates(tables.registrations(spark, data_dir))
 
 
+def free_form_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover appraisals and displacements written with decimal commas, thousands marks, currency or units."""
+    return repairs.recover_numbers(tables.registrations(spark, data_dir))
+
+
+def canton_zero_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the leading zero that some cantons lost, and show the province that their rows belong to."""
+    cantons = tables.read(spark, data_dir, "canton_fuel_sheet")
+    return repairs.restore_canton_zeros(tables.registrations(spark, data_dir), cantons)
+
+
 def appraisal_as_of_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing appraisals with the value last seen for the same subcategory."""
     return repairs.fill_appraisals_as_of(tables.registrations(spark, data_dir))

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodante.functions.dates import utc_day
+from rodante.functions.numbers import to_number_leniently
 from rodante.functions.written_dates import with_written_date
+from rodante.ingest.code_lists import sheet_entries
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup
 from rodante.operators.ordered import OrderedGroups
 from rodante.operators.rows import cells
 from rodante.operators.sizing import materialize
-from rodante.quality.profiles import DATE_FIELDS
-from rodante.registry.readings import day_first, month_first, typed
+from rodante.quality.profiles import DATE_FIELDS, NUMBER_FIELDS
+from rodante.registry.readings import cleaned, day_first, month_first, number, province, raw, typed
+
+# A displacement written like `1,6` is in litres.
+LITRES = r"\A *\d\d?,\d *\z"
 
 
 def settle_ambiguous_dates(rows: DataFrame) -> DataFrame:
@@ -45,6 +50,30 @@ def read_written_dates(rows: DataFrame) -> DataFrame:
     return dated.select(POSITION, *[name + suffix for name in DATE_FIELDS for suffix in ("_text", "", "_form")])
 
 
+def recover_numbers(rows: DataFrame) -> DataFrame:
+    """Each appraisal and displacement that the load cannot read, with the number it plainly means, if any."""
+    unread = cells(rows, NUMBER_FIELDS, keep=[POSITION]).where(raw("value").isNotNull() & number("value").isNull())
+    texts = typed(unread, POSITION, "field_name", raw_value=F.col("value"), text=cleaned("value"))
+    read = typed(texts, POSITION, "field_name", "raw_value", recovered=to_number_leniently(F.col("text")))
+    recovered = F.col("recovered")
+    is_in_litres = (F.col("field_name") == "cilindraje") & F.col("raw_value").rlike(LITRES)
+    return read.withColumn("recovered", F.when(is_in_litres, F.rint(recovered * 1000)).otherwise(recovered))
+
+
+def restore_canton_zeros(rows: DataFrame, canton_sheet: DataFrame) -> DataFrame:
+    """The rows whose canton is a listed code without its leading zero, and the province that each should have.
+
+    A spreadsheet that takes the codes for numbers drops that zero, which moves the row to another province.
+    """
+    short = typed(rows, POSITION, "canton").where(F.col("canton").rlike(r"\A\d{4}\z"))
+    listed = sheet_entries(canton_sheet, "codigo", "repaired_canton")
+    restored = short.withColumn("repaired_canton", F.lpad("canton", 5, "0"))
+    return lookup(restored, listed, ["repaired_canton"], "left_semi").withColumns({
+        "loaded_province": province("canton"),
+        "repaired_province": province("repaired_canton"),
+    })
+
+
 def fill_appraisals_as_of(rows: DataFrame) -> DataFrame:
     """The rows without an appraisal, each with the last one known for its subcategory on arrival.
 

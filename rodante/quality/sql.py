@@ -186,6 +186,13 @@ SELECT row_ord, fecha AS month_first, fecha_day_first AS day_first,
 FROM {REGISTRATIONS} WHERE fecha <> fecha_day_first
 """
 
+CANTON_ZERO_REPAIR = f"""
+SELECT row_ord, canton, '0' || canton AS repaired_canton, provincia_nombre AS loaded_province,
+    {sql.province('repaired_canton')} AS repaired_province
+FROM {REGISTRATIONS}
+WHERE regexp_full_match(canton, '[0-9]{{4}}') AND repaired_canton IN (SELECT {cleaned('codigo')} FROM canton_fuel_sheet)
+"""
+
 APPRAISAL_AS_OF_FILL = f"""
 WITH r AS {REGISTRATIONS}
 SELECT gap.row_ord, gap.categoria, donor.row_ord AS donor_row_ord, donor.avaluo AS filled_avaluo

@@ -26,6 +26,11 @@ def daily_registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.daily_trend(registrations(spark, data_dir))
 
 
+def unusual_intake_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closed, slow and rush days, which may also point to a missing or doubled delivery."""
+    return volumes.unusual_intake_days(registrations(spark, data_dir))
+
+
 def top_models_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each province's ten most registered models."""
     return market.top_models(registrations(spark, data_dir))

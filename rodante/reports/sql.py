@@ -42,6 +42,17 @@ SELECT fecha, isodow(fecha) >= 6 AS es_fin_semana, coalesce(n, 0) AS row_count,
 FROM calendar LEFT JOIN observed USING (fecha)
 """
 
+UNUSUAL_INTAKE_DAYS = f"""
+WITH observed AS (SELECT received_at::DATE AS fecha, count(*) AS n FROM {REGISTRATIONS} GROUP BY 1),
+calendar AS (SELECT unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY))::DATE AS fecha FROM observed)
+SELECT fecha, coalesce(n, 0) AS row_count,
+    median(row_count::DOUBLE) OVER (PARTITION BY isodow(fecha) ORDER BY fecha ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING)
+        AS usual_count,
+    CASE WHEN row_count > 2 * usual_count THEN 'rush' WHEN row_count = 0 AND usual_count > 0 THEN 'closed'
+        WHEN row_count * 2 < usual_count THEN 'slow' END AS kind
+FROM calendar LEFT JOIN observed USING (fecha) QUALIFY kind IS NOT NULL
+"""
+
 TOP_MODELS_BY_PROVINCE = f"""
 SELECT provincia_nombre, (row_number() OVER (province ORDER BY count(*) DESC, marca, modelo))::INT AS rank_no,
     marca, modelo, count(*) AS row_count, count(*) / sum(count(*)) OVER province AS province_share

@@ -1,9 +1,9 @@
 """Registrations and their value by place, time, brand and technology."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rodante.functions.dates import is_weekend
+from rodante.functions.dates import is_weekend, utc_day
 from rodante.operators.lookup import null_safe_join
 from rodante.operators.ordered import OrderedGroups
 from rodante.operators.sizing import materialize
@@ -90,34 +90,61 @@ def fuel_by_engine_size(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(rows: DataFrame) -> DataFrame:
-    """A gap-free daily series of day-first dates, with a seven-day mean and a running total.
+def _every_day(observed: DataFrame) -> DataFrame:
+    """From a `count` per observed `day` number, all days in between with `day_no`, `row_count` and `running_count`.
 
     The running total is taken over the observed days, each of which then stands in for the empty
-    days after it. A week's rows are the difference between two running totals.
+    days after it.
     """
-    day = F.col("day")
-    observed = (
-        typed(rows.groupBy("fecha_proceso").count(), "count", day=F.unix_date(day_first("fecha_proceso")))
-        .where(day.isNotNull())
-        .groupBy("day")
-        .agg(F.sum("count").alias("rows"))
-    )
+    day, offset = F.col("day"), F.col("offset")
     span = F.coalesce(F.col("next_day") - day, F.lit(1))
-    offset = F.col("offset")
-    series = (
+    return (
         OrderedGroups.of(observed, [], ["day"])
-        .with_running_total("running_count", F.col("rows"))
+        .with_running_total("running_count", F.col("count"))
         .with_next("next_day", day)
         .with_running_total("days_through_span", span)
         .frame.withColumn("offset", F.explode(F.sequence(F.lit(0), span - 1)))
         .select(
             (day + offset).alias("day"),
             (F.col("days_through_span") - span + offset + 1).alias("day_no"),
-            F.when(offset == 0, F.col("rows")).otherwise(0).alias("row_count"),
+            F.when(offset == 0, F.col("count")).otherwise(0).alias("row_count"),
             "running_count",
         )
     )
+
+
+def unusual_intake_days(rows: DataFrame, factor: float = 2, weeks: int = 4) -> DataFrame:
+    """The days whose arrivals are over `factor` times above or below what is usual, closed days included.
+
+    Usual is the median of the same weekday over `weeks` weeks on either side. The windows hold one
+    row per week, however many records arrive.
+    """
+    day, row_count, usual = F.col("day"), F.col("row_count"), F.col("usual_count")
+    observed = typed(rows, day=F.unix_date(utc_day(F.col("received_at")))).groupBy("day").count()
+    same_weekday = Window.partitionBy(F.pmod(day, F.lit(7))).orderBy(day).rowsBetween(-weeks, weeks)
+    kind = F.when(row_count > factor * usual, "rush").when(
+        row_count * factor < usual, F.when(row_count == 0, "closed").otherwise("slow")
+    )
+    return (
+        _every_day(observed)
+        .withColumn("usual_count", F.percentile(row_count, 0.5).over(same_weekday))
+        .select(F.date_from_unix_date(day).alias("fecha"), "row_count", "usual_count", kind.alias("kind"))
+        .where(F.col("kind").isNotNull())
+    )
+
+
+def daily_trend(rows: DataFrame) -> DataFrame:
+    """A gap-free daily series of day-first dates, with a seven-day mean and a running total.
+
+    A week's rows are the difference between two running totals.
+    """
+    day = F.col("day")
+    series = _every_day(
+        typed(rows.groupBy("fecha_proceso").count(), "count", day=F.unix_date(day_first("fecha_proceso")))
+        .where(day.isNotNull())
+        .groupBy("day")
+        .agg(F.sum("count").alias("count"))
+    )
     week_before = series.select((day + 7).alias("day"), F.col("running_count").alias("count_before"))
     week_rows = F.col("running_count") - F.coalesce("count_before", F.lit(0))
     return series.join(week_before, "day", "left").select(

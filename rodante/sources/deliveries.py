@@ -117,11 +117,8 @@ def classify_lines(lines: DataFrame, headers: DataFrame | Measured) -> DataFrame
 
 def records(classified: DataFrame, layout: Layout) -> DataFrame:
     """The loadable lines, with a column per field. Null tokens and absent cells are null."""
-    values = [
-        F.get("cells", (F.get("positions", index) - 1).cast("int")).alias(name)
-        for index, name in enumerate(layout.fields)
-    ]
-    placed = classified.where(F.col("reason").isNull()).select("line_id", "file_name", *values)
+    values = [f"get(cells, int(positions[{index}]) - 1) AS `{name}`" for index, name in enumerate(layout.fields)]
+    placed = classified.where(F.col("reason").isNull()).selectExpr("line_id", "file_name", *values)
     return placed.withColumns({name: null_if_token(F.col(name)) for name in layout.fields})
 
 

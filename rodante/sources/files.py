@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from rodante.operators.sizing import Measured, small_frame
 _ROWS_PER_TASK = 1 << 33
 # A task reads about one split's worth of bytes, so its rows fit many times between two splits' positions.
 _POSITIONS_PER_BYTE = 1 << 10
+# Below this size a shuffle takes longer than the work that it spreads.
+_WORTH_SPREADING_BYTES = 4 * 1024 * 1024
 
 
 class ListedFile(NamedTuple):
@@ -65,6 +68,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getLen()
+
     def children(self) -> dict[str, float]:
         """The names in this folder, with their modification times in seconds by the file system's clock."""
         found = self._files.listStatus(self._hadoop_path)
@@ -98,3 +104,16 @@ class Location:
     def remove_file(self) -> None:
         """Remove a single file. Callers use this only on a file that they wrote in the same run."""
         self._files.delete(self._hadoop_path, False)
+
+
+def spread_over_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Deal the rows out by a unique column if the scan would leave most cores idle, as one lone file may.
+
+    A scan with enough splits, and so any large one, is returned as it is.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes_so_far = accumulate(Location(spark, unquote(file)).size() for file in files)
+    if 2 * len(files) >= cores or all(size < _WORTH_SPREADING_BYTES for size in sizes_so_far):
+        return scan
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, by)

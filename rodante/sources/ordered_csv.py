@@ -29,6 +29,7 @@ class CsvFiles:
     """A UTF-8 file, or a folder of files with the same header.
 
     Set `multi_line` to False if no cell holds a line break; large files are then read fastest.
+    A record with too few cells is padded and one with too many is cut, unless `strict` makes both fail.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class CsvFiles:
         path: str,
         separator: str = ",",
         multi_line: bool = True,
+        strict: bool = False,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self._spark, self._path, self._separator = spark, path, separator
+        self._checks = {"mode": "FAILFAST", "columnPruning": "false"} if strict else {}
         self.listing = list_files(spark, path)
         # Spark's check that all headers agree would also refuse a lone file that repeats a column.
-        self._scan = read_csv(spark, path, separator, multi_line, enforceSchema=len(self.listing) == 1)
+        self._scan = read_csv(spark, path, separator, multi_line, enforceSchema=len(self.listing) == 1, **self._checks)
         limit = max(whole_file_bytes, 2 * sum(file.size for file in self.listing) / settings.shuffle_partitions(spark))
         self._oversized = [
             file for file in self.listing if multi_line and file.size > limit and not file.uri.endswith(_COMPRESSED)
@@ -62,7 +65,8 @@ class CsvFiles:
         lines = _data_lines(self._spark.read.text(self._path, lineSep=line_end))
         records = _join_continued_lines(lines, self._separator, line_end)
         text = F.regexp_replace("text", r"\r\z", "")
-        cells = F.from_csv(text, F.lit(self._scan.schema.json()), {"sep": self._separator, "escape": '"'})
+        options = {"sep": self._separator, "escape": '"', **self._checks}
+        cells = F.from_csv(text, F.lit(self._scan.schema.json()), options)
         filled = records.where(F.col("text").rlike(r"\S"))
         return filled.select(F.inline(F.array(cells)), F.col("line_no").alias(position))
 

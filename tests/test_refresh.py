@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from rodante.cli import main
@@ -10,7 +11,7 @@ from rodante.errors import MissingColumnsError, NothingStoredError, TargetBusyEr
 from rodante.ingest.exports import read_export
 from rodante.operators.sizing import measure
 from rodante.plans import refresh, star
-from rodante.plans.refresh import published_star, refresh_star
+from rodante.plans.refresh import Source, published_star, refresh_star
 from rodante.plans.star import FACT, Mode
 from rodante.quality.star_checks import check_integrity
 from rodante.registry import tables
@@ -126,6 +127,33 @@ def test_conformed_mode_gives_one_fact_per_dated_row(spark, export, target):
     assert (report["DIM_UBICACION"], report[FACT]) == (5, 7)
 
 
+def test_dates_can_be_read_day_first_and_queried_through_views(spark, export, target):
+    for flags, fourth_day in (([], date(2024, 4, 1)), (["--day-first"], date(2024, 1, 4))):
+        assert main(["refresh", str(export), target, "--views", "fleet", *flags]) == 0
+        assert spark.sql("SELECT fecha FROM fleet.dim_tiempo WHERE tiempo_key = 4").first().fecha == fourth_day
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_strict_source_refuses_a_record_with_too_many_cells(spark, export, whole_file_bytes):
+    export.write_text(EXPORT + "extra," + LAST_LINE)
+    assert Source.csv(spark, str(export), whole_file_bytes=whole_file_bytes).rows.count() == 9
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        Source.csv(spark, str(export), strict=True, whole_file_bytes=whole_file_bytes).rows.select("marca").collect()
+
+
+def test_tasks_that_die_halfway_change_neither_tables_nor_counts(spark, either_plan, export, target):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    rows = Source.csv(spark, str(export)).rows
+    stored = star.load_star(rows.mapInArrow(fail_first_attempt, rows.schema), target)
+    for name, table in stored.items():
+        assert table.row_count == len(EXPECTED[name])
+        assert_rows(table.frame, EXPECTED[name])
+
+
 def test_a_missing_source_or_column_fails_before_any_write(spark, export, tmp_path, target):
     with pytest.raises(AnalysisException):
         refresh_star(spark, str(tmp_path / "absent.csv"), target)

@@ -15,6 +15,7 @@ from rodante.operators.sizing import small_frame
 from rodante.session import new_folder, session_settings, shared_folder
 from rodante.sources import csv_files
 from rodante.sources.deliveries import read_lines, split_cells
+from rodante.sources.files import spread_over_cores
 from rodante.sources.journal import Journal
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.loaded_table import LoadedTable
@@ -127,6 +128,19 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, whole_file_by
         CsvFiles(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).in_order("at").collect()
 
 
+def test_only_a_sizeable_scan_with_few_splits_is_spread(spark, tmp_path):
+    (tmp_path / "small.csv").write_text("n\n1\n")
+    (tmp_path / "large.csv").write_text("\n".join(map(str, range(1_000_000))).replace("0", "n", 1))
+
+    def is_spread(name: str, multi_line: bool) -> bool:
+        scan = csv_files.read_csv(spark, str(tmp_path / name), multi_line=multi_line)
+        return spread_over_cores(scan, "n") is not scan
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert not is_spread("small.csv", True) and not is_spread("large.csv", False)
+        assert is_spread("large.csv", True) == (spark.sparkContext.defaultParallelism > 2)
+
+
 def cells_by_hand(line: str, separator: str) -> list[str] | None:
     cells, rest = [], line + separator
     while rest:
