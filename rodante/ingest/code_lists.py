@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rodante.errors import require_columns
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import small_frame
 from rodante.registry.readings import cleaned, raw
@@ -56,6 +57,7 @@ def read_sheet(spark: SparkSession, path: str, columns: Sequence[str | None], **
 
     scan = read_csv(spark, path, ";", enforceSchema=True, **csv_options)
     headers = scan.drop("rec_no").columns
+    require_columns(columns[: len(headers)], names)
     if scan.columns[0] != "rec_no":
         scan = with_file_position(scan, list_files(spark, path), "rec_no")
     cells = [F.col(f"`{headers[index]}`").alias(name) for index, name in enumerate(columns) if name]

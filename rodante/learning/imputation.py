@@ -83,7 +83,7 @@ def _predict(rows: DataFrame, levels: Sequence[Level], typical: Column) -> DataF
     kind = overall.frame.schema["estimate"].dataType
     answers = cells.select(*inputs).distinct().withColumn("prediction", F.lit(None).cast(kind))
     for level, table in zip(levels, tables):
-        answers = lookup(answers, table, level.inputs)
+        answers = lookup(answers, table, level.inputs, keys_from=cells)
         answers = answers.withColumn("prediction", F.coalesce("prediction", "estimate")).drop("estimate")
     if overall.row_count:
         answers = answers.fillna({"prediction": overall.frame.first().estimate})

@@ -157,10 +157,10 @@ def _followers(descriptions: Measured, usage: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.coalesce(F.sum("shared_facts"), F.lit(0)).alias("shared_facts"))
     )
-    pairs = materialize(pairs).frame
+    pairs = bare_pairs = materialize(pairs).frame
     for end, side in (("a", "own"), ("b", "other")):
         details = {f"{side}_{name}": name for name in (*_COMPARED, "facts", "is_listed")}
-        pairs = lookup(pairs, descriptions.select(**{end: "id"}, **details), [end])
+        pairs = lookup(pairs, descriptions.select(**{end: "id"}, **details), [end], keys_from=bare_pairs)
     pairs = select_once(pairs, "*", _slips().alias("slips"))
     judged = pairs.select("a", "b", _match_reason().alias("match_reason"), (-F.col("shared_facts")).alias("doubt"))
     return first_per_key(judged.where(F.col("match_reason").isNotNull()), ["a"], ["doubt", "b"]).drop("doubt")

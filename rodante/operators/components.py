@@ -47,10 +47,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways.groupBy(F.col("a").alias("node")).agg(leader.alias("component"))
 
 
-def relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: Measured, keys_from: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in `column` by their components. A node without one stands for itself."""
     table = labels.select(**{column: "node", "_label": "component"})
-    return lookup(rows, table, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup(rows, table, [column], keys_from=keys_from)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def connected_components(edges: DataFrame) -> Measured:
     """
     spark = edges.sparkSession
 
+    # Unlike a checkpoint, a written table starts each pass with fresh size statistics.
     def store(rows: DataFrame) -> Measured:
         return replace_table(rows, new_folder(spark, "components"))
 
@@ -73,7 +75,8 @@ def connected_components(edges: DataFrame) -> Measured:
     passes = []
     while not graph.fits_one_task:
         leaders = store(_choose_leaders(graph.frame, seed=len(passes)))
-        graph = store(_simple_graph(relabel(relabel(graph.frame, "a", leaders), "b", leaders)))
+        contracted = relabel(relabel(graph.frame, "a", leaders), "b", leaders, keys_from=graph.frame)
+        graph = store(_simple_graph(contracted))
         passes.append(leaders)
 
     labels = materialize(_label_in_one_task(graph.frame))

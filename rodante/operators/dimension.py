@@ -71,7 +71,9 @@ class Dimension:
         """The whole dimension of the rows, keyed 1..N."""
         return self.keyed(self.members(rows))
 
-    def resolve(self, rows: DataFrame, stored: Measured, how: str = "left") -> DataFrame:
-        """Add the key of every stored member that a row matches. `inner` drops rows without one."""
+    def resolve(
+        self, rows: DataFrame, stored: Measured, how: str = "left", keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the key of every stored member that a row matches. See `lookup` for the options."""
         members = stored.select(self.key, **dict(zip(self.lookup_columns, self.natural_key)))
-        return lookup(rows, members, self.lookup_columns, how)
+        return lookup(rows, members, self.lookup_columns, how, keys_from)

@@ -18,18 +18,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Join many `rows` to a `table` that has only a few rows per key.
 
     A table measured to be small is broadcast, and `rows` are not shuffled. Otherwise both sides
     are shuffled; the rows of each hot key are salted, and its table rows are repeated once per
     salt. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+
+    In a chain of lookups, pass the rows it started from as `keys_from`. Hot keys are then sought
+    there, instead of running the earlier joins again.
     """
     table = materialize(table)
     if table.fits_broadcast:
         return null_safe_join(rows, F.broadcast(table.frame), on, how)
 
-    hot = find_hot_keys(rows, on)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, on)
     if hot is None:
         return null_safe_join(rows, table.frame, on, how)
 

@@ -113,6 +113,13 @@ def _with_retry(name: str, write: Callable[[], Measured]) -> Measured:
     return write()
 
 
+def _check_brand_list(spark: SparkSession, path: str) -> None:
+    try:
+        log.info("the brand list has %d rows", read_brand_list(spark, path).count())
+    except Exception:
+        log.warning("the brand list %s is unreadable; going on without it", path, exc_info=True)
+
+
 def refresh_star(
     spark: SparkSession,
     source: Source | str,
@@ -133,7 +140,7 @@ def refresh_star(
         mode: how rows are matched to members; see `Mode`.
         day_first: read `05/03/24` as 5 March, as the registry documents, instead of 3 May.
         brand_list: where the delivery's optional brand list should be. It is checked, and a
-            warning is logged if it is absent; the five tables don't depend on it.
+            warning is logged if it is absent or unreadable; the five tables don't depend on it.
         stop_after_dimensions: leave the run unfinished, for instance to inspect new dimensions
             before the fact is built. Readers keep seeing the earlier star.
     """
@@ -141,7 +148,7 @@ def refresh_star(
     source = Source.csv(spark, source) if isinstance(source, str) else source
     typed_rows = stage(source.rows, day_first)
     if brand_list is not None:
-        log.info("the brand list has %d rows", read_brand_list(spark, brand_list).count())
+        _check_brand_list(spark, brand_list)
 
     with exclusive_lease(spark, target):
         run = _Run(spark, target, source, mode, day_first)

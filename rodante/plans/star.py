@@ -91,9 +91,10 @@ def resolve_keys(
     staged: DataFrame, dimensions: Sequence[Dimension], stored: StoredTables, how: str = "left"
 ) -> DataFrame:
     """The staged rows with the key of each dimension, looked up in its stored table."""
+    keyed = staged
     for dimension in dimensions:
-        staged = dimension.resolve(staged, stored[dimension.name], how)
-    return staged
+        keyed = dimension.resolve(keyed, stored[dimension.name], how, keys_from=staged)
+    return keyed
 
 
 def build_fact(staged: DataFrame, stored: StoredTables, mode: Mode = Mode.RAW) -> DataFrame:
@@ -103,12 +104,14 @@ def build_fact(staged: DataFrame, stored: StoredTables, mode: Mode = Mode.RAW) -
 
 def describe_facts(fact: DataFrame, stored: StoredTables, attributes: Sequence[str]) -> DataFrame:
     """The facts with those of their members' attributes that are named."""
+    described = fact
     for dimension in Mode.CONFORMED.dimensions:
         table = stored[dimension.name]
         wanted = [name for name in table.frame.columns if name in attributes and name not in fact.columns]
         if wanted:
-            fact = lookup(fact, table.select(dimension.key, *wanted), [dimension.key], "inner")
-    return fact
+            members = table.select(dimension.key, *wanted)
+            described = lookup(described, members, [dimension.key], "inner", keys_from=fact)
+    return described
 
 
 def load_dimension(rows: DataFrame, dimension: Dimension, warehouse: str) -> Measured:

@@ -43,10 +43,10 @@ def read_written_dates(rows: DataFrame) -> DataFrame:
     """
     texts = cells(rows, DATE_FIELDS).select("value").distinct()
     known = materialize(with_written_date(texts, "value", "date", "form"))
-    dated = rows.select(POSITION, *[F.col(name).alias(f"{name}_text") for name in DATE_FIELDS])
+    dated = stored = rows.select(POSITION, *[F.col(name).alias(f"{name}_text") for name in DATE_FIELDS])
     for name in DATE_FIELDS:
         columns = {f"{name}_text": "value", name: "date", f"{name}_form": "form"}
-        dated = lookup(dated, known.select(**columns), [f"{name}_text"])
+        dated = lookup(dated, known.select(**columns), [f"{name}_text"], keys_from=stored)
     return dated.select(POSITION, *[name + suffix for name in DATE_FIELDS for suffix in ("_text", "", "_form")])
 
 

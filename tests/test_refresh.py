@@ -122,6 +122,12 @@ def test_refresh_builds_the_expected_star_and_replaces_earlier_ones(spark, expor
     assert "is absent" in caplog.text
 
 
+def test_an_unreadable_brand_list_stops_nothing(spark, export, target, caplog):
+    refresh_star(spark, str(export), target, brand_list=str(export))
+    assert_expected_star(spark, target)
+    assert "is unreadable" in caplog.text
+
+
 def test_conformed_mode_gives_one_fact_per_dated_row(spark, export, target):
     report = dict(refresh_star(spark, str(export), target, "conformed").collect())
     assert (report["DIM_UBICACION"], report[FACT]) == (5, 7)
