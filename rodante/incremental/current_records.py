@@ -89,8 +89,9 @@ class CurrentRecords:
             return Changes(challengers.withColumn("replaced", F.when(F.lit(False), details)), 0)
 
         offered = materialize(challengers)
-        stored = self.read().select("record_code", details.alias("replaced"))
-        incumbents = lookup(stored, offered.select("record_code"), ["record_code"], "left_semi")
+        versions = self._records.read().select("record_code", *TIME_ORDER, details.alias("replaced"))
+        challenged = lookup(versions, offered.select("record_code"), ["record_code"], "left_semi")
+        incumbents = last_per_key(challenged, ["record_code"], TIME_ORDER).drop(*TIME_ORDER)
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])
         winners = (
             offered.frame.join(incumbents, "record_code", "left")

@@ -15,25 +15,34 @@ from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
 DIMENSIONS = Mode.CONFORMED.dimensions
 
 
+def _within_reach(stored: Measured, members: DataFrame, dimension: Dimension) -> Measured:
+    """A large dimension cut down to a small delivery's members, which takes a scan but no shuffle."""
+    if stored.fits_broadcast:
+        return stored
+    wanted = materialize(members.select(*dimension.identity))
+    if not wanted.fits_broadcast:
+        return stored
+    return materialize(lookup(stored.frame, wanted, dimension.identity, "left_semi"))
+
+
 def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame, delivery: int) -> Measured:
     """Append the members that the delivery's rows add, keyed after the stored ones.
 
-    Each member remembers its `first_delivery`. Returns the whole dimension.
+    Each member remembers its `first_delivery`. Returns stored members that include all those of the rows.
     """
-    if table.has_load(delivery):
-        return table.measured()
-
-    members, last_key = dimension.members(typed_first_appearances(rows, *dimension.identity)), 0
-    if table.exists():
-        stored = table.measured()
-        members = lookup(members, stored.select(*dimension.identity), dimension.identity, "left_anti")
-        last_key = stored.row_count
-    added = dimension.keyed(members, last_key).withColumn("first_delivery", F.lit(delivery))
-    if table.part_count() < MOST_PARTS:
-        table.append(added, delivery)
-    else:
-        table.replace(table.read().unionByName(added), delivery)
-    return table.measured()
+    members = dimension.members(typed_first_appearances(rows, *dimension.identity))
+    if not table.has_load(delivery):
+        new, last_key = members, 0
+        if table.exists():
+            stored = table.measured()
+            known = _within_reach(stored, members, dimension).select(*dimension.identity)
+            new, last_key = lookup(members, known, dimension.identity, "left_anti"), stored.row_count
+        added = dimension.keyed(new, last_key).withColumn("first_delivery", F.lit(delivery))
+        if table.part_count() < MOST_PARTS:
+            table.append(added, delivery)
+        else:
+            table.replace(table.read().unionByName(added), delivery)
+    return _within_reach(table.measured(), members, dimension)
 
 
 class GrowingStar:

@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 
+from rodante import settings
 from rodante.incremental import growing_star
 from rodante.incremental.by_date import RegistrationsByDate
 from rodante.incremental.current_records import CurrentRecords
 from rodante.incremental.growing_star import GrowingStar
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.plans.star import FACT, VEHICULO
+from rodante.session import session_settings
 from rodante.sources.loaded_table import LoadedTable
 from tests.support import assert_rows, at, failing_write, registrations
 
@@ -30,6 +32,16 @@ def test_a_delivery_is_added_once_even_after_a_failure(spark, tmp_path):
     assert_rows(facts, [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 2)])
 
 
+def test_a_small_delivery_gets_only_its_part_of_a_large_dimension(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path))
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}):
+        for delivery, models in enumerate([range(100), [7, 100]], start=1):
+            rows = registrations(spark, [{"modelo": str(model)} for model in models])
+            members = growing_star.extend_dimension(table, VEHICULO, rows, delivery)
+    assert_rows(members.frame.select("vehiculo_key", "modelo"), [(8, "7"), (101, "100")])
+    assert table.read().count() == 101
+
+
 def test_a_dimension_of_many_parts_is_rewritten_with_the_same_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(growing_star, "MOST_PARTS", 2)
     table = LoadedTable(spark, str(tmp_path))
