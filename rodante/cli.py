@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.catalog import jobs
@@ -93,7 +94,12 @@ def _export(options: argparse.Namespace) -> bool:
 
 def _stream(options: argparse.Namespace) -> bool:
     """Run a streaming job on the files that land in a folder."""
-    spark, kind = build_session(), STREAM_JOBS[options.job]
+    kind = STREAM_JOBS[options.job]
+    inboxes = 2 if kind is matches.CorrectionMatch else 1
+    if len(options.inbox) != inboxes:
+        log.error("%s watches %d folder(s)", options.job, inboxes)
+        return False
+    spark = build_session()
     watch = loads.line_stream if kind is loads.CsvIngest else registration_stream
     streams = [watch(spark, inbox, options.files_per_batch) for inbox in options.inbox]
     kind(spark, options.target).start(*streams, every=options.every).awaitTermination()
@@ -152,6 +158,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.action(options) else 1
-    except (MissingColumnsError, NothingStoredError, TargetBusyError) as error:
+    except (AnalysisException, FileExistsError, MissingColumnsError, NothingStoredError, TargetBusyError) as error:
         log.error("%s", error)
         return 1

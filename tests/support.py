@@ -1,11 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
-import io
 import math
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -51,8 +49,6 @@ PLAIN_RECORD = {
     "tipo_persona": "NATURAL",
 }
 
-_stdout_lock = threading.Lock()
-
 
 def at(**elapsed: float) -> datetime:
     """The instant that long after the start of 2024."""
@@ -155,10 +151,8 @@ def connected_groups(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with _stdout_lock, redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    """What `explain("formatted")` prints. Capturing its output instead would not be safe across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -244,6 +244,7 @@ def test_command_line_from_a_folder_of_mixed_files_to_the_export(spark, tmp_path
     (inbox / "2.csv").write_text("".join([header, *lines[3:]]).replace(",", ";"), encoding="utf-8-sig")
     (inbox / "3.csv").write_text("MARCA\nKIRA\n")
 
+    assert main(["refresh", str(tmp_path / "absent.csv"), target]) == 1
     assert main(["check", target]) == 1
     assert main(["refresh", str(inbox), target, "--format", "mixed"]) == 0
     assert_expected_star(spark, target)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rodante.cli import main
 from rodante.plans.star import FACT
 from rodante.registry.fields import HEADERS, REQUIRED
 from rodante.streaming.job import STATE_STORE, registration_stream
@@ -116,3 +117,11 @@ def test_corrections_are_paired_whichever_side_arrives_first(feed):
     pairs = feed(CorrectionMatch, [{"row_ord": n, "received_at": at(days=10)} for n in (7, 8)], second_corrections)
     expected = [(7, 2, True), (7, 3, True), (8, 2, True), (8, 3, True), (1, 5, False)]
     assert_rows(pairs.select("row_ord", "update_row_ord", "canton_changed"), expected)
+
+
+def test_the_command_line_drains_a_folder(spark, tmp_path):
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
+    registrations(spark, [{}, {}]).repartition(2).write.parquet(inbox)
+    assert main(["stream", "correction_match", target, inbox]) == 1
+    assert main(["stream", "canton_sessions", target, inbox, "--files-per-batch", "1"]) == 0
+    assert_rows(CantonSessions(spark, target).read(), [("17001", wall_time(minutes=1), wall_time(minutes=2), 2)])
