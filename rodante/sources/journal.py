@@ -1,6 +1,7 @@
 """A record of what a job has finished, kept beside its tables."""
 
 import json
+import threading
 import uuid
 from typing import Any
 
@@ -24,29 +25,33 @@ class Journal:
         self._folder = Location(spark, f"{target}/_journal")
         self._length = 0
         self._state: State = {}
+        # A running stream records from its own thread while the caller reads.
+        self._lock = threading.Lock()
 
     def _entry(self, number: int) -> Location:
         return self._folder / f"{number:09d}.json"
 
     def state(self) -> State:
         """The latest state, empty before the first entry."""
-        # Entries are numbered without gaps, so doubling and halving finds the last without a listing.
-        length, step = self._length, 1
-        while step:
-            if self._entry(length + step).exists():
-                length, step = length + step, step * 2
-            else:
-                step //= 2
-        if length != self._length:
-            self._length, self._state = length, json.loads(self._entry(length).read_bytes())
-        return self._state
+        with self._lock:
+            # Entries are numbered without gaps, so doubling and halving finds the last without a listing.
+            length, step = self._length, 1
+            while step:
+                if self._entry(length + step).exists():
+                    length, step = length + step, step * 2
+                else:
+                    step //= 2
+            if length != self._length:
+                self._length, self._state = length, json.loads(self._entry(length).read_bytes())
+            return self._state
 
     def record(self, state: State) -> None:
         """Make `state` the successor of the one last read or recorded."""
         draft = self._folder / f"draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(state))
-        draft.rename_to(self._entry(self._length + 1))
-        self._length, self._state = self._length + 1, state
+        with self._lock:
+            draft.rename_to(self._entry(self._length + 1))
+            self._length, self._state = self._length + 1, state
 
 
 def other_slot(slot: str | None) -> str:

@@ -119,6 +119,20 @@ def test_corrections_are_paired_whichever_side_arrives_first(feed):
     assert_rows(pairs.select("row_ord", "update_row_ord", "canton_changed"), expected)
 
 
+def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = DailyProvinceTotals(spark, str(tmp_path / "target"))
+    query = job.start(registration_stream(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for arrived in (1, 2):
+            registrations(spark, [{}]).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+            assert_rows(job.read().select("row_count"), [(arrived,)])
+    finally:
+        query.stop()
+
+
 def test_the_command_line_drains_a_folder(spark, tmp_path):
     inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
     registrations(spark, [{}, {}]).repartition(2).write.parquet(inbox)
