@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured, materialize
 from rodante.session import new_folder
+from rodante.shipping import ship_library
 from rodante.sources.tables import replace_table
 
 
+def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes 0 .. `node_count` of a graph in memory, the least node that it reaches."""
+    root = np.arange(node_count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
     """Finish a graph that was measured to fit one task."""
 
@@ -25,14 +36,9 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
         if not pairs:
             return
         nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        left, right = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes[least_connected(ends[0::2], ends[1::2], len(nodes))]})
 
+    ship_library(edges.sparkSession)
     return edges.coalesce(1).mapInArrow(label, "node long, component long")
 
 

@@ -65,6 +65,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -89,13 +93,16 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def rename_to(self, other: "Location") -> None:
         """Give this file a name that nothing has yet."""
         if other.exists() or not self._files.rename(self._hadoop_path, other._hadoop_path):
