@@ -25,7 +25,7 @@ from rodante import settings
 from rodante.llm.arrays import HashIndex, gram_hashes, gram_starts, offsets_of, owners, ranges, scramble
 from rodante.llm.tasks import batch_function, whole_text, working_table
 from rodante.llm.words import Words
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, running_total
 from rodante.operators.rows import union_all
 
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "shared_shingles": pa.int64(), "item_shingles": pa.int64()}))
@@ -131,7 +131,7 @@ def _searches(items: DataFrame, rule: Containment) -> list[Column]:
     spark = items.sparkSession
     distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     cost = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM
-    priced = OrderedGroups.of(distinct, [], ["item_id", "text"]).with_running_total("spent", cost).frame
+    priced = OrderedGroups.of(distinct, [], ["item_id", "text"]).with_columns(spent=running_total(cost)).frame
     blocks = priced.withColumn("block", F.floor((F.col("spent") - cost) / settings.broadcast_bytes(spark)))
 
     def search(block: int) -> Column:

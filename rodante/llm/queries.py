@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from rodante.llm import bpe
 from rodante.llm.decontamination import contained_items
+from rodante.llm.labelled import fold_of
+from rodante.llm.licenses import find_licenses
 from rodante.llm.neighbours import NeighbourSearch
+from rodante.llm.passages import repeated_passages
 from rodante.llm.pii import find_personal_data
+from rodante.llm.quality import QualityModel
 from rodante.llm.simhash import near_duplicate_groups
 from rodante.llm.token_store import TextEncoder, TokenStore
+from rodante.llm.toxicity import ToxicityModel
 from rodante.registry.tables import read
 from rodante.session import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+# For each label, the number of folds and the one that is kept for evaluation.
+HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (5, 0)}
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -56,6 +63,46 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(~_is_held_out(name)).select("doc_id", F.col(name).alias("label"))
+
+
+def _is_held_out(name: str) -> Column:
+    folds, fold = HELD_OUT_FOLDS[name]
+    return fold_of(folds).eqNullSafe(fold)
+
+
+def _predictions(docs: DataFrame, name: str, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out(name).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier that a folder's labels give, outside the held-out fold."""
+    return QualityModel.fit(read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it was held out of training."""
+    return _predictions(read(spark, data_dir, "documents"), "quality", quality_model(spark, data_dir).score(spark))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement of a well-known licence in the documents."""
+    return find_licenses(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether it was held out of training."""
+    docs = read(spark, data_dir, "documents")
+    return _predictions(docs, "toxic", ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic")).score(spark))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document's, exactly or nearly."""
+    return repeated_passages(read(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id in its group of near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, max_distance=3)

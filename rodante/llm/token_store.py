@@ -31,7 +31,7 @@ from rodante.llm.dac import AddressableCodes
 from rodante.llm.tasks import SLICE_BYTES, Batches, batch_of, map_batches, slices_of, whole_text, working_table
 from rodante.llm.words import Words
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, running_total
 from rodante.settings import shuffle_partitions
 from rodante.sources.files import Location
 
@@ -176,7 +176,7 @@ class TokenStore:
         order = ["doc_id", F.xxhash64("text")]
         in_order = texts.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
         shards = working_table(map_batches(in_order, write_shards, _SHARDS), "shards")
-        placed = OrderedGroups.of(shards, [], ["part", "number"]).with_running_total("end", F.col("n_tokens")).frame
+        placed = OrderedGroups.of(shards, [], ["part", "number"]).with_columns(end=running_total(F.col("n_tokens"))).frame
         placed.selectExpr("file", "`end` - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")
         return self
 
