@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodante.operators.dimension import POSITION
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, row_number
 from rodante.registry.readings import typed
 
 # Tickets are counted in 2^12 ranges to find out how far down the draw reaches.
@@ -40,7 +40,7 @@ def audit_sample(rows: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
     )
     return (
         OrderedGroups.of(contenders, [stratum], ["ticket", POSITION])
-        .with_row_number("draw")
+        .with_columns(draw=row_number())
         .frame.where(F.col("draw") <= F.col("draws"))
         .select(POSITION, stratum, "codigo_vehiculo", (F.col("population") / F.col("draws")).alias("sample_weight"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rodante.incremental.current_records import latest_versions
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, following, previous, row_number
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import RECORD_CONTENT
@@ -33,12 +33,11 @@ def record_versions(deliveries: Sequence[DataFrame], tracked: Sequence[str] = TR
     received_at, state = F.col("received_at"), F.struct(*tracked)
     versions = (
         OrderedGroups.of(statements, ["record_code"], ["received_at", "delivery", POSITION])
-        .with_next("next_received_at", received_at)
+        .with_columns(next_received_at=following(received_at))
         .where(~received_at.eqNullSafe(F.col("next_received_at")))
-        .with_previous("previous_state", state)
+        .with_columns(previous_state=previous(state))
         .where(~state.eqNullSafe(F.col("previous_state")))
-        .with_row_number("version_no")
-        .with_next("valid_to", received_at)
+        .with_columns(version_no=row_number(), valid_to=following(received_at))
     )
     return versions.frame.select(
         "record_code",

@@ -37,15 +37,21 @@ def lookup(
     table = materialize(table)
     if table.fits_broadcast:
         return null_safe_join(rows, F.broadcast(table.frame), on, how)
+    return salted_join(rows, table.frame, on, how, keys_from)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The shuffling plan of `lookup`, for a table that is known to be large and need not be measured."""
     hot = find_hot_keys(rows if keys_from is None else keys_from, on)
     if hot is None:
-        return null_safe_join(rows, table.frame, on, how)
+        return null_safe_join(rows, table, on, how)
 
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
     # A salt by input partition also spreads identical rows, and unlike a random one survives a retried task.
     salted = hot.mark(rows).withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces)).drop(PIECES)
     # Equal keys only hash alike if they have the same type.
-    same_types = table.frame.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     repeated = hot.mark(same_types).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return null_safe_join(salted, repeated.drop(PIECES), [*on, _SALT], how).drop(_SALT)

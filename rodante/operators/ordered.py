@@ -28,6 +28,81 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _through(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """A column that is computed `within` a whole group, or else assembled from the group's slices.
+
+    `summary` reduces a slice to one value, `carry` turns a group's summaries into what each
+    slice needs from the others, and `combine` merges the slice's own result with that.
+    """
+
+    within: Callable[[WindowSpec, Sequence[str]], Column]
+    summary: Callable[[Sequence[str]], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_total(amount: Column) -> Ordered:
+    """The sum of a non-null `amount` over the group up to and including each row."""
+    return Ordered(
+        within=lambda group, order: F.sum(amount).over(_through(group.orderBy(*order))),
+        summary=lambda order: F.sum(amount),
+        carry=lambda sums, group: F.coalesce(F.sum(sums).over(_before(group.orderBy(_SLICE))), F.lit(0)),
+        combine=lambda own, carried: own + carried,
+    )
+
+
+def row_number() -> Ordered:
+    """Each row's position in its group, from 1, as a 64-bit integer."""
+    return running_total(F.lit(1))
+
+
+def group_total(amount: Column) -> Ordered:
+    """The sum of `amount` over the whole group."""
+    return Ordered(
+        within=lambda group, order: F.sum(amount).over(group),
+        summary=lambda order: F.sum(amount),
+        carry=lambda sums, group: F.sum(sums).over(group),
+        combine=lambda own, carried: carried,
+    )
+
+
+def earliest(value: Column) -> Ordered:
+    """The `value` of the group's first row."""
+    return Ordered(
+        within=lambda group, order: F.first(value).over(_through(group.orderBy(*order))),
+        summary=lambda order: F.min_by(value, F.struct(*order)),
+        carry=lambda firsts, group: F.first(firsts).over(_through(group.orderBy(_SLICE))),
+        combine=lambda own, carried: carried,
+    )
+
+
+def previous(value: Column) -> Ordered:
+    """The nearest non-null `value` among the group's earlier rows."""
+    return _nearest(value, F.asc, F.max_by)
+
+
+def following(value: Column) -> Ordered:
+    """The nearest non-null `value` among the group's later rows."""
+    return _nearest(value, F.desc, F.min_by)
+
+
+def _nearest(value: Column, direction: Callable, edge: Callable) -> Ordered:
+    def nearest(of: Column, group: WindowSpec, order: Sequence[str]) -> Column:
+        return F.last(of, ignorenulls=True).over(_before(group.orderBy(*map(direction, order))))
+
+    return Ordered(
+        within=lambda group, order: nearest(value, group, order),
+        summary=lambda order: edge(value, F.when(value.isNotNull(), F.struct(*order))),
+        carry=lambda edges, group: nearest(edges, group, [_SLICE]),
+        combine=F.coalesce,
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups with an order, for window functions that don't pile a group onto one task.
@@ -41,6 +116,7 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame | None
     sliced: DataFrame | None
+    sliced_is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame | Measured, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -75,79 +151,27 @@ class OrderedGroups:
             sliced=None if self.sliced is None else self.sliced.where(condition),
         )
 
-    def with_running_total(self, name: str, amount: Column) -> "OrderedGroups":
-        """Add the sum of a non-null `amount` over the group up to and including each row."""
-        return self._with_window(
-            name,
-            within=lambda group: F.sum(amount).over(
-                group.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            summary=F.sum(amount),
-            carry=lambda group: F.coalesce(F.sum(_CARRY).over(_before(group.orderBy(_SLICE))), F.lit(0)),
-            combine=lambda own, carried: own + carried,
-        )
-
-    def with_row_number(self, name: str) -> "OrderedGroups":
-        """Add each row's position in its group, from 1, as a 64-bit integer."""
-        return self.with_running_total(name, F.lit(1))
-
-    def with_group_total(self, name: str, amount: Column) -> "OrderedGroups":
-        """Add the sum of `amount` over the whole group."""
-        return self._with_window(
-            name,
-            within=lambda group: F.sum(amount).over(group),
-            summary=F.sum(amount),
-            carry=lambda group: F.sum(_CARRY).over(group),
-            combine=lambda own, carried: carried,
-        )
-
-    def with_previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the nearest non-null `value` among the group's earlier rows."""
-        return self._with_nearest(name, value, F.asc, F.max_by)
-
-    def with_next(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the nearest non-null `value` among the group's later rows."""
-        return self._with_nearest(name, value, F.desc, F.min_by)
-
-    def _with_nearest(self, name: str, value: Column, direction: Callable, edge: Callable) -> "OrderedGroups":
-        def nearest(of: Column | str, group: WindowSpec, order: Sequence[str]) -> Column:
-            return F.last(of, ignorenulls=True).over(_before(group.orderBy(*map(direction, order))))
-
-        return self._with_window(
-            name,
-            within=lambda group: nearest(value, group, self.order),
-            summary=edge(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            carry=lambda group: nearest(_CARRY, group, [_SLICE]),
-            combine=F.coalesce,
-        )
-
-    def _with_window(
-        self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        carry: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        """Add a column that is `within` a whole group, or else assembled from slices.
-
-        `summary` reduces a slice to one value, `carry` turns a group's summaries into what each
-        slice needs from the others, and `combine` merges that with the slice's own result.
-        """
+    def with_columns(self, **columns: Ordered) -> "OrderedGroups":
+        """Add columns that do not depend on each other, with one window and one summary for all of them."""
         group = Window.partitionBy(*self.by)
         whole, sliced = self.whole, self.sliced
         if whole is not None:
             # Rows without groups are only left whole when they were measured to fit one partition.
-            whole = whole.withColumn(name, within(group if self.by else Window.partitionBy(F.spark_partition_id())))
+            window = group if self.by else Window.partitionBy(F.spark_partition_id())
+            whole = whole.withColumns({name: column.within(window, self.order) for name, column in columns.items()})
         if sliced is not None:
-            piece = [*self.by, _SLICE]
-            carried = sliced.groupBy(*piece).agg(summary.alias(_CARRY)).withColumn(_CARRY, carry(group))
-            sliced = (
-                null_safe_join(sliced, F.broadcast(carried), piece, "left")
-                .withColumn(name, combine(within(Window.partitionBy(*piece)), F.col(_CARRY)))
-                .drop(_CARRY)
-            )
-        return replace(self, whole=whole, sliced=sliced)
+            # The slices are read twice, so a chain of steps that were not stored would double at each link.
+            sliced = sliced if self.sliced_is_stored else materialize(sliced).frame
+            piece, carries = [*self.by, _SLICE], {f"{_CARRY}_{name}": column for name, column in columns.items()}
+            summaries = [column.summary(self.order).alias(carry) for carry, column in carries.items()]
+            carried = sliced.groupBy(*piece).agg(*summaries)
+            carried = carried.withColumns({carry: column.carry(F.col(carry), group) for carry, column in carries.items()})
+            combined = {
+                name: column.combine(column.within(Window.partitionBy(*piece), self.order), F.col(carry))
+                for (name, column), carry in zip(columns.items(), carries)
+            }
+            sliced = null_safe_join(sliced, F.broadcast(carried), piece, "left").withColumns(combined).drop(*carries)
+        return replace(self, whole=whole, sliced=sliced, sliced_is_stored=False)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -158,7 +182,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     table = materialize(rows)
     if table.fits_one_task:
-        return OrderedGroups.of(table, [], order).with_row_number(name).frame
+        return OrderedGroups.of(table, [], order).with_columns(**{name: row_number()}).frame
 
     in_order = _in_ranges(table.frame, order, table.row_count).sortWithinPartitions(*order)
     counted = materialize(in_order.withColumn(name, F.monotonically_increasing_id())).frame

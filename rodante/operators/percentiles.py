@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, group_total, running_total
 
 
 def _percentile(value: str, fraction: float) -> Column:
@@ -31,10 +31,7 @@ def exact_percentiles(
     percentile p lies at position p * (n - 1) of the ascending values, interpolated between
     neighbours. It is null for a group without weight.
     """
-    counted = (
-        OrderedGroups.of(histogram, by, [value])
-        .with_running_total("_through", weight)
-        .with_group_total("_size", weight)
-    )
+    groups = OrderedGroups.of(histogram, by, [value])
+    counted = groups.with_columns(_through=running_total(weight), _size=group_total(weight))
     percentiles = [_percentile(value, fraction).alias(name) for name, fraction in fractions.items()]
     return counted.frame.groupBy(*by).agg(*measures, *percentiles)

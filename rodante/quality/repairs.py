@@ -9,7 +9,7 @@ from rodante.functions.written_dates import with_written_date
 from rodante.ingest.code_lists import sheet_entries
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, previous
 from rodante.operators.rows import cells
 from rodante.operators.sizing import materialize
 from rodante.quality.profiles import DATE_FIELDS, NUMBER_FIELDS
@@ -90,7 +90,7 @@ def fill_appraisals_as_of(rows: DataFrame) -> DataFrame:
     donor = F.struct(F.col(POSITION).alias("donor_row_ord"), F.col("avaluo").alias("filled_avaluo"))
     return (
         OrderedGroups.of(time_line, ["categoria"], ["received_at", "is_gap", POSITION])
-        .with_previous("donor", F.when(is_donor, donor))
+        .with_columns(donor=previous(F.when(is_donor, donor)))
         .frame.where("is_gap")
         .select(POSITION, "categoria", "donor.*")
     )

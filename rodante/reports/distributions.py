@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rodante.functions.dates import MICROS_PER_DAY
 from rodante.operators.dimension import POSITION
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, previous
 from rodante.operators.percentiles import exact_percentiles
 from rodante.operators.rows import total_if
 from rodante.registry.fields import UNKNOWN_PROVINCE
@@ -59,7 +59,7 @@ def transfer_flows(rows: DataFrame) -> DataFrame:
     days = (F.unix_micros("received_at") - F.unix_micros("before.received_at")) / MICROS_PER_DAY
     return (
         OrderedGroups.of(placed, ["record_code"], ["received_at", POSITION])
-        .with_previous("before", F.struct("provincia_nombre", "received_at"))
+        .with_columns(before=previous(F.struct("provincia_nombre", "received_at")))
         .frame.where(origin != destination)
         .groupBy(origin.alias("from_province"), destination.alias("to_province"))
         .agg(

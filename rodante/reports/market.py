@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rodante.functions.dates import utc_month
 from rodante.functions.text import non_empty
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, group_total, row_number, running_total
 from rodante.operators.rows import commonest
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import MODEL
@@ -84,11 +84,8 @@ def rank_models(rows: DataFrame) -> DataFrame:
     """All models by volume, with their cumulative share and their class in an ABC analysis."""
     row_count, through, total = F.col("row_count"), F.col("rows_through"), F.col("all_rows")
     counts = _counted(dated(rows, *MODEL).where(non_empty(*MODEL)), *MODEL).withColumn("scarcity", -row_count)
-    ranked = (
-        OrderedGroups.of(counts, [], ["scarcity", *MODEL])
-        .with_row_number("rank_no")
-        .with_running_total("rows_through", row_count)
-        .with_group_total("all_rows", row_count)
+    ranked = OrderedGroups.of(counts, [], ["scarcity", *MODEL]).with_columns(
+        rank_no=row_number(), rows_through=running_total(row_count), all_rows=group_total(row_count)
     )
     classes = [F.when((through - row_count) * 100 < total * percent, name) for name, percent in VOLUME_CLASSES]
     return ranked.frame.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rodante.functions.dates import is_weekend, utc_day
 from rodante.operators.lookup import null_safe_join
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, following, running_total
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import SIZE_BANDS, UNKNOWN_SIZE, VEHICLE
 from rodante.registry.readings import day_first, province, size_band, typed
@@ -100,9 +100,8 @@ def _every_day(observed: DataFrame) -> DataFrame:
     span = F.coalesce(F.col("next_day") - day, F.lit(1))
     return (
         OrderedGroups.of(observed, [], ["day"])
-        .with_running_total("running_count", F.col("count"))
-        .with_next("next_day", day)
-        .with_running_total("days_through_span", span)
+        .with_columns(running_count=running_total(F.col("count")), next_day=following(day))
+        .with_columns(days_through_span=running_total(span))
         .frame.withColumn("offset", F.explode(F.sequence(F.lit(0), span - 1)))
         .select(
             (day + offset).alias("day"),

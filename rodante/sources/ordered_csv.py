@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups
+from rodante.operators.ordered import OrderedGroups, previous, running_total
 from rodante.operators.rows import select_once
 from rodante.operators.sizing import materialize
 from rodante.sources.csv_files import read_csv
@@ -82,7 +82,7 @@ def _data_lines(scan: DataFrame) -> DataFrame:
         )
     ).frame
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-    splits = OrderedGroups.of(splits, [], ["file", "split"]).with_running_total("lines_through", F.col("lines"))
+    splits = OrderedGroups.of(splits, [], ["file", "split"]).with_columns(lines_through=running_total(F.col("lines")))
     placed = lookup(lines, splits.frame, ["file", "split"])
 
     row_in_split = F.col("row") - F.col("first_row")
@@ -110,9 +110,9 @@ def _join_continued_lines(lines: DataFrame, separator: str, line_end: str) -> Da
     starts_inside = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip).bitwiseAND(1) == 1
     continued = materialize(
         OrderedGroups.of(turns, ["file"], ["line_no"])
-        .with_running_total("flips", flip)
-        .with_previous("settled", F.when(flip == 0, opens.cast("long") + F.col("flips")))
-        .with_previous("first_line", F.when(~starts_inside, F.col("line_no")))
+        .with_columns(flips=running_total(flip))
+        .with_columns(settled=previous(F.when(flip == 0, opens.cast("long") + F.col("flips"))))
+        .with_columns(first_line=previous(F.when(~starts_inside, F.col("line_no"))))
         .frame.where(starts_inside & ~stays_open)
         .select("first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
     )
