@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rodante.operators.lookup import lookup
 from rodante.operators.ordered import number_rows
 from rodante.operators.sizing import Measured
+from rodante.operators.skew import KeySource
 
 POSITION = "row_ord"
 FIRST_POSITION = "first_row_ord"
@@ -19,10 +20,10 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], *measures: Column
     return rows.groupBy(*columns).agg(F.min(POSITION).alias(FIRST_POSITION), *measures)
 
 
-def assign_keys(members: DataFrame, key: str, after: int = 0) -> DataFrame:
+def assign_keys(members: DataFrame | Measured, key: str, after: int = 0) -> DataFrame:
     """Key the result of `first_appearances` without gaps, starting at `after` + 1."""
     numbered = number_rows(members, [FIRST_POSITION], key)
-    return numbered.select((F.col(key) + after).alias(key), *members.columns)
+    return numbered.select((F.col(key) + after).alias(key), *numbered.drop(key).columns)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class Dimension:
             rows = rows.dropna(subset=list(self.natural_key))
         return first_appearances(rows, self.identity)
 
-    def keyed(self, members: DataFrame, after: int = 0) -> DataFrame:
+    def keyed(self, members: DataFrame | Measured, after: int = 0) -> DataFrame:
         """The dimension rows of `members`, keyed from `after` + 1."""
         return assign_keys(members, self.key, after).select(self.key, *self.natural_key, *self.describe())
 
@@ -72,7 +73,7 @@ class Dimension:
         return self.keyed(self.members(rows))
 
     def resolve(
-        self, rows: DataFrame, stored: Measured, how: str = "left", keys_from: DataFrame | None = None
+        self, rows: DataFrame, stored: Measured, how: str = "left", keys_from: KeySource | None = None
     ) -> DataFrame:
         """Add the key of every stored member that a row matches. See `lookup` for the options."""
         members = stored.select(self.key, **dict(zip(self.lookup_columns, self.natural_key)))

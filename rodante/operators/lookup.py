@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodante.operators.sizing import Measured, materialize
-from rodante.operators.skew import PIECES, find_hot_keys
+from rodante.operators.skew import PIECES, KeySource, find_hot_keys
 
 _SALT = "_salt"
 
@@ -23,7 +23,7 @@ def lookup(
     table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    keys_from: KeySource | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` that has only a few rows per key.
 
@@ -41,10 +41,10 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: KeySource | None = None
 ) -> DataFrame:
     """The shuffling plan of `lookup`, for a table that is known to be large and need not be measured."""
-    hot = find_hot_keys(rows if keys_from is None else keys_from, on)
+    hot = find_hot_keys(rows.sparkSession, rows if keys_from is None else keys_from, on)
     if hot is None:
         return null_safe_join(rows, table, on, how)
 

@@ -119,15 +119,20 @@ class OrderedGroups:
     sliced_is_stored: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame | Measured, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Group by `by`, which may be empty. `order` ascends and must not tie within a group."""
+    def of(
+        cls, rows: DataFrame | Measured, by: Sequence[str], order: Sequence[str], hot_rows: int | None = None
+    ) -> "OrderedGroups":
+        """Group by `by`, which may be empty. `order` ascends and must not tie within a group.
+
+        A group is hot from one task's worth of rows, or else from `hot_rows`.
+        """
         table = materialize(rows)
         rows = table.frame
         if table.fits_one_task:
             return cls(by, order, rows if by else rows.coalesce(1), None)
         if not by:
             return cls(by, order, None, materialize(_in_ranges(rows, order, table.row_count)).frame)
-        hot = find_hot_keys(rows, by)
+        hot = find_hot_keys(rows.sparkSession, rows, by, hot_rows)
         if hot is None:
             return cls(by, order, rows, None)
         marked = hot.mark(rows)
@@ -165,7 +170,7 @@ class OrderedGroups:
             piece, carries = [*self.by, _SLICE], {f"{_CARRY}_{name}": column for name, column in columns.items()}
             summaries = [column.summary(self.order).alias(carry) for carry, column in carries.items()]
             carried = sliced.groupBy(*piece).agg(*summaries)
-            carried = carried.withColumns({carry: column.carry(F.col(carry), group) for carry, column in carries.items()})
+            carried = carried.withColumns({name: column.carry(F.col(name), group) for name, column in carries.items()})
             combined = {
                 name: column.combine(column.within(Window.partitionBy(*piece), self.order), F.col(carry))
                 for (name, column), carry in zip(columns.items(), carries)
@@ -174,7 +179,7 @@ class OrderedGroups:
         return replace(self, whole=whole, sliced=sliced, sliced_is_stored=False)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame | Measured, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1..N in ascending `order`, which must not tie.
 
     Beyond one task's worth this takes a single shuffle: each sorted slice counts its own rows,
@@ -189,5 +194,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     slices = sorted(counted.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in slices), initial=1)
     shifts = [(piece, first_number - first_id) for (piece, first_id, _), first_number in zip(slices, first_numbers)]
-    shifted = counted.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_SLICE} int, {_CARRY} long")), _SLICE)
+    carried = small_frame(counted.sparkSession, shifts, f"{_SLICE} int, {_CARRY} long")
+    shifted = counted.join(F.broadcast(carried), _SLICE)
     return shifted.withColumn(name, F.col(name) + F.col(_CARRY)).drop(_SLICE, _CARRY)

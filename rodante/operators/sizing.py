@@ -24,10 +24,13 @@ class Measured:
     row_count: int
     column_bytes: Mapping[str, int]
 
+    @property
+    def total_bytes(self) -> int:
+        return _BYTES_PER_CELL * (len(self.frame.columns) + 1) * self.row_count + sum(self.column_bytes.values())
+
     @property
     def fits_broadcast(self) -> bool:
-        fixed_bytes = _BYTES_PER_CELL * (len(self.frame.columns) + 1) * self.row_count
-        return fixed_bytes + sum(self.column_bytes.values()) <= settings.broadcast_bytes(self.frame.sparkSession)
+        return self.total_bytes <= settings.broadcast_bytes(self.frame.sparkSession)
 
     @property
     def fits_one_task(self) -> bool:

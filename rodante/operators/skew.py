@@ -1,15 +1,18 @@
 """Finding the keys that hold more rows than one task should get."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.operators.sizing import small_frame
 
+# Rows, or a function that gives a share of them, for rows that are cheaper to sample than to compute.
+KeySource = DataFrame | Callable[[float], DataFrame]
+
 PIECES = "_pieces"
 _KEY_HASH = "_key_hash"
 
@@ -34,18 +37,19 @@ class HotKeys:
         return rows.join(F.broadcast(self.pieces), is_hot, "left").drop(_KEY_HASH)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with more rows than both the task limit and half an even shuffle partition, if any.
+def find_hot_keys(
+    spark: SparkSession, rows: KeySource, keys: Sequence[str], limit: int | None = None
+) -> HotKeys | None:
+    """The keys with more rows than both `limit`, by default one task's worth, and half an even shuffle partition.
 
     They are estimated from a sample. The estimate only steers where rows go, so a wrong one
     costs time and never changes a result.
     """
-    spark = rows.sparkSession
-    limit, partitions = settings.task_rows(spark), settings.shuffle_partitions(spark)
+    limit, partitions = limit or settings.task_rows(spark), settings.shuffle_partitions(spark)
     rate, sample = min(1.0, _HITS_AT_LIMIT / limit), Observation()
+    drawn = rows.sample(fraction=rate, seed=0) if isinstance(rows, DataFrame) else rows(rate)
     largest = (
-        rows.sample(fraction=rate, seed=0)
-        .select(F.xxhash64(*keys).alias(_KEY_HASH))
+        drawn.select(F.xxhash64(*keys).alias(_KEY_HASH))
         .observe(sample, F.count("*").alias("rows"))
         .groupBy(_KEY_HASH)
         .count()

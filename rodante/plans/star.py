@@ -12,6 +12,7 @@ from rodante.functions.dates import calendar_attributes
 from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured, measure
+from rodante.operators.skew import KeySource
 from rodante.registry import readings
 from rodante.registry.fields import REQUIRED, TECHNOLOGY, VEHICLE
 from rodante.registry.readings import province, province_code, size_band, typed, typed_first_appearances
@@ -88,15 +89,37 @@ def stage(rows: DataFrame, day_first: bool = False) -> DataFrame:
 
 
 def resolve_keys(
-    staged: DataFrame, dimensions: Sequence[Dimension], stored: StoredTables, how: str = "left"
+    staged: DataFrame,
+    dimensions: Sequence[Dimension],
+    stored: StoredTables,
+    how: str = "left",
+    keys_from: KeySource | None = None,
 ) -> DataFrame:
-    """The staged rows with the key of each dimension, looked up in its stored table."""
-    keyed = staged
-    for dimension in dimensions:
-        keyed = dimension.resolve(keyed, stored[dimension.name], how, keys_from=staged)
+    """The staged rows with the key of each dimension, looked up in its stored table.
+
+    The smallest dimensions go first. By the time a large one needs a shuffle, their text has been
+    replaced by keys, and the rows that they reject are gone.
+    """
+    keyed, keys_from = staged, staged if keys_from is None else keys_from
+    for dimension in sorted(dimensions, key=lambda each: stored[each.name].total_bytes):
+        keyed = dimension.resolve(keyed, stored[dimension.name], how, keys_from)
     return keyed
 
 
+def key_source_rows(
+    rows: DataFrame, dimensions: Sequence[Dimension], stored: StoredTables, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Some keys and readings of source rows. Only the fields that they need are read and parsed."""
+    needed = [*columns, *(name for dimension in dimensions for name in dimension.lookup_columns)]
+    names = [name for name in dict.fromkeys(needed) if name not in KEYS]
+
+    def sample(share: float) -> DataFrame:
+        return typed(rows.sample(fraction=share, seed=0), *names)
+
+    staged = typed(spread_over_cores(rows, POSITION), *names)
+    return resolve_keys(staged, dimensions, stored, how, sample).select(*columns)
+
+
 def build_fact(staged: DataFrame, stored: StoredTables, mode: Mode = Mode.RAW) -> DataFrame:
     """One fact per staged row and combination of matching members. Rows that miss one drop out."""
     return resolve_keys(staged, mode.dimensions, stored, "inner").select(*FACT_COLUMNS)
@@ -129,7 +152,8 @@ def load_dimensions(rows: DataFrame, warehouse: str, mode: Mode = Mode.RAW) -> S
 
 def load_fact(rows: DataFrame, warehouse: str, stored: StoredTables, mode: Mode = Mode.RAW) -> Measured:
     """Create or replace the fact table from the stored dimensions."""
-    return replace_table(build_fact(stage(rows), stored, mode), table_location(warehouse, FACT))
+    facts = key_source_rows(rows, mode.dimensions, stored, FACT_COLUMNS, "inner")
+    return replace_table(facts, table_location(warehouse, FACT))
 
 
 def load_star(rows: DataFrame, warehouse: str, mode: Mode = Mode.RAW) -> StoredTables:

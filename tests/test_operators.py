@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from rodante.operators.components import connected_components
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups, number_rows
+from rodante.operators.ordered import (
+    OrderedGroups,
+    earliest,
+    following,
+    group_total,
+    number_rows,
+    previous,
+    row_number,
+    running_total,
+)
 from rodante.operators.percentiles import exact_percentiles
 from rodante.operators.rows import concatenate, select_once
 from rodante.operators.sizing import materialize, small_frame
@@ -58,7 +67,7 @@ def test_lookup_broadcasts_only_a_small_table_and_spreads_a_hot_key_otherwise(sp
 
 def test_evenly_spread_keys_are_not_hot(spark):
     with session_settings(spark, TINY_LIMITS):
-        assert find_hot_keys(spark.range(1000), ["id"]) is None
+        assert find_hot_keys(spark, spark.range(1000), ["id"]) is None
 
 
 def test_ordered_groups(spark, either_plan):
@@ -75,13 +84,12 @@ def test_ordered_groups(spark, either_plan):
     amount = F.coalesce("amount", F.lit(0))
     result = (
         OrderedGroups.of(small_frame(spark, rows, SKEWED), ["key"], ["position"])
-        .with_row_number("number")
-        .with_running_total("running", amount)
-        .with_group_total("total", amount)
-        .with_previous("previous", F.col("amount"))
-        .with_next("next", F.col("amount"))
+        .with_columns(number=row_number(), running=running_total(amount), total=group_total(amount))
+        .with_columns(previous=previous(F.col("amount")), next=following(F.col("amount")))
     )
     assert_rows(result.frame, expected)
+    firsts = result.with_columns(first=earliest(F.col("position"))).frame
+    assert_rows(firsts.select("key", "first").distinct(), firsts.groupBy("key").agg(F.min("position")))
 
 
 def test_only_hot_groups_are_sliced(spark):

@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rodante import settings
 from rodante.catalog import jobs
+from rodante.incremental.history import record_versions
+from rodante.operators.pair_join import pair_join
+from rodante.plans import star
 from rodante.plans.extensions import record_dimension
 from rodante.registry import tables
 from rodante.session import session_settings
-from tests.support import TINY_LIMITS, plan_of
+from tests.support import TINY_LIMITS, assert_rows, plan_of, registrations
 
 
 @pytest.mark.parametrize(
@@ -34,3 +39,34 @@ def test_a_large_dimension_is_numbered_on_many_partitions(spark, small_dir):
     with session_settings(spark, TINY_LIMITS):
         plan = plan_of(record_dimension(tables.registrations(spark, small_dir)))
     assert not re.search("SinglePartition|Coalesce|Window", plan)
+
+
+def test_chained_steps_over_a_hot_code_do_not_double_the_plan(spark):
+    rows = registrations(spark, [{"canton": str(number // 3)} for number in range(90)] + [{"codigo_vehiculo": "2"}])
+    with session_settings(spark, TINY_LIMITS):
+        versions = record_versions([rows])
+        assert len(re.findall(r"\(\d+\) Scan ExistingRDD", plan_of(versions))) == 3
+    assert_rows(versions, record_versions([rows]))
+
+
+def test_facts_are_narrowed_before_a_large_vehicle_dimension_shuffles_them(spark, medium_dir, tmp_path):
+    rows = tables.registrations(spark, medium_dir)
+    stored = star.load_dimensions(rows, str(tmp_path))
+    limits = {**TINY_LIMITS, settings.BROADCAST_BYTES: str(stored["DIM_VEHICULO"].total_bytes - 1)}
+    with session_settings(spark, limits):
+        plan = plan_of(star.key_source_rows(rows, star.Mode.RAW.dimensions, stored, star.KEYS, "inner"))
+    exchanged = " ".join(re.findall(r"\) Exchange\nInput.*", plan))
+    assert "tiempo_key" in exchanged and not re.search("combustible|canton|fecha", exchanged) and "avaluo" not in plan
+
+
+@pytest.mark.parametrize("left_rows, right_rows", [(300, 6), (6, 300)])
+def test_a_hot_keys_pairs_are_spread_over_the_tasks(spark, left_rows, right_rows):
+    left, right = (
+        spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id) AS key", f"id AS {side}_id")
+        for side, rows in (("left", left_rows), ("right", right_rows))
+    )
+    with session_settings(spark, TINY_LIMITS):
+        pairs = pair_join(left, right, ["key"])
+        assert_rows(pairs, left.join(right, "key"))
+        per_task = pairs.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < pairs.count() / 2
