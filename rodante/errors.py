@@ -6,9 +6,21 @@ from collections.abc import Iterable
 class MissingColumnsError(ValueError):
     """A source lacks columns that the job needs."""
 
-    def __init__(self, columns: Iterable[str]):
+    def __init__(self, columns: Iterable[str], reason: str = ""):
         self.columns = sorted(columns)
-        super().__init__(f"the source lacks required columns: {', '.join(self.columns)}")
+        super().__init__(f"the source lacks required columns: {', '.join(self.columns)}{reason and '; '}{reason}")
+
+
+class DamagedSourceError(ValueError):
+    """A CSV file cannot be loaded whole. `record_no` counts its records from 1, and the header is 0."""
+
+    def __init__(self, fault: str, file: str, record_no: int):
+        self.fault, self.file, self.record_no = fault, file, record_no
+        super().__init__(f"{fault.replace('_', ' ')} in record {record_no} of {file}")
+
+
+class LoadConflictError(ValueError):
+    """A load contradicts what its target has taken before."""
 
 
 class TargetBusyError(RuntimeError):

@@ -1,20 +1,21 @@
 """Loading the registry's CSV exports."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.errors import require_columns
 from rodante.functions.numbers import to_integer, to_number
 from rodante.operators.dimension import POSITION
+from rodante.operators.ordered import number_rows
 from rodante.operators.rows import cells
 from rodante.operators.sizing import Measured, materialize
+from rodante.registry import tables
 from rodante.registry.fields import EXPORT_LAYOUT, FIELDS, REQUIRED
-from rodante.session import together
 from rodante.sources import deliveries
+from rodante.sources.csv_files import without_null_tokens
 from rodante.sources.ordered_csv import CsvFiles
 from rodante.sources.tables import replace_table, table_location
 
@@ -33,26 +34,27 @@ LOAD_LOG_SCHEMA = (
 _TYPES = ["bigint", "double", "string"]
 
 
-def _headers_by_field(headers: Sequence[str]) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for index, header in enumerate(headers):
-        # Spark tells repeated headers apart by appending the column's index.
-        for spelling in (header, header.removesuffix(str(index))):
-            if spelling in EXPORT_LAYOUT.field_by_header:
-                found.setdefault(EXPORT_LAYOUT.field_by_header[spelling], header)
-    require_columns(found, REQUIRED)
-    return found
-
-
 def read_export(files: CsvFiles) -> DataFrame:
     """One export, in one file or several with the same header, as `row_ord` and the 20 fields.
 
     Columns are found by header, in any order; the first of two counts, and optional ones may be
     absent. Raises `MissingColumnsError` if a required one is.
     """
-    header_of, absent = _headers_by_field(files.headers), F.lit(None).cast("string")
-    values = [(F.col(f"`{header_of[name]}`") if name in header_of else absent).alias(name) for name in FIELDS]
-    return files.in_order(POSITION).select(POSITION, *values)
+    named = [EXPORT_LAYOUT.field_by_header.get(header) for header in files.headers]
+    require_columns(named, REQUIRED)
+    return files.columns(POSITION, **{name: named.index(name) if name in named else None for name in FIELDS})
+
+
+def import_export(spark: SparkSession, export: str, data_dir: str, separator: str = ",") -> Measured:
+    """Create or replace a data folder's `registrations` from a CSV export, so that the jobs can run on it.
+
+    The table holds the 20 raw fields, and `row_ord` numbers the records from 1. An export does not
+    say when a record was received, so there is no `received_at`, and the jobs that need it refuse
+    the folder. A missing, incomplete or damaged export fails before anything is written.
+    """
+    rows = without_null_tokens(read_export(CsvFiles(spark, export, separator))).withColumnRenamed(POSITION, "place")
+    numbered = number_rows(rows, ["place"], POSITION).select(POSITION, *FIELDS)
+    return replace_table(numbered, tables.location(data_dir, "registrations"))
 
 
 @dataclass(frozen=True)
@@ -65,16 +67,20 @@ class Delivery:
     @classmethod
     def of(cls, lines: DataFrame) -> "Delivery":
         headers = materialize(deliveries.file_headers(lines, EXPORT_LAYOUT))
-        return cls(headers, deliveries.classify_lines(lines, headers))
+        return cls(headers, deliveries.classify_lines(lines, headers, EXPORT_LAYOUT))
 
     def records(self) -> DataFrame:
         """`line_id`, `file_name` and the 20 raw fields of every loadable line."""
-        return deliveries.records(self.classified, EXPORT_LAYOUT)
+        return deliveries.records(self.classified)
 
     def bad_lines(self) -> DataFrame:
         """Every line that cannot be loaded, with its reason."""
         return deliveries.bad_lines(self.classified)
 
+    def unusable_files(self) -> DataFrame:
+        """Every file whose header lacks a required field."""
+        return self.headers.frame.where("NOT usable").select("file_name", "missing_required", "data_lines")
+
     def load_log(self, loaded: DataFrame) -> DataFrame:
         """Per file, how many of its lines are among the `loaded` records, rejected or blank."""
         counts = loaded.groupBy("file_name").count()
@@ -119,16 +125,6 @@ def load_records(delivery: Delivery, warehouse: str) -> DataFrame:
     return stored
 
 
-def report_problems(delivery: Delivery, warehouse: str) -> None:
-    """Store the bad lines and the unusable files, each with what is wrong with it."""
-    unusable = delivery.headers.frame.where("NOT usable").select("file_name", "missing_required", "data_lines")
-    together(
-        unusable.sparkSession,
-        lambda: quarantine_bad_lines(delivery, warehouse),
-        lambda: replace_table(unusable, table_location(warehouse, UNUSABLE_FILES_TABLE)),
-    )
-
-
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each field of each usable file.
 

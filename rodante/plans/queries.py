@@ -74,8 +74,7 @@ def row_count_audit(spark: SparkSession, data_dir: str, target: str | None = Non
 def stored_dimension_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Look the second delivery up in the dimensions of the first, keeping rows that don't resolve."""
     stored = star.load_dimensions(tables.registrations(spark, data_dir), _warehouse(spark, target))
-    staged = star.stage(tables.updates(spark, data_dir))
-    return star.resolve_keys(staged, Mode.RAW.dimensions, stored).select(POSITION, *star.KEYS)
+    return star.key_source_rows(tables.updates(spark, data_dir), Mode.RAW.dimensions, stored, [POSITION, *star.KEYS])
 
 
 def star_conformed_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -88,7 +87,7 @@ def star_conformed_refresh(spark: SparkSession, data_dir: str, target: str | Non
 def star_refresh_from_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the star from delivered files in mixed dialects, and return the facts."""
     target = _warehouse(spark, target)
-    refresh_from_delivery(tables.export_lines(spark, data_dir), target)
+    refresh_from_delivery(Source.stored_lines(spark, tables.location(data_dir, "export_lines")), target)
     return published_star(spark, target)[FACT].frame
 
 

@@ -5,24 +5,25 @@ therefore has two slots. A run writes to the one that is not published, notes ea
 in the journal, and switches readers over with its last journal entry.
 """
 
-import hashlib
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.errors import NothingStoredError, require_columns
 from rodante.ingest.code_lists import read_brand_list
-from rodante.ingest.exports import Delivery, read_export, report_problems
+from rodante.ingest.exports import QUARANTINE_TABLE, UNUSABLE_FILES_TABLE, Delivery, read_export
 from rodante.operators.dimension import POSITION
 from rodante.operators.rows import concatenate
 from rodante.operators.sizing import Measured, small_frame
 from rodante.plans.star import FACT, STAGING, TABLES, Mode, StoredTables, build_fact, stage
-from rodante.registry.fields import REQUIRED
-from rodante.session import concurrently
-from rodante.sources.files import list_files
+from rodante.plans.views import point_views
+from rodante.registry.fields import EXPORT_LAYOUT, REQUIRED
+from rodante.session import concurrently, together
+from rodante.sources.deliveries import classify_lines, file_headers, read_lines
+from rodante.sources.files import digest, list_files
 from rodante.sources.journal import Journal, State, describe_table, other_slot, reopen_table
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.ordered_csv import CsvFiles
@@ -31,11 +32,13 @@ from rodante.sources.tables import replace_table
 log = logging.getLogger(__name__)
 
 RETRIES_PER_TABLE = 1
+FILES_TABLE = "DELIVERED_FILES"
+LINES_TABLE = "DELIVERED_LINES"
 
 
 @dataclass(frozen=True)
 class Source:
-    """The rows of a refresh, ordered by `row_ord`.
+    """The rows of a refresh, ordered by `row_ord`, or the lines of a delivery.
 
     The `fingerprint` changes whenever the source does, which tells a restart whether finished
     tables still hold. A source without one is always loaded from scratch.
@@ -48,7 +51,7 @@ class Source:
     def csv(cls, spark: SparkSession, path: str, **options) -> "Source":
         """An export in one CSV file, or in a folder of files with the same header. See `CsvFiles` for options."""
         files = CsvFiles(spark, path, **options)
-        return cls(read_export(files), _digest(files.listing, sorted(options.items())))
+        return cls(read_export(files), digest(files.listing, sorted(options.items())))
 
     @classmethod
     def parquet(cls, spark: SparkSession, *paths: str) -> "Source":
@@ -56,21 +59,33 @@ class Source:
         tables = [spark.read.parquet(path) for path in paths]
         for table in tables:
             require_columns(table.columns, [POSITION, *REQUIRED])
-        return cls(concatenate(tables, POSITION), _digest(*[list_files(spark, path) for path in paths]))
+        return cls(concatenate(tables, POSITION), digest(*[list_files(spark, path) for path in paths]))
 
+    @classmethod
+    def mixed_files(cls, spark: SparkSession, folder: str) -> "Source":
+        """The lines of a folder of files in mixed dialects."""
+        return cls(read_lines(spark, folder), digest(list_files(spark, folder)))
 
-def _digest(*facts: object) -> str:
-    return hashlib.sha256(repr(facts).encode()).hexdigest()
+    @classmethod
+    def stored_lines(cls, spark: SparkSession, path: str) -> "Source":
+        """Such lines as a table of `line_id`, `file_name` and `line_text`."""
+        return cls(spark.read.parquet(path), digest(list_files(spark, path)))
 
 
 class _Run:
     """One refresh of a target, picking up after an unfinished run of the same source and options."""
 
-    def __init__(self, spark: SparkSession, target: str, source: Source, mode: Mode, day_first: bool):
-        self._spark, self._target = spark, target
+    def __init__(
+        self, spark: SparkSession, target: str, source: Source, mode: Mode, day_first: bool, views: str | None
+    ):
+        self._spark, self._target, self._mode = spark, target, mode
         self._journal, self._journal_lock = Journal(spark, target), threading.Lock()
         state = self._journal.state()
         self._published = state.get("published")
+        self._views = views or (self._published or {}).get("views")
+        if self._published:
+            # A run that died just after publishing has left the views on the slot that is overwritten next.
+            self._point_views()
         self._run = {
             "slot": other_slot(self._published and self._published["slot"]),
             "source": source.fingerprint,
@@ -96,8 +111,22 @@ class _Run:
             self._record_progress()
         return stored
 
-    def publish(self) -> None:
-        self._journal.record({"published": {**self._run, "tables": self._finished}})
+    def build_star(self, staged: Measured, stop_after_dimensions: bool) -> DataFrame:
+        """Build the five tables from the staged rows, publish all tables of the run, and report their rows."""
+        dimensions = self._mode.dimensions
+        built = concurrently(self._spark, lambda one: self.table(one.name, lambda: one.build(staged.frame)), dimensions)
+        stored = {dimension.name: table for dimension, table in zip(dimensions, built)}
+        if not stop_after_dimensions:
+            stored[FACT] = self.table(FACT, lambda: build_fact(staged.frame, stored, self._mode))
+            self._journal.record({"published": {**self._run, "tables": self._finished, "views": self._views}})
+            self._point_views()
+        counts = [(name, table.row_count) for name, table in {"SOURCE": staged, **stored}.items()]
+        return small_frame(self._spark, counts, "table_name string, row_count bigint")
+
+    def _point_views(self) -> None:
+        if self._views:
+            folder = f"{self._target}/{_published_run(self._spark, self._target)['slot']}"
+            point_views(self._spark, self._views, folder, published_star(self._spark, self._target))
 
     def _record_progress(self) -> None:
         progress = {**self._run, "tables": self._finished}
@@ -128,11 +157,12 @@ def refresh_star(
     day_first: bool = False,
     brand_list: str | None = None,
     stop_after_dimensions: bool = False,
+    views: str | None = None,
 ) -> DataFrame:
     """Rebuild the star at `target`, and report the rows read and written per table.
 
-    The source is parsed once, into a staging table. A missing source or column fails before
-    anything is written, and a second refresh of the same target raises `TargetBusyError`.
+    The source is parsed once, into a staging table. A missing source or column, or a damaged CSV file,
+    fails before anything is written. A second refresh of the same target raises `TargetBusyError`.
     To restart a run that stopped, call this again: finished tables are reused.
 
     Args:
@@ -143,40 +173,47 @@ def refresh_star(
             warning is logged if it is absent or unreadable; the five tables don't depend on it.
         stop_after_dimensions: leave the run unfinished, for instance to inspect new dimensions
             before the fact is built. Readers keep seeing the earlier star.
+        views: a catalog schema whose views follow the published star from now on; see `point_views`.
     """
-    mode = Mode(mode)
     source = Source.csv(spark, source) if isinstance(source, str) else source
     typed_rows = stage(source.rows, day_first)
     if brand_list is not None:
         _check_brand_list(spark, brand_list)
 
     with exclusive_lease(spark, target):
-        run = _Run(spark, target, source, mode, day_first)
-        staged = run.table(STAGING, lambda: typed_rows)
-        dimensions = concurrently(
-            spark, lambda each: run.table(each.name, lambda: each.build(staged.frame)), mode.dimensions
-        )
-        stored = {dimension.name: table for dimension, table in zip(mode.dimensions, dimensions)}
-        if not stop_after_dimensions:
-            stored[FACT] = run.table(FACT, lambda: build_fact(staged.frame, stored, mode))
-            run.publish()
-
-    counts = [(name, table.row_count) for name, table in {"SOURCE": staged, **stored}.items()]
-    return small_frame(spark, counts, "table_name string, row_count bigint")
+        run = _Run(spark, target, source, Mode(mode), day_first, views)
+        return run.build_star(run.table(STAGING, lambda: typed_rows), stop_after_dimensions)
 
 
 def refresh_from_delivery(
-    lines: DataFrame, target: str, mode: Mode | str = Mode.RAW, day_first: bool = False
+    lines: Source,
+    target: str,
+    mode: Mode | str = Mode.RAW,
+    day_first: bool = False,
+    stop_after_dimensions: bool = False,
+    views: str | None = None,
 ) -> DataFrame:
-    """Rebuild the star from the lines of files in mixed dialects.
+    """Like `refresh_star`, for the lines of files in mixed dialects. Each line is split into cells once.
 
-    Unusable files and bad lines feed nothing; they are reported in tables under `target/delivery`.
+    Unusable files and bad lines feed nothing. Their reports, and the list of the files that were
+    read, are published together with the star; see `published_star`.
     """
-    spark, delivery, reports = lines.sparkSession, Delivery.of(lines), f"{target}/delivery"
-    source = Source(delivery.records().withColumnRenamed("line_id", POSITION))
-    with exclusive_lease(spark, reports):
-        report_problems(delivery, reports)
-        return refresh_star(spark, source, target, mode, day_first)
+    spark = lines.rows.sparkSession
+    with exclusive_lease(spark, target):
+        run = _Run(spark, target, lines, Mode(mode), day_first, views)
+        headers = run.table(FILES_TABLE, lambda: file_headers(lines.rows, EXPORT_LAYOUT))
+        classified = run.table(LINES_TABLE, lambda: classify_lines(lines.rows, headers, EXPORT_LAYOUT))
+        delivery = Delivery(headers, classified.frame)
+        records = delivery.records().withColumnRenamed("line_id", POSITION)
+        staged, rejected, _ = together(
+            spark,
+            lambda: run.table(STAGING, lambda: stage(records, day_first)),
+            lambda: run.table(QUARANTINE_TABLE, delivery.bad_lines),
+            lambda: run.table(UNUSABLE_FILES_TABLE, delivery.unusable_files),
+        )
+        if rejected.row_count:
+            log.warning("%d lines cannot be loaded; see the table %s", rejected.row_count, QUARANTINE_TABLE)
+        return run.build_star(staged, stop_after_dimensions)
 
 
 def _published_run(spark: SparkSession, target: str) -> State:
@@ -186,16 +223,11 @@ def _published_run(spark: SparkSession, target: str) -> State:
     return run
 
 
-def published_star(spark: SparkSession, target: str) -> StoredTables:
-    """The five tables of the last complete refresh. They stay readable throughout the next one."""
-    run = _published_run(spark, target)
-    return {name: reopen_table(spark, run["tables"][name], f"{target}/{run['slot']}/{name}") for name in TABLES}
-
+def published_star(spark: SparkSession, target: str, also: Sequence[str] = ()) -> StoredTables:
+    """The five tables of the last complete refresh, and `also` some of its reports.
 
-def publish_views(spark: SparkSession, target: str, schema: str) -> None:
-    """Point five views in a catalog schema at the published star, so that SQL finds it by fixed names."""
-    folder = f"{target}/{_published_run(spark, target)['slot']}".replace("`", "``")
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
-    for name in TABLES:
-        view = f"CREATE OR REPLACE VIEW IDENTIFIER(?) AS SELECT * FROM parquet.`{folder}/{name}`"
-        spark.sql(view, [f"{schema}.{name}"])
+    They stay readable throughout the next refresh.
+    """
+    run = _published_run(spark, target)
+    folder = f"{target}/{run['slot']}"
+    return {name: reopen_table(spark, run["tables"][name], f"{folder}/{name}") for name in (*TABLES, *also)}

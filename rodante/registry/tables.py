@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rodante.errors import MissingColumnsError
 from rodante.sources.tables import read_table
 
+DELIVERIES = ("registrations", "registration_updates")
 SHEETS = ("brand_sheet", "canton_fuel_sheet", "subclass_service_sheet", "transaction_sheet")
 
 
@@ -15,6 +17,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, location(data_dir, name))
 
 
+def timed(rows: DataFrame) -> DataFrame:
+    """A delivery for a job that goes by the time of receipt."""
+    if "received_at" not in rows.columns:
+        reason = "this job goes by the time of receipt, which a table imported from a CSV export does not have"
+        raise MissingColumnsError(["received_at"], reason)
+    return rows
+
+
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year's export: the first delivery."""
     return read(spark, data_dir, "registrations")

@@ -17,6 +17,7 @@ from rodante.functions.text import non_empty, null_if_token
 from rodante.operators.lookup import lookup
 from rodante.operators.rows import select_once
 from rodante.operators.sizing import Measured
+from rodante.sources.csv_grammar import CsvGrammar
 from rodante.sources.files import list_files, with_file_position
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -47,25 +48,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_file_position(scan, list_files(spark, folder), "line_id").select("line_id", "file_name", "line_text")
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def _split_at(line: Column, separator: str) -> Column:
-    cell = rf'("(?:[^"]++|"")*+"|(?!")[^{separator}]*+){separator}'
-    closed = F.concat(line, F.lit(separator))
-    quoted = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G{cell}"), 1), _unquote)
-    plain = F.when(~line.contains('"'), F.split(line, separator))
-    return plain.when(closed.rlike(rf"\A(?:{cell})*+\z"), quoted)
-
-
 def split_cells(line: Column, separator: Column) -> Column:
-    """A line's cells, unquoted. Null if a quoted cell stays open or has text after its end.
-
-    Only a cell that starts with a quote is quoted; other quotes are plain text.
-    """
-    return F.when(separator == ";", _split_at(line, ";")).otherwise(_split_at(line, ","))
+    """A line's cells by `CsvGrammar`, for a `separator` that is a semicolon or else a comma."""
+    return F.when(separator == ";", CsvGrammar(";").cells(line)).otherwise(CsvGrammar(",").cells(line))
 
 
 def file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -96,10 +81,10 @@ def file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     }).drop("_header", "_named")
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame | Measured) -> DataFrame:
-    """The lines other than headers and blanks, with their `cells` and a `reason`.
+def classify_lines(lines: DataFrame, headers: DataFrame | Measured, layout: Layout) -> DataFrame:
+    """The lines other than headers and blanks: a record with its fields, any other with its text and a `reason`.
 
-    The reason is the first of `FAULTS` that applies, and null for a record.
+    The reason is the first of `FAULTS` that applies. Null tokens and absent cells are null.
     """
     dialects = headers.select("file_name", "header_line_id", "separator", "header_cells", "usable", "positions")
     filled = lines.select("line_id", "file_name", "line_text").where(F.col("line_text") != "")
@@ -112,16 +97,17 @@ def classify_lines(lines: DataFrame, headers: DataFrame | Measured) -> DataFrame
         .when(F.size("cells") > F.col("header_cells"), too_many_cells)
     )
     split = select_once(later, *filled.columns, "usable", "header_cells", "positions", cells.alias("cells"))
-    return split.withColumn("reason", reason)
-
-
-def records(classified: DataFrame, layout: Layout) -> DataFrame:
-    """The loadable lines, with a column per field. Null tokens and absent cells are null."""
     values = [f"get(cells, int(positions[{index}]) - 1) AS `{name}`" for index, name in enumerate(layout.fields)]
-    placed = classified.where(F.col("reason").isNull()).selectExpr("line_id", "file_name", *values)
+    text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    placed = split.withColumn("reason", reason).selectExpr("line_id", "file_name", "reason", text, *values)
     return placed.withColumns({name: null_if_token(F.col(name)) for name in layout.fields})
 
 
+def records(classified: DataFrame) -> DataFrame:
+    """The loadable lines, with a column per field."""
+    return classified.where(F.col("reason").isNull()).drop("reason", "line_text")
+
+
 def bad_lines(classified: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, untouched, with the reason."""
     return classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "line_text")

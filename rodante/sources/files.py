@@ -1,5 +1,6 @@
 """File listings, row positions within them, and the few file-system calls that bookkeeping needs."""
 
+import hashlib
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -32,6 +33,17 @@ def list_files(spark: SparkSession, path: str) -> list[ListedFile]:
     return sorted(ListedFile(*row) for row in rows)
 
 
+def digest(*facts: object) -> str:
+    """A fingerprint of file listings and options, which changes whenever one of them does."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, planned once. Otherwise each job would cut the files to suit the cores of the moment."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 def position_in_file(split_start: Column) -> Column:
     """A number that ascends down each file of a scan, given the byte offset of the row's split."""
     return split_start * _POSITIONS_PER_BYTE + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
@@ -86,10 +98,20 @@ class Location:
             if not all(name.startswith(("part-", "_", ".")) or "=" in name for name in self.children()):
                 raise FileExistsError(f"{self.path} holds files that are no table of Spark's; not replacing it")
 
-    def read_bytes(self, at_most: int | None = None) -> bytes:
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def read_start(self, at_most: int) -> bytes:
+        """The first bytes of a file, uncompressed if its name says that it is compressed."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._files.getConf()).getCodec(self._hadoop_path), self._files.open(self._hadoop_path)
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            return bytes(stream.readNBytes(at_most))
         finally:
             stream.close()
 

@@ -1,121 +1,197 @@
-"""Reading a CSV source in file order, in parallel even if it is one huge file with line breaks in cells.
+"""Reading a CSV source in file order, in parallel, and with the same outcome at every size.
 
-Spark gives a file whose cells may span lines to a single task. Beyond a size limit such a file is
-therefore scanned as plain lines, which does split. The few lines that open or close a quoted cell
-show which lines belong together; those are joined, and Spark parses each whole record.
+The files are scanned as plain lines, which any task can start on. Nearly every line is a whole
+record, and is parsed where it lies. A first pass sets the few *irregular* lines aside: those that
+open or close a quoted cell, hold several records, or are damaged. Only they are put in order and
+joined into records, and all damage shows among them before anything is loaded.
 """
 
+import csv
 import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodante import settings
+from rodante.errors import DamagedSourceError
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups, previous, running_total
-from rodante.operators.rows import select_once
-from rodante.operators.sizing import materialize
-from rodante.sources.csv_files import read_csv
-from rodante.sources.files import Location, list_files, with_file_position
+from rodante.operators.ordered import OrderedGroups, following, previous, running_total
+from rodante.operators.rows import union_all
+from rodante.operators.sizing import Measured, materialize, small_frame
+from rodante.session import concurrently
+from rodante.sources.csv_grammar import CsvGrammar
+from rodante.sources.files import ListedFile, Location, list_files, with_fixed_splits
 
-# Files up to this size, or up to two shuffle partitions' share of the source, hold nobody up.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-_HEADER_BYTES = 64 * 1024
-_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+# A quoted cell that is still open after this many lines counts as never closed.
+MOST_LINES = 10_000
+
+_HEAD_BYTES = 256 * 1024
+# A position is a line's number followed by the record's number within the line.
+_RECORD_BITS = 22
+
+
+class _Head(NamedTuple):
+    """A file's header with its position, and the commoner line end, which only steers where lines are cut."""
+
+    headers: list[str]
+    position: int
+    line_end: str
 
 
 class CsvFiles:
-    """A UTF-8 file, or a folder of files with the same header.
+    """A UTF-8 file, or a folder of files with the same header, by the rules of `CsvGrammar`.
 
-    Set `multi_line` to False if no cell holds a line break; large files are then read fastest.
-    A record with too few cells is padded and one with too many is cut, unless `strict` makes both fail.
+    A record with too few cells is padded. One with too many, or with broken quoting, raises
+    `DamagedSourceError`. The header is each file's first record or, below title records, the first
+    that has the cell `header_with`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        separator: str = ",",
-        multi_line: bool = True,
-        strict: bool = False,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        self._spark, self._path, self._separator = spark, path, separator
-        self._checks = {"mode": "FAILFAST", "columnPruning": "false"} if strict else {}
+    def __init__(self, spark: SparkSession, path: str, separator: str = ",", header_with: str | None = None):
+        self._spark, self._path, self._grammar = spark, path, CsvGrammar(separator)
         self.listing = list_files(spark, path)
-        # Spark's check that all headers agree would also refuse a lone file that repeats a column.
-        self._scan = read_csv(spark, path, separator, multi_line, enforceSchema=len(self.listing) == 1, **self._checks)
-        limit = max(whole_file_bytes, 2 * sum(file.size for file in self.listing) / settings.shuffle_partitions(spark))
-        self._oversized = [
-            file for file in self.listing if multi_line and file.size > limit and not file.uri.endswith(_COMPRESSED)
-        ]
-
-    @property
-    def headers(self) -> list[str]:
-        return self._scan.columns
-
-    def in_order(self, position: str) -> DataFrame:
-        """A text column per header, and a `position` that ascends by file name and down each file."""
-        if not self._oversized:
-            return with_file_position(self._scan, self.listing, position)
-
-        start = Location(self._spark, unquote(self._oversized[0].uri)).read_bytes(_HEADER_BYTES)
-        line_end = "\r" if re.match(rb"[^\r\n]*\r(?!\n)", start) else "\n"
-        lines = _data_lines(self._spark.read.text(self._path, lineSep=line_end))
-        records = _join_continued_lines(lines, self._separator, line_end)
-        text = F.regexp_replace("text", r"\r\z", "")
-        options = {"sep": self._separator, "escape": '"', **self._checks}
-        cells = F.from_csv(text, F.lit(self._scan.schema.json()), options)
-        filled = records.where(F.col("text").rlike(r"\S"))
-        return filled.select(F.inline(F.array(cells)), F.col("line_no").alias(position))
-
-
-def _data_lines(scan: DataFrame) -> DataFrame:
-    """The `text` of every line but the headers, with its `file` and a `line_no` that counts without gaps."""
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS row",
-            "value AS text",
+        self._heads = concurrently(spark, lambda file: self._read_head(file, header_with), self.listing)
+        self.headers = next((head.headers for head in self._heads if head.headers), [])
+        for file, head in zip(self.listing, self._heads):
+            if head.headers and head.headers != self.headers:
+                raise DamagedSourceError("different_header", file.uri, 0)
+
+    def _read_head(self, file: ListedFile, header_with: str | None) -> _Head:
+        content = Location(self._spark, unquote(file.uri)).read_start(_HEAD_BYTES)
+        text, is_whole_file = content.decode("utf-8-sig", "replace"), len(content) < _HEAD_BYTES
+        ends = re.sub(self._grammar.record_pattern, ".", text)
+        line_end = "\r" if ends.count("\r") - ends.count("\r\n") > ends.count("\n") else "\n"
+        position, done = -1, 0
+        for record in re.finditer(self._grammar.record_pattern, text):
+            starts_line = line_end in text[done : record.start()]
+            position = text.count(line_end, 0, record.start()) << _RECORD_BITS if starts_line else position + 1
+            done = record.end()
+            try:
+                cells = next(csv.reader([record[0]], delimiter=self._grammar.separator, strict=True))
+            except csv.Error as error:
+                raise DamagedSourceError("broken_header", file.uri, 0) from error
+            if header_with in (None, *map(str.strip, cells)) and (is_whole_file or done < len(text)):
+                return _Head(cells, position, line_end)
+        if done or not is_whole_file:
+            raise DamagedSourceError("no_header", file.uri, 0)
+        return _Head([], position, line_end)
+
+    def records(self) -> DataFrame:
+        """The `cells` of every record, and a `position` that ascends by file name and down each file.
+
+        The whole source is checked before this returns, and its first damaged record is raised.
+        """
+        if not self.headers:
+            return small_frame(self._spark, [], "position long, cells array<string>")
+        grammar, text, lines = self._grammar, F.col("text"), self._lines()
+        is_regular = grammar.is_one_record(text, len(self.headers)) & ~grammar.closes_cell(text)
+        set_aside = F.when(~is_regular, F.struct("row", "text")).alias("irregular")
+        extent = F.min("row").alias("first_row"), F.max("row").alias("last_row")
+        survey = materialize(lines.groupBy("file", "split", set_aside).agg(*extent))
+        splits = self._number_splits(survey.frame)
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return lookup(rows, splits, ["file", "split"], "inner").withColumn("line_no", F.col("row") + F.col("shift"))
+
+        irregular = numbered(survey.frame.where("irregular IS NOT NULL").select("file", "split", "irregular.*"))
+        irregular = _with_first_lines(Measured(irregular, survey.row_count, survey.column_bytes), grammar)
+        regular, enclosed = numbered(lines.where(is_regular)), materialize(_enclosed_lines(irregular))
+        if enclosed.row_count:
+            irregular = union_all([irregular, lookup(numbered(lines), enclosed, ["line_no"], "inner")])
+            regular = lookup(regular, enclosed, ["line_no"], "left_anti")
+        joined = materialize(_below_header(self._join_lines(irregular))).frame
+
+        cells = grammar.cells(F.btrim(text, F.lit("\r\n")), is_sound=True)
+        placed = {"position": F.shiftleft("line_no", _RECORD_BITS), "cells": cells}
+        records = union_all([_below_header(regular.where(text.rlike(r"[^ \t\r\n]")).withColumns(placed)), joined])
+        damage = joined.where("fault IS NOT NULL").orderBy("position").select("position", "file", "fault").first()
+        if damage:
+            before = records.where((F.col("file") == damage.file) & (F.col("position") < damage.position)).count()
+            raise DamagedSourceError(damage.fault, self.listing[damage.file].uri, before + 1)
+        return records.select("position", "cells")
+
+    def columns(self, position: str, **indexes: int | None) -> DataFrame:
+        """The records' `position` and their cells at these indexes. An empty or absent cell is null."""
+        cells = {name: f"get(cells, {-1 if index is None else index})" for name, index in indexes.items()}
+        values = [f"CASE WHEN {cell} <> '' THEN {cell} END AS `{name}`" for name, cell in cells.items()]
+        return self.records().selectExpr(f"position AS `{position}`", *values)
+
+    def _lines(self) -> DataFrame:
+        """The `text` of every line with its `file` number, `split` and `row`, which are the same in every pass."""
+        uris = [file.uri for file in self.listing]
+        line_ends, scans = sorted({head.line_end for head in self._heads}), []
+        for line_end in line_ends:
+            scan = self._spark.read.text(self._path, lineSep=line_end)
+            if len(line_ends) > 1:
+                own = [uri for uri, head in zip(uris, self._heads) if head.line_end == line_end]
+                scan = scan.where(F.col("_metadata.file_path").isin(own))
+            place = "_metadata.file_path AS uri", "_metadata.file_block_start AS split"
+            scans.append(scan.selectExpr(*place, "monotonically_increasing_id() AS row", "value AS text"))
+        numbers = small_frame(self._spark, list(enumerate(uris)), "file int, uri string")
+        files = Measured(numbers, len(uris), {"uri": sum(map(len, uris))})
+        numbered = lookup(union_all(scans), files, ["uri"], "inner")
+        return with_fixed_splits(numbered.drop("uri"))
+
+    def _number_splits(self, survey: DataFrame) -> Measured:
+        """Per split, the `shift` from its rows to line numbers. Spark's own plan holds an entry per split too."""
+        found = survey.groupBy("file", "split").agg(F.min("first_row"), F.max("last_row")).collect()
+        rows, file_starts, line_no = [], {}, 0
+        for file, split, first_row, last_row in sorted(found):
+            if file not in file_starts:
+                # The gap keeps a cell that one file leaves open from taking in the next file's lines.
+                line_no = file_starts[file] = line_no + MOST_LINES
+            head = self._heads[file]
+            header_position = (file_starts[file] << _RECORD_BITS) + head.position
+            rows.append((file, split, line_no - first_row, header_position, head.line_end))
+            line_no += last_row - first_row + 1
+        schema = "file int, split long, shift long, header_position long, line_end string"
+        return Measured(small_frame(self._spark, rows, schema), len(rows), {})
+
+    def _join_lines(self, irregular: DataFrame) -> DataFrame:
+        """The records that the lines make, each with its `position`, `cells` and any `fault`."""
+        in_reach = irregular.where(F.col("line_no") - F.col("first_line") < MOST_LINES)
+        pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"].alias("pieces")
+        blocks = in_reach.groupBy("file", "header_position", "line_end", "first_line").agg(pieces)
+        found = F.regexp_extract_all(F.expr("array_join(pieces, line_end)"), F.lit(self._grammar.record_pattern), 0)
+        records = blocks.select("file", "header_position", "first_line", F.posexplode(found).alias("index", "record"))
+        is_broken = F.col("cells").isNull()
+        fault = (
+            F.when(is_broken & self._grammar.opens_cell(F.col("record")), "unclosed_quote")
+            .when(is_broken, "text_after_quote")
+            .when(F.size("cells") > len(self.headers), "too_many_cells")
+            .when(F.col("index") >= 1 << _RECORD_BITS, "endless_line")
         )
-    ).frame
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-    splits = OrderedGroups.of(splits, [], ["file", "split"]).with_columns(lines_through=running_total(F.col("lines")))
-    placed = lookup(lines, splits.frame, ["file", "split"])
-
-    row_in_split = F.col("row") - F.col("first_row")
-    is_header = (F.col("split") == 0) & (row_in_split == 0)
-    if len(scan.inputFiles()) > 1 and placed.where(is_header).select("text").distinct().count() > 1:
-        raise ValueError("the files of one CSV source must have the same header")
-    line_no = F.col("lines_through") - F.col("lines") + row_in_split
-    return placed.where(~is_header).select("file", line_no.alias("line_no"), "text")
-
-
-def _join_continued_lines(lines: DataFrame, separator: str, line_end: str) -> DataFrame:
-    """One `text` per record, under the `line_no` of its first line."""
-    inside, edge = '(?:[^"]++|"")*+', re.escape(separator)
-    ends_in_open_cell = rf'\A(?:(?:"{inside}"|(?!"))[^{edge}]*+{edge})*+"{inside}\z'
-    text, opens, stays_open = F.col("text"), F.col("opens"), F.col("stays_open")
-    # Whether a line ends inside a cell if it starts a record, and if it starts inside a cell.
-    both_ways = [
-        text.rlike(ends_in_open_cell).alias("opens"),
-        F.concat(F.lit('"'), text).rlike(ends_in_open_cell).alias("stays_open"),
-    ]
-    turns = select_once(lines.where(text.contains('"')), "file", "line_no", *both_ways).where(opens | ~stays_open)
-
-    # A line that ends the same both ways settles the state; the others flip it.
-    flip = (opens != stays_open).cast("long")
+        position = (F.shiftleft("first_line", _RECORD_BITS) + F.col("index")).alias("position")
+        parsed = records.withColumn("cells", self._grammar.cells(F.col("record")))
+        return parsed.select("file", "header_position", position, "cells", fault.alias("fault"))
+
+
+def _below_header(records: DataFrame) -> DataFrame:
+    return records.where(F.col("position") > F.col("header_position"))
+
+
+def _with_first_lines(irregular: Measured, grammar: CsvGrammar) -> DataFrame:
+    """Add the `first_line` of each line's record, whether it `ends_inside` a cell, and the irregular `next_line`."""
+    line_no, opens, closes = F.col("line_no"), F.col("opens"), F.col("closes")
+    text = F.col("text")
+    turns = irregular.frame.withColumns({"opens": grammar.opens_cell(text), "closes": grammar.closes_cell(text)})
+    # A line that would both open and close a cell flips the state, and one that does only either settles it.
+    flip = (opens & closes).cast("long")
     starts_inside = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip).bitwiseAND(1) == 1
-    continued = materialize(
-        OrderedGroups.of(turns, ["file"], ["line_no"])
-        .with_columns(flips=running_total(flip))
-        .with_columns(settled=previous(F.when(flip == 0, opens.cast("long") + F.col("flips"))))
-        .with_columns(first_line=previous(F.when(~starts_inside, F.col("line_no"))))
-        .frame.where(starts_inside & ~stays_open)
-        .select("first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+    return (
+        OrderedGroups.of(Measured(turns, irregular.row_count, irregular.column_bytes), ["file"], ["line_no"])
+        .with_columns(flips=running_total(flip), next_line=following(line_no))
+        .with_columns(settled=previous(F.when(opens != closes, opens.cast("long") + F.col("flips"))))
+        .with_columns(opened_at=previous(F.when(~starts_inside, line_no)))
+        .frame.withColumns({
+            "first_line": F.when(starts_inside, F.col("opened_at")).otherwise(line_no),
+            "ends_inside": F.when(starts_inside, ~closes).otherwise(opens),
+        })
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = lookup(lines, continued, ["line_no"], "inner").groupBy("first_line").agg(F.array_join(pieces, line_end))
-    return lookup(lines, continued, ["line_no"], "left_anti").select("line_no", "text").union(joined)
+
+
+def _enclosed_lines(irregular: DataFrame) -> DataFrame:
+    """The lines that look like records of their own, but lie inside a quoted cell."""
+    start, stop = F.col("line_no") + 1, F.least("next_line", F.col("first_line") + MOST_LINES)
+    gaps = irregular.where(F.col("ends_inside") & (start < stop))
+    return gaps.select("first_line", F.explode(F.sequence(start, stop - 1)).alias("line_no"))
