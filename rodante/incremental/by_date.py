@@ -1,5 +1,6 @@
 """Registrations stored in one folder per date, where a delivery rewrites only the dates it touches."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,8 +17,11 @@ from rodante.session import concurrently
 from rodante.sources.files import Location
 from rodante.sources.journal import Journal
 from rodante.sources.lease import exclusive_lease
+from rodante.sources.ledger import Ledger, Origin
 from rodante.sources.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = f"{REGISTRATION_SCHEMA}, delivery int, record_code string, fecha date"
 _PLAN_SCHEMA = "fecha date, rows_before bigint, rows_deleted bigint, rows_inserted bigint"
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -45,29 +49,38 @@ class RegistrationsByDate:
     def __init__(self, spark: SparkSession, target: str):
         self._spark, self._target = spark, target
         self._rows, self._pending = f"{target}/rows", f"{target}/pending"
-        self._journal = Journal(spark, target)
+        self._journal, self._ledger = Journal(spark, target), Ledger(spark, target)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(_SCHEMA).parquet(self._rows)
 
-    def load(self, rows: DataFrame, delivery: int) -> None:
-        """Create or replace the whole table."""
+    def load(self, rows: DataFrame, origin: Origin = None) -> None:
+        """Create or replace the whole table. If it was last loaded with the same rows, it keeps its corrections."""
         with exclusive_lease(self._spark, self._target):
+            delivery = self._ledger.admit(rows, origin).delivery
+            if self._journal.state().get("applied", [])[:1] == [delivery]:
+                log.info("%s was loaded from delivery %d already; skipping it", self._target, delivery)
+                return
             Location(self._spark, self._rows).require_replaceable()
+            self._journal.record({})
             self._write_folders(_tagged(rows, delivery), "static")
-            self._journal.record({**self._journal.state(), "applied": [delivery], "pending": None})
+            self._journal.record({"applied": [delivery], "pending": None})
 
-    def apply(self, rows: DataFrame, delivery: int) -> None:
-        """Delete the stored rows whose record code the delivery holds, and insert all its rows."""
+    def apply(self, rows: DataFrame, origin: Origin = None) -> int:
+        """Delete the stored rows whose record code the delivery holds, and insert all its rows. Returns its number."""
         with exclusive_lease(self._spark, self._target):
             self._finish_pending()
             state = self._journal.state()
             if not state:
                 raise NothingStoredError(f"nothing has been loaded into {self._target}")
-            if delivery not in state["applied"]:
+            delivery = self._ledger.admit(rows, origin).delivery
+            if delivery in state["applied"]:
+                log.info("delivery %d is already in %s; skipping it", delivery, self._target)
+            else:
                 self._prepare(_tagged(rows, delivery), delivery)
                 self._journal.record({**state, "pending": delivery})
                 self._finish_pending()
+        return delivery
 
     def report(self, delivery: int) -> DataFrame:
         """Per date, what applying a delivery found, deleted and inserted, and what is stored now."""

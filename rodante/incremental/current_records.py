@@ -1,20 +1,22 @@
 """The latest version of every record, kept up to date as corrections arrive in any order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rodante.errors import LoadConflictError
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup
 from rodante.operators.rows import last_per_key
-from rodante.operators.sizing import materialize
+from rodante.operators.sizing import Measured, materialize
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
 from rodante.session import together
 from rodante.sources.lease import exclusive_lease
-from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
+from rodante.sources.ledger import Ledger, Load, Origin
+from rodante.sources.loaded_table import LoadedTable
 
 # Of two versions of a record, the later in this order wins.
 TIME_ORDER = ("received_at", "delivery", POSITION)
@@ -44,17 +46,21 @@ class CurrentRecords:
     """A stored table with one row per record code: its latest version and its `first_delivery`.
 
     A merge appends only the rows that win, and reading lays those over the base. So a small
-    delivery costs a scan of a few stored columns rather than a rewrite of the table, which
-    happens only once the changes have piled up.
+    delivery costs a few columns of the buckets that its codes fall in. The table is rewritten only
+    once the changes make up `REWRITE_SHARE` of it.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self._spark, self._target = spark, target
-        self._records = LoadedTable(spark, f"{target}/CURRENT_RECORDS")
+        self._records = LoadedTable(spark, f"{target}/CURRENT_RECORDS", key=["record_code"])
+        self.ledger = Ledger(spark, target)
         self.uncoded = LoadedTable(spark, f"{target}/UNCODED_RECORDS")
 
-    def has_load(self, load: int) -> bool:
-        return self._records.has_load(load)
+    def has_load(self, number: int) -> bool:
+        return self._records.has_load(number)
+
+    def needs(self, load: Load) -> bool:
+        return self._records.needs(load.number)
 
     def read(self) -> DataFrame:
         base, changes = self._records.base_and_appended()
@@ -63,33 +69,33 @@ class CurrentRecords:
         unchanged = lookup(base.frame, changes.select("record_code"), ["record_code"], "left_anti")
         return unchanged.unionByName(last_per_key(changes.frame, ["record_code"], TIME_ORDER))
 
-    def merge(self, rows: DataFrame, delivery: int, load: int | None = None) -> None:
-        """Apply a delivery, and set its rows without a record code aside. Older rows never overwrite.
-
-        A delivery that comes in several batches needs a different `load` number for each.
-        """
-        load = delivery if load is None else load
+    def merge(self, rows: DataFrame, origin: Origin = None) -> Load:
+        """Apply a delivery or batch once, and set its rows without a record code aside. Older rows never overwrite."""
+        with exclusive_lease(self._spark, self._target):
+            load = self.ledger.admit(rows, origin)
+            together(self._spark, *self._merge_steps(rows, load))
+        return load
 
+    def _merge_steps(self, rows: DataFrame, load: Load) -> list[Callable[[], None]]:
         def apply_coded() -> None:
-            if not self.has_load(load):
-                self.commit(self.changes(rows, delivery), load)
+            if self.needs(load):
+                self.commit(self.changes(rows, load), load)
 
         def set_aside_uncoded() -> None:
             uncoded = rows.where(reading("record_code").isNull())
-            self.uncoded.append(uncoded.withColumn("delivery", F.lit(delivery)), load)
+            self.uncoded.append(uncoded.withColumn("delivery", F.lit(load.delivery)), load.number)
 
-        with exclusive_lease(self._spark, self._target):
-            together(self._spark, apply_coded, set_aside_uncoded)
+        return [apply_coded, set_aside_uncoded]
 
-    def changes(self, rows: DataFrame, delivery: int, replaced_fields: Sequence[str] = ()) -> Changes:
-        """What a delivery would change, with the `replaced_fields` of the rows that it displaces."""
+    def changes(self, rows: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
+        """What a load would change, with the `replaced_fields` of the rows that it displaces."""
         details = F.struct(*TIME_ORDER, "first_delivery", *replaced_fields)
-        challengers = latest_versions(rows, delivery).withColumn("first_delivery", F.lit(delivery))
+        challengers = latest_versions(rows, load.delivery).withColumn("first_delivery", F.lit(load.delivery))
         if not self._records.exists():
-            return Changes(challengers.withColumn("replaced", F.when(F.lit(False), details)), 0)
+            return Changes(challengers.withColumn("replaced", F.when(F.lit(False), details)), load.row_count or 0)
 
         offered = materialize(challengers)
-        versions = self._records.read().select("record_code", *TIME_ORDER, details.alias("replaced"))
+        versions = self._records.read_near(offered.frame).select("record_code", *TIME_ORDER, details.alias("replaced"))
         challenged = lookup(versions, offered.select("record_code"), ["record_code"], "left_semi")
         incumbents = last_per_key(challenged, ["record_code"], TIME_ORDER).drop(*TIME_ORDER)
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])
@@ -100,19 +106,61 @@ class CurrentRecords:
         )
         return Changes(winners, offered.row_count)
 
-    def commit(self, changes: Changes, load: int) -> None:
+    def commit(self, changes: Changes, load: Load) -> None:
         """Store changes that were worked out against the table as it still is."""
         winners = changes.winners.drop("replaced")
         if self._is_due_for_rewrite(changes):
             stored_winners = materialize(winners)
-            kept = lookup(self.read(), stored_winners.select("record_code"), ["record_code"], "left_anti")
-            self._records.replace(kept.unionByName(stored_winners.frame), load)
+            self._rewrite(stored_winners.select("record_code"), stored_winners.frame, load)
         else:
-            self._records.append(winners, load)
+            self._records.append(winners, load.number, changes.at_most)
+
+    def _rewrite(self, codes: Measured, replacements: DataFrame, load: Load) -> None:
+        kept = lookup(self.read(), codes, ["record_code"], "left_anti")
+        at_most = self._records.measured().row_count + codes.row_count
+        self._records.replace(kept.unionByName(replacements), load.number, at_most)
 
     def _is_due_for_rewrite(self, changes: Changes) -> bool:
         if not self._records.exists():
             return False
         base, appended = self._records.base_and_appended()
-        changed_rows = changes.at_most + (appended.row_count if appended else 0)
-        return changed_rows > REWRITE_SHARE * base.row_count or self._records.part_count() >= MOST_PARTS
+        return changes.at_most + (appended.row_count if appended else 0) > REWRITE_SHARE * base.row_count
+
+
+class RevocableRecords(CurrentRecords):
+    """Current records that also keep each delivery's version of every record, so that one can be backed out."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target)
+        self._versions = LoadedTable(spark, f"{target}/RECORD_VERSIONS", key=["record_code"])
+
+    def _merge_steps(self, rows: DataFrame, load: Load) -> list[Callable[[], None]]:
+        def keep_versions() -> None:
+            self._versions.append(latest_versions(rows, load.delivery), load.number, load.row_count or 0)
+
+        return [*super()._merge_steps(rows, load), keep_versions]
+
+    def withdraw(self, delivery: int) -> None:
+        """Leave the records as if a delivery had never come. Offering it again does not bring it back."""
+        with exclusive_lease(self._spark, self._target):
+            for number in self.ledger.numbers("delivery", "stream"):
+                if self._records.has_load(number) != self._versions.has_load(number):
+                    raise LoadConflictError(f"load {number} is unfinished, or was merged without keeping its versions")
+            load = self.ledger.admit_withdrawal(delivery)
+            if not self.needs(load):
+                return
+            delivered = self._versions.read().where(F.col("delivery") == delivery)
+            codes = materialize(delivered.select("record_code").distinct())
+            standing = self._versions.read_near(codes.frame).where(~F.col("delivery").isin(self.ledger.withdrawn()))
+            versions = lookup(standing, codes, ["record_code"], "left_semi")
+            latest = F.max_by(F.struct(*versions.columns), F.struct(*TIME_ORDER)).alias("latest")
+            restored = versions.groupBy("record_code").agg(latest, F.min("delivery").alias("first_delivery"))
+            self._rewrite(codes, restored.select("latest.*", "first_delivery"), load)
+
+
+def withdrawal_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each record stored `before` a withdrawal: whether it was kept, restored or removed, and how it stands `after`."""
+    standing = after.select("record_code", "delivery", POSITION, "received_at", *map(reading, ["canton", "avaluo"]))
+    effect = F.when(F.isnull("delivery"), "removed").when(F.expr("delivery = earlier"), "kept").otherwise("restored")
+    compared = before.select("record_code", F.col("delivery").alias("earlier")).join(standing, "record_code", "left")
+    return compared.select("record_code", effect.alias("effect"), *standing.columns[1:])

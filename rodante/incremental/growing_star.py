@@ -6,65 +6,75 @@ from pyspark.sql import functions as F
 from rodante.operators.dimension import POSITION, Dimension
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured, materialize
-from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, resolve_keys, stage
+from rodante.plans.star import FACT, FACT_COLUMNS, TABLES, Mode, StoredTables, key_source_rows
 from rodante.registry.readings import typed_first_appearances
 from rodante.session import concurrently
 from rodante.sources.lease import exclusive_lease
-from rodante.sources.loaded_table import MOST_PARTS, LoadedTable
+from rodante.sources.ledger import Ledger, Load, Origin
+from rodante.sources.loaded_table import LoadedTable
 
 DIMENSIONS = Mode.CONFORMED.dimensions
 
 
-def _within_reach(stored: Measured, members: DataFrame, dimension: Dimension) -> Measured:
-    """A large dimension cut down to a small delivery's members, which takes a scan but no shuffle."""
+def dimension_table(spark: SparkSession, target: str, dimension: Dimension) -> LoadedTable:
+    return LoadedTable(spark, f"{target}/{dimension.name}", key=dimension.identity)
+
+
+def _within_reach(table: LoadedTable, members: DataFrame, dimension: Dimension) -> Measured:
+    """A large dimension cut down to a small delivery's members, from their buckets and without a shuffle."""
+    stored = table.measured()
     if stored.fits_broadcast:
         return stored
     wanted = materialize(members.select(*dimension.identity))
     if not wanted.fits_broadcast:
         return stored
-    return materialize(lookup(stored.frame, wanted, dimension.identity, "left_semi"))
+    return materialize(lookup(table.read_near(wanted.frame), wanted, dimension.identity, "left_semi"))
 
 
-def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame, delivery: int) -> Measured:
-    """Append the members that the delivery's rows add, keyed after the stored ones.
+def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame, load: Load) -> Measured:
+    """Append the members that a load's rows add, keyed after the stored ones.
 
     Each member remembers its `first_delivery`. Returns stored members that include all those of the rows.
     """
     members = dimension.members(typed_first_appearances(rows, *dimension.identity))
-    if not table.has_load(delivery):
+    if table.needs(load.number):
         new, last_key = members, 0
         if table.exists():
-            stored = table.measured()
-            known = _within_reach(stored, members, dimension).select(*dimension.identity)
-            new, last_key = lookup(members, known, dimension.identity, "left_anti"), stored.row_count
-        added = dimension.keyed(new, last_key).withColumn("first_delivery", F.lit(delivery))
-        if table.part_count() < MOST_PARTS:
-            table.append(added, delivery)
-        else:
-            table.replace(table.read().unionByName(added), delivery)
-    return _within_reach(table.measured(), members, dimension)
+            known = _within_reach(table, members, dimension).select(*dimension.identity)
+            new, last_key = lookup(members, known, dimension.identity, "left_anti"), table.measured().row_count
+        new = materialize(new)
+        added = dimension.keyed(new, last_key).withColumn("first_delivery", F.lit(load.delivery))
+        table.append(added, load.number, new.row_count)
+    return _within_reach(table, members, dimension)
 
 
 class GrowingStar:
-    """The five tables under one target, each of which takes a delivery exactly once."""
+    """The five tables under one target, each of which takes a delivery or batch exactly once."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._spark, self._target = spark, target
-        self._tables = {name: LoadedTable(spark, f"{target}/{name}") for name in TABLES}
+        self._spark, self._target, self._ledger = spark, target, Ledger(spark, target)
+        self._tables = {dimension.name: dimension_table(spark, target, dimension) for dimension in DIMENSIONS}
+        self._tables[FACT] = LoadedTable(spark, f"{target}/{FACT}")
+
+    def add_members(self, dimension: Dimension, rows: DataFrame, origin: Origin = None) -> DataFrame:
+        """Extend one dimension only, and return it as stored."""
+        with exclusive_lease(self._spark, self._target):
+            extend_dimension(self._tables[dimension.name], dimension, rows, self._ledger.admit(rows, origin))
+        return self._tables[dimension.name].read()
 
-    def add(self, rows: DataFrame, delivery: int) -> None:
-        """Add a delivery's new members, then its facts. A retry does only what is still missing."""
+    def add(self, rows: DataFrame, origin: Origin = None) -> None:
+        """Add the rows' new members, then their facts. A retry does only what is still missing."""
         with exclusive_lease(self._spark, self._target):
-            if self._tables[FACT].has_load(delivery):
+            load = self._ledger.admit(rows, origin)
+            if not self._tables[FACT].needs(load.number):
                 return
 
             def extend(dimension: Dimension) -> tuple[str, Measured]:
-                return dimension.name, extend_dimension(self._tables[dimension.name], dimension, rows, delivery)
+                return dimension.name, extend_dimension(self._tables[dimension.name], dimension, rows, load)
 
             stored = dict(concurrently(self._spark, extend, DIMENSIONS))
-            facts = resolve_keys(stage(rows), DIMENSIONS, stored, "inner")
-            facts = facts.select(F.lit(delivery).alias("delivery"), POSITION, *FACT_COLUMNS)
-            self._tables[FACT].append(facts, delivery)
+            facts = key_source_rows(rows, DIMENSIONS, stored, [POSITION, *FACT_COLUMNS], "inner")
+            self._tables[FACT].append(facts.select(F.lit(load.delivery).alias("delivery"), "*"), load.number)
 
     def tables(self) -> StoredTables:
         """The stored star. The fact is opened first, so all its members are there even during a load."""

@@ -1,6 +1,7 @@
 """The incremental jobs, run on the two deliveries of a data folder.
 
-Without a `target` they write to a new working folder.
+A `target` takes each delivery once, whichever folder it comes in, so a job can run on it whenever
+`registration_updates` is new. Without a `target` the jobs write to a new working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,29 @@ from pyspark.sql import functions as F
 from rodante.incremental import history
 from rodante.incremental.by_date import RegistrationsByDate
 from rodante.incremental.current_records import CurrentRecords
-from rodante.incremental.growing_star import GrowingStar, extend_dimension
+from rodante.incremental.fleet import SNAPSHOT_TABLE, month_end_fleet
+from rodante.incremental.growing_star import GrowingStar
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.dimension import POSITION
 from rodante.plans.star import FACT, VEHICULO
 from rodante.registry import tables
 from rodante.registry.readings import reading
-from rodante.session import new_folder
-from rodante.sources.loaded_table import LoadedTable
+from rodante.session import concurrently, new_folder
+from rodante.sources.files import digest, list_files
+from rodante.sources.ledger import DeliveredFiles
 from rodante.sources.tables import replace_table, table_location
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
-    return {1: tables.registrations(spark, data_dir), 2: tables.updates(spark, data_dir)}
+def _deliveries(spark: SparkSession, data_dir: str, timed: bool = True) -> list[tuple[DataFrame, DeliveredFiles]]:
+    def delivery(name: str) -> tuple[DataFrame, DeliveredFiles]:
+        rows, listing = tables.read(spark, data_dir, name), list_files(spark, tables.location(data_dir, name))
+        return tables.timed(rows) if timed else rows, DeliveredFiles(name, digest(listing))
+
+    return concurrently(spark, delivery, tables.DELIVERIES)
+
+
+def _timed_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [tables.timed(tables.read(spark, data_dir, name)) for name in tables.DELIVERIES]
 
 
 def _warehouse(spark: SparkSession, target: str | None) -> str:
@@ -30,27 +41,27 @@ def _warehouse(spark: SparkSession, target: str | None) -> str:
 
 def dim_vehiculo_stable_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Grow the vehicle dimension delivery by delivery, never renumbering a member."""
-    table = LoadedTable(spark, f"{_warehouse(spark, target)}/{VEHICULO.name}")
-    for delivery, rows in _deliveries(spark, data_dir).items():
-        extend_dimension(table, VEHICULO, rows, delivery)
-    return table.read()
+    star, (first, second) = GrowingStar(spark, _warehouse(spark, target)), _deliveries(spark, data_dir, timed=False)
+    star.add_members(VEHICULO, *first)
+    return star.add_members(VEHICULO, *second)
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add each delivery's members and facts to a stored star, and return its facts."""
     star = GrowingStar(spark, _warehouse(spark, target))
-    for delivery, rows in _deliveries(spark, data_dir).items():
-        star.add(rows, delivery)
+    for delivery in _deliveries(spark, data_dir, timed=False):
+        star.add(*delivery)
     return star.tables()[FACT].frame
 
 
 def registration_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge corrections into the table of current records, and show what became of each record."""
+    """Merge corrections into the table of current records, and show what they did to each record."""
     records = CurrentRecords(spark, _warehouse(spark, target))
-    for delivery, rows in _deliveries(spark, data_dir).items():
-        records.merge(rows, delivery)
+    _, corrections = [records.merge(*delivery).delivery for delivery in _deliveries(spark, data_dir)]
     outcome = (
-        F.when(F.col("first_delivery") > 1, "inserted").when(F.col("delivery") > 1, "updated").otherwise("kept")
+        F.when(F.col("first_delivery") == corrections, "inserted")
+        .when(F.col("delivery") == corrections, "updated")
+        .otherwise("kept")
     )
     values = map(reading, ["categoria", "canton", "avaluo"])
     return records.read().select(
@@ -61,25 +72,30 @@ def registration_upsert(spark: SparkSession, data_dir: str, target: str | None =
 def summary_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep totals by brand and province right while corrections replace earlier versions."""
     summary = BrandProvinceSummary(spark, _warehouse(spark, target))
-    for delivery, rows in _deliveries(spark, data_dir).items():
-        summary.apply(rows, delivery)
+    for delivery in _deliveries(spark, data_dir):
+        summary.apply(*delivery)
     return summary.read()
 
 
 def late_date_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store registrations by date, apply the corrections, and report the effect on each date."""
-    table = RegistrationsByDate(spark, _warehouse(spark, target))
-    table.load(tables.registrations(spark, data_dir), delivery=1)
-    table.apply(tables.updates(spark, data_dir), delivery=2)
-    return table.report(delivery=2)
+    table, (base, corrections) = RegistrationsByDate(spark, _warehouse(spark, target)), _deliveries(spark, data_dir)
+    table.load(*base)
+    return table.report(table.apply(*corrections))
 
 
 def registration_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each record's canton, service and owner type as versions with validity periods."""
-    versions = history.record_versions(list(_deliveries(spark, data_dir).values()))
+    versions = history.record_versions(_timed_rows(spark, data_dir))
     return replace_table(versions, table_location(_warehouse(spark, target), history.HISTORY_TABLE)).frame
 
 
+def fleet_month_end_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the fleet's size and value per province and fuel at each month's end, with entries and moves."""
+    snapshot = month_end_fleet(_timed_rows(spark, data_dir))
+    return replace_table(snapshot, table_location(_warehouse(spark, target), SNAPSHOT_TABLE)).frame
+
+
 def update_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the second delivery changes in records of the first."""
-    return history.changed_fields(tables.registrations(spark, data_dir), tables.updates(spark, data_dir))
+    return history.changed_fields(*_timed_rows(spark, data_dir))

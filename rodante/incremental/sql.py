@@ -58,6 +58,29 @@ SELECT record_code, (row_number() OVER in_time)::INT AS version_no, canton, tipo
 FROM starts WINDOW in_time AS (PARTITION BY record_code ORDER BY received_at)
 """
 
+FLEET_MONTH_END_SNAPSHOT = f"""
+WITH coded AS (FROM {BOTH_DELIVERIES} WHERE record_code IS NOT NULL), months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(received_at)), max(received_at), INTERVAL 1 MONTH)) AS month
+    FROM coded
+), states AS (
+    SELECT month, record_code, [provincia_nombre, tipo_combustible] AS now, avaluo
+    FROM months JOIN coded ON received_at < month + INTERVAL 1 MONTH
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY month, record_code ORDER BY received_at DESC, delivery DESC, row_ord DESC)
+), moves AS (
+    SELECT *, lag(now) OVER (PARTITION BY record_code ORDER BY month) AS earlier FROM states
+), sides AS (
+    SELECT *, now AS side, true AS is_closing FROM moves
+    UNION ALL SELECT *, earlier, false FROM moves WHERE earlier IS NOT NULL
+)
+SELECT month::DATE AS month_start, side[1] AS provincia_nombre, side[2] AS tipo_combustible,
+    count(*) FILTER (NOT is_closing) AS opening_count, count(*) FILTER (earlier IS NULL) AS new_count,
+    count(earlier) FILTER (is_closing AND earlier IS DISTINCT FROM now) AS moved_in,
+    count(*) FILTER (NOT is_closing AND earlier IS DISTINCT FROM now) AS moved_out,
+    count(*) FILTER (is_closing) AS closing_count, sum(avaluo) FILTER (is_closing) AS avaluo_sum
+FROM sides GROUP BY 1, 2, 3
+"""
+
 
 def _latest(table: str) -> str:
     return f"""(

@@ -10,6 +10,7 @@ from rodante.operators.rows import total_if, union_all
 from rodante.operators.sizing import materialize
 from rodante.registry.readings import typed
 from rodante.sources.lease import exclusive_lease
+from rodante.sources.ledger import Load, Origin
 from rodante.sources.loaded_table import LoadedTable
 
 GROUP = ("marca", "provincia_nombre")
@@ -40,30 +41,40 @@ class BrandProvinceSummary:
         self._records = CurrentRecords(spark, target)
         self._summary = LoadedTable(spark, f"{target}/BRAND_PROVINCE_SUMMARY")
 
-    def apply(self, rows: DataFrame, delivery: int) -> None:
+    def apply(self, rows: DataFrame, origin: Origin = None) -> None:
         """Merge a delivery into the current records and their summary. A retry completes what is missing."""
         with exclusive_lease(self._spark, self._target):
-            if not self._summary.exists():
-                self._start(rows, delivery)
-            elif not self._records.has_load(delivery):
-                self._follow(rows, delivery)
+            load = self._records.ledger.admit(rows, origin)
+            if self._records.needs(load) and self._summary.exists() and not self._missed_loads():
+                self._follow(rows, load)
+            else:
+                self._recount(rows, load)
 
-    def _start(self, rows: DataFrame, delivery: int) -> None:
-        self._records.commit(self._records.changes(rows, delivery), delivery)
-        self._store([_contributions(self._records.read(), 1)], delivery)
+    def _missed_loads(self) -> list[int]:
+        """The loads by which another job, or a run that failed, changed the records but not the summary."""
+        merged = filter(self._records.has_load, self._records.ledger.numbers())
+        return [number for number in merged if not self._summary.has_load(number)]
 
-    def _follow(self, rows: DataFrame, delivery: int) -> None:
-        changes = self._records.changes(rows, delivery, _SOURCE_FIELDS)
+    def _recount(self, rows: DataFrame, load: Load) -> None:
+        if self._records.needs(load):
+            self._records.commit(self._records.changes(rows, load), load)
+        counted = _contributions(self._records.read(), 1)
+        for number in self._missed_loads():
+            self._store([counted], number)
+            counted = self._summary.read()
+
+    def _follow(self, rows: DataFrame, load: Load) -> None:
+        changes = self._records.changes(rows, load, _SOURCE_FIELDS)
         winners = materialize(changes.winners).frame
         replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
-        self._store([self._summary.read(), _contributions(winners, 1), _contributions(replaced, -1)], delivery)
-        # The records are stored last, so that a retry finds the same changes again.
-        self._records.commit(replace(changes, winners=winners), delivery)
+        # The records are stored first, so that the summary can always be counted afresh from them.
+        self._records.commit(replace(changes, winners=winners), load)
+        self._store([self._summary.read(), _contributions(winners, 1), _contributions(replaced, -1)], load.number)
 
-    def _store(self, parts: list[DataFrame], delivery: int) -> None:
+    def _store(self, parts: list[DataFrame], load: int) -> None:
         totals = [F.sum(name).alias(name) for name in ("record_count", "avaluo_sum")]
         merged = union_all(parts).groupBy(*GROUP, "magnitude").agg(*totals)
-        self._summary.replace(merged.where(F.col("record_count") > 0), delivery)
+        self._summary.replace(merged.where(F.col("record_count") > 0), load)
 
     def read(self) -> DataFrame:
         """One row per brand and province that has current records."""

@@ -66,5 +66,5 @@ def describe_table(table: Measured) -> State:
 
 def reopen_table(spark: SparkSession, description: State, *folders: str) -> Measured:
     """The table that `describe_table` described."""
-    frame = spark.read.schema(StructType.fromJson(description["schema"])).parquet(*folders)
+    frame = spark.read.schema(StructType.fromJson(description["schema"])).parquet(*folders, recursiveFileLookup=True)
     return Measured(frame, description["rows"], description["bytes"])

@@ -1,16 +1,29 @@
 """A Parquet table that takes numbered loads exactly once."""
 
+import logging
+import math
+import uuid
 from collections import Counter
+from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rodante import settings
 from rodante.errors import NothingStoredError
-from rodante.operators.sizing import Measured
-from rodante.sources.journal import Journal, State, describe_table, other_slot, reopen_table
-from rodante.sources.tables import replace_table
+from rodante.operators.sizing import Measured, measure_while
+from rodante.sources.files import Location
+from rodante.sources.journal import Journal, State, reopen_table
 
-# A table that every load reads back is rewritten as one part once it has this many.
-MOST_PARTS = 64
+log = logging.getLogger(__name__)
+
+# This many appended parts of about the same size are merged into one.
+PARTS_PER_MERGE = 8
+
+_BUCKET = "key_bucket"
+_MOST_BUCKETS = 1 << 16
+_TASKS_PER_BUCKET = 4
 
 
 def _with_load(spans: list[list[int]], load: int) -> list[list[int]]:
@@ -24,83 +37,139 @@ def _with_load(spans: list[list[int]], load: int) -> list[list[int]]:
     return merged
 
 
-def _combined(table: State, other: State | None) -> State:
-    if other is None:
-        return table
-    column_bytes = Counter(table["bytes"]) + Counter(other["bytes"])
-    return {**table, "rows": table["rows"] + other["rows"], "bytes": column_bytes}
+def _size_class(part: State) -> int:
+    return int(math.log(part["rows"], PARTS_PER_MERGE))
 
 
 class LoadedTable:
-    """A table fed by deliveries or stream batches, by one writer at a time.
+    """A table fed by one writer at a time, with the load numbers that a `Ledger` hands out.
+
+    Each load writes a new folder, a *part*, that readers don't see until the journal counts it. A
+    load that stopped halfway is therefore written again, and one that finished is skipped. The first
+    part, or the last replacement, is the *base*. Appended parts are merged with each other as they
+    pile up, so their number grows only with the logarithm of their rows, and the base is left alone.
+
+    With a `key`, large parts are filed in buckets by its hash, for `read_near`.
 
-    Each load writes a folder, a *part*, that readers don't see until the journal counts it. A load
-    that stopped halfway is therefore written again from scratch, and one that finished is skipped.
-    The first part, or the last replacement, is the table's *base*.
+    No part is ever overwritten, so a reader keeps its version through any number of later loads.
+    Retention is up to the owner: `unused_folders` lists those that no new reader needs.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+        self._spark, self._location, self._key = spark, location, key
         self._journal = Journal(spark, location)
 
     def exists(self) -> bool:
         return self.part_count() > 0
 
     def part_count(self) -> int:
-        return self._journal.state().get("parts", 0)
+        return len(self._journal.state().get("parts", []))
 
     def has_load(self, load: int) -> bool:
         return any(first <= load <= last for first, last in self._journal.state().get("loads", []))
 
+    def needs(self, load: int) -> bool:
+        """The opposite of `has_load`, for a caller that otherwise skips the load. The skip is logged."""
+        if self.has_load(load):
+            log.info("load %d is already in %s; skipping it", load, self._location)
+            return False
+        return True
+
     def read(self) -> DataFrame:
         return self.measured().frame
 
     def measured(self) -> Measured:
         """The table, with the size that was recorded on writing."""
-        state = self._stored_state()
-        return self._open(state, _combined(state["base"], state["appended"]), slice(None))
+        return self._open(self._stored_state()["parts"])
 
     def base_and_appended(self) -> tuple[Measured, Measured | None]:
         """The base, and the rows appended since if there are any."""
-        state = self._stored_state()
-        appended = state["appended"] and self._open(state, state["appended"], slice(1, None))
-        return self._open(state, state["base"], slice(1)), appended
+        base, *appended = self._stored_state()["parts"]
+        return self._open([base]), self._open(appended) if appended else None
 
     def last_part(self) -> DataFrame:
         """The rows that the latest load wrote."""
-        state = self._stored_state()
-        return self._open(state, state["base"], slice(-1, None)).frame
-
-    def append(self, rows: DataFrame, load: int) -> None:
-        """Add the rows, unless this load is already in the table."""
+        return self._open([self._stored_state()["latest"]]).frame
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """Stored rows that include all with one of these keys. Buckets that hold none of them are not opened."""
+        state, folders = self._stored_state(), []
+        finest = max(part["buckets"] for part in state["parts"])
+        touched = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else []
+        for part in state["parts"]:
+            folder = self._folder(part)
+            if part["buckets"] == 1:
+                folders.append(folder)
+            else:
+                wanted = {f"{_BUCKET}={bucket % part['buckets']}" for bucket in touched}
+                folders += [f"{folder}/{name}" for name in wanted & Location(self._spark, folder).children().keys()]
+        return self._open([], folders).frame
+
+    def append(self, rows: DataFrame, load: int, expected_rows: int = 0) -> None:
+        """Add the rows, unless this load is already in the table. `expected_rows` sizes their buckets."""
         if not self.exists():
-            self.replace(rows, load)
-        elif not self.has_load(load):
-            state = self._journal.state()
-            appended = _combined(self._write(rows, state["slot"], state["parts"]), state["appended"])
-            loads = _with_load(state["loads"], load)
-            self._journal.record({**state, "parts": state["parts"] + 1, "appended": appended, "loads": loads})
-
-    def replace(self, rows: DataFrame, load: int) -> None:
+            self.replace(rows, load, expected_rows)
+        elif self.needs(load):
+            (base, *appended), part = self._stored_state()["parts"], self._write(rows, expected_rows)
+            self._record(load, rows, part, [base, *self._merged([*appended, part])])
+
+    def replace(self, rows: DataFrame, load: int, expected_rows: int = 0) -> None:
         """Make the rows the whole table, unless this load is already in it. They may derive from it."""
-        if not self.has_load(load):
-            state = self._journal.state()
-            slot, loads = other_slot(state.get("slot")), _with_load(state.get("loads", []), load)
-            base = self._write(rows, slot, 0)
-            self._journal.record({"slot": slot, "parts": 1, "base": base, "appended": None, "loads": loads})
+        if self.needs(load):
+            part = self._write(rows, expected_rows)
+            self._record(load, rows, part, [part])
+
+    def unused_folders(self) -> list[str]:
+        """The parts that were replaced, merged or never finished. Ask while no load is running."""
+        state = self._stored_state()
+        in_use = {part["name"] for part in (*state["parts"], state["latest"])}
+        names = Location(self._spark, self._location).children()
+        return sorted(f"{self._location}/{name}" for name in names if name.startswith("part-") and name not in in_use)
 
     def _stored_state(self) -> State:
         if not self.exists():
             raise NothingStoredError(f"nothing has been loaded into {self._location}")
         return self._journal.state()
 
-    def _folder(self, slot: str, part: int) -> str:
-        return f"{self._location}/{slot}/part-{part:06d}"
-
-    def _open(self, state: State, description: State, parts: slice) -> Measured:
-        folders = [self._folder(state["slot"], part) for part in range(state["parts"])[parts]]
-        return reopen_table(self._spark, description, *folders)
-
-    def _write(self, rows: DataFrame, slot: str, part: int) -> State:
-        return describe_table(replace_table(rows, self._folder(slot, part)))
+    def _record(self, load: int, rows: DataFrame, latest: State, parts: list[State]) -> None:
+        loads = _with_load(self._journal.state().get("loads", []), load)
+        self._journal.record({"schema": rows.schema.jsonValue(), "parts": parts, "latest": latest, "loads": loads})
+
+    def _folder(self, part: State) -> str:
+        return f"{self._location}/{part['name']}"
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
+
+    def _open(self, parts: Sequence[State], folders: Sequence[str] = ()) -> Measured:
+        description = {
+            "schema": self._stored_state()["schema"],
+            "rows": sum(part["rows"] for part in parts),
+            "bytes": sum((Counter(part["bytes"]) for part in parts), Counter()),
+        }
+        return reopen_table(self._spark, description, *map(self._folder, parts), *folders)
+
+    def _merged(self, parts: Sequence[State]) -> list[State]:
+        parts = sorted((part for part in parts if part["rows"]), key=_size_class)
+        for alike in (list(group) for _, group in groupby(parts, _size_class)):
+            if len(alike) >= PARTS_PER_MERGE:
+                table = self._open(alike)
+                files = math.ceil(table.row_count / settings.task_rows(self._spark))
+                merged = self._write(table.frame.coalesce(files), table.row_count)
+                return self._merged([merged, *(part for part in parts if part not in alike)])
+        return parts
+
+    def _write(self, rows: DataFrame, expected_rows: int) -> State:
+        full_buckets = expected_rows // (_TASKS_PER_BUCKET * settings.task_rows(self._spark)) if self._key else 0
+        part = {"name": f"part-{uuid.uuid4().hex}", "buckets": min(1 << full_buckets.bit_length(), _MOST_BUCKETS)}
+        filed = rows
+        if part["buckets"] > 1:
+            filed = rows.withColumn(_BUCKET, self._bucket(part["buckets"])).hint("rebalance", _BUCKET)
+
+        def store(observed: DataFrame) -> DataFrame:
+            observed.write.parquet(self._folder(part), partitionBy=_BUCKET if part["buckets"] > 1 else None)
+            return rows
+
+        written = measure_while(filed, store)
+        log.info("wrote %d rows to %s", written.row_count, self._folder(part))
+        return {**part, "rows": written.row_count, "bytes": written.column_bytes}

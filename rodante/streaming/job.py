@@ -1,7 +1,9 @@
 """What all streaming jobs share: a target, a checkpoint beside it, and a way to start."""
 
+import json
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from rodante.registry.fields import REGISTRATION_SCHEMA
 from rodante.session import is_single_machine, session_settings
 from rodante.settings import SHUFFLE_PARTITIONS
+from rodante.sources.files import Location
+from rodante.sources.ledger import Ledger, StreamBatch
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +39,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target
+        self._checkpoint = Location(spark, f"{target}/_checkpoint")
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -47,7 +52,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as "5 minutes". Without one, stop when the input is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.target}/_checkpoint")
+        writer = self.writer(*streams).option("checkpointLocation", self._checkpoint.path)
         # A query copies the session's settings as it starts.
         with _start_lock, session_settings(self.spark, self._state_settings()):
             return writer.trigger(**trigger).start()
@@ -56,6 +61,19 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(*streams).awaitTermination()
 
+    def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, StreamBatch], object]) -> DataStreamWriter:
+        """A sink that names each batch. A stream's id lasts as long as its checkpoint, and so as its batch numbers."""
+
+        def named(rows: DataFrame, batch_id: int) -> None:
+            store(rows, StreamBatch(json.loads((self._checkpoint / "metadata").read_bytes())["id"], batch_id))
+
+        return stream.writeStream.foreachBatch(named)
+
+    def for_each_load(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        """A sink that gives each batch its load number in the target."""
+        ledger = Ledger(self.spark, self.target)
+        return self.for_each_batch(stream, lambda rows, batch: store(rows, ledger.admit(rows, batch).number))
+
     def _state_settings(self) -> dict[str, str]:
         chosen, cores = {}, self.spark.sparkContext.defaultParallelism
         if self.has_large_state and not self.spark.conf.get(STATE_STORE, None):

@@ -37,16 +37,16 @@ class CsvIngest(StreamJob):
         self._log = LoadedTable(spark, f"{target}/{LOAD_LOG_TABLE}")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._load)
+        return self.for_each_load(lines, self._load)
 
-    def _load(self, lines: DataFrame, batch: int) -> None:
+    def _load(self, lines: DataFrame, load: int) -> None:
         delivery = Delivery.of(lines.withColumn("line_id", position_in_file(F.col("split_start"))))
         together(
             lines.sparkSession,
-            lambda: self.records.append(delivery.records(), batch),
-            lambda: self.bad_lines.append(delivery.bad_lines(), batch),
+            lambda: self.records.append(delivery.records(), load),
+            lambda: self.bad_lines.append(delivery.bad_lines(), load),
         )
-        self._log.append(delivery.load_log(self.records.last_part()), batch)
+        self._log.append(delivery.load_log(self.records.last_part()), load)
 
     def read(self) -> DataFrame:
         """The load log: a row per file that has arrived."""
@@ -61,7 +61,7 @@ class StarLoad(StreamJob):
         self.star = GrowingStar(spark, target)
 
     def writer(self, registrations: DataFrame) -> DataStreamWriter:
-        return registrations.writeStream.foreachBatch(self.star.add)
+        return self.for_each_batch(registrations, self.star.add)
 
     def read(self) -> DataFrame:
         """The stored facts with the natural keys of their members."""
@@ -73,19 +73,16 @@ class StarLoad(StreamJob):
 class CorrectionFeed(StreamJob):
     """Applies a stream of corrections to the current records. A stale one never overwrites."""
 
-    # Batches are numbered from 0, which leaves this load number for the starting records.
-    _SEED_LOAD = -1
-
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.records = CurrentRecords(spark, target)
 
     def seed(self, registrations: DataFrame) -> None:
-        """Start the table from a batch of registrations, as delivery 1. The stream is delivery 2."""
-        self.records.merge(registrations, delivery=1, load=self._SEED_LOAD)
+        """Start the table from a batch of registrations, unless a batch job has. The stream is the next delivery."""
+        self.records.merge(registrations)
 
     def writer(self, corrections: DataFrame) -> DataStreamWriter:
-        return corrections.writeStream.foreachBatch(lambda rows, batch: self.records.merge(rows, 2, load=batch))
+        return self.for_each_batch(corrections, self.records.merge)
 
     def read(self) -> DataFrame:
         """Where each record now stands, with its canton, owner type and appraisal."""

@@ -1,4 +1,4 @@
-"""Streams that remember rows, in RocksDB state, in order to recognise or pair them later."""
+"""Streams that remember rows in order to recognise or pair them later."""
 
 from collections.abc import Iterator
 
@@ -11,33 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from rodante.functions.dates import MICROS_PER_DAY, periods_since_epoch
 from rodante.functions.text import fingerprint
 from rodante.operators.dimension import POSITION
+from rodante.operators.lookup import lookup
+from rodante.operators.pair_join import pair_join
+from rodante.operators.sizing import materialize
 from rodante.registry.fields import FIELDS
-from rodante.registry.readings import number, raw, stripped, typed
+from rodante.registry.readings import raw, typed
+from rodante.sources.loaded_table import LoadedTable
 from rodante.streaming.job import StreamJob
 
 CORRECTION_WINDOW_MICROS = 30 * MICROS_PER_DAY
 
 
-class _AppendedRows(StreamJob):
-    """A stream whose output goes to Spark's Parquet sink, which appends each batch exactly once."""
-
-    has_large_state = True
-    table_name: str
-
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.target}/{self.table_name}")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.target}/{self.table_name}")
-
-
-class Deduplication(_AppendedRows):
+class Deduplication(StreamJob):
     """Passes each distinct record on once, however far apart its copies arrive.
 
-    The state holds a 32-byte fingerprint per record instead of its 20 fields. Spark's streaming
+    RocksDB holds a 32-byte fingerprint per record instead of its 20 fields. Spark's streaming
     deduplication sends every copy of a record to one task, so copies are thinned out before it.
     """
 
+    has_large_state = True
     table_name = "DISTINCT_RECORDS"
 
     def writer(self, registrations: DataFrame) -> DataStreamWriter:
@@ -49,50 +41,70 @@ class Deduplication(_AppendedRows):
                 yield batch.take(pc.index_in(pc.unique(batch["fingerprint"]), value_set=batch["fingerprint"]))
 
         thinned = marked.mapInArrow(first_copies, marked.schema)
-        return self.sink(thinned.dropDuplicates(["fingerprint"]).drop("fingerprint"))
+        distinct = thinned.dropDuplicates(["fingerprint"]).drop("fingerprint")
+        return distinct.writeStream.format("parquet").option("path", f"{self.target}/{self.table_name}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.target}/{self.table_name}")
 
 
-class CorrectionMatch(_AppendedRows):
+def _statements(rows: DataFrame, is_correction: bool) -> DataFrame:
+    details = {
+        "is_correction": F.lit(is_correction),
+        "period": periods_since_epoch(F.col("received_at"), CORRECTION_WINDOW_MICROS),
+        "micros": F.unix_micros("received_at"),
+    }
+    return typed(rows, "record_code", POSITION, "avaluo", "canton", **details).where(F.col("record_code").isNotNull())
+
+
+def _new_pairs(statements: DataFrame) -> DataFrame:
+    """The pairs with a side that `is_new`: new registrations meet all corrections, and old ones the new corrections."""
+    details, period = F.struct(POSITION, "micros", "avaluo", "canton"), F.col("period")
+    originals = statements.where("NOT is_correction").select("record_code", "period", "is_new", details.alias("old"))
+    corrections = statements.where("is_correction").select(
+        "record_code",
+        F.explode(F.array(period, period - 1)).alias("period"),
+        F.expr("explode(IF(is_new, array(true, false), array(true))) AS is_new"),
+        details.alias("new"),
+    )
+    pairs = pair_join(originals, corrections, ["record_code", "period", "is_new"])
+    return pairs.where(F.expr("new.micros - old.micros").between(0, CORRECTION_WINDOW_MICROS)).selectExpr(
+        f"old.{POSITION}",
+        f"new.{POSITION} AS update_row_ord",
+        "record_code",
+        "old.avaluo AS old_avaluo",
+        "new.avaluo AS new_avaluo",
+        "NOT (old.canton <=> new.canton) AS canton_changed",
+    )
+
+
+class CorrectionMatch(StreamJob):
     """Pairs each correction with the registrations of its record from the 30 days before it.
 
-    The two streams are joined on the record code, a 30-day period and a salt. A registration has
-    one salt and a correction is offered to all of them, so the registrations of one much-repeated
-    code are spread over several tasks. `salts` must stay the same for the life of a target.
+    Every row of either stream is stored once, in a table filed by record code. A batch is joined
+    to itself and to the stored rows of its codes. A much-repeated code is spread over as many
+    tasks as its pairs call for.
     """
 
-    table_name = "CORRECTION_PAIRS"
-
-    def __init__(self, spark: SparkSession, target: str, salts: int = 4):
+    def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self._salts = salts
+        self.statements = LoadedTable(spark, f"{target}/CODED_STATEMENTS", key=["record_code"])
+        self._pairs = LoadedTable(spark, f"{target}/CORRECTION_PAIRS")
 
     def writer(self, registrations: DataFrame, corrections: DataFrame) -> DataStreamWriter:
-        originals = self._side(registrations, "old", POSITION).withColumn(
-            "salt", F.pmod(F.hash(POSITION), F.lit(self._salts))
-        )
-        updates = (
-            self._side(corrections, "new", "update_row_ord")
-            .withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1)))
-            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        )
-        delay = F.col("new_micros") - F.col("old_micros")
-        canton_changed = ~F.col("old_canton").eqNullSafe(F.col("new_canton"))
-        pairs = (
-            originals.join(updates, ["record_code", "period", "salt"])
-            .where(delay.between(0, CORRECTION_WINDOW_MICROS))
-            .withColumn("canton_changed", canton_changed)
-        )
-        return self.sink(
-            pairs.select(POSITION, "update_row_ord", "record_code", "old_avaluo", "new_avaluo", "canton_changed")
-        )
-
-    @staticmethod
-    def _side(rows: DataFrame, prefix: str, position: str) -> DataFrame:
-        values = {
-            position: F.col(POSITION),
-            "period": periods_since_epoch(F.col("received_at"), CORRECTION_WINDOW_MICROS),
-            f"{prefix}_micros": F.unix_micros("received_at"),
-            f"{prefix}_avaluo": number("avaluo"),
-            f"{prefix}_canton": stripped("canton"),
-        }
-        return typed(rows, "record_code", **values).where(F.col("record_code").isNotNull())
+        return self.for_each_load(_statements(registrations, False).union(_statements(corrections, True)), self._match)
+
+    def _match(self, batch: DataFrame, load: int) -> None:
+        arrived = materialize(batch)
+        if self._pairs.needs(load):
+            statements = arrived.frame.withColumn("is_new", F.lit(True))
+            if self.statements.exists():
+                codes = arrived.frame.select("record_code").distinct()
+                stored = lookup(self.statements.read_near(codes), codes, ["record_code"], "left_semi")
+                statements = statements.unionByName(stored.withColumn("is_new", F.lit(False)))
+            self._pairs.append(_new_pairs(statements), load)
+        # The rows are stored last, so that a replayed batch never meets itself among the old ones.
+        self.statements.append(arrived.frame, load, arrived.row_count)
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()

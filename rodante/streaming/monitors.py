@@ -37,7 +37,14 @@ class _RunningAggregate(_StoredSummary):
         """The summary of a stream, or of a batch."""
 
     def writer(self, registrations: DataFrame) -> DataStreamWriter:
-        return self.aggregate(registrations).writeStream.outputMode("complete").foreachBatch(self.table.replace)
+        return self.for_each_load(self.aggregate(registrations), self._store).outputMode("complete")
+
+    def _store(self, summary: DataFrame, load: int) -> None:
+        if self.table.needs(load):
+            self.table.replace(summary, load)
+        else:
+            # Spark commits the state of a replayed batch only if its rows are read.
+            summary.write.save(format="noop", mode="overwrite")
 
 
 class DailyProvinceTotals(_RunningAggregate):
@@ -119,10 +126,10 @@ class CantonSessions(_StoredSummary):
     table_name = "CANTON_SESSIONS"
 
     def writer(self, registrations: DataFrame) -> DataStreamWriter:
-        return registrations.select("canton", "received_at").writeStream.foreachBatch(self._merge)
+        return self.for_each_load(registrations.select("canton", "received_at"), self._merge)
 
-    def _merge(self, registrations: DataFrame, batch: int) -> None:
+    def _merge(self, registrations: DataFrame, load: int) -> None:
         spans = bursts(registrations)
         if self.table.exists():
             spans = spans.unionByName(self.table.read())
-        self.table.replace(merge_sessions(spans), batch)
+        self.table.replace(merge_sessions(spans), load)

@@ -5,13 +5,18 @@ from datetime import date
 import pytest
 
 from rodante import settings
+from rodante.catalog import jobs
+from rodante.cli import main
+from rodante.errors import LoadConflictError
 from rodante.incremental import growing_star
 from rodante.incremental.by_date import RegistrationsByDate
-from rodante.incremental.current_records import CurrentRecords
+from rodante.incremental.current_records import CurrentRecords, RevocableRecords
 from rodante.incremental.growing_star import GrowingStar
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.plans.star import FACT, VEHICULO
 from rodante.session import session_settings
+from rodante.sources import loaded_table
+from rodante.sources.ledger import Load
 from rodante.sources.loaded_table import LoadedTable
 from tests.support import assert_rows, at, failing_write, registrations
 
@@ -33,21 +38,21 @@ def test_a_delivery_is_added_once_even_after_a_failure(spark, tmp_path):
 
 
 def test_a_small_delivery_gets_only_its_part_of_a_large_dimension(spark, tmp_path):
-    table = LoadedTable(spark, str(tmp_path))
-    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}):
+    table = growing_star.dimension_table(spark, str(tmp_path), VEHICULO)
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000", settings.TASK_ROWS: "10"}):
         for delivery, models in enumerate([range(100), [7, 100]], start=1):
             rows = registrations(spark, [{"modelo": str(model)} for model in models])
-            members = growing_star.extend_dimension(table, VEHICULO, rows, delivery)
+            members = growing_star.extend_dimension(table, VEHICULO, rows, Load(delivery, delivery))
     assert_rows(members.frame.select("vehiculo_key", "modelo"), [(8, "7"), (101, "100")])
     assert table.read().count() == 101
 
 
-def test_a_dimension_of_many_parts_is_rewritten_with_the_same_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(growing_star, "MOST_PARTS", 2)
+def test_a_dimensions_parts_are_merged_with_the_same_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loaded_table, "PARTS_PER_MERGE", 2)
     table = LoadedTable(spark, str(tmp_path))
-    for delivery, brand in enumerate("CBA", start=1):
-        growing_star.extend_dimension(table, VEHICULO, registrations(spark, [{"marca": brand}]), delivery)
-    assert table.part_count() == 1
+    for number, brand in enumerate("CBA", start=1):
+        growing_star.extend_dimension(table, VEHICULO, registrations(spark, [{"marca": brand}]), Load(number, number))
+    assert table.part_count() == 2
     members = table.read().select("vehiculo_key", "marca", "first_delivery")
     assert_rows(members, [(1, "C", 1), (2, "B", 2), (3, "A", 3)])
 
@@ -126,3 +131,70 @@ def test_a_reload_rewrites_only_touched_dates_and_clears_emptied_ones(spark, tmp
             (None, 1, 1, 0, 0),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    "job, columns, expected",
+    [
+        ("dim_vehiculo_stable_keys", ["marca", "first_delivery"], [("A", 1), ("B", 2), ("C", 3)]),
+        ("fact_incremental_append", ["delivery", "vehiculo_key"], [(1, 1), (2, 2), (3, 3)]),
+        ("registration_upsert", ["delivery", "outcome"], [(1, "kept"), (2, "kept"), (3, "inserted")]),
+        ("summary_incremental_merge", ["marca", "record_count"], [("A", 1), ("B", 1), ("C", 1)]),
+        ("late_date_reload", ["rows_before", "rows_inserted", "rows_after"], [(2, 1, 3)]),
+    ],
+)
+def test_a_third_delivery_reaches_a_used_target_exactly_once(spark, tmp_path, caplog, job, columns, expected):
+    caplog.set_level("INFO", "rodante")
+    for brand in "BC":
+        for table, own in (("registrations", "A"), ("registration_updates", brand)):
+            rows = registrations(spark, [{"marca": own, "codigo_vehiculo": str(ord(own))}])
+            rows.write.parquet(str(tmp_path / brand / f"{table}.parquet"))
+    jobs()[job](spark, str(tmp_path / "B"), str(tmp_path / "target"))
+    for _ in range(2):
+        assert_rows(jobs()[job](spark, str(tmp_path / "C"), str(tmp_path / "target")).select(*columns), expected)
+    assert "skipping it" in caplog.text
+
+
+def test_a_known_delivery_number_with_other_rows_is_refused(spark, tmp_path):
+    records = CurrentRecords(spark, str(tmp_path))
+    records.merge(registrations(spark, [{}]), 1)
+    with pytest.raises(LoadConflictError):
+        records.merge(registrations(spark, [{"marca": "OTHER"}]), 1)
+    with pytest.raises(LoadConflictError, match="without keeping its versions"):
+        RevocableRecords(spark, str(tmp_path)).withdraw(1)
+
+
+def test_the_summary_catches_up_with_loads_that_passed_it_by(spark, tmp_path):
+    first, second, third, fourth = (registrations(spark, [{"codigo_vehiculo": code}]) for code in "1234")
+    summary = BrandProvinceSummary(spark, str(tmp_path))
+    summary.apply(first)
+    with failing_write("BRAND_PROVINCE_SUMMARY"), pytest.raises(OSError):
+        summary.apply(second)
+    CurrentRecords(spark, str(tmp_path)).merge(third)
+    summary.apply(fourth)
+    assert_rows(summary.read().select("record_count"), [(4,)])
+
+
+def test_withdrawn_deliveries_give_way_to_the_versions_that_they_displaced(spark, either_plan, tmp_path):
+    def version(code: int, day: int) -> dict:
+        return {"codigo_vehiculo": str(code), "received_at": at(days=day)}
+
+    deliveries = [
+        [version(1, 1), version(2, 1)],
+        [version(1, 9), version(3, 9), version(4, 2)],
+        [version(1, 5), version(4, 5)],
+    ]
+    target = str(tmp_path / "target")
+    for number, rows in enumerate(deliveries, start=1):
+        registrations(spark, rows).write.parquet(str(tmp_path / str(number)))
+        assert main(["merge", str(tmp_path / str(number)), target]) == 0
+    records = RevocableRecords(spark, target)
+    for command in (["withdraw", target, "2"], ["withdraw", target, "2"], ["merge", str(tmp_path / "2"), target]):
+        assert main(command) == 0
+        standing = records.read().select("record_code", "delivery", "first_delivery")
+        assert_rows(standing, [("1", 3, 1), ("2", 1, 1), ("4", 3, 3)])
+    records.withdraw(3)
+    assert_rows(records.read().select("record_code", "delivery"), [("1", 1), ("2", 1)])
+    assert main(["withdraw", target, "9"]) == 1 and main(["loads", target]) == 0
+    logged = [*(("delivery", number) for number in (1, 2, 3)), ("withdrawal", 2), ("withdrawal", 3)]
+    assert_rows(records.ledger.log().select("kind", "delivery"), logged)

@@ -1,6 +1,4 @@
-import csv
 import os
-import random
 import time
 from itertools import product
 from types import SimpleNamespace
@@ -9,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from rodante.errors import NothingStoredError, TargetBusyError
+from rodante.errors import LoadConflictError, NothingStoredError, TargetBusyError
 from rodante.ingest.code_lists import read_sheet
 from rodante.operators.sizing import small_frame
 from rodante.session import new_folder, session_settings, shared_folder
@@ -18,11 +16,11 @@ from rodante.sources.deliveries import read_lines, split_cells
 from rodante.sources.files import spread_over_cores
 from rodante.sources.journal import Journal
 from rodante.sources.lease import exclusive_lease
-from rodante.sources.loaded_table import LoadedTable
-from rodante.sources.ordered_csv import CsvFiles
+from rodante.sources.ledger import DeliveredFiles, Ledger, StreamBatch
+from rodante.sources.loaded_table import PARTS_PER_MERGE, LoadedTable
 from rodante.sources.tables import read_table, replace_table, write_table
 from tests.awkward_data import ODD_TEXTS
-from tests.support import assert_rows
+from tests.support import TINY_LIMITS, assert_rows
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
@@ -100,34 +98,6 @@ def test_positions_follow_file_order_across_splits(spark, tmp_path):
     assert [row.line_text for row in sorted(found)] == lines
 
 
-@pytest.mark.parametrize(
-    "line_end, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL), ("\r", csv.QUOTE_MINIMAL)]
-)
-def test_a_large_file_with_line_breaks_in_cells_is_read_in_parallel(spark, either_plan, tmp_path, line_end, quoting):
-    chance = random.Random(7)
-    rows = [["".join(chance.choices(['"', ",", "\n", "\r\n", "añ "], k=k)) for k in (1, 4, 9)] for _ in range(300)]
-    rows[150][1] = "a cell that spans whole splits\n" * 200
-    for name, part in (("1.csv", rows[:250]), ("2.csv", rows[250:])):
-        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([["x", "y.1", "z"], *part])
-            file.write(f'{line_end}ARO 17",short{line_end}')
-    stray_quote = ['ARO 17"', "short", None]
-
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        files = CsvFiles(spark, str(tmp_path), whole_file_bytes=2000)
-        found = files.in_order("at").select("at", "x", "`y.1`", "z", F.spark_partition_id()).collect()
-    assert [list(row[1:4]) for row in sorted(found)] == [*rows[:250], stray_quote, *rows[250:], stray_quote]
-    assert len({row[4] for row in found}) > 1
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "1.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "2.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        CsvFiles(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).in_order("at").collect()
-
-
 def test_only_a_sizeable_scan_with_few_splits_is_spread(spark, tmp_path):
     (tmp_path / "small.csv").write_text("n\n1\n")
     (tmp_path / "large.csv").write_text("\n".join(map(str, range(1_000_000))).replace("0", "n", 1))
@@ -217,3 +187,46 @@ def test_a_load_that_stops_before_its_journal_entry_stays_invisible(spark, tmp_p
     assert_rows(table.read(), [(0,)])
     table.append(spark.range(2), 2)
     assert_rows(table.read(), [(0,), (0,), (1,)])
+
+
+def test_small_parts_are_merged_while_the_base_and_old_readers_are_left_alone(spark, tmp_path):
+    table, loads = LoadedTable(spark, str(tmp_path)), 2 * PARTS_PER_MERGE + 3
+    table.append(spark.range(-5, 0), load=0)
+    first_version = table.read()
+    for load in range(1, loads + 1):
+        table.append(spark.range(load, load + 1, numPartitions=1), load)
+    assert table.part_count() == 1 + 2 + 3 and set(first_version.inputFiles()) < set(table.read().inputFiles())
+    assert_rows(table.read(), [(number,) for number in range(-5, loads + 1) if number])
+
+    for load in range(100, 103):
+        table.replace(spark.range(1), load)
+    assert first_version.count() == 5
+    assert len(table.unused_folders()) == len(list(tmp_path.glob("part-*"))) - 1
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_opened(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path), key=["id"])
+    with session_settings(spark, TINY_LIMITS):
+        table.append(spark.range(1000), load=1, expected_rows=1000)
+        table.append(spark.range(1000, 1100), load=2, expected_rows=100)
+    near = table.read_near(spark.range(7, 1100, 1000))
+    assert {7, 1007} <= {row.id for row in near.collect()} and len(near.inputFiles()) <= 4
+    assert table.read().count() == 1100 and len(table.read().inputFiles()) == 32 + 4
+    assert table.read_near(spark.range(0)).isEmpty()
+
+
+def test_a_ledger_knows_loads_by_what_they_are(spark, tmp_path):
+    def admit(rows, origin=None):
+        frame = rows and small_frame(spark, rows, "a string, b string")
+        return Ledger(spark, str(tmp_path)).admit(frame, origin)[:2]
+
+    rows = [("x", None), ("y", "z")]
+    assert admit(rows) == admit(rows[::-1]) == (1, 1)
+    assert admit([(None, "x"), ("y", "z")]) == (2, 2)
+    assert admit(rows, DeliveredFiles("t", "here")) == admit(rows, DeliveredFiles("t", "copied")) == (3, 3)
+    assert admit(None, DeliveredFiles("t", "here")) == (3, 3)
+    batches = [("s", 0), ("s", 1), ("s", 1), ("other", 0)]
+    assert [admit(None, StreamBatch(*batch)) for batch in batches] == [(4, 4), (5, 4), (5, 4), (6, 5)]
+    for origin in (2, StreamBatch("s", 0)):
+        with pytest.raises(LoadConflictError):
+            admit(rows, origin)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rodante.catalog import jobs
 from rodante.cli import main
 from rodante.plans.star import FACT
 from rodante.registry.fields import HEADERS, REQUIRED
@@ -139,3 +140,28 @@ def test_the_command_line_drains_a_folder(spark, tmp_path):
     assert main(["stream", "correction_match", target, inbox]) == 1
     assert main(["stream", "canton_sessions", target, inbox, "--files-per-batch", "1"]) == 0
     assert_rows(CantonSessions(spark, target).read(), [("17001", wall_time(minutes=1), wall_time(minutes=2), 2)])
+
+
+@pytest.mark.parametrize("job, kind", [("registration_upsert", CorrectionFeed), ("fact_incremental_append", StarLoad)])
+def test_a_stream_keeps_every_batch_on_a_target_that_a_batch_job_filled(spark, tmp_path, job, kind):
+    folders = ["data/registrations.parquet", "data/registration_updates.parquet", *["inbox"] * 4]
+    for code, folder in enumerate(folders, start=1):
+        rows = registrations(spark, [{"row_ord": code, "codigo_vehiculo": str(code)}])
+        rows.coalesce(1).write.parquet(str(tmp_path / folder), mode="append")
+    jobs()[job](spark, str(tmp_path / "data"), str(tmp_path / "target"))
+    stream = kind(spark, str(tmp_path / "target"))
+    stream.catch_up(registration_stream(spark, str(tmp_path / "inbox"), files_per_batch=1))
+    assert_rows(stream.read().select("row_ord"), [(code,) for code in range(1, 7)])
+
+
+def test_a_hot_code_gives_every_pair_once_across_a_failure(spark, either_plan, tmp_path, feed):
+    def rows(first: int) -> list[dict]:
+        codes = {number: str(number) if number % 3 else "999" for number in range(first, first + 30)}
+        return [{"row_ord": number, "codigo_vehiculo": code, "received_at": at()} for number, code in codes.items()]
+
+    feed(CorrectionMatch, rows(0), rows(30))
+    with failing_write("CODED_STATEMENTS"), pytest.raises(StreamingQueryException):
+        feed(CorrectionMatch, rows(30), rows(0))
+    expected = [(old, new) for old in range(60) for new in range(60) if old == new or old % 3 == new % 3 == 0]
+    assert_rows(feed(CorrectionMatch, [], []).select("row_ord", "update_row_ord"), expected)
+    assert CorrectionMatch(spark, str(tmp_path / "target")).statements.read().count() == 120
