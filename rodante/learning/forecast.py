@@ -9,25 +9,26 @@ from rodante.functions.dates import utc_day
 from rodante.operators.sizing import materialize, small_frame
 from rodante.registry.readings import typed
 
-RECENT_DAYS = 56
-
+# Weights are whole numbers, so they start high enough to fall smoothly.
+_NEWEST_WEIGHT = 1_000_000
 _SCHEMA = "provincia_nombre string, fecha date, actual_count bigint, predicted_count double"
 
 
-def _weekly_pattern(daily: DataFrame, first_day: int, end_day: int) -> list[float]:
-    """The country's median intake for each day number modulo 7. Closed and rush days don't move a median."""
+def _weekly_pattern(daily: DataFrame, first_day: int, end_day: int, half_life_days: float) -> list[float]:
+    """The country's weighted median intake for each day number modulo 7. Closed and rush days don't move a median."""
     every_day = daily.sparkSession.range(first_day, end_day, numPartitions=1).select("id", F.lit(0))
-    recent = daily.where(F.col("day").between(first_day, end_day - 1)).select("day", "count").union(every_day)
-    totals = recent.groupBy("day").agg(F.sum("count").alias("rows"))
-    medians = dict(totals.groupBy(F.pmod("day", F.lit(7))).agg(F.median("rows")).collect())
+    totals = daily.select("day", "count").union(every_day).groupBy("day").agg(F.sum("count").alias("rows"))
+    weight = 1 + F.floor(_NEWEST_WEIGHT * F.pow(0.5, (end_day - F.col("day")) / half_life_days))
+    medians = dict(totals.groupBy(F.pmod("day", F.lit(7))).agg(F.percentile("rows", 0.5, weight)).collect())
     return [medians.get(weekday, mean(medians.values())) for weekday in range(7)]
 
 
-def backtest_intake(rows: DataFrame, horizon_days: int = 28) -> DataFrame:
+def backtest_intake(rows: DataFrame, horizon_days: int = 28, half_life_days: float = 28) -> DataFrame:
     """Forecast and actual rows for each province and each of the last `horizon_days` days of receipt.
 
-    The forecast is the country's recent intake on that weekday, times the province's share. Pooling
-    the weekday pattern keeps small provinces' noise out of it. Only earlier days are learnt from.
+    The forecast is the country's usual intake on that weekday, times the province's share. Pooling
+    the weekday pattern keeps small provinces' noise out of it. All earlier days are learnt from,
+    and no later one. A day's weight in the pattern halves with every `half_life_days` of its age.
     """
     spark, day = rows.sparkSession, F.col("day")
     arrivals = typed(rows, "provincia_nombre", day=F.unix_date(utc_day(F.col("received_at"))))
@@ -37,8 +38,8 @@ def backtest_intake(rows: DataFrame, horizon_days: int = 28) -> DataFrame:
         return small_frame(spark, [], _SCHEMA)
 
     start = last_day - horizon_days + 1
-    pattern = _weekly_pattern(daily, max(first_day, start - RECENT_DAYS), start)
     training = daily.where(day < start)
+    pattern = _weekly_pattern(training, first_day, start, half_life_days)
     training_rows = training.agg(F.sum("count")).first()[0]
     return (
         training.groupBy("provincia_nombre")

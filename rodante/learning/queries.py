@@ -6,17 +6,17 @@ from rodante.learning.forecast import backtest_intake
 from rodante.learning.imputation import impute_appraisals, impute_classes
 from rodante.learning.price_index import price_index
 from rodante.learning.segments import market_segments
-from rodante.registry.tables import registrations
+from rodante.registry.tables import registrations, timed
 
 
 def appraisal_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every row's appraisal, holding some known ones out to measure the error."""
-    return impute_appraisals(registrations(spark, data_dir))
+    return impute_appraisals(timed(registrations(spark, data_dir)))
 
 
 def vehicle_class_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every row's class, holding some known ones out to measure the error."""
-    return impute_classes(registrations(spark, data_dir))
+    return impute_classes(timed(registrations(spark, data_dir)))
 
 
 def vehicle_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,9 @@ def vehicle_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appraisal_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track appraisals from month to month at a constant mix of vehicles."""
-    return price_index(registrations(spark, data_dir))
+    return price_index(timed(registrations(spark, data_dir)))
 
 
 def daily_intake_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last four weeks of daily intake per province, beside what really came."""
-    return backtest_intake(registrations(spark, data_dir))
+    return backtest_intake(timed(registrations(spark, data_dir)))

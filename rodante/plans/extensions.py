@@ -7,7 +7,7 @@ from rodante.ingest.code_lists import sheet_entries
 from rodante.operators.dimension import POSITION, Dimension, assign_keys, first_appearances
 from rodante.operators.lookup import lookup
 from rodante.operators.sizing import Measured
-from rodante.registry.fields import PROFILE
+from rodante.registry.fields import PROFILE, PROVINCES
 from rodante.registry.readings import province_name, raw, stripped, typed
 
 ENRICHED_VEHICULO_TABLE = "DIM_VEHICULO_ENRIQUECIDA"
@@ -28,15 +28,17 @@ def with_canton_details(locations: DataFrame, canton_sheet: DataFrame) -> DataFr
     """The locations with their canton's name, and the province that the canton list gives it.
 
     Many codes don't start with their province's. So the listed province replaces the one taken
-    from the code, which remains only for cantons that the list says nothing about.
+    from the code, which remains where the list names no province. Case makes no difference to a code.
     """
-    details = {"canton_nombre": raw("descripcion"), "listed_code": F.nullif(stripped("provincia"), F.lit(""))}
+    listed_code = F.when(stripped("provincia").isin(*PROVINCES), stripped("provincia"))
+    details = {"canton_nombre": raw("descripcion"), "listed_code": listed_code}
+    entries = sheet_entries(canton_sheet, "codigo", "listed_as", **details)
     code = F.coalesce("listed_code", "provincia_codigo")
-    return lookup(locations, sheet_entries(canton_sheet, "codigo", "canton", **details), ["canton"]).withColumns({
+    return lookup(locations.withColumn("listed_as", F.upper("canton")), entries, ["listed_as"]).withColumns({
         "provincia_codigo": code,
         "provincia_nombre": province_name(code),
         "is_province_listed": F.col("listed_code").isNotNull(),
-    }).drop("rec_no", "listed_code")
+    }).drop("rec_no", "listed_as", "listed_code")
 
 
 def record_dimension(rows: DataFrame) -> DataFrame:

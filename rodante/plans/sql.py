@@ -44,12 +44,12 @@ dim_tecnologia AS (
 """
 
 
-_ROW_COUNTS = " UNION ALL ".join(
+ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _TABLES
 )
 _FACTS_PER_DAY = "SELECT fecha, count(*) AS row_count FROM resolved JOIN dim_tiempo USING (tiempo_key) GROUP BY 1"
 _CONFORMED = f"(SELECT * REPLACE (pais AS pais_raw, canton AS canton_raw) FROM {REGISTRATIONS})"
-_DELIVERED = f"(WITH {DELIVERY} SELECT line_id AS row_ord, {sql.typed_fields()} FROM records)"
+DELIVERED = f"(WITH {DELIVERY} SELECT line_id AS row_ord, {sql.typed_fields()} FROM records)"
 
 TYPED_STAGING_LOAD = f"""
 SELECT row_ord, categoria, {VEHICLE_COLUMNS}, tipo_combustible, canton, pais_raw, canton_raw,
@@ -61,14 +61,14 @@ DIM_TECNOLOGIA = f"{star()} FROM dim_tecnologia"
 DIM_UBICACION = f"{star()} FROM dim_ubicacion"
 DIM_TIEMPO = f"{star()} FROM dim_tiempo"
 FACT_MATRICULACIONES = f"{star()} FROM fact_matriculaciones"
-ROW_COUNT_AUDIT = f"{star()} {_ROW_COUNTS}"
+ROW_COUNT_AUDIT = f"{star()} {ROW_COUNTS}"
 STAR_CONFORMED_REFRESH = f"{star(_CONFORMED)} FROM fact_matriculaciones"
-STAR_REFRESH_FROM_EXPORTS = f"{star(_DELIVERED)} FROM fact_matriculaciones"
+STAR_REFRESH_FROM_EXPORTS = f"{star(DELIVERED)} FROM fact_matriculaciones"
 STORED_DIMENSION_LOOKUP = f"{star()} SELECT row_ord, {_KEYS} FROM {UPDATES} s {_ALL_LOOKUPS}"
 
 STAR_DAILY_RERUN = f"""
 SELECT table_name, a.row_count AS rows_first, b.row_count AS rows_second
-FROM ({ROW_COUNT_AUDIT}) a JOIN ({star(BOTH_DELIVERIES, 'delivery, row_ord')} {_ROW_COUNTS}) b USING (table_name)
+FROM ({ROW_COUNT_AUDIT}) a JOIN ({star(BOTH_DELIVERIES, 'delivery, row_ord')} {ROW_COUNTS}) b USING (table_name)
 """
 
 STAR_REFRESH_RESTART = f"""
@@ -91,13 +91,14 @@ SELECT v.*, brand IS NOT NULL AS is_listed, segmento, familia FROM dim_vehiculo
 
 DIM_UBICACION_CANTON_ENRICHED = f"""{star(_CONFORMED)}, cantons AS (
     SELECT {sql.cleaned('codigo')} AS code, {sql.raw('descripcion')} AS canton_nombre,
-        nullif({sql.stripped('provincia')}, '') AS listed
+        CASE WHEN {sql.listed_province(sql.stripped('provincia'))} IS NOT NULL
+            THEN {sql.stripped('provincia')} END AS listed
     FROM canton_fuel_sheet WHERE code <> '' QUALIFY rec_no = min(rec_no) OVER (PARTITION BY code)
 )
 SELECT ubicacion_key, canton, coalesce(listed, u.provincia_codigo) AS provincia_codigo,
     coalesce({sql.listed_province('coalesce(listed, u.provincia_codigo)')}, 'NO IDENTIFICADA') AS provincia_nombre,
     canton_nombre, listed IS NOT NULL AS is_province_listed
-FROM dim_ubicacion u LEFT JOIN cantons ON code = canton
+FROM dim_ubicacion u LEFT JOIN cantons ON code = {sql.upper('canton')}
 """
 
 DIM_REGISTRO = f"""

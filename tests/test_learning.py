@@ -136,6 +136,15 @@ def test_the_forecast_learns_nothing_from_its_horizon(spark):
     assert_rows(busy, calm)
 
 
+def test_the_oldest_days_still_count_in_the_forecast(spark):
+    def forecast(early_rows_per_day: int) -> set[float]:
+        days = [*range(130)] * early_rows_per_day + [*range(130, 228)]
+        rows = registrations(spark, [{"received_at": at(days=day)} for day in days])
+        return {row.predicted_count for row in backtest_intake(rows, half_life_days=1000).collect()}
+
+    assert (forecast(1), forecast(2)) == ({1.0}, {2.0})
+
+
 def test_models_of_no_rows_are_empty(spark, empty_dir):
     rows = tables.registrations(spark, empty_dir)
     for model in (impute_appraisals, impute_classes, market_segments, price_index, backtest_intake):
