@@ -9,19 +9,35 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.catalog import jobs
-from rodante.errors import MissingColumnsError, NothingStoredError, TargetBusyError
+from rodante.errors import (
+    DamagedSourceError,
+    LoadConflictError,
+    MissingColumnsError,
+    NothingStoredError,
+    TargetBusyError,
+)
+from rodante.incremental.current_records import RevocableRecords
+from rodante.ingest.exports import import_export
 from rodante.plans.export import export_by_province
-from rodante.plans.refresh import Source, publish_views, published_star, refresh_from_delivery, refresh_star
+from rodante.plans.refresh import Source, published_star, refresh_from_delivery, refresh_star
 from rodante.plans.star import Mode
-from rodante.quality.star_checks import check_integrity
+from rodante.quality.published_dictionary import apply_dictionary
+from rodante.quality.star_checks import check_integrity, compare_stars
+from rodante.registry import tables
 from rodante.session import build_session
-from rodante.sources.deliveries import read_lines
-from rodante.sources.tables import WriteMode, write_table
+from rodante.sources.ledger import Ledger
+from rodante.sources.tables import WriteMode, read_table, write_table
 from rodante.streaming import loads, matches, monitors
 from rodante.streaming.job import registration_stream
 
 log = logging.getLogger(__name__)
 
+# Failures that the message explains, so that a stack trace would only bury it.
+_PLAIN_FAILURES = (
+    AnalysisException, DamagedSourceError, FileExistsError, LoadConflictError, MissingColumnsError,
+    NothingStoredError, TargetBusyError,
+)
+
 STREAM_JOBS = {
     "csv_ingest": loads.CsvIngest,
     "star_load": loads.StarLoad,
@@ -61,23 +77,60 @@ def _run(options: argparse.Namespace) -> bool:
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.format == "parquet":
         return Source.parquet(spark, options.source)
-    dialect = {"separator": options.separator, "multi_line": not options.single_line, "strict": options.strict}
-    return Source.csv(spark, options.source, **dialect)
+    return Source.csv(spark, options.source, separator=options.separator)
 
 
 def _refresh(options: argparse.Namespace) -> bool:
     """Rebuild and publish the star. Run the same command again to resume after a failure."""
-    spark, how = build_session(), {"mode": options.mode, "day_first": options.day_first}
+    spark, how = build_session(), {"mode": options.mode, "day_first": options.day_first, "views": options.views}
     if options.format == "mixed":
-        report = refresh_from_delivery(read_lines(spark, options.source), options.target, **how)
+        report = refresh_from_delivery(Source.mixed_files(spark, options.source), options.target, **how)
     else:
         report = refresh_star(spark, _source(spark, options), options.target, brand_list=options.brand_list, **how)
-    if options.views:
-        publish_views(spark, options.target, options.views)
     _show(report)
     return True
 
 
+def _import(options: argparse.Namespace) -> bool:
+    """Turn a CSV export into the registrations of a data folder, for `run`."""
+    import_export(build_session(), options.export, options.data_dir, options.separator)
+    return True
+
+
+def _validate(options: argparse.Namespace) -> bool:
+    """Store the rules of the published data dictionary, and count a data folder's breaches of each."""
+    _show(apply_dictionary(tables.registrations(build_session(), options.data_dir), options.dictionary, options.target))
+    return True
+
+
+def _merge(options: argparse.Namespace) -> bool:
+    """Merge a Parquet delivery into current records from which it can later be withdrawn."""
+    spark = build_session()
+    load = RevocableRecords(spark, options.target).merge(tables.timed(read_table(spark, options.delivery)))
+    print(f"delivery {load.delivery}")
+    return True
+
+
+def _withdraw(options: argparse.Namespace) -> bool:
+    """Back a delivery out of the current records that `merge` keeps."""
+    RevocableRecords(build_session(), options.target).withdraw(options.delivery)
+    return True
+
+
+def _loads(options: argparse.Namespace) -> bool:
+    """List the deliveries, streams and withdrawals of an incrementally loaded target, latest first."""
+    Ledger(build_session(), options.target).log().orderBy("load", ascending=False).show(30, truncate=False)
+    return True
+
+
+def _compare(options: argparse.Namespace) -> bool:
+    """Show the facts in which two published stars differ. Fails if there are any."""
+    differences = compare_stars(build_session(), options.old_target, options.new_target).take(30)
+    for difference in differences:
+        print(difference.asDict())
+    return not differences
+
+
 def _check(options: argparse.Namespace) -> bool:
     """Check the published star. Fails if keys have gaps or facts lack their members."""
     report = check_integrity(published_star(build_session(), options.target)).collect()
@@ -110,9 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rodante", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action) -> argparse.ArgumentParser:
+    def command(action, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        for name in arguments:
+            added.add_argument(name)
         return added
 
     command(_list)
@@ -124,23 +179,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a Parquet folder or table:schema.name for the result")
     run.add_argument("--write-mode", choices=list(map(str, WriteMode)), default=WriteMode.REPLACE)
 
-    refresh = command(_refresh)
-    refresh.add_argument("source")
-    refresh.add_argument("target")
+    refresh = command(_refresh, "source", "target")
     refresh.add_argument("--format", choices=["csv", "parquet", "mixed"], default="csv")
     refresh.add_argument("--mode", choices=list(map(str, Mode)), default=Mode.RAW)
     refresh.add_argument("--separator", default=",")
-    refresh.add_argument("--single-line", action="store_true", help="no cell holds a line break")
-    refresh.add_argument("--strict", action="store_true", help="fail on a record with too many or too few cells")
     refresh.add_argument("--day-first", action="store_true", help="read 05/03/24 as 5 March")
     refresh.add_argument("--brand-list")
     refresh.add_argument("--views", metavar="SCHEMA", help="point views in this catalog schema at the new star")
 
-    command(_check).add_argument("target")
-
-    export = command(_export)
-    export.add_argument("target")
-    export.add_argument("folder")
+    command(_check, "target")
+    command(_compare, "old_target", "new_target")
+    command(_export, "target", "folder")
+    command(_import, "export", "data_dir").add_argument("--separator", default=",")
+    command(_validate, "data_dir", "dictionary", "target")
+    command(_merge, "delivery", "target")
+    command(_withdraw, "target").add_argument("delivery", type=int)
+    command(_loads, "target")
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -158,6 +212,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.action(options) else 1
-    except (AnalysisException, FileExistsError, MissingColumnsError, NothingStoredError, TargetBusyError) as error:
+    except _PLAIN_FAILURES as error:
         log.error("%s", error)
         return 1

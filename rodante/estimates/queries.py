@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rodante.estimates import sampling, sketches
-from rodante.registry.tables import registrations
+from rodante.registry.tables import registrations, timed
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how each dimension grows from month to month, without building it."""
-    return sketches.dimension_growth(registrations(spark, data_dir))
+    return sketches.dimension_growth(timed(registrations(spark, data_dir)))
 
 
 def approx_rolling_active_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different models that each province registered in the last 30 days."""
-    return sketches.rolling_active_models(registrations(spark, data_dir))
+    return sketches.rolling_active_models(timed(registrations(spark, data_dir)))
 
 
 def approx_appraisal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def appraisal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between the two readings of a registration date by the day of receipt."""
-    return repairs.settle_ambiguous_dates(tables.registrations(spark, data_dir))
+    return repairs.settle_ambiguous_dates(tables.timed(tables.registrations(spark, data_dir)))
 
 
 def free_form_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +131,4 @@ def canton_zero_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appraisal_as_of_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing appraisals with the value last seen for the same subcategory."""
-    return repairs.fill_appraisals_as_of(tables.registrations(spark, data_dir))
+    return repairs.fill_appraisals_as_of(tables.timed(tables.registrations(spark, data_dir)))

@@ -1,15 +1,19 @@
 """Checks on stored stars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.operators.dimension import POSITION, Dimension, assign_keys, first_appearances
 from rodante.operators.lookup import null_safe_join
 from rodante.operators.rows import total_if, union_all
-from rodante.plans.star import FACT, Mode, StoredTables
+from rodante.plans.refresh import published_star
+from rodante.plans.star import FACT, Mode, StoredTables, describe_facts
+from rodante.registry.fields import TECHNOLOGY, VEHICLE
 from rodante.registry.readings import typed
 from rodante.session import concurrently
 
+FACT_CONTENT = ("categoria", *VEHICLE, *TECHNOLOGY, "canton", "fecha", "avaluo")
+
 
 def _member_figures(members: DataFrame, dimension: Dimension) -> DataFrame:
     attributes = F.struct(*members.drop(dimension.key).columns)
@@ -49,6 +53,21 @@ def check_integrity(star: StoredTables) -> DataFrame:
     return figures.join(usage, "table_name", "left").fillna(0)
 
 
+def compare_stars(spark: SparkSession, old_target: str, new_target: str) -> DataFrame:
+    """The fact contents that two published stars hold a different number of times, as `old_rows` and `new_rows`.
+
+    Facts are compared by what their members say, so keys and row order make no difference.
+    """
+
+    def contents(target: str, is_new: bool) -> DataFrame:
+        star = published_star(spark, target)
+        return describe_facts(star[FACT].frame, star, FACT_CONTENT).select(*FACT_CONTENT, F.lit(is_new).alias("is_new"))
+
+    counts = F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
+    both = contents(old_target, False).union(contents(new_target, True))
+    return both.groupBy(*FACT_CONTENT).agg(*counts).where("old_rows <> new_rows")
+
+
 def key_drift(old_rows: DataFrame, new_rows: DataFrame, dimension: Dimension) -> DataFrame:
     """How a full refresh from `new_rows` renumbers the dimension that `old_rows` gave.
 

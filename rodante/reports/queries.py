@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rodante.registry.tables import registrations
+from rodante.registry.tables import registrations, timed
 from rodante.reports import distributions, market, volumes
 
 
@@ -28,7 +28,7 @@ def daily_registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_intake_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closed, slow and rush days, which may also point to a missing or doubled delivery."""
-    return volumes.unusual_intake_days(registrations(spark, data_dir))
+    return volumes.unusual_intake_days(timed(registrations(spark, data_dir)))
 
 
 def top_models_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def model_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many models are still registered in each month after their first."""
-    return market.launch_cohorts(registrations(spark, data_dir))
+    return market.launch_cohorts(timed(registrations(spark, data_dir)))
 
 
 def appraisal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def purchase_to_registration_lag(spark: SparkSession, data_dir: str) -> DataFram
 
 def province_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the vehicles that move from one province to another."""
-    return distributions.transfer_flows(registrations(spark, data_dir))
+    return distributions.transfer_flows(timed(registrations(spark, data_dir)))

@@ -6,14 +6,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
+from rodante.catalog import jobs
 from rodante.cli import main
-from rodante.errors import MissingColumnsError, NothingStoredError, TargetBusyError
+from rodante.errors import DamagedSourceError, MissingColumnsError, NothingStoredError, TargetBusyError
 from rodante.ingest.exports import read_export
 from rodante.operators.sizing import measure
 from rodante.plans import refresh, star
 from rodante.plans.refresh import Source, published_star, refresh_star
 from rodante.plans.star import FACT, Mode
-from rodante.quality.star_checks import check_integrity
+from rodante.quality.star_checks import check_integrity, compare_stars
 from rodante.registry import tables
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.ordered_csv import CsvFiles
@@ -139,12 +140,82 @@ def test_dates_can_be_read_day_first_and_queried_through_views(spark, export, ta
         assert spark.sql("SELECT fecha FROM fleet.dim_tiempo WHERE tiempo_key = 4").first().fecha == fourth_day
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_a_strict_source_refuses_a_record_with_too_many_cells(spark, export, whole_file_bytes):
-    export.write_text(EXPORT + "extra," + LAST_LINE)
-    assert Source.csv(spark, str(export), whole_file_bytes=whole_file_bytes).rows.count() == 9
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        Source.csv(spark, str(export), strict=True, whole_file_bytes=whole_file_bytes).rows.select("marca").collect()
+@pytest.mark.parametrize(
+    "damage, fault", [("extra,", "too_many_cells"), ('"', "unclosed_quote"), ('"8"', "text_after_quote")]
+)
+def test_a_damaged_export_is_refused_and_the_star_stays(spark, export, target, damage, fault):
+    refresh_star(spark, str(export), target)
+    # The damage is made up for the test.
+    export.write_text(EXPORT + damage + LAST_LINE * 100)
+    with pytest.raises(DamagedSourceError, match=f"{fault.replace('_', ' ')} in record 9 of .*export.csv"):
+        refresh_star(spark, str(export), target)
+    assert main(["refresh", str(export), target]) == 1
+    assert_expected_star(spark, target)
+
+
+def test_a_join_through_the_views_is_right_after_every_catalog_statement(spark, export, target, monkeypatch):
+    brands = "SELECT DISTINCT marca, avaluo FROM shop.fact_matriculaciones JOIN shop.dim_vehiculo USING (vehiculo_key)"
+    refresh_star(spark, str(export), target, views="shop")
+    expected, run_sql, statements = spark.sql(brands).toArrow(), spark.sql, []
+
+    def run_and_read(statement, *arguments):
+        statements.append(run_sql(statement, *arguments))
+        assert_rows(run_sql(brands), expected)
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    export.write_text(EXPORT.replace(HEADER, HEADER + LAST_LINE))
+    refresh_star(spark, str(export), target)
+    first_member = run_sql("SELECT marca FROM shop.dim_vehiculo WHERE vehiculo_key = 1")
+    assert statements and first_member.first().marca == "VOLT" and plan_of(first_member).count("ReadSchema") == 1
+
+
+def test_a_refresh_from_mixed_files_resumes_and_publishes_its_rejects_with_the_star(spark, tmp_path, target, writes):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run() -> None:
+        writes.attempts.clear()
+        refresh.refresh_from_delivery(Source.mixed_files(spark, str(inbox)), target)
+
+    def published() -> list[int]:
+        stored = published_star(spark, target, also=["REJECTED_LINES"])
+        return [stored[name].frame.count() for name in (FACT, "REJECTED_LINES")]
+
+    (inbox / "1.csv").write_text(HEADER + LAST_LINE)
+    run()
+    for name in ("2.csv", "3.csv"):
+        (inbox / name).write_text(f'{HEADER}{LAST_LINE}"left open\n')
+        writes.failures += [FACT, FACT]
+        with pytest.raises(OSError):
+            run()
+        assert "DIM_TIEMPO" in writes.attempts and published() == [1, 0]
+    run()
+    assert writes.attempts == [FACT] and published() == [3, 2]
+
+
+def test_an_export_becomes_a_data_folder_for_the_jobs(spark, export, tmp_path):
+    folder = str(tmp_path / "data")
+    assert main(["import", str(tmp_path / "absent.csv"), folder]) == 1 and not (tmp_path / "data").exists()
+    assert main(["import", str(export), folder]) == 0
+    assert_rows(tables.registrations(spark, folder).select("row_ord", "categoria"), enumerate("12345628", start=1))
+    assert_rows(jobs()["fact_rejects"](spark, folder).select("row_ord"), [(3,), (4,), (6,)])
+    totals = jobs()["registration_cube"](spark, folder).where("grouping_mask = 15")
+    assert_rows(totals.select("row_count", "avaluo_sum"), [(7, 193001.0)])
+    for name in ("daily_intake_forecast", "model_launch_cohorts", "approx_dimension_sizes", "registration_upsert"):
+        with pytest.raises(MissingColumnsError, match="received_at; this job goes by the time of receipt"):
+            jobs()[name](spark, folder)
+
+
+def test_stars_are_compared_by_content_and_not_by_keys(spark, export, tmp_path, target):
+    other = str(tmp_path / "other")
+    export.write_text(EXPORT + LAST_LINE)
+    refresh_star(spark, str(export), target)
+    export.write_text(EXPORT.replace(HEADER, HEADER + LAST_LINE))
+    refresh_star(spark, str(export), other)
+    assert main(["compare", target, other]) == 0
+    export.write_text(EXPORT)
+    refresh_star(spark, str(export), other)
+    assert_rows(compare_stars(spark, target, other).select("modelo", "old_rows", "new_rows"), [("E2", 2, 1)])
 
 
 def test_tasks_that_die_halfway_change_neither_tables_nor_counts(spark, either_plan, export, target):
@@ -248,8 +319,8 @@ def test_command_line_from_a_folder_of_mixed_files_to_the_export(spark, tmp_path
     assert main(["check", target]) == 1
     assert main(["refresh", str(inbox), target, "--format", "mixed"]) == 0
     assert_expected_star(spark, target)
-    rejected = spark.read.parquet(f"{target}/delivery/REJECTED_LINES").select("reason", "line_text")
-    assert_rows(rejected, [("broken_quote", '"left open'), ("unusable_file", "KIRA")])
+    rejected = published_star(spark, target, also=["REJECTED_LINES"])["REJECTED_LINES"].frame
+    assert_rows(rejected.select("reason", "line_text"), [("broken_quote", '"left open'), ("unusable_file", "KIRA")])
 
     assert main(["check", target]) == 0
     assert main(["export", target, str(tmp_path / "wide")]) == 0
