@@ -141,3 +141,22 @@ def test_written_dates_in_other_forms(spark):
     written = small_frame(spark, [(value,) for value in expected], "text string")
     found = with_written_date(written, "text", "day", "form").collect()
     assert {row.text: (row.day, row.form) for row in found} == expected
+
+
+def test_exactly_eighteen_texts_stand_for_null(check):
+    tokens = [
+        "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+        "NULL", "NaN", "n/a", "nan", "null",
+    ]
+    assert sorted(text.NULL_TOKENS) == sorted(tokens)
+    check(readings.raw("value"), {**dict.fromkeys(tokens), "None": "None", "Null": "Null", "NA ": "NA "})
+
+
+def test_the_twenty_four_provinces_in_the_order_of_their_codes(check):
+    names = [
+        "NO IDENTIFICADA", "AZUAY", "BOLÍVAR", "CAÑAR", "CARCHI", "COTOPAXI", "CHIMBORAZO", "EL ORO", "ESMERALDAS",
+        "GUAYAS", "IMBABURA", "LOJA", "LOS RÍOS", "MANABÍ", "MORONA SANTIAGO", "NAPO", "PASTAZA", "PICHINCHA",
+        "TUNGURAHUA", "ZAMORA CHINCHIPE", "GALÁPAGOS", "SUCUMBÍOS", "ORELLANA", "SANTO DOMINGO", "SANTA ELENA",
+        "NO IDENTIFICADA",
+    ]
+    check(readings.province("value"), {f"{code:02}001": name for code, name in enumerate(names)})

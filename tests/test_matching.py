@@ -144,3 +144,22 @@ def test_randomly_damaged_rows_find_their_true_vehicle(spark, tmp_path):
     right = [master_of[row["marca"], row["modelo"]] == (true["marca"], true["modelo"]) for row, true in rows]
     assert len(mapping) > 200 and sum(right) >= 0.99 * len(rows)
     assert len(truth) <= len({member.master_key for member in mapping}) <= 1.25 * len(truth)
+
+
+def test_renamed_models_merge_while_sibling_trims_stay_apart(spark, tmp_path):
+    chance, rows = random.Random(6), []
+    families = ["".join(chance.choice("BDGKLMRT") + chance.choice("AEIOU") for _ in range(4)) for _ in range(20)]
+    trims = ["GL 1.6", "GS 1.6", "GL 2.0 4X4"]
+    # Made up for the test: each trim has a subcategory and an old name, and some rows carry a sibling's subcategory.
+    for _ in range(1500):
+        family, trim = chance.choice(families), chance.choices(range(3), weights=[10, 4, 1])[0]
+        flaw = chance.choices(["none", "old_name", "misfiled"], weights=[90, 7, 3])[0]
+        name = f"{family} {trims[trim]}" + " CLASICO" * (flaw == "old_name")
+        rows.append({"categoria": f"{family}{(trim + (flaw == 'misfiled')) % 3}", "modelo": name})
+
+    mapping = resolve(spark, tmp_path, rows, ["ALFA"])
+    merged = [member for member in mapping if member.match_reason != "master"]
+    wrong = [m for m in merged if m.modelo.removesuffix(" CLASICO") != m.master_modelo.removesuffix(" CLASICO")]
+    old_names = sum(member.modelo.endswith("CLASICO") for member in mapping)
+    assert len(wrong) <= 0.05 * len(mapping) and sum(member.fact_rows for member in wrong) <= 0.005 * len(rows)
+    assert len(merged) - len(wrong) >= 0.9 * old_names > 30
