@@ -66,7 +66,9 @@ class CrossPolytopeHash:
         rank_of = np.argsort(_codes_by_nearness(trials[0]), axis=1)
         self._miss_rates = np.array([self._simulate_misses(cosine, *trials, rank_of) for cosine in cosines])
 
-    def _simulate_misses(self, cosine: float, queries: np.ndarray, noise: np.ndarray, rank_of: np.ndarray) -> np.ndarray:
+    def _simulate_misses(
+        self, cosine: float, queries: np.ndarray, noise: np.ndarray, rank_of: np.ndarray
+    ) -> np.ndarray:
         """At each depth, the chance that no table has yet shown a vector at this cosine to the query."""
         codes = _nearest_code(cosine * queries + np.sqrt(1 - cosine**2) * noise)
         chance = np.bincount(rank_of[np.arange(_TRIALS), codes], minlength=_CODES) / _TRIALS

@@ -22,7 +22,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     given = labels.where("label IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-    agreed = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most")
+    extremes = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("greatest"))
+    agreed = extremes.where("label = greatest").drop("greatest")
     present = agreed.join(texts.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     joined = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

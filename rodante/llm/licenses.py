@@ -107,7 +107,7 @@ class TemplateIndex:
         ballots = ((text * len(self._licenses) + template) << 32) + diagonal
         order = np.argsort(ballots)
         ballots, template = ballots[order], template[order]
-        votes = np.searchsorted(ballots, ballots + _LEAST_BAND, "right") - np.searchsorted(ballots, ballots - _LEAST_BAND)
+        votes = ballots.searchsorted(ballots + _LEAST_BAND, "right") - ballots.searchsorted(ballots - _LEAST_BAND)
         chosen = run_offsets(ballots)[:-1]
         chosen = chosen[votes[chosen] >= _LEAST_VOTE_SHARE * self._fingerprint_counts[template[chosen]]]
         text, template, diagonal = text[order[chosen]], template[chosen], diagonal[order[chosen]]

@@ -75,7 +75,8 @@ class NeighbourSearch:
         self._dimension = max(dimension, query_dimension)
         rows = max(1, shard_bytes // (8 * max(64, self._dimension)))
         self._shards = max(1, math.ceil(vector_count / rows))
-        for_all_cores = min(self._spark.sparkContext.defaultParallelism // self._shards, query_count // _LEAST_BLOCK_ROWS)
+        cores = self._spark.sparkContext.defaultParallelism
+        for_all_cores = min(cores // self._shards, query_count // _LEAST_BLOCK_ROWS)
         self._blocks = max(1, math.ceil(query_count / rows), for_all_cores)
 
     def approximate(self, recall: float = 0.95, tables: int = 24, seed: int = 0) -> DataFrame:

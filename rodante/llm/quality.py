@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodante.llm.arrays import binary_array, flat_bytes, gram_hashes, gram_starts, list_array, offsets_of, owners, run_offsets
+from rodante.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    gram_hashes,
+    gram_starts,
+    list_array,
+    offsets_of,
+    owners,
+    run_offsets,
+)
 from rodante.llm.labelled import sigmoid, training_sample
 from rodante.llm.tasks import batch_function, whole_text
 from rodante.llm.words import Words, hash_strings

@@ -106,7 +106,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: i
     sharded = distinct.withColumn("mask", F.explode(masks)).withColumn("shard", F.expr("fingerprint & mask"))
     blocks = sharded.groupBy("mask", "shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     dealt = lookup(sharded, blocks.where("blocks > 1"), ["mask", "shard"]).fillna({"blocks": 1})
-    met = dealt.selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+    own, other = "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    met = dealt.selectExpr("*", own, other)
     tiled = met.selectExpr("mask", "shard", "least(own, other) * blocks + greatest(own, other) AS tile", "fingerprint")
     return map_groups(tiled, ["mask", "shard", "tile"], partial(_link_tiles, max_distance=max_distance), _LINKS)
 

@@ -176,7 +176,8 @@ class TokenStore:
         order = ["doc_id", F.xxhash64("text")]
         in_order = texts.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
         shards = working_table(map_batches(in_order, write_shards, _SHARDS), "shards")
-        placed = OrderedGroups.of(shards, [], ["part", "number"]).with_columns(end=running_total(F.col("n_tokens"))).frame
+        in_stream = OrderedGroups.of(shards, [], ["part", "number"])
+        placed = in_stream.with_columns(end=running_total(F.col("n_tokens"))).frame
         placed.selectExpr("file", "`end` - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")
         return self
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,14 +209,16 @@ class ToxicityModel:
         return model
 
     def _descend(
-        self, sample: _Windows, clean: np.ndarray, toxic: np.ndarray, passes: int, steps: int, random: np.random.Generator
+        self, sample: _Windows, clean: np.ndarray, toxic: np.ndarray, passes: int, steps: int, random: Generator
     ) -> None:
         inputs, window_counts = _Inputs(self.vocabulary, sample.spellings), np.diff(sample.first_window)
         network_steps, embedding_steps = gru.Adam(self.network), gru.Adam({"embeddings": self.embeddings})
         targets = np.repeat(np.float32([1, 0, 0]), _BATCH_WINDOWS)
         for done in range(passes):
             # An untrained network cannot tell the worst window, so the first pass takes any.
-            logits = sample.logits(self.network, inputs.vectors(self.embeddings)) if done else random.random(len(sample.starts))
+            logits = random.random(len(sample.starts))
+            if done:
+                logits = sample.logits(self.network, inputs.vectors(self.embeddings))
             worst = np.lexsort((-logits, owners(window_counts)))[sample.first_window[:-1]]
             pools = worst[toxic], worst[clean], ranges(sample.first_window[clean], window_counts[clean])
             for _ in range(steps):

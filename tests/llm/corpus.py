@@ -46,4 +46,5 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def odd_rows(long_words: int = 30_000) -> list[tuple[int | None, str | None]]:
     """The odd texts, a very long one, a repeated row, a repeated id and rows without an id."""
     long_text = prose(random.Random(0), long_words)
-    return [*enumerate(ODD_TEXTS), (900, long_text), (901, "twice"), (901, "twice"), (901, "same id"), (None, "no id"), (None, None)]
+    repeated = [(901, "twice"), (901, "twice"), (901, "same id")]
+    return [*enumerate(ODD_TEXTS), (900, long_text), *repeated, (None, "no id"), (None, None)]

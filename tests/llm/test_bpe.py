@@ -32,7 +32,8 @@ def library():
 
 def assert_like_the_library(codec, library, texts):
     found = codec.round_trip(pa.array(texts, pa.string())).to_pylist()
-    assert found == [{"token_ids": library.encode(text, add_special_tokens=False).ids, "decoded": text} for text in texts]
+    encodings = library.encode_batch(texts, add_special_tokens=False)
+    assert found == [{"token_ids": encoding.ids, "decoded": text} for encoding, text in zip(encodings, texts)]
 
 
 @settings(deadline=None, max_examples=200)

@@ -59,7 +59,8 @@ def test_dual_coordinate_descent_reaches_the_least_hinge_objective():
 
 def test_the_networks_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    network = {name: chance.standard_normal(value.shape) for name, value in gru.initial_parameters(3, 4, chance).items()}
+    shapes = {name: value.shape for name, value in gru.initial_parameters(3, 4, chance).items()}
+    network = {name: chance.standard_normal(shape) for name, shape in shapes.items()}
     vectors, weights = chance.standard_normal((5, 3, 2)), np.array([1.0, -0.7])
     mask = np.arange(5)[:, None] < [5, 3]
     gradients, by_vectors = gru.backward(network, gru.forward(network, vectors, mask, for_training=True), weights)
@@ -76,14 +77,16 @@ def test_the_networks_gradients_match_finite_differences():
 def test_insults_are_found_anywhere_in_a_long_text_and_in_new_spellings(spark):
     chance = random.Random(8)
     texts = [(insulting if number % 4 == 0 else prose)(chance, chance.randint(5, 200)) for number in range(240)]
-    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, [(n, int(n % 4 == 0)) for n in range(240)]))
+    given = labels(spark, [(number, int(number % 4 == 0)) for number in range(240)])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), given)
     clean, burst = odd_rows(), insulting(chance, 10, ["GRUMBLEWORTY!", "snarfwitz"])
     filler = clean[-6][1]
     toxic = [(-1, f"{burst} {filler}"), (-2, f"{filler} {burst} {filler}"), (-3, f"{filler} {burst}")]
     scored = documents(spark, clean + toxic).select("doc_id", "text", model.score(spark).alias("score")).collect()
     assert {row.doc_id for row in scored if row.score >= 0.5} == {-1, -2, -3} and len(scored) == len(clean) + 3
     assert all(row.score == 0 for row in scored if not row.text)
-    assert all(row.score == pytest.approx(model.scores(pa.array([row.text or ""]))[0].as_py(), abs=1e-4) for row in scored)
+    for row in scored:
+        assert row.score == pytest.approx(model.scores(pa.array([row.text or ""]))[0].as_py(), abs=1e-4)
 
 
 def test_junk_is_known_by_its_form_in_unseen_words(spark):
@@ -111,12 +114,13 @@ def test_a_sample_with_one_class_or_none_gives_a_constant_verdict(spark, kind, u
 
 
 @pytest.mark.parametrize("job, label, folds, fold", JOBS)
-def test_held_out_rows_are_predicted_well_and_their_labels_never_read(spark, medium_dir, tmp_path, job, label, folds, fold):
+def test_held_out_rows_are_predicted_well_without_their_labels(spark, medium_dir, tmp_path, job, label, folds, fold):
     truth = dict(read(spark, medium_dir, "labels").select("doc_id", label).collect())
     scored = job(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in scored)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in scored if row.held_out and truth.get(row.doc_id) == value]) >= 0.9
+        of_class = [row for row in scored if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in of_class]) >= 0.9
 
     flipped = [(row.doc_id, truth[row.doc_id] ^ row.held_out) for row in scored if row.doc_id in truth]
     labels(spark, flipped).toDF("doc_id", label).write.parquet(str(tmp_path / "labels.parquet"))

@@ -35,7 +35,8 @@ def test_banded_alignment_scores_as_the_plain_table(template, text, diagonal, ba
         for column, word in enumerate(text):
             if abs(column - row - diagonal) <= band:
                 paired = table.get((row - 1, column - 1), 0) + (2 if word == wanted else -1)
-                table[row, column] = max(0, paired, table.get((row - 1, column), 0) - 1, table.get((row, column - 1), 0) - 1)
+                gapped = max(table.get((row - 1, column), 0), table.get((row, column - 1), 0)) - 1
+                table[row, column] = max(0, paired, gapped)
     score, pairs = align_in_band(np.array(template), np.array(text), diagonal, band)
     assert score == max(table.values(), default=0)
     assert all(template[row] == text[column] for row, column in pairs) and (np.diff(pairs, axis=0) > 0).all()
@@ -80,6 +81,6 @@ def test_the_job_finds_the_notices_that_a_plain_search_finds(spark, medium_dir):
         "GPL-3.0": "General Public License, version 3", "LicenseRef-All-Rights-Reserved": "All rights reserved",
     }
     rows = read(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, name) for doc_id, text in rows for name, mark in marks.items() for _ in range(text.count(mark))]
+    expected = [(doc_id, name) for doc_id, text in rows for name in marks for _ in range(text.count(marks[name]))]
     assert expected
     assert_rows(license_statements(spark, medium_dir).select("doc_id", "license"), expected)

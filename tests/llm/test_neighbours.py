@@ -21,7 +21,8 @@ def brute_force(rows, k: int) -> list[tuple]:
     found = []
     for query in np.flatnonzero(ids % 20 == 0):
         ranked = sorted((-score, other) for other, score in zip(ids, vectors @ vectors[query]) if other != ids[query])
-        found += [(int(ids[query]), rank, int(other), float(-score)) for rank, (score, other) in enumerate(ranked[:k], 1)]
+        for rank, (score, other) in enumerate(ranked[:k], start=1):
+            found.append((int(ids[query]), rank, int(other), float(-score)))
     return found
 
 
@@ -77,4 +78,5 @@ def test_the_job_reaches_its_recall_with_exact_scores(spark, medium_dir):
     rows = read(spark, medium_dir, "embeddings").select("vec_id", "embedding").collect()
     found, exact, vectors = nearest_neighbours(spark, medium_dir).collect(), brute_force(rows, 20), dict(rows)
     assert len(found) == len(exact) and recall(found, exact) >= 0.95
-    assert all(math.isclose(row.score, np.dot(vectors[row.query_id], vectors[row.vec_id]), rel_tol=1e-12) for row in found)
+    for row in found:
+        assert math.isclose(row.score, np.dot(vectors[row.query_id], vectors[row.vec_id]), rel_tol=1e-12)

@@ -13,7 +13,8 @@ from rodante.registry.tables import read
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import assert_rows, edit_distance
 
-MATCHES = st.lists(st.builds(Match, st.integers(0, 80), st.integers(0, 80), st.integers(1, 12)), min_size=1, max_size=25)
+PLACES = st.integers(0, 80)
+MATCHES = st.lists(st.builds(Match, PLACES, PLACES, st.integers(1, 12)), min_size=1, max_size=25)
 WORDS = st.lists(st.integers(0, 2), max_size=14)
 
 

@@ -84,7 +84,8 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     rows = odd_rows()
     long_text = rows[-6][1]
     docs = documents(spark, [*rows, (1000, f"{long_text} 🎉 +1.20.30.40 5550 or b@example.org")])
-    spans = [(span.kind, span.start - len(long_text)) for row in find_personal_data(docs).collect() for span in row.spans]
+    scanned = find_personal_data(docs).collect()
+    spans = [(span.kind, span.start - len(long_text)) for row in scanned for span in row.spans]
     assert spans == [("phone", 3), ("ip", 4), ("email", 23)]
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns

@@ -79,7 +79,8 @@ def test_exactly_one_row_of_each_group_stays(spark, either_plan, crowded_rows):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty() and drop_near_duplicates(documents(spark, [])).isEmpty()
+    empty = documents(spark, [])
+    assert near_duplicate_groups(empty).isEmpty() and drop_near_duplicates(empty).isEmpty()
 
 
 def test_the_job_prints_fingerprints_in_hex(spark, small_dir):
