@@ -19,7 +19,8 @@ from rodante.llm.license_templates import STANDARD_TEMPLATES, Template
 from rodante.llm.tasks import batch_function, whole_text
 from rodante.llm.words import Words, hash_strings
 
-_GRAM_LETTERS, _WINDOW = 12, 5
+# Any 11 letters in a row give a fingerprint, so even a one-line notice keeps some if a word of it is changed.
+_GRAM_LETTERS, _WINDOW = 8, 4
 _LEAST_VOTE_SHARE = 0.1
 _LEAST_BAND, _WIDEST_BAND = 8, 128
 _MATCH, _MISMATCH, _GAP = 2, -1, -1

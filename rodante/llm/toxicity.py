@@ -63,10 +63,10 @@ class _Windows:
         starts = first[text] + STRIDE_WORDS * ranges(0, windows)
         return cls(coded.dictionary, coded.indices.to_numpy(), first, offsets_of(windows), starts, first[text + 1])
 
-    def grid(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def grid(self, windows: np.ndarray | slice, lengths: np.ndarray | int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
         """The words of some windows, and the mask of the (step, window) cells that they fill."""
         places = self.starts[windows] + np.arange(WINDOW_WORDS)[:, None]
-        mask = places < self.text_ends[windows]
+        mask = places < np.minimum(self.text_ends[windows], self.starts[windows] + lengths)
         return self.words[places[mask]], mask
 
     def logits(self, network: gru.Parameters, vectors: np.ndarray) -> np.ndarray:
@@ -213,7 +213,9 @@ class ToxicityModel:
     ) -> None:
         inputs, window_counts = _Inputs(self.vocabulary, sample.spellings), np.diff(sample.first_window)
         network_steps, embedding_steps = gru.Adam(self.network), gru.Adam({"embeddings": self.embeddings})
+        # A batch has three parts. The last is clean windows cut short, which teach that brevity is no offence.
         targets = np.repeat(np.float32([1, 0, 0]), _BATCH_WINDOWS)
+        lengths = np.append([WINDOW_WORDS] * 2 * _BATCH_WINDOWS, np.geomspace(1, WINDOW_WORDS, _BATCH_WINDOWS))
         for done in range(passes):
             # An untrained network cannot tell the worst window, so the first pass takes any.
             logits = random.random(len(sample.starts))
@@ -222,7 +224,8 @@ class ToxicityModel:
             worst = np.lexsort((-logits, owners(window_counts)))[sample.first_window[:-1]]
             pools = worst[toxic], worst[clean], ranges(sample.first_window[clean], window_counts[clean])
             for _ in range(steps):
-                words, mask = sample.grid(np.concatenate([random.choice(pool, _BATCH_WINDOWS) for pool in pools]))
+                windows = np.concatenate([random.choice(pool, _BATCH_WINDOWS) for pool in pools])
+                words, mask = sample.grid(windows, lengths)
                 vectors = inputs.vectors(self.embeddings, words)
                 blurred = vectors + _INPUT_NOISE * random.standard_normal(vectors.shape, np.float32)
                 trace = gru.forward(self.network, _laid_out(blurred, mask), mask, for_training=True)

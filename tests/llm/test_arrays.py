@@ -55,7 +55,7 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     def sizes(batch, offsets):
         yield pa.record_batch({"key": batch["key"].take(offsets[:-1]), "size": np.diff(offsets)})
 
-    rows = spark.range(400).selectExpr("long(sqrt(id)) AS key")
+    rows = spark.range(400).selectExpr("floor(sqrt(id)) AS key")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = map_groups(rows, ["key"], sizes, pa.schema({"key": pa.int64(), "size": pa.int64()})).collect()
     assert sorted(found) == [(key, 2 * key + 1) for key in range(20)]

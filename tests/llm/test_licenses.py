@@ -56,6 +56,10 @@ def test_an_edited_and_commented_licence_is_found_with_its_coverage(scan):
     assert scan(text[: len(text) // 2]) == []
 
 
+def test_a_short_notice_may_lack_a_word(scan):
+    assert scan("Licensed under MIT License.") == [("MIT", 0.8, "Licensed under MIT License")]
+
+
 def test_unknown_names_and_versions_are_not_taken_for_known_ones(scan):
     assert scan("Licensed under the Madeup License. Some rights reserved.") == []
     assert scan("licensed under the GNU General Public License, version 7") == []
