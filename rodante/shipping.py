@@ -25,7 +25,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        shipped = Location(spark, new_folder(spark, "code")) / "rodante-tasks.zip"
+        shipped = Location(spark, new_folder(spark, "library") + ".zip")
         shipped.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(shipped.path)
         _supplied.add(spark.sparkContext)
