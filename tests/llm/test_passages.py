@@ -10,8 +10,9 @@ from rodante.llm.chaining import Match, chain_scores, collinear_chains, extend
 from rodante.llm.passages import remove_repeated_passages, repeated_passages
 from rodante.llm.queries import shared_passages
 from rodante.registry.tables import read
+from rodante.session import session_settings
 from tests.llm.corpus import documents, edited, odd_rows, prose
-from tests.support import assert_rows, edit_distance
+from tests.support import TINY_LIMITS, assert_rows, edit_distance
 
 PLACES = st.integers(0, 80)
 MATCHES = st.lists(st.builds(Match, PLACES, PLACES, st.integers(1, 12)), min_size=1, max_size=25)
@@ -87,6 +88,15 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark, either
     assert with_edits.n_words > 190 and 0.9 < with_edits.identity < 1
 
 
+def test_hot_seeds_are_sliced_without_changing_the_passages(spark):
+    chance = random.Random(5)
+    popular = prose(chance, 55)
+    docs = documents(spark, [(number, prose(chance, 25) if number % 3 else popular) for number in range(300)])
+    with session_settings(spark, TINY_LIMITS):
+        found = repeated_passages(docs).select("doc_id", "source_doc_id", "n_words")
+    assert_rows(found, [(number, 0, 55) for number in range(3, 300, 3)])
+
+
 def test_passages_are_cut_from_all_but_their_first_document(spark):
     passage = prose(random.Random(4), 70)
     rows = [(1, f"first {passage}"), (2, f"é🎉 {passage} between {passage}"), (3, None), (4, passage)]
