@@ -1,6 +1,7 @@
 """The two size limits that decide between a simple plan and a distributed one.
 
-Both are ordinary session settings. They change how a result is computed, never the result.
+Both are ordinary session settings. They change how a result is computed and how stored tables
+are filed, never which rows it has.
 """
 
 from pyspark.sql import SparkSession
