@@ -120,17 +120,17 @@ def align_chain(
     """Grow a chain's anchors into alignments of at least `min_identity`, joined across gaps where that still holds."""
     edit_cost, aligned = 1 / max(1 - min_identity, 1e-9), []
     for x, y in anchors:
-        last = aligned[-1] if aligned else Alignment(0, 0, 0, 0, 0)
-        if x < last.x_end or left[x] != right[y]:
+        last = aligned[-1] if aligned else None
+        if (last and x < last.x_end) or left[x] != right[y]:
             continue
-        y_floor = last.y_end if y >= last.y_end else 0
-        back = extend(left[last.x_end : x][::-1], right[y_floor:y][::-1], edit_cost)
-        ahead = extend(left[x:], right[y:], edit_cost)
-        own = Alignment(x - back[0], y - back[1], x + ahead[0], y + ahead[1], back[2] + ahead[2])
-        gap = max(own.x - last.x_end, own.y - last.y_end)
-        joined = Alignment(last.x, last.y, own.x_end, own.y_end, last.edits + gap + own.edits)
-        if aligned and own.y >= last.y_end and joined.identity >= min_identity:
-            aligned[-1] = joined
-        else:
-            aligned.append(own)
+        x_ahead, y_ahead, edits = extend(left[x:], right[y:], edit_cost)
+        if last and y >= last.y_end:
+            x_back, y_back, edits_back = extend(left[last.x_end : x][::-1], right[last.y_end : y][::-1], edit_cost)
+            gap = max(x - x_back - last.x_end, y - y_back - last.y_end)
+            joined = Alignment(last.x, last.y, x + x_ahead, y + y_ahead, last.edits + gap + edits_back + edits)
+            if joined.identity >= min_identity:
+                aligned[-1] = joined
+                continue
+        x_back, y_back, edits_back = extend(left[:x][::-1], right[:y][::-1], edit_cost)
+        aligned.append(Alignment(x - x_back, y - y_back, x + x_ahead, y + y_ahead, edits_back + edits))
     return aligned

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rodante.llm.chaining import Match, chain_scores, collinear_chains, extend
+from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, extend
 from rodante.llm.passages import remove_repeated_passages, repeated_passages
 from rodante.llm.queries import shared_passages
 from rodante.registry.tables import read
@@ -88,13 +88,29 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark, either
     assert with_edits.n_words > 190 and 0.9 < with_edits.identity < 1
 
 
+def test_a_source_is_found_although_others_hold_its_pieces_before_and_after_it(spark):
+    chance = random.Random(6)
+    passage = prose(chance, 50).split()
+    pieces = [passage[:49], passage[1:]]
+    texts = [f"<{number} {' '.join(words)} {number}>" for number, words in enumerate([*pieces, passage] * 2)]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "source_doc_id", "n_words", "identity"), [(5, 2, 50, 1.0)])
+
+
+def test_a_match_is_aligned_even_if_the_one_before_runs_into_it():
+    first, second, inserted = [*range(60)], [*range(100, 150)], [100, *range(200, 280)]
+    left, right = (memoryview(np.array(words)) for words in (first + second, first + inserted + second))
+    aligned = align_chain(left, right, [(0, 0), (59, 59), (60, 141), (109, 190)], min_identity=0.8)
+    assert aligned == [(0, 0, 61, 61, 0), (60, 141, 110, 191, 0)]
+
+
 def test_hot_seeds_are_sliced_without_changing_the_passages(spark):
     chance = random.Random(5)
     popular = prose(chance, 55)
     docs = documents(spark, [(number, prose(chance, 25) if number % 3 else popular) for number in range(300)])
     with session_settings(spark, TINY_LIMITS):
         found = repeated_passages(docs).select("doc_id", "source_doc_id", "n_words")
-    assert_rows(found, [(number, 0, 55) for number in range(3, 300, 3)])
+    assert_rows(found, {(number, source, 55) for number in range(3, 300, 3) for source in (0, number - 3)})
 
 
 def test_passages_are_cut_from_all_but_their_first_document(spark):
