@@ -28,7 +28,6 @@ from rodante.operators.lookup import lookup
 
 _SEED = 42
 _BYTES = 8
-_MOST_SHARD_BYTES = 4
 _PAIRS_AT_ONCE = 1 << 19
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
@@ -54,9 +53,9 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def shard_positions(least_matches: int) -> list[tuple[int, ...]]:
-    """Sets of byte positions, of which any `least_matches` positions contain one. Chosen greedily."""
-    choices = list(combinations(range(_BYTES), min(_MOST_SHARD_BYTES, least_matches - 1)))
+def shard_positions(least_matches: int, shard_bytes: int) -> list[tuple[int, ...]]:
+    """Sets of up to `shard_bytes` positions, of which any `least_matches` positions contain one. Chosen greedily."""
+    choices = list(combinations(range(_BYTES), min(shard_bytes, least_matches - 1)))
     uncovered, chosen = [set(agreeing) for agreeing in combinations(range(_BYTES), least_matches)], []
     while uncovered:
         chosen.append(max(choices, key=lambda positions: sum(case.issuperset(positions) for case in uncovered)))
@@ -101,9 +100,11 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: i
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"the bit distance must lie between 0 and {_BYTES - 1}")
-    distinct = working_table(fingerprints.select("fingerprint").distinct(), "fingerprints").frame
-    masks = F.array(*[F.lit(_byte_mask(chosen)).cast("long") for chosen in shard_positions(_BYTES - max_distance)])
-    sharded = distinct.withColumn("mask", F.explode(masks)).withColumn("shard", F.expr("fingerprint & mask"))
+    distinct = working_table(fingerprints.select("fingerprint").distinct(), "fingerprints")
+    # Three bytes take fewer copies of each fingerprint than four, but give too few shards for billions of them.
+    positions = shard_positions(_BYTES - max_distance, 3 if 4 * distinct.row_count < block_rows * 256**3 else 4)
+    masks = F.array(*[F.lit(_byte_mask(chosen)).cast("long") for chosen in positions])
+    sharded = distinct.frame.withColumn("mask", F.explode(masks)).withColumn("shard", F.expr("fingerprint & mask"))
     blocks = sharded.groupBy("mask", "shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     dealt = lookup(sharded, blocks.where("blocks > 1"), ["mask", "shard"]).fillna({"blocks": 1})
     own, other = "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"

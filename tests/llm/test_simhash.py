@@ -38,8 +38,9 @@ def signed(value: int) -> int:
 
 
 @pytest.mark.parametrize("least_matches", range(1, 9))
-def test_every_qualifying_pair_meets_in_a_shard(least_matches):
-    shards = shard_positions(least_matches)
+@pytest.mark.parametrize("shard_bytes", [3, 4])
+def test_every_qualifying_pair_meets_in_a_shard(least_matches, shard_bytes):
+    shards = shard_positions(least_matches, shard_bytes)
     for agreeing in combinations(range(8), least_matches):
         assert any(set(shard) <= set(agreeing) for shard in shards)
 
