@@ -23,8 +23,11 @@ def point_views(spark: SparkSession, schema: str, folder: str, star: StoredTable
         return f"SELECT '{name}' AS table_name, {', '.join(columns)} FROM parquet.`{quoted_folder}/{name}`"
 
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
-    verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
-    spark.sql(f"{verb} VIEW IDENTIFIER(?) AS {' UNION ALL '.join(map(padded, star))}", [pointer])
+    # Replacing a view drops it for a moment, so after the first time the pointer is altered and the rest left alone.
+    point = define = "CREATE OR REPLACE VIEW"
+    if spark.catalog.tableExists(pointer):
+        point, define = "ALTER VIEW", "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{point} IDENTIFIER(?) AS {' UNION ALL '.join(map(padded, star))}", [pointer])
     for name, table in star.items():
         rows = f"SELECT {', '.join(table.frame.columns)} FROM {pointer} WHERE table_name = '{name}'"
-        spark.sql(f"CREATE VIEW IF NOT EXISTS IDENTIFIER(?) AS {rows}", [f"{schema}.{name}"])
+        spark.sql(f"{define} IDENTIFIER(?) AS {rows}", [f"{schema}.{name}"])

@@ -52,6 +52,12 @@ class CsvGrammar:
         """Whether a text that starts inside a quoted cell is sound, and ends outside any."""
         return text.contains('"') & text.rlike(rf'\A{_INSIDE}"(?:[{self._between}\r\n]{self._cell})*+\z')
 
+    def inner_records(self, record: Column, cells: int) -> Column:
+        """How many of the lines inside a record's quoted cells would be records of this many cells."""
+        plain = rf'[^{self._between}\r\n"]*+'
+        line = rf"(?<=[\r\n]){plain}(?:{self._between}{plain}){{{cells - 1}}}(?=[\r\n])"
+        return F.regexp_count(record, F.lit(line))
+
     def cells(self, record: Column, is_sound: bool = False) -> Column:
         """A record's cells, unquoted. Null if its quoting is broken, which `is_sound` rules out unchecked."""
         cell = rf'("{_INSIDE}"|(?!")[^{self._between}]*+){self._between}'

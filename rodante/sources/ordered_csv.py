@@ -7,6 +7,7 @@ joined into records, and all damage shows among them before anything is loaded.
 """
 
 import csv
+import logging
 import re
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -23,8 +24,12 @@ from rodante.session import concurrently
 from rodante.sources.csv_grammar import CsvGrammar
 from rodante.sources.files import ListedFile, Location, list_files, with_fixed_splits
 
+log = logging.getLogger(__name__)
+
 # A quoted cell that is still open after this many lines counts as never closed.
 MOST_LINES = 10_000
+# Two stray quotes make one cell of all between them. More lines of the header's width than this give that away.
+MOST_INNER_RECORDS = 2
 
 _HEAD_BYTES = 256 * 1024
 # A position is a line's number followed by the record's number within the line.
@@ -42,9 +47,9 @@ class _Head(NamedTuple):
 class CsvFiles:
     """A UTF-8 file, or a folder of files with the same header, by the rules of `CsvGrammar`.
 
-    A record with too few cells is padded. One with too many, or with broken quoting, raises
-    `DamagedSourceError`. The header is each file's first record or, below title records, the first
-    that has the cell `header_with`.
+    A record with too few cells is padded. One with too many, with broken quoting, or whose quotes
+    swallow other records raises `DamagedSourceError`. The header is each file's first record or,
+    below title records, the first that has the cell `header_with`.
     """
 
     def __init__(self, spark: SparkSession, path: str, separator: str = ",", header_with: str | None = None):
@@ -87,14 +92,14 @@ class CsvFiles:
         is_regular = grammar.is_one_record(text, len(self.headers)) & ~grammar.closes_cell(text)
         set_aside = F.when(~is_regular, F.struct("row", "text")).alias("irregular")
         extent = F.min("row").alias("first_row"), F.max("row").alias("last_row")
-        survey = materialize(lines.groupBy("file", "split", set_aside).agg(*extent))
-        splits = self._number_splits(survey.frame)
+        first_pass = materialize(lines.groupBy("file", "split", set_aside).agg(*extent))
+        splits = self._number_splits(first_pass.frame)
 
         def numbered(rows: DataFrame) -> DataFrame:
             return lookup(rows, splits, ["file", "split"], "inner").withColumn("line_no", F.col("row") + F.col("shift"))
 
-        irregular = numbered(survey.frame.where("irregular IS NOT NULL").select("file", "split", "irregular.*"))
-        irregular = _with_first_lines(Measured(irregular, survey.row_count, survey.column_bytes), grammar)
+        irregular = numbered(first_pass.frame.where("irregular IS NOT NULL").select("file", "split", "irregular.*"))
+        irregular = _with_first_lines(Measured(irregular, first_pass.row_count, first_pass.column_bytes), grammar)
         regular, enclosed = numbered(lines.where(is_regular)), materialize(_enclosed_lines(irregular))
         if enclosed.row_count:
             irregular = union_all([irregular, lookup(numbered(lines), enclosed, ["line_no"], "inner")])
@@ -104,10 +109,13 @@ class CsvFiles:
         cells = grammar.cells(F.btrim(text, F.lit("\r\n")), is_sound=True)
         placed = {"position": F.shiftleft("line_no", _RECORD_BITS), "cells": cells}
         records = union_all([_below_header(regular.where(text.rlike(r"[^ \t\r\n]")).withColumns(placed)), joined])
-        damage = joined.where("fault IS NOT NULL").orderBy("position").select("position", "file", "fault").first()
+        first_damage = F.min(F.when(F.col("fault").isNotNull(), F.struct("position", "file", "fault")))
+        damage, spanning, longest = joined.agg(first_damage, F.count_if(F.col("lines") > 1), F.max("lines")).first()
         if damage:
             before = records.where((F.col("file") == damage.file) & (F.col("position") < damage.position)).count()
             raise DamagedSourceError(damage.fault, self.listing[damage.file].uri, before + 1)
+        if spanning:
+            log.info("%d records of %s span lines, the longest %d of them", spanning, self._path, longest)
         return records.select("position", "cells")
 
     def columns(self, position: str, **indexes: int | None) -> DataFrame:
@@ -132,9 +140,9 @@ class CsvFiles:
         numbered = lookup(union_all(scans), files, ["uri"], "inner")
         return with_fixed_splits(numbered.drop("uri"))
 
-    def _number_splits(self, survey: DataFrame) -> Measured:
+    def _number_splits(self, first_pass: DataFrame) -> Measured:
         """Per split, the `shift` from its rows to line numbers. Spark's own plan holds an entry per split too."""
-        found = survey.groupBy("file", "split").agg(F.min("first_row"), F.max("last_row")).collect()
+        found = first_pass.groupBy("file", "split").agg(F.min("first_row"), F.max("last_row")).collect()
         rows, file_starts, line_no = [], {}, 0
         for file, split, first_row, last_row in sorted(found):
             if file not in file_starts:
@@ -148,22 +156,25 @@ class CsvFiles:
         return Measured(small_frame(self._spark, rows, schema), len(rows), {})
 
     def _join_lines(self, irregular: DataFrame) -> DataFrame:
-        """The records that the lines make, each with its `position`, `cells` and any `fault`."""
+        """The records that the lines make, each with its `position`, `cells`, number of `lines` and any `fault`."""
         in_reach = irregular.where(F.col("line_no") - F.col("first_line") < MOST_LINES)
         pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"].alias("pieces")
         blocks = in_reach.groupBy("file", "header_position", "line_end", "first_line").agg(pieces)
         found = F.regexp_extract_all(F.expr("array_join(pieces, line_end)"), F.lit(self._grammar.record_pattern), 0)
         records = blocks.select("file", "header_position", "first_line", F.posexplode(found).alias("index", "record"))
-        is_broken = F.col("cells").isNull()
+        record, is_broken, width = F.col("record"), F.col("cells").isNull(), len(self.headers)
+        swallows = F.lit(width > 2) & (self._grammar.inner_records(record, width) > MOST_INNER_RECORDS)
         fault = (
-            F.when(is_broken & self._grammar.opens_cell(F.col("record")), "unclosed_quote")
+            F.when(is_broken & self._grammar.opens_cell(record), "unclosed_quote")
             .when(is_broken, "text_after_quote")
-            .when(F.size("cells") > len(self.headers), "too_many_cells")
+            .when(F.size("cells") > width, "too_many_cells")
+            .when(swallows, "swallowed_records")
             .when(F.col("index") >= 1 << _RECORD_BITS, "endless_line")
         )
         position = (F.shiftleft("first_line", _RECORD_BITS) + F.col("index")).alias("position")
-        parsed = records.withColumn("cells", self._grammar.cells(F.col("record")))
-        return parsed.select("file", "header_position", position, "cells", fault.alias("fault"))
+        lines = 1 + F.regexp_count(record, F.lit(r"\r\n?|\n"))
+        parsed = records.withColumns({"cells": self._grammar.cells(record), "lines": lines})
+        return parsed.select("file", "header_position", position, "cells", "lines", fault.alias("fault"))
 
 
 def _below_header(records: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class CorrectionFeed(StreamJob):
         self.records = CurrentRecords(spark, target)
 
     def seed(self, registrations: DataFrame) -> None:
-        """Start the table from a batch of registrations, unless a batch job has. The stream is the next delivery."""
+        """Start an empty table from a batch of registrations. The stream is the next delivery."""
         self.records.merge(registrations)
 
     def writer(self, corrections: DataFrame) -> DataStreamWriter:

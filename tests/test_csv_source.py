@@ -106,8 +106,17 @@ def test_files_may_differ_in_quoting_line_ends_and_compression_but_not_in_header
 
 def test_an_open_cell_reaches_neither_into_the_next_file_nor_beyond_the_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ordered_csv, "MOST_LINES", 20)
-    (tmp_path / "1.csv").write_text('x,y,z\n1\n"' + "".join(PLAIN[:19]) + '"\n')
+    (tmp_path / "1.csv").write_text('x,y,z\n1\n"' + "line\n" * 19 + '"\n')
     (tmp_path / "2.csv").write_text('x,y,z\n1\n2\n"open\n')
-    (tmp_path / "3.csv").write_text('x,y,z\nclosed"\n"' + "".join(PLAIN[:20]) + '"\n')
+    (tmp_path / "3.csv").write_text('x,y,z\nclosed"\n"' + "line\n" * 20 + '"\n')
     assert len(outcome(spark, tmp_path / "1.csv")) == 2
     assert outcome(spark, tmp_path) == 3 and outcome(spark, tmp_path / "3.csv") == 2
+
+
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "rodante")
+    (tmp_path / "far.csv").write_text("".join(["x,y,z\n", PLAIN[0], '1,"open,c\n', *PLAIN[2:], '100,ARO 17",c\n']))
+    with pytest.raises(DamagedSourceError, match="swallowed records in record 2"):
+        CsvFiles(spark, str(tmp_path / "far.csv")).records()
+    (tmp_path / "near.csv").write_text('x,y,z\n1,"a cell\nof,three,lines\nwith commas",c\n')
+    assert len(outcome(spark, tmp_path / "near.csv")) == 1 and "span lines, the longest 3" in caplog.text
