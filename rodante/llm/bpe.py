@@ -150,7 +150,7 @@ def _flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class BytePairCodec:
     """The vocabulary and merge rules of a `tokenizers` JSON file."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, cache_bytes: int = 48 << 20):
         spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
         vocabulary, spellings = spec["model"]["vocab"], _byte_spellings()
@@ -162,7 +162,7 @@ class BytePairCodec:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cache = ChunkCache()
+        self._cache = ChunkCache(cache_bytes)
 
         byte_of = {spelling: byte for byte, spelling in enumerate(spellings)}
         content = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items()}

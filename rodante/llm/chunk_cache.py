@@ -9,14 +9,19 @@ from rodante.llm.arrays import as_list, flat_bytes
 
 TOKEN = np.dtype("<u4")
 _ENTRY_OVERHEAD = 120
+_FILLS_PER_RESTART = 8
 
 
 class ChunkCache:
-    """Remembers the token ids of the chunks that a worker has met, in about `capacity` bytes."""
+    """Remembers the token ids of the chunks that a worker has met, in about `capacity` bytes.
 
-    def __init__(self, capacity: int = 128 << 20):
+    Common chunks come early, so a full cache keeps what it has. It starts over once it could have
+    been filled several more times, in case the corpus has moved on to other words.
+    """
+
+    def __init__(self, capacity: int):
         self._capacity = capacity
-        self._used = 0
+        self._missed = 0
         self._known: dict[bytes, bytes] = {}
 
     def token_ids(
@@ -26,14 +31,16 @@ class ChunkCache:
 
         `encode` gives the packed ids of chunks that are new.
         """
-        if self._used > self._capacity:
-            self._known, self._used = {}, 0
+        if self._missed > _FILLS_PER_RESTART * self._capacity:
+            self._known, self._missed = {}, 0
         coded = chunks.dictionary_encode()
         distinct = as_list(coded.dictionary)
         packed = list(map(self._known.get, distinct))
         new = [index for index, ids in enumerate(packed) if ids is None]
         for index, ids in zip(new, encode([distinct[index] for index in new]), strict=True):
-            packed[index] = self._known[distinct[index]] = ids
-            self._used += _ENTRY_OVERHEAD + len(distinct[index]) + len(ids)
+            packed[index] = ids
+            self._missed += _ENTRY_OVERHEAD + len(distinct[index]) + len(ids)
+            if self._missed <= self._capacity:
+                self._known[distinct[index]] = ids
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
         return data.view(TOKEN), offsets[first] // TOKEN.itemsize

@@ -48,6 +48,7 @@ def batch_function(
         for values in batches:
             for part in slices_of(values, limit):
                 yield shared.value(values[part]).cast(returns)
+            pa.default_memory_pool().release_unused()
 
     # The flag stops Spark from copying the call into each filter on its result, which would run it again.
     return F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()

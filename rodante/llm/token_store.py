@@ -50,13 +50,13 @@ class TextEncoder:
     sees each distinct word once, which gives the same ids many times faster.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, drops_spaces: bool = False):
+    def __init__(self, tokenizer_file: str, end_id: int, drops_spaces: bool = False, cache_bytes: int = 128 << 20):
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._drops_spaces = drops_spaces
-        self._cache = ChunkCache()
+        self._cache = ChunkCache(cache_bytes)
 
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
         # Spark already runs one task on every core.

@@ -52,16 +52,17 @@ def test_long_words_and_overlapping_pairs_merge_from_the_left(codec, library):
     assert_like_the_library(codec, library, [letters, " " * 5001, *(sign * n for sign in "a-0" for n in range(70))])
 
 
-def test_a_full_cache_starts_over_without_changing_the_ids():
+def test_a_full_cache_keeps_its_first_chunks_and_later_starts_over():
     cache, asked = ChunkCache(capacity=200), []
 
     def encode(chunks):
-        asked.append(chunks)
+        asked.append([chunk[0] for chunk in chunks])
         return [chunk.ljust(4, b"\0") for chunk in chunks]
 
-    for chunks in ([b"\1", b"\1"], [b"\1", b"\2"], [b"\2", b"\1"]):
-        assert cache.token_ids(pa.array(chunks), np.array([0, 2]), encode)[0].tolist() == [own[0] for own in chunks]
-    assert asked == [[b"\1"], [b"\2"], [b"\2", b"\1"]]
+    for ids in ([1, 1], [1, 2], [2, 1], list(range(1, 20)), [2, 1]):
+        chunks = pa.array([bytes([token]) for token in ids])
+        assert cache.token_ids(chunks, np.array([0, len(ids)]), encode)[0].tolist() == ids
+    assert asked == [[1], [2], [2], list(range(2, 20)), [2, 1]]
 
 
 def test_other_kinds_of_tokenizer_and_unordered_rules_are_refused():
