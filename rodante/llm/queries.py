@@ -36,7 +36,7 @@ def addressable_tokens(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Store all documents' token ids with random access, and report each document as read back."""
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, drops_spaces=True)
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
     store = TokenStore(spark, target or new_folder(spark, "tokens"))
     return store.write(read(spark, data_dir, "documents"), encoder).documents(with_ids=False)
 

@@ -9,12 +9,12 @@ Every task attempt writes shards under fresh names, and Spark commits only one a
 rows. The files of a lost executor are therefore never read.
 """
 
-import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rodante.llm.arrays import as_list, binary_array, list_array, offsets_of, run_offsets
+from rodante.llm.arrays import as_list, binary_array, flat_bytes, list_array, offsets_of, run_offsets
 from rodante.llm.chunk_cache import TOKEN, ChunkCache
 from rodante.llm.dac import AddressableCodes
 from rodante.llm.tasks import SLICE_BYTES, Batches, batch_of, map_batches, slices_of, whole_text, working_table
@@ -37,45 +37,56 @@ from rodante.sources.files import Location
 
 _MAGIC = b"RODADAC1"
 _POSITIONS_PER_STRETCH = 1 << 20
+_WORDS_PER_CALL = 256
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?"()#$%&*'))
 
 _SHARDS = pa.schema({"part": pa.int32(), "number": pa.int32(), "file": pa.string(), "n_tokens": pa.int64()})
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64()})
 _TOKENS = pa.schema({"position": pa.int64(), "token_id": pa.int64()})
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, cut again where a punctuation mark follows a letter, and each text's first piece."""
+    words = Words.between_spaces(texts)
+    data, offsets = flat_bytes(words.spellings)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = _IS_LETTER.take(data[:-1]) & _IS_MARK.take(data[1:])
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    return binary_array(data, cuts), cuts.searchsorted(offsets[words.first])
+
+
 class TextEncoder:
     """Encodes texts with a file of the `tokenizers` library, and ends each with `end_id`.
 
-    Set `drops_spaces` for a tokenizer that cuts at white space and discards it. The library then
-    sees each distinct word once, which gives the same ids many times faster.
+    Set `by_word` for a tokenizer that discards white space, and whose tokens span neither that nor
+    a letter and the punctuation after it. The library then sees each distinct word once, which
+    gives the same ids many times faster.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, drops_spaces: bool = False, cache_bytes: int = 128 << 20):
+    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False, cache_bytes: int = 128 << 20):
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._drops_spaces = drops_spaces
-        self._cache = ChunkCache(cache_bytes)
+        self._end_id, self._by_word, self._cache = end_id, by_word, ChunkCache(cache_bytes)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         ids, sizes = [], []
-        for start in range(0, len(chunks), 1024):
-            texts = [chunk.decode() for chunk in chunks[start : start + 1024]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            batch = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
+            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(batch)).tolist()
         return as_list(binary_array(np.array(ids, TOKEN), offsets_of(sizes) * TOKEN.itemsize))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
-        chunks, first = texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
-        if self._drops_spaces:
-            words = Words.between_spaces(texts)
-            chunks, first = words.spellings, words.first
-        ids, offsets = self._cache.token_ids(chunks, first, self._packed_ids)
+        if self._by_word:
+            ids, offsets = self._cache.token_ids(*_pieces(texts), self._packed_ids)
+        else:
+            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in as_list(texts)]
+            ids, offsets = np.fromiter(chain(*each), TOKEN), offsets_of(list(map(len, each)))
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
 

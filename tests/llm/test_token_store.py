@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -25,7 +26,7 @@ def library_ids():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(tokenizer_file(WORD_TOKENIZER), end_id=1, drops_spaces=True)
+    return TextEncoder(tokenizer_file(WORD_TOKENIZER), end_id=1, by_word=True)
 
 
 def reopened(codes: AddressableCodes) -> AddressableCodes:
@@ -52,7 +53,8 @@ def test_skewed_values_take_several_levels_and_few_bits():
 
 def test_encoding_word_by_word_gives_the_librarys_ids(encoder, library_ids):
     chance = random.Random(1)
-    texts = ["".join(chance.choices(ODD_TEXTS[1:], k=4)) for _ in range(300)]
+    pieces = [*ODD_TEXTS[1:], *string.punctuation, *"aJs9é\u030c\u0338" * 3]
+    texts = ["".join(chance.choices(pieces, k=8)) for _ in range(2000)]
     ids, sizes = encoder(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == list(map(library_ids, texts))
 
