@@ -1,6 +1,7 @@
 import random
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -104,6 +105,23 @@ def test_a_match_is_aligned_even_if_the_one_before_runs_into_it():
     assert aligned == [(0, 0, 61, 61, 0), (60, 141, 110, 191, 0)]
 
 
+def test_a_loop_that_outlasts_its_source_is_covered_by_few_passages(spark):
+    texts = {1: "again " * 70, 2: "again " * 2000}
+    found = repeated_passages(documents(spark, texts.items())).collect()
+    assert len(found) <= 2000 // 50 + 2
+    assert_whole_and_true(found, texts)
+
+
+def test_repeats_made_of_common_short_loops_are_found(spark):
+    chance = random.Random(7)
+    lengths = [chance.randint(25, 40) for _ in range(80)]
+    loops = [[f"w{word} " * length for word in chance.sample(range(12), 3)] for length in lengths]
+    texts = {number: prose(chance, number % 7) + " " + "".join(own) for number, own in enumerate(loops)}
+    neighbours = [set(pairwise(loop.split()[0] for loop in own)) for own in loops]
+    expected = {number for number, own in enumerate(neighbours) if any(own & other for other in neighbours[:number])}
+    assert expected <= {row.doc_id for row in repeated_passages(documents(spark, texts.items())).collect()}
+
+
 def test_hot_seeds_are_sliced_without_changing_the_passages(spark):
     chance = random.Random(5)
     popular = prose(chance, 55)
