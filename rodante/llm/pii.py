@@ -35,6 +35,9 @@ _MASKED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_LEADING_PHONE_GROUPS = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}(?=\.? )")
+_CARD_LAYOUT = re.compile(r"\b[3-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})\b")
+_GROUP_BREAK = re.compile(r"(?<=[0-9])[ -][0-9]")
 _NATIONAL_NUMBER = re.compile(r"\(?[0-9][ ().0-9-]{5,22}[0-9]")
 _HEX_GROUPS = re.compile(rf"[0-9A-Fa-f:]{{2,{_LONGEST_IPV6}}}+(?![\w:])")
 _USER_AND_PASSWORD = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
@@ -112,11 +115,22 @@ def _ipv6(anchor: Anchor) -> Reading | None:
     return Reading(*found.span())
 
 
+def _is_card_number(written: str) -> bool:
+    digits = _digits(written)
+    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(anchor: Anchor) -> Reading:
     found = _DIGIT_GROUPS.match(anchor.text, anchor.start)
-    digits = _digits(found[0])
-    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return Reading(*found.span(), 14 <= len(digits) <= 19 and luhn_sum % 10 == 0)
+    return Reading(*found.span(), _is_card_number(found[0]))
+
+
+def _adjoined_card(anchor: Anchor) -> Reading | None:
+    """A card in its usual groups, which `_card` reads together with a number beside it, such as its expiry date."""
+    found = _CARD_LAYOUT.match(anchor.text, anchor.start)
+    is_adjoined = found and any(_GROUP_BREAK.match(anchor.text, edge) for edge in (found.start() - 1, found.end()))
+    return Reading(*found.span()) if is_adjoined and _is_card_number(found[0]) else None
 
 
 def _phone(anchor: Anchor) -> Reading | None:
@@ -124,6 +138,12 @@ def _phone(anchor: Anchor) -> Reading | None:
     return found and Reading(*found.span(), 10 <= len(_digits(found[0])) <= 15)
 
 
+def _adjoined_phone(anchor: Anchor) -> Reading | None:
+    """The most whole groups that make a phone number, where `_phone` runs on into the number after it."""
+    found = _LEADING_PHONE_GROUPS.match(anchor.text, anchor.start)
+    return found and Reading(*found.span(), not _phone(anchor).valid)
+
+
 def _local_phone(anchor: Anchor) -> Reading | None:
     found = anchor.value(_NATIONAL_NUMBER)
     return found and Reading(*found.span(), 7 <= len(_digits(found[0])) <= 15)
@@ -193,6 +213,8 @@ RULES = (
     Rule("ip", ["0.0"], _ipv4),
     Rule("card", ["00", "0 0", "0-0"], _card),
     Rule("phone", ["+0"], _phone),
+    Rule("adjoined_card", ["0000"], _adjoined_card),
+    Rule("adjoined_phone", ["+0"], _adjoined_phone),
     Rule("masked_email", ["[at]", "(at)"], _masked_email),
     Rule("ipv6", ["::", "0:", ":0"], _ipv6),
     Rule("local_phone", ["tel", "phone", "telephone", "mobile", "fax"], _local_phone),

@@ -100,3 +100,22 @@ def test_the_job_counts_and_digests_the_base_spans(spark, medium_dir):
         digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode())
         expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in BASE), digest.hexdigest()))
     assert_rows(personal_data(spark, medium_dir).drop("spans"), expected)
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("pay 4111 1111 1111 1111 12/29", "pay <ADJOINED_CARD> 12/29"),
+    ("4111111111111111 5500000000000004", "<ADJOINED_CARD> <ADJOINED_CARD>"),
+    ("order 4000 4111-1111-1111-1111.", "order 4000 <ADJOINED_CARD>."),
+    ("3782 822463 10005 123456", "<ADJOINED_CARD> 123456"),
+    ("+1 (202) 555-0143 192.0.2.17", "<ADJOINED_PHONE> <IP>"),
+    ("call +44 20 7946 0958. 2024 was busy", "call <ADJOINED_PHONE>. 2024 was busy"),
+    ("+44 20 7946 0958 4111 1111 1111 1111", "<ADJOINED_PHONE> <ADJOINED_CARD>"),
+])
+def test_a_number_is_redacted_although_another_stands_beside_it(text, expected):
+    assert Scanner().redacted(text) == expected
+
+
+def test_lone_numbers_are_reported_once_and_rows_of_figures_not_at_all():
+    lone = "4111 1111 1111 1111 or +1 (202) 555-0143 now"
+    assert [span.kind for span in Scanner().spans(lone)] == ["card", "phone"]
+    assert Scanner().spans(" ".join(map(str, range(1900, 2100))) + ", 4111 1111 1111 1112 123456") == []
