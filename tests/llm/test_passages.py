@@ -98,6 +98,17 @@ def test_a_source_is_found_although_others_hold_its_pieces_before_and_after_it(s
     assert_rows(found.select("doc_id", "source_doc_id", "n_words", "identity"), [(5, 2, 50, 1.0)])
 
 
+def test_many_hidden_sources_are_found_from_the_first_word_of_a_text_to_its_last(spark):
+    chance = random.Random(11)
+    passages = [prose(chance, 50).split() for _ in range(40)]
+    cuts = [slice(49), slice(1, None), slice(None)] * 2
+    texts = {number: f" <{number}> ".join(" ".join(own[cut]) for own in passages) for number, cut in enumerate(cuts)}
+    texts[5] = f" {prose(chance, 120)} ".join(" ".join(own) for own in reversed(passages))
+    with session_settings(spark, TINY_LIMITS):
+        found = repeated_passages(documents(spark, texts.items())).collect()
+    assert_whole_and_true(found, texts)
+
+
 def test_a_match_is_aligned_even_if_the_one_before_runs_into_it():
     first, second, inserted = [*range(60)], [*range(100, 150)], [100, *range(200, 280)]
     left, right = (memoryview(np.array(words)) for words in (first + second, first + inserted + second))
