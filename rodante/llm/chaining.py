@@ -6,8 +6,12 @@ Positions `x` lie in one sequence and `y` in the other.
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
+# The lengths of two aligned beginnings, and the edits between them.
+Point = tuple[int, int, int]
+
 
 class Match(NamedTuple):
     x: int
@@ -88,14 +92,30 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float, max_gap: int) ->
             yield chain[::-1]
 
 
-def extend(left: Sequence, right: Sequence, edit_cost: float, patience: int = 8) -> tuple[int, int, int]:
-    """The best aligned beginnings of two sequences, as their lengths and the edits between them.
+def common_words(left: Sequence, right: Sequence) -> int:
+    """The length of the longest common subsequence, by bit vectors (Crochemore et al., 2001)."""
+    places = {}
+    for place, word in enumerate(left):
+        places[word] = places.get(word, 0) | 1 << place
+    unmatched = everywhere = (1 << len(left)) - 1
+    for word in right:
+        if matched := unmatched & places.get(word, 0):
+            unmatched = ((unmatched + matched) | (unmatched - matched)) & everywhere
+    return len(left) - unmatched.bit_count()
+
+
+def _edit_cost(min_identity: float) -> float:
+    return 1 / max(1 - min_identity, 1e-9)
+
+
+def _furthest_points(left: Sequence, right: Sequence, edit_cost: float, patience: int) -> Iterator[Point]:
+    """Aligned beginnings of two sequences, by ascending number of edits.
 
     A pair of words gains 1 and an edit costs `edit_cost`. For each number of edits only the
     furthest point of every diagonal is kept, until all lie `patience` edits' worth below the best
     (Zhang, Schwartz, Wagner and Miller, "A greedy algorithm for aligning DNA sequences", 2000).
     """
-    best_score, best = 0.0, (0, 0, 0)
+    best_score = 0.0
     front, edits, left_size, right_size = {0: 0}, 0, len(left), len(right)
     while front:
         next_front = {}
@@ -103,22 +123,37 @@ def extend(left: Sequence, right: Sequence, edit_cost: float, patience: int = 8)
             y = x - diagonal
             while x < left_size and y < right_size and left[x] == right[y]:
                 x, y = x + 1, y + 1
+            yield x, y, edits
             score = (x + y) / 2 - edit_cost * edits
             if score > best_score:
-                best_score, best = score, (x, y, edits)
+                best_score = score
             if score > best_score - patience * edit_cost:
                 for to_x, to_y in ((x + 1, y + 1), (x + 1, y), (x, y + 1)):
                     if to_x <= left_size and to_y <= right_size and to_x > next_front.get(to_x - to_y, -1):
                         next_front[to_x - to_y] = to_x
         front, edits = next_front, edits + 1
-    return best
+
+
+def extend(left: Sequence, right: Sequence, edit_cost: float, patience: int = 8) -> Point:
+    """The best aligned beginnings of two sequences, as their lengths and the edits between them."""
+    points = _furthest_points(left, right, edit_cost, patience)
+    return max(points, key=lambda point: (point[0] + point[1]) / 2 - edit_cost * point[2])
+
+
+def _gap_edits(left: Sequence, right: Sequence, most: int) -> int:
+    """The edit distance of two sequences or, if it is sure to exceed `most`, the greater length."""
+    length, common = max(len(left), len(right)), common_words(left, right)
+    if not common or length - common > most:
+        return length
+    points = _furthest_points(left, right, edit_cost=1, patience=2 * length)
+    return next(edits for x, y, edits in points if x == len(left) and y == len(right))
 
 
 def align_chain(
     left: memoryview, right: memoryview, anchors: Sequence[tuple[int, int]], min_identity: float
 ) -> list[Alignment]:
     """Grow a chain's anchors into alignments of at least `min_identity`, joined across gaps where that still holds."""
-    edit_cost, aligned = 1 / max(1 - min_identity, 1e-9), []
+    edit_cost, aligned = _edit_cost(min_identity), []
     for x, y in anchors:
         last = aligned[-1] if aligned else None
         if (last and x < last.x_end) or left[x] != right[y]:
@@ -126,7 +161,8 @@ def align_chain(
         x_ahead, y_ahead, edits = extend(left[x:], right[y:], edit_cost)
         if last and y >= last.y_end:
             x_back, y_back, edits_back = extend(left[last.x_end : x][::-1], right[last.y_end : y][::-1], edit_cost)
-            gap = max(x - x_back - last.x_end, y - y_back - last.y_end)
+            spare = max(x + x_ahead - last.x, y + y_ahead - last.y) / edit_cost - last.edits - edits_back - edits
+            gap = _gap_edits(left[last.x_end : x - x_back], right[last.y_end : y - y_back], math.ceil(spare))
             joined = Alignment(last.x, last.y, x + x_ahead, y + y_ahead, last.edits + gap + edits_back + edits)
             if joined.identity >= min_identity:
                 aligned[-1] = joined
@@ -134,3 +170,55 @@ def align_chain(
         x_back, y_back, edits_back = extend(left[:x][::-1], right[:y][::-1], edit_cost)
         aligned.append(Alignment(x - x_back, y - y_back, x + x_ahead, y + y_ahead, edits_back + edits))
     return aligned
+
+
+class _Flank:
+    """The points at which an alignment may end, if it goes on into the beginnings of two sequences.
+
+    All `possible` points end on equal words, and the `loose` ones on more than a stray pair of them.
+    Every stretch that leads up to a `firm` point has more equal words than edits.
+    """
+
+    def __init__(self, left: Sequence, right: Sequence, edit_cost: float, patience: int):
+        self.firm, self.loose, self.possible, best = [(0, 0, 0)], [(0, 0, 0)], [(0, 0, 0)], 0
+        for x, y, edits in _furthest_points(left, right, edit_cost, patience):
+            if x and y and left[x - 1] == right[y - 1]:
+                self.possible.append((x, y, edits))
+                lead = max(x, y) - 2 * edits
+                if lead > best:
+                    self.firm.append((x, y, edits))
+                    best = lead
+                if lead >= 0 or (min(x, y) > 1 and left[x - 2] == right[y - 2]):
+                    self.loose.append((x, y, edits))
+
+
+def _longest(core: Alignment, backs: Sequence[Point], aheads: Sequence[Point], min_identity: float) -> Alignment:
+    """The longest alignment of `min_identity` that is made of `core` and one point on either side."""
+    best, aheads, share = core, sorted(aheads, key=lambda point: (-point[0], point[2])), 1 - min_identity + 1e-12
+    # Identity counts the longer side. On each side, the edits that the three parts have to spare add up.
+    for side, length in enumerate((core.x_end - core.x, core.y_end - core.y)):
+        most_spare = list(accumulate((share * ahead[side] - ahead[2] for ahead in aheads), max))
+        for back in backs:
+            edits = core.edits + back[2]
+            first = bisect_right(most_spare, edits - share * (length + back[side]))
+            for x, y, more in aheads[first : first + 1]:
+                wider = Alignment(core.x - back[0], core.y - back[1], core.x_end + x, core.y_end + y, edits + more)
+                is_better = (wider.x_end - wider.x, -wider.edits) > (best.x_end - best.x, -best.edits)
+                if is_better and wider.identity >= min_identity:
+                    best = wider
+    return best
+
+
+def widen(left: memoryview, right: memoryview, core: Alignment, min_words: int, min_identity: float) -> Alignment:
+    """Take in the more heavily edited ends of an alignment, as far as the whole keeps `min_identity`."""
+    edit_cost = _edit_cost(min_identity)
+    patience = round(min_words / edit_cost) + 1
+    back = _Flank(left[: core.x][::-1], right[: core.y][::-1], edit_cost, patience)
+    ahead = _Flank(left[core.x_end :], right[core.y_end :], edit_cost, patience)
+    found = _longest(core, back.firm, ahead.firm, min_identity)
+    if found.x_end - found.x < min_words:
+        found = _longest(core, back.loose, ahead.loose, min_identity)
+    # A stray pair may well end an edited passage, but near an unedited one it is chance.
+    if found.x_end - found.x < min_words and found.edits:
+        found = _longest(core, back.possible, ahead.possible, min_identity)
+    return found

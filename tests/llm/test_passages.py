@@ -1,14 +1,14 @@
 import random
 import re
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, extend
-from rodante.llm.passages import remove_repeated_passages, repeated_passages
+from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, common_words, extend
+from rodante.llm.passages import PassageRule, remove_repeated_passages, repeated_passages
 from rodante.llm.queries import shared_passages
 from rodante.registry.tables import read
 from rodante.session import session_settings
@@ -89,6 +89,37 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark, either
     assert with_edits.n_words > 190 and 0.9 < with_edits.identity < 1
 
 
+def test_passages_are_found_up_to_the_most_edits_allowed(spark):
+    chance = random.Random(8)
+    cases = [(length, range(every - 1, length - 1, every)) for length in (51, 101) for every in (5, 6, 8)]
+    for length, percent, _ in product((50, 60, 100), (10, 15, 20), range(10)):
+        cases.append((length, chance.sample(range(2, length - 2), length * percent // 100)))
+    texts = {}
+    for number, (length, places) in enumerate(cases):
+        words = prose(chance, length).split()
+        copy = list(words)
+        for place in places:
+            copy[place] = chance.choice(["changed", f"{words[place]} added"])
+        for doc_id, own in enumerate((words, copy), start=2 * number):
+            texts[doc_id] = " ".join([prose(chance, 70), *own, prose(chance, 70)])
+    found = repeated_passages(documents(spark, texts.items())).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(own, own - 1) for own in range(1, len(texts), 2)}
+    assert_whole_and_true(found, texts)
+
+
+def test_seeds_are_as_short_as_the_identity_needs():
+    assert [PassageRule(min_identity=share).seed_words for share in (0.7, 0.8, 0.9, 1)] == [3, 4, 8, 50]
+    assert PassageRule().least_seeds == 7
+
+
+@given(WORDS, WORDS)
+def test_common_words_are_counted_as_by_the_plain_table(left, right):
+    table = defaultdict(int)
+    for x, y in product(range(len(left)), range(len(right))):
+        table[x, y] = max(table[x - 1, y], table[x, y - 1], table[x - 1, y - 1] + (left[x] == right[y]))
+    assert common_words(left, right) == table[len(left) - 1, len(right) - 1]
+
+
 def test_a_source_is_found_although_others_hold_its_pieces_before_and_after_it(spark):
     chance = random.Random(6)
     passage = prose(chance, 50).split()
