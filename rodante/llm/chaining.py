@@ -176,12 +176,15 @@ class _Flank:
     """The points at which an alignment may end, if it goes on into the beginnings of two sequences.
 
     All `possible` points end on equal words, and the `loose` ones on more than a stray pair of them.
-    Every stretch that leads up to a `firm` point has more equal words than edits.
+    Every stretch that leads up to a `firm` point has more equal words than edits. `runs_out` tells
+    for each sequence whether the search came to its end.
     """
 
     def __init__(self, left: Sequence, right: Sequence, edit_cost: float, patience: int):
         self.firm, self.loose, self.possible, best = [(0, 0, 0)], [(0, 0, 0)], [(0, 0, 0)], 0
-        for x, y, edits in _furthest_points(left, right, edit_cost, patience):
+        points = list(_furthest_points(left, right, edit_cost, patience))
+        self.runs_out = [max(point[side] for point in points) == len(own) for side, own in enumerate((left, right))]
+        for x, y, edits in points:
             if x and y and left[x - 1] == right[y - 1]:
                 self.possible.append((x, y, edits))
                 lead = max(x, y) - 2 * edits
@@ -209,8 +212,13 @@ def _longest(core: Alignment, backs: Sequence[Point], aheads: Sequence[Point], m
     return best
 
 
-def widen(left: memoryview, right: memoryview, core: Alignment, min_words: int, min_identity: float) -> Alignment:
-    """Take in the more heavily edited ends of an alignment, as far as the whole keeps `min_identity`."""
+def widen(
+    left: memoryview, right: memoryview, core: Alignment, min_words: int, min_identity: float
+) -> tuple[Alignment, list[bool]]:
+    """Take in the more heavily edited ends of an alignment, as far as the whole keeps `min_identity`.
+
+    Also tells which edges the search came to: the start and end of `left`, then those of `right`.
+    """
     edit_cost = _edit_cost(min_identity)
     patience = round(min_words / edit_cost) + 1
     back = _Flank(left[: core.x][::-1], right[: core.y][::-1], edit_cost, patience)
@@ -221,4 +229,4 @@ def widen(left: memoryview, right: memoryview, core: Alignment, min_words: int,
     # A stray pair may well end an edited passage, but near an unedited one it is chance.
     if found.x_end - found.x < min_words and found.edits:
         found = _longest(core, back.possible, ahead.possible, min_identity)
-    return found
+    return found, [flank.runs_out[side] for side in (0, 1) for flank in (back, ahead)]

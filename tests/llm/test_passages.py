@@ -107,6 +107,15 @@ def test_passages_are_found_up_to_the_most_edits_allowed(spark):
     assert_whole_and_true(found, texts)
 
 
+def test_a_passage_is_followed_far_beyond_its_outermost_seeds(spark):
+    words = [f"w{number}" for number in range(2100)]
+    copy = ["changed" if place % 8 == 7 and not 1000 < place < 1100 else word for place, word in enumerate(words)]
+    docs = documents(spark, enumerate(map(" ".join, (words, copy))))
+    # Seeds of eight words survive only in the unedited middle.
+    found = repeated_passages(docs, PassageRule(seed_words=8, window=12))
+    assert_rows(found.select("doc_id", "start", "end", "n_words"), [(1, 0, len(" ".join(copy)), 2100)])
+
+
 def test_seeds_are_as_short_as_the_identity_needs():
     assert [PassageRule(min_identity=share).seed_words for share in (0.7, 0.8, 0.9, 1)] == [3, 4, 8, 50]
     assert PassageRule().least_seeds == 7
