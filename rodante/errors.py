@@ -12,10 +12,13 @@ class MissingColumnsError(ValueError):
 
 
 class DamagedSourceError(ValueError):
-    """A CSV file cannot be loaded whole. `record_no` counts its records from 1, and the header is 0."""
+    """A CSV file cannot be loaded whole. `record_no` counts its records from 1, and the header is 0.
 
-    def __init__(self, fault: str, file: str, record_no: int):
-        self.fault, self.file, self.record_no = fault, file, record_no
+    For a damaged record, `in_earlier_files` counts the records of the source's files before this one.
+    """
+
+    def __init__(self, fault: str, file: str, record_no: int, in_earlier_files: int = 0):
+        self.fault, self.file, self.record_no, self.in_earlier_files = fault, file, record_no, in_earlier_files
         super().__init__(f"{fault.replace('_', ' ')} in record {record_no} of {file}")
 
 

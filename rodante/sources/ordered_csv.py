@@ -112,8 +112,9 @@ class CsvFiles:
         first_damage = F.min(F.when(F.col("fault").isNotNull(), F.struct("position", "file", "fault")))
         damage, spanning, longest = joined.agg(first_damage, F.count_if(F.col("lines") > 1), F.max("lines")).first()
         if damage:
-            before = records.where((F.col("file") == damage.file) & (F.col("position") < damage.position)).count()
-            raise DamagedSourceError(damage.fault, self.listing[damage.file].uri, before + 1)
+            counts = F.count_if(F.col("file") == damage.file), F.count_if(F.col("file") < damage.file)
+            before, in_earlier_files = records.where(F.col("position") < damage.position).agg(*counts).first()
+            raise DamagedSourceError(damage.fault, self.listing[damage.file].uri, before + 1, in_earlier_files)
         if spanning:
             log.info("%d records of %s span lines, the longest %d of them", spanning, self._path, longest)
         return records.select("position", "cells")
