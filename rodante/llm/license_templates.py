@@ -1,15 +1,20 @@
 """Wordings by which a text states its licence, under the licences' SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of `license`. A match must include the words of `required`, which tell it from its relatives."""
+    """A wording of `license`. A match must include the words of `required`, which tell it from its relatives.
+
+    It must include none of `excluded`, which only its relatives have.
+    """
 
     license: str
     text: str
     required: str = ""
+    excluded: str = ""
 
 
 # Identifier, the name that follows "licensed under", and the words of that name that must not be missing.
@@ -67,6 +72,21 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 the MPL was not distributed with this file, You can obtain one at"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# The required and the excluded words of those whole texts that differ little from another licence's.
+_RESTRICTIONS = "NonCommercial monetary NoDerivs NoDerivatives"
+_TELLING_WORDS = {
+    "MIT": ("substantial", ""),
+    "ISC": ("appear", ""),
+    "BSD-3-Clause": ("endorse", ""),
+    "EPL-2.0": ("Secondary", ""),
+    "GPL-2.0": ("threatened", ""),
+    "GPL-3.0": ("threatened", ""),
+    "LGPL-2.1": ("Lesser", ""),
+    "CC-BY-3.0": ("demarcate", f"ShareAlike {_RESTRICTIONS}"),
+    "CC-BY-SA-3.0": ("demarcate ShareAlike", _RESTRICTIONS),
+    "CC-BY-SA-4.0": ("ShareAlike", _RESTRICTIONS),
+}
+
 
 def _names() -> Iterator[tuple[str, str, str]]:
     yield from _NAMES
@@ -96,3 +116,11 @@ STANDARD_TEMPLATES = (
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
 )
+
+
+def known_templates() -> list[Template]:
+    """The standard notices and clauses, and the whole text of each licence in the folder `license_texts`."""
+    folder = files(__package__) / "license_texts"
+    names = sorted(file.name.removesuffix(".txt") for file in folder.iterdir() if file.name.endswith(".txt"))
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    return [*STANDARD_TEMPLATES, *(Template(name, texts[name], *_TELLING_WORDS.get(name, ())) for name in names)]

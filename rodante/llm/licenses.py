@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodante.llm.arrays import HashIndex, flat_bytes, run_offsets, winnow
-from rodante.llm.license_templates import STANDARD_TEMPLATES, Template
+from rodante.llm.license_templates import Template, known_templates
 from rodante.llm.tasks import batch_function, whole_text
 from rodante.llm.words import Words, hash_strings
 
@@ -92,6 +92,8 @@ class TemplateIndex:
         words = Words.normalized(pa.array([template.text for template in templates], pa.string()))
         required = Words.normalized(pa.array([template.required for template in templates], pa.string()))
         self._words, self._required = _word_hashes(words), [set(own.tolist()) for own in _word_hashes(required)]
+        excluded = Words.normalized(pa.array([template.excluded for template in templates], pa.string()))
+        self._excluded = [set(own.tolist()) for own in _word_hashes(excluded)]
         hashes, positions, offsets = _fingerprints(words)
         self._index = HashIndex(hashes)
         self._owner, self._word = _located(words, positions, offsets)
@@ -126,7 +128,8 @@ class TemplateIndex:
                 if coverage < self._min_coverage:
                     break
                 start, stop = pairs[0, 1], pairs[-1, 1] + 1
-                if required.issubset(wanted[pairs[:, 0]].tolist()):
+                is_relative = not self._excluded[template].isdisjoint(text[start:stop].tolist())
+                if required.issubset(wanted[pairs[:, 0]].tolist()) and not is_relative:
                     yield _Match(score, coverage, template, start, stop)
                 taken.append((start, text[start:stop].copy()))
                 text[start:stop] = 0
@@ -150,7 +153,7 @@ class TemplateIndex:
 
 
 def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, min_coverage: float = 0.75
+    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75
 ) -> DataFrame:
     """`doc_id`, `license`, `coverage`, `start` and `end` of every licence statement in each whole `text`.
 
@@ -158,7 +161,9 @@ def find_licenses(
     punctuation. Offsets count code points, and the end is exclusive. Of overlapping matches the best
     aligned one stays, and of equal ones the first template. A null or empty text has no rows, a
     repeated document has its rows again, null ids are kept, and other columns are ignored.
+    Without `templates`, the `known_templates` are sought.
     """
+    templates = known_templates() if templates is None else templates
     if not 0 < min_coverage <= 1:
         raise ValueError("the least coverage must lie between 0 and 1")
     if sum(len(template.text) for template in templates) > _MOST_TEMPLATE_CHARACTERS:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rodante.llm.license_templates import STANDARD_TEMPLATES, Template
+from rodante.llm.license_templates import STANDARD_TEMPLATES, Template, known_templates
 from rodante.llm.licenses import TemplateIndex, align_in_band, find_licenses
 from rodante.llm.queries import license_statements
 from rodante.registry.tables import read
@@ -56,6 +56,22 @@ def test_an_edited_and_commented_licence_is_found_with_its_coverage(scan):
     assert scan(text[: len(text) // 2]) == []
 
 
+def test_whole_licence_texts_are_found_to_their_last_word_and_told_apart(spark):
+    templates = known_templates()
+    whole = {template.license: template.text for template in templates if template not in STANDARD_TEMPLATES}
+    assert "must not be misrepresented" in whole["Zlib"] and "WITHOUT WARRANTY" in whole["MIT"]
+    docs = documents(spark, [(number, f"ba {template.text} bo") for number, template in enumerate(templates)])
+    ends = [3 + len(template.text.rstrip("./>!\n")) for template in templates]
+    assert_rows(find_licenses(docs), [(n, template.license, 1.0, 3, ends[n]) for n, template in enumerate(templates)])
+
+
+def test_a_more_restrictive_text_is_not_taken_for_its_relative():
+    template = max((own for own in known_templates() if own.license == "CC-BY-SA-4.0"), key=lambda own: len(own.text))
+    # This wording is made up for the test.
+    text = template.text.replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike")
+    assert TemplateIndex([template], min_coverage=0.75).scan(pa.array([text])).to_pylist() == [[]]
+
+
 def test_a_short_notice_may_lack_a_word(scan):
     assert scan("Licensed under MIT License.") == [("MIT", 0.8, "Licensed under MIT License")]
 
