@@ -9,6 +9,8 @@ If a document holds the share `t` of an item's `q` shingles, wherever they lie,
 item equals that of one of its blocks of `w` shingles with probability `t * q / (q + w - 1)` or more.
 Each partition takes as many hashes as keep a miss below `miss_rate`, whatever the document's
 length. Candidates are then verified on their words, so no match is false.
+
+Items that are shorter than a shingle form a partition of their own, which is searched exactly.
 """
 
 import math
@@ -16,13 +18,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count, groupby
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rodante import settings
-from rodante.llm.arrays import HashIndex, gram_hashes, gram_starts, offsets_of, owners, ranges, scramble
+from rodante.llm.arrays import HashIndex, gram_hashes, gram_starts, list_array, offsets_of, owners, ranges, scramble
 from rodante.llm.tasks import batch_function, whole_text, working_table
 from rodante.llm.words import Words
 from rodante.operators.ordered import OrderedGroups, running_total
@@ -33,6 +37,7 @@ _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "shared_shingles": pa.int6
 _LEAST_AGREEING = 2
 # An upper estimate of the index that an item's text needs.
 _INDEX_BYTES_PER_BYTE, _INDEX_BYTES_PER_ITEM = 24, 4096
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -96,6 +101,27 @@ class _SizePartition:
         return list(zip(texts.tolist(), self._items[members].tolist()))
 
 
+def _spaced_out(texts: pa.Array) -> list[str]:
+    """Each text's words with one space around each. In scripts without spaces, every letter is a word."""
+    words = Words.normalized(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "))
+    joined = pc.binary_join(list_array(words.spellings.cast(pa.string()), words.first), " ")
+    return [f" {text} " for text in joined.to_pylist()]
+
+
+class _ShortPartition:
+    """The items that have words but no shingle. A text holds one if it has all its words in a row."""
+
+    def __init__(self, items: np.ndarray, texts: pa.Array):
+        self._automaton = ahocorasick.Automaton()
+        for item, wording in zip(items.tolist(), _spaced_out(texts.take(items))):
+            self._automaton.add_word(wording, (*self._automaton.get(wording, ()), item))
+        self._automaton.make_automaton()
+
+    def held(self, texts: pa.Array) -> list[set[int]]:
+        """The items that each text holds."""
+        return [{item for _, items in self._automaton.iter(text) for item in items} for text in _spaced_out(texts)]
+
+
 class BenchmarkIndex:
     """The size partitions of some items, with their words for the exact check."""
 
@@ -111,6 +137,8 @@ class BenchmarkIndex:
         for size, members in groupby(sorted(np.flatnonzero(counts), key=width), width):
             items = list(members)
             self._partitions.append(_SizePartition(size, items, [distinct[item] for item in items], rule))
+        short = np.flatnonzero((counts == 0) & (self._words.counts > 0))
+        self._short = _ShortPartition(short, texts) if len(short) else None
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, matches = Words.normalized(texts), [[] for _ in range(len(texts))]
@@ -123,6 +151,9 @@ class BenchmarkIndex:
                 shared = len(wanted & held)
                 if shared / len(wanted) >= self._rule.threshold:
                     matches[text].append((self._item_ids[item], shared, len(wanted)))
+        if self._short:
+            for own, items in zip(matches, self._short.held(texts)):
+                own += [(self._item_ids[item], 1, 1) for item in sorted(items)]
         return pa.array(matches, _MATCHES)
 
 
@@ -145,7 +176,8 @@ def _searches(items: DataFrame, rule: Containment) -> list[Column]:
 def contained_items(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """`doc_id`, `item_id`, `shared_shingles`, `item_shingles` and `containment` for each item in a document.
 
-    Case and punctuation are ignored. A text of fewer words than a shingle, a null or empty one
+    Case and punctuation are ignored. An item of fewer words than a shingle counts as one shingle,
+    which a document must hold whole, be it within a clause without spaces. A text without words, a null one
     included, matches nothing on either side. Repeated documents are reported once each, and
     repeated items once. Null ids are reported as they are, other columns are ignored, and an empty
     table gives no rows. The documents are scanned once per block of items, and never shuffled.

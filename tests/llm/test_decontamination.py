@@ -67,6 +67,16 @@ def test_no_item_at_the_threshold_is_missed_in_one_long_document():
     assert len(index.search(pa.array([text]))[0]) == len(items)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = [(1, "Too few words"), (2, "too, few words!"), (3, "lone"), (4, "青い山の名前は何ですか"), (5, "?!"), (6, None)]
+    leaks = [(1, "so TOO few\nwords, too few words"), (2, "Lone"), (3, "さて青い山の名前は何ですかと聞いた")]
+    clean = [(4, "alone too few wordsmiths, words too few"), (5, "words ?!"), (6, "青い山の名前は"), (7, None)]
+    docs = documents(spark, leaks + clean)
+    expected = [(*pair, 1, 1, 1.0) for pair in ((1, 1), (1, 2), (2, 3), (3, 4))]
+    assert_rows(contained_items(docs, benchmark(spark, items)), expected)
+    assert_rows(drop_contaminated(docs, benchmark(spark, items)).select("doc_id", "text"), clean)
+
+
 def test_empty_tables_give_no_matches(spark, planted):
     rows, items = planted
     assert contained_items(documents(spark, []), benchmark(spark, items)).isEmpty()
