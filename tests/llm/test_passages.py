@@ -193,3 +193,24 @@ def test_passages_are_cut_from_all_but_their_first_document(spark):
 def test_the_job_covers_every_exact_repeat(spark, medium_dir):
     texts = dict(read(spark, medium_dir, "documents").select("doc_id", "text").collect())
     assert_whole_and_true(shared_passages(spark, medium_dir).collect(), texts)
+
+
+def test_an_edited_repeat_is_found_although_others_hold_all_its_seeds_before_and_after_its_source(spark, either_plan):
+    words, link = [f"w{number}" for number in range(60)], prose(random.Random(12), 60)
+    copy = ["changed" if place % 10 == 5 else word for place, word in enumerate(words)]
+    pieces = [words[start : start + 24] for start in (0, 18, 36)] * 7
+    texts = [f"<{number} {' '.join(own)} {number}>" for number, own in enumerate([*pieces, words, *pieces, copy])]
+    # This text holds the same passage with other edits, and is linked to a further document.
+    texts += [" ".join(["other" if place % 10 == 2 else word for place, word in enumerate(words)] + [link]), link]
+    found = repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "source_doc_id", "n_words")
+    assert {(43, 21, 60), (45, 44, 60)} <= set(found.collect())
+    assert {row.doc_id for row in found.collect()} == {43, 44, 45}
+
+
+def test_a_passage_with_one_source_is_still_linked_to_a_hidden_different_one(spark):
+    words = [f"w{number}" for number in range(60)]
+    known, hidden = (["changed" if place % 8 == at else word for place, word in enumerate(words)] for at in (1, 5))
+    pieces = [words[start : start + 24] for start in (0, 18, 36)]
+    texts = [f"<{n} {' '.join(own)} {n}>" for n, own in enumerate([known, *pieces, hidden, *pieces, words])]
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "source_doc_id").distinct(), [(8, 0), (8, 4)])
