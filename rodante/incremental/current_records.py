@@ -1,15 +1,16 @@
 """The latest version of every record, kept up to date as corrections arrive in any order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.errors import LoadConflictError
 from rodante.operators.dimension import POSITION
-from rodante.operators.lookup import lookup
-from rodante.operators.rows import last_per_key
+from rodante.operators.lookup import sieved_lookup
+from rodante.operators.rows import last_per_key, union_all
 from rodante.operators.sizing import Measured, materialize
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
@@ -24,22 +25,37 @@ TIME_ORDER = ("received_at", "delivery", POSITION)
 # Changes are folded into the base once they exceed this share of it.
 REWRITE_SHARE = 0.25
 
+# Of two stored rows of a record, the one that was stored last stands. A row without a delivery removes it.
+_STORED_BY = "stored_by_load"
+_HAS_VERSION = "delivery IS NOT NULL"
+
+
+def _versions(rows: DataFrame, delivery: int) -> DataFrame:
+    coded = rows.select(reading("record_code"), F.lit(delivery).alias("delivery"), POSITION, "received_at", *FIELDS)
+    return coded.where(F.col("record_code").isNotNull())
+
 
 def latest_versions(rows: DataFrame, delivery: int) -> DataFrame:
     """The latest row of each record code in one delivery, with its 20 fields as stored."""
-    coded = rows.select(reading("record_code"), F.lit(delivery).alias("delivery"), POSITION, "received_at", *FIELDS)
-    return last_per_key(coded.where(F.col("record_code").isNotNull()), ["record_code"], TIME_ORDER)
+    return last_per_key(_versions(rows, delivery), ["record_code"], TIME_ORDER)
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    """The row that stands for each record. In tables that don't note their rows' loads, that is the latest."""
+    order = [name for name in (_STORED_BY, *TIME_ORDER) if name in stored.columns]
+    return last_per_key(stored, ["record_code"], order).where(_HAS_VERSION).drop(_STORED_BY)
 
 
 @dataclass(frozen=True)
 class Changes:
     """The rows of a delivery that win, each with the stored row it displaces in the struct `replaced`.
 
-    `at_most` bounds the number of rows that they lay over the stored ones.
+    `at_most` bounds the number of rows that they lay over the stored ones. For `is_gathered`, see `LoadedTable`.
     """
 
     winners: DataFrame
     at_most: int
+    is_gathered: bool = False
 
 
 class CurrentRecords:
@@ -64,40 +80,42 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         base, changes = self._records.base_and_appended()
+        first = base.frame.drop(_STORED_BY)
         if changes is None:
-            return base.frame
-        unchanged = lookup(base.frame, changes.select("record_code"), ["record_code"], "left_anti")
-        return unchanged.unionByName(last_per_key(changes.frame, ["record_code"], TIME_ORDER))
+            return first
+        unchanged = sieved_lookup(first, changes.select("record_code"), ["record_code"], "left_anti")
+        return unchanged.unionByName(_standing(changes.frame))
 
     def merge(self, rows: DataFrame, origin: Origin = None) -> Load:
         """Apply a delivery or batch once, and set its rows without a record code aside. Older rows never overwrite."""
         with exclusive_lease(self._spark, self._target):
             load = self.ledger.admit(rows, origin)
-            together(self._spark, *self._merge_steps(rows, load))
+            uncoded = rows.where(reading("record_code").isNull()).withColumn("delivery", F.lit(load.delivery))
+            together(self._spark, lambda: self._apply(rows, load), lambda: self.uncoded.append(uncoded, load.number))
         return load
 
-    def _merge_steps(self, rows: DataFrame, load: Load) -> list[Callable[[], None]]:
-        def apply_coded() -> None:
-            if self.needs(load):
-                self.commit(self.changes(rows, load), load)
-
-        def set_aside_uncoded() -> None:
-            uncoded = rows.where(reading("record_code").isNull())
-            self.uncoded.append(uncoded.withColumn("delivery", F.lit(load.delivery)), load.number)
+    def _apply(self, rows: DataFrame, load: Load) -> None:
+        if self.needs(load):
+            self.commit(self.changes(rows, load), load)
 
-        return [apply_coded, set_aside_uncoded]
+    def _latest(self, rows: DataFrame, load: Load) -> DataFrame:
+        return self._records.gather_last(_versions(rows, load.delivery), TIME_ORDER, load.row_count or 0)
 
     def changes(self, rows: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
         """What a load would change, with the `replaced_fields` of the rows that it displaces."""
+        return self._challenge(self._latest(rows, load), load, replaced_fields)
+
+    def _challenge(self, latest: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
         details = F.struct(*TIME_ORDER, "first_delivery", *replaced_fields)
-        challengers = latest_versions(rows, load.delivery).withColumn("first_delivery", F.lit(load.delivery))
+        challengers = latest.withColumn("first_delivery", F.lit(load.delivery))
         if not self._records.exists():
-            return Changes(challengers.withColumn("replaced", F.when(F.lit(False), details)), load.row_count or 0)
+            winners = challengers.withColumn("replaced", F.when(F.lit(False), details))
+            return Changes(winners, load.row_count or 0, is_gathered=True)
 
         offered = materialize(challengers)
-        versions = self._records.read_near(offered.frame).select("record_code", *TIME_ORDER, details.alias("replaced"))
-        challenged = lookup(versions, offered.select("record_code"), ["record_code"], "left_semi")
-        incumbents = last_per_key(challenged, ["record_code"], TIME_ORDER).drop(*TIME_ORDER)
+        stored = self._records.read_near(offered.frame).drop(*set(FIELDS).difference(replaced_fields))
+        challenged = sieved_lookup(stored, offered.select("record_code"), ["record_code"], "left_semi")
+        incumbents = _standing(challenged).select("record_code", details.alias("replaced"))
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])
         winners = (
             offered.frame.join(incumbents, "record_code", "left")
@@ -108,17 +126,16 @@ class CurrentRecords:
 
     def commit(self, changes: Changes, load: Load) -> None:
         """Store changes that were worked out against the table as it still is."""
-        winners = changes.winners.drop("replaced")
+        winners = changes.winners.drop("replaced").withColumn(_STORED_BY, F.lit(load.number).cast("long"))
         if self._is_due_for_rewrite(changes):
-            stored_winners = materialize(winners)
-            self._rewrite(stored_winners.select("record_code"), stored_winners.frame, load)
+            self._rewrite(materialize(winners), load)
         else:
-            self._records.append(winners, load.number, changes.at_most)
+            self._records.append(winners, load.number, changes.at_most, changes.is_gathered)
 
-    def _rewrite(self, codes: Measured, replacements: DataFrame, load: Load) -> None:
-        kept = lookup(self.read(), codes, ["record_code"], "left_anti")
-        at_most = self._records.measured().row_count + codes.row_count
-        self._records.replace(kept.unionByName(replacements), load.number, at_most)
+    def _rewrite(self, winners: Measured, load: Load) -> None:
+        kept = sieved_lookup(self.read(), winners.select("record_code"), ["record_code"], "left_anti")
+        at_most = self._records.measured().row_count + winners.row_count
+        self._records.replace(union_all([kept, winners.frame.where(_HAS_VERSION)]), load.number, at_most)
 
     def _is_due_for_rewrite(self, changes: Changes) -> bool:
         if not self._records.exists():
@@ -134,11 +151,12 @@ class RevocableRecords(CurrentRecords):
         super().__init__(spark, target)
         self._versions = LoadedTable(spark, f"{target}/RECORD_VERSIONS", key=["record_code"])
 
-    def _merge_steps(self, rows: DataFrame, load: Load) -> list[Callable[[], None]]:
-        def keep_versions() -> None:
-            self._versions.append(latest_versions(rows, load.delivery), load.number, load.row_count or 0)
-
-        return [*super()._merge_steps(rows, load), keep_versions]
+    def _apply(self, rows: DataFrame, load: Load) -> None:
+        latest = cache(lambda: self._latest(rows, load))
+        if self._versions.needs(load.number):
+            self._versions.append(latest(), load.number, load.row_count or 0, is_gathered=True)
+        if self.needs(load):
+            self.commit(self._challenge(latest(), load), load)
 
     def withdraw(self, delivery: int) -> None:
         """Leave the records as if a delivery had never come. Offering it again does not bring it back."""
@@ -152,10 +170,11 @@ class RevocableRecords(CurrentRecords):
             delivered = self._versions.read().where(F.col("delivery") == delivery)
             codes = materialize(delivered.select("record_code").distinct())
             standing = self._versions.read_near(codes.frame).where(~F.col("delivery").isin(self.ledger.withdrawn()))
-            versions = lookup(standing, codes, ["record_code"], "left_semi")
+            # A bare code comes before all versions, so it is left only where the record is to be removed.
+            versions = union_all([sieved_lookup(standing, codes, ["record_code"], "left_semi"), codes.frame])
             latest = F.max_by(F.struct(*versions.columns), F.struct(*TIME_ORDER)).alias("latest")
             restored = versions.groupBy("record_code").agg(latest, F.min("delivery").alias("first_delivery"))
-            self._rewrite(codes, restored.select("latest.*", "first_delivery"), load)
+            self.commit(Changes(restored.select("latest.*", "first_delivery"), codes.row_count), load)
 
 
 def withdrawal_effects(before: DataFrame, after: DataFrame) -> DataFrame:

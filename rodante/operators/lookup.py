@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodante import settings
 from rodante.operators.sizing import Measured, materialize
 from rodante.operators.skew import PIECES, KeySource, find_hot_keys
 
 _SALT = "_salt"
 
+# A sieve is a Bloom filter of 64-bit words. With more keys per word than the most, it stops too few rows.
+_BEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+_BROADCAST_BYTES_PER_WORD = 48
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, which appear once."""
@@ -40,6 +45,29 @@ def lookup(
     return salted_join(rows, table.frame, on, how, keys_from)
 
 
+def sieved_lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` lookup for stored `rows`, most of which match nothing. They may be read twice.
+
+    Of a table that is too large to broadcast, three bits per key are sent instead. A row that misses
+    one of its bits has no match, so only the others are shuffled and compared.
+    """
+    table = materialize(table)
+    most_words = settings.broadcast_bytes(rows.sparkSession) // _BROADCAST_BYTES_PER_WORD
+    words = min(1 + table.row_count // _BEST_KEYS_PER_WORD, most_words)
+    hash_alike = rows.select(*on).dtypes == table.frame.select(*on).dtypes
+    if table.fits_broadcast or table.row_count > words * _MOST_KEYS_PER_WORD or not hash_alike:
+        return lookup(rows, table, on, how)
+
+    word, places = F.pmod(F.xxhash64(*on), F.lit(words)), F.hash(*on)
+    one, two, three = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(places, by)) for by in (0, 6, 12))
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    sieve = materialize(table.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))).frame
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    compared = salted_join(marked.where(may_match).drop(*sieve.columns), table.frame, on, how, keys_from=rows)
+    return compared if how == "left_semi" else compared.union(marked.where(~may_match).drop(*sieve.columns))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: KeySource | None = None
 ) -> DataFrame:

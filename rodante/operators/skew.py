@@ -62,3 +62,15 @@ def find_hot_keys(
     fair_hits = max(rate * limit, sample.get["rows"] / partitions / 2)
     hot = [(key_hash, math.ceil(2 * hits / fair_hits)) for key_hash, hits in largest if hits > fair_hits]
     return HotKeys(keys, small_frame(spark, hot, f"{_KEY_HASH} long, {PIECES} int")) if hot else None
+
+
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows, after `reduce` has aggregated those of the hot keys, so that they can be dealt out by key.
+
+    Where most keys are unique, aggregating all rows before a shuffle would only fill the tasks' memory.
+    """
+    hot = find_hot_keys(rows.sparkSession, rows, keys)
+    if hot is None:
+        return rows
+    marked, is_hot = hot.mark(rows), F.col(PIECES).isNotNull()
+    return marked.where(~is_hot).drop(PIECES).unionByName(reduce(marked.where(is_hot).drop(PIECES)))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.errors import NothingStoredError
+from rodante.operators.packing import Packing
+from rodante.operators.rows import last_per_key
 from rodante.operators.sizing import Measured, measure_while
-from rodante.sources.files import Location
+from rodante.operators.skew import thin_hot_keys
+from rodante.sources.files import Location, with_fixed_splits
 from rodante.sources.journal import Journal, State, reopen_table
 
 log = logging.getLogger(__name__)
@@ -105,18 +108,31 @@ class LoadedTable:
                 folders += [f"{folder}/{name}" for name in wanted & Location(self._spark, folder).children().keys()]
         return self._open([], folders).frame
 
-    def append(self, rows: DataFrame, load: int, expected_rows: int = 0) -> None:
+    def gather_last(self, rows: DataFrame, order: Sequence[str], expected_rows: int) -> DataFrame:
+        """Each key's last row in `order`, *gathered*: ready to be written to the buckets of `expected_rows`.
+
+        Many rows are shuffled once, to tasks of bounded size, however often the result is read.
+        """
+        buckets, packing = self._bucket_count(expected_rows), Packing.of(rows, [*self._key, *order])
+        if buckets == 1:
+            return packing.unpack(last_per_key(packing.pack(rows), self._key, order))
+        thinned = thin_hot_keys(packing.pack(rows), self._key, lambda hot: last_per_key(hot, self._key, order))
+        tasks = buckets * _TASKS_PER_BUCKET
+        dealt = thinned.withColumn(_BUCKET, self._bucket(tasks).cast("int")).repartitionById(tasks, _BUCKET)
+        return packing.unpack(with_fixed_splits(last_per_key(dealt, [*self._key, _BUCKET], order).drop(_BUCKET)))
+
+    def append(self, rows: DataFrame, load: int, expected_rows: int = 0, is_gathered: bool = False) -> None:
         """Add the rows, unless this load is already in the table. `expected_rows` sizes their buckets."""
         if not self.exists():
-            self.replace(rows, load, expected_rows)
+            self.replace(rows, load, expected_rows, is_gathered)
         elif self.needs(load):
-            (base, *appended), part = self._stored_state()["parts"], self._write(rows, expected_rows)
+            (base, *appended), part = self._stored_state()["parts"], self._write(rows, expected_rows, is_gathered)
             self._record(load, rows, part, [base, *self._merged([*appended, part])])
 
-    def replace(self, rows: DataFrame, load: int, expected_rows: int = 0) -> None:
+    def replace(self, rows: DataFrame, load: int, expected_rows: int = 0, is_gathered: bool = False) -> None:
         """Make the rows the whole table, unless this load is already in it. They may derive from it."""
         if self.needs(load):
-            part = self._write(rows, expected_rows)
+            part = self._write(rows, expected_rows, is_gathered)
             self._record(load, rows, part, [part])
 
     def unused_folders(self) -> list[str]:
@@ -159,15 +175,21 @@ class LoadedTable:
                 return self._merged([merged, *(part for part in parts if part not in alike)])
         return parts
 
-    def _write(self, rows: DataFrame, expected_rows: int) -> State:
+    def _bucket_count(self, expected_rows: int) -> int:
         full_buckets = expected_rows // (_TASKS_PER_BUCKET * settings.task_rows(self._spark)) if self._key else 0
-        part = {"name": f"part-{uuid.uuid4().hex}", "buckets": min(1 << full_buckets.bit_length(), _MOST_BUCKETS)}
-        filed = rows
+        return min(1 << full_buckets.bit_length(), _MOST_BUCKETS)
+
+    def _write(self, rows: DataFrame, expected_rows: int, is_gathered: bool = False) -> State:
+        part, filed = {"name": f"part-{uuid.uuid4().hex}", "buckets": self._bucket_count(expected_rows)}, rows
         if part["buckets"] > 1:
-            filed = rows.withColumn(_BUCKET, self._bucket(part["buckets"])).hint("rebalance", _BUCKET)
+            filed = rows.withColumn(_BUCKET, self._bucket(part["buckets"]))
+            if not is_gathered:
+                packing = Packing.of(filed)
+                filed = packing.unpack(packing.pack(filed).hint("rebalance", _BUCKET))
 
         def store(observed: DataFrame) -> DataFrame:
-            observed.write.parquet(self._folder(part), partitionBy=_BUCKET if part["buckets"] > 1 else None)
+            folders_by = _BUCKET if part["buckets"] > 1 else None
+            observed.write.parquet(self._folder(part), partitionBy=folders_by, compression="zstd")
             return rows
 
         written = measure_while(filed, store)

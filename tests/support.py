@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -83,6 +84,25 @@ def failing_write(path_part: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans(path_part: str) -> Iterator[list[str]]:
+    """Collect the plans of the Parquet writes whose path holds this text."""
+    real_write, plans = DataFrameWriter.parquet, []
+
+    def write(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        if path_part in path:
+            plans.append(plan_of(writer._df))
+        real_write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write):
+        yield plans
+
+
+def shuffled_columns(*plans: str) -> set[str]:
+    """The names of the columns that go through the shuffles of some plans."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput.*", "\n".join(plans)))))
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
