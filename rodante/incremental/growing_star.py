@@ -37,6 +37,9 @@ def extend_dimension(table: LoadedTable, dimension: Dimension, rows: DataFrame,
     Each member remembers its `first_delivery`. Returns stored members that include all those of the rows.
     """
     members = dimension.members(typed_first_appearances(rows, *dimension.identity))
+    if not table.exists() or not table.measured().fits_broadcast:
+        # Against a large dimension the members are needed up to three times.
+        members = materialize(members).frame
     if table.needs(load.number):
         new, last_key = members, 0
         if table.exists():
