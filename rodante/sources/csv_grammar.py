@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INSIDE = '(?:[^"]++|"")*+'
+_BORDER = "\x1f"
 
 
 def _unquote(cell: Column) -> Column:
@@ -63,5 +64,11 @@ class CsvGrammar:
         cell = rf'("{_INSIDE}"|(?!")[^{self._between}]*+){self._between}'
         closed = F.concat(record, F.lit(self.separator))
         quoted = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G{cell}"), 1), _unquote)
-        plain = F.when(~record.contains('"'), F.split(record, self._between))
+        # Where every cell is quoted and none holds a quote, the borders can be found without a pattern.
+        border = F.lit(f'"{self.separator}"')
+        framed = F.concat(F.lit(f'"{self.separator}'), record, F.lit(f'{self.separator}"'))
+        marked = F.replace(framed, border, F.lit(_BORDER))
+        is_simple = ~record.contains(_BORDER) & ~marked.contains('"')
+        inner = F.substr(marked.cast("binary"), F.lit(2), F.octet_length(marked) - 2).cast("string")
+        plain = F.when(~record.contains('"'), F.split(record, self._between)).when(is_simple, F.split(inner, _BORDER))
         return plain.otherwise(quoted) if is_sound else plain.when(closed.rlike(rf"\A(?:{cell})*+\z"), quoted)

@@ -5,13 +5,15 @@ import csv
 import gzip
 import io
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from rodante.errors import DamagedSourceError
 from rodante.session import concurrently, session_settings
-from rodante.sources import ordered_csv
+from rodante.sources import csv_grammar, ordered_csv
+from rodante.sources.csv_grammar import CsvGrammar
 from rodante.sources.ordered_csv import CsvFiles
 
 MANY_SPLITS = {
@@ -120,3 +122,12 @@ def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_pat
         CsvFiles(spark, str(tmp_path / "far.csv")).records()
     (tmp_path / "near.csv").write_text('x,y,z\n1,"a cell\nof,three,lines\nwith commas",c\n')
     assert len(outcome(spark, tmp_path / "near.csv")) == 1 and "span lines, the longest 3" in caplog.text
+
+
+def test_records_of_only_quoted_cells_are_split_without_unquoting_each(spark, monkeypatch):
+    monkeypatch.setattr(csv_grammar, "_unquote", lambda cell: F.lit("unquoted one by one"))
+    rows = [list(cells) for width in (1, 2, 3) for cells in product(["", ",", "ñ\n", ",,a"], repeat=width)]
+    texts = [",".join(f'"{cell}"' for cell in cells) for cells in rows]
+    found = F.transform(F.lit([*texts, '"a"",""b"', '"\x1f"', '"', '"a",b"']), lambda text: CsvGrammar(",").cells(text))
+    slow = ["unquoted one by one"]
+    assert spark.range(1).select(found).first()[0] == [*rows, slow, slow, None, slow * 2]
