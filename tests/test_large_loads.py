@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rodante import settings
-from rodante.incremental.current_records import RevocableRecords
+from rodante.incremental.current_records import CurrentRecords, RevocableRecords, latest_versions
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
 from rodante.session import session_settings
@@ -47,3 +47,13 @@ def test_a_small_withdrawal_leaves_the_base_alone_and_later_loads_go_by_it(spark
     assert base < set(records.read().inputFiles())
     expected = [("1", 3, 1), ("70", 3, 3), *((str(code), 1, 1) for code in range(2, 51))]
     assert_rows(records.read().select("record_code", "delivery", "first_delivery"), expected)
+
+
+def test_a_large_delivery_goes_to_its_buckets_without_a_second_shuffle(spark, tmp_path):
+    records, rows = CurrentRecords(spark, str(tmp_path)), coded(spark, [*range(1, 61), 5, *[7] * 40])
+    with session_settings(spark, SMALL_BUCKETS), written_plans("CURRENT_RECORDS") as plans:
+        records.merge(rows, 1)
+    assert "Exchange" not in plans[0] and 4 <= len(records.read().inputFiles()) <= 16
+    assert_rows(records.read().drop("first_delivery"), latest_versions(rows, 1))
+    records.merge(coded(spark, [7]), 2)
+    assert records.read().where("delivery = 2").isEmpty()
