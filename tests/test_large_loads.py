@@ -8,7 +8,8 @@ from rodante.incremental.current_records import CurrentRecords, RevocableRecords
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
 from rodante.session import session_settings
-from tests.support import assert_rows, plan_of, registrations, written_plans
+from rodante.sources.ledger import StreamBatch
+from tests.support import assert_rows, plan_of, registrations, shuffled_columns, written_plans
 
 SMALL_BUCKETS = {settings.TASK_ROWS: "12"}
 
@@ -57,3 +58,12 @@ def test_a_large_delivery_goes_to_its_buckets_without_a_second_shuffle(spark, tm
     assert_rows(records.read().drop("first_delivery"), latest_versions(rows, 1))
     records.merge(coded(spark, [7]), 2)
     assert records.read().where("delivery = 2").isEmpty()
+
+
+def test_a_batch_that_folds_the_table_shuffles_its_fields_as_one_text(spark, tmp_path):
+    records = CurrentRecords(spark, str(tmp_path))
+    records.merge(coded(spark, range(1, 41)))
+    with session_settings(spark, SMALL_BUCKETS), written_plans("CURRENT_RECORDS") as plans:
+        records.merge(coded(spark, range(1, 21), marca="NEW"), StreamBatch("feed", 0))
+    assert "marca" not in shuffled_columns(*plans)
+    assert_rows(records.read().groupBy("marca").count(), [("ALFA", 20), ("NEW", 20)])
