@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rodante.functions.dates import MICROS_PER_DAY, periods_since_epoch
 from rodante.functions.text import fingerprint
 from rodante.operators.dimension import POSITION
-from rodante.operators.lookup import lookup
+from rodante.operators.lookup import lookup, sieved_lookup
 from rodante.operators.pair_join import pair_join
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import FIELDS
@@ -94,15 +94,24 @@ class CorrectionMatch(StreamJob):
     def writer(self, registrations: DataFrame, corrections: DataFrame) -> DataStreamWriter:
         return self.for_each_load(_statements(registrations, False).union(_statements(corrections, True)), self._match)
 
+    def _candidates(self, arrived: DataFrame) -> DataFrame:
+        """The new and stored statements of the batch's codes that have a correction, since no others can pair."""
+        statements = arrived.withColumn("is_new", F.lit(True))
+        corrections = statements.where("is_correction")
+        if self.statements.exists():
+            stored = self.statements.read_near(arrived).withColumn("is_new", F.lit(False))
+            codes = arrived.select("record_code").distinct()
+            earlier = lookup(stored.where("is_correction"), codes, ["record_code"], "left_semi")
+            corrections = materialize(corrections.unionByName(earlier)).frame
+            statements = statements.unionByName(stored)
+        corrected = corrections.select("record_code").distinct()
+        originals = sieved_lookup(statements.where("NOT is_correction"), corrected, ["record_code"], "left_semi")
+        return corrections.unionByName(materialize(originals).frame)
+
     def _match(self, batch: DataFrame, load: int) -> None:
         arrived = materialize(batch)
         if self._pairs.needs(load):
-            statements = arrived.frame.withColumn("is_new", F.lit(True))
-            if self.statements.exists():
-                codes = arrived.frame.select("record_code").distinct()
-                stored = lookup(self.statements.read_near(codes), codes, ["record_code"], "left_semi")
-                statements = statements.unionByName(stored.withColumn("is_new", F.lit(False)))
-            self._pairs.append(_new_pairs(statements), load)
+            self._pairs.append(_new_pairs(self._candidates(arrived.frame)), load)
         # The rows are stored last, so that a replayed batch never meets itself among the old ones.
         self.statements.append(arrived.frame, load, arrived.row_count)
 

@@ -9,6 +9,7 @@ from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
 from rodante.session import session_settings
 from rodante.sources.ledger import StreamBatch
+from rodante.streaming.matches import CorrectionMatch, _statements
 from tests.support import assert_rows, plan_of, registrations, shuffled_columns, written_plans
 
 SMALL_BUCKETS = {settings.TASK_ROWS: "12"}
@@ -67,3 +68,9 @@ def test_a_batch_that_folds_the_table_shuffles_its_fields_as_one_text(spark, tmp
         records.merge(coded(spark, range(1, 21), marca="NEW"), StreamBatch("feed", 0))
     assert "marca" not in shuffled_columns(*plans)
     assert_rows(records.read().groupBy("marca").count(), [("ALFA", 20), ("NEW", 20)])
+
+
+def test_only_corrected_registrations_go_into_the_pairing(spark, tmp_path):
+    batch = _statements(coded(spark, range(1, 50)), False).union(_statements(coded(spark, [3, 99]), True))
+    candidates = CorrectionMatch(spark, str(tmp_path))._candidates(batch)
+    assert_rows(candidates.select("record_code", "is_correction"), [("3", False), ("3", True), ("99", True)])
