@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.incremental.current_records import CurrentRecords, RevocableRecords, latest_versions
+from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
 from rodante.session import session_settings
@@ -74,3 +75,11 @@ def test_only_corrected_registrations_go_into_the_pairing(spark, tmp_path):
     batch = _statements(coded(spark, range(1, 50)), False).union(_statements(coded(spark, [3, 99]), True))
     candidates = CorrectionMatch(spark, str(tmp_path))._candidates(batch)
     assert_rows(candidates.select("record_code", "is_correction"), [("3", False), ("3", True), ("99", True)])
+
+
+def test_a_summary_starts_from_records_that_were_shuffled_once(spark, tmp_path):
+    summary = BrandProvinceSummary(spark, str(tmp_path))
+    with session_settings(spark, SMALL_BUCKETS), written_plans("CURRENT_RECORDS") as plans:
+        summary.apply(coded(spark, [*range(1, 51), 1], avaluo="2"))
+    assert "Exchange" not in plans[0]
+    assert_rows(summary.read(), [("ALFA", "PICHINCHA", 50, 50, 100.0)])
