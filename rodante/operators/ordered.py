@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.operators.lookup import null_safe_join
-from rodante.operators.sizing import Measured, materialize, small_frame
+from rodante.operators.sizing import Measured, in_bounded_tasks, materialize, small_frame
 from rodante.operators.skew import PIECES, find_hot_keys
 
 _SLICE = "_slice"
@@ -134,9 +134,9 @@ class OrderedGroups:
             return cls(by, order, None, materialize(_in_ranges(rows, order, table.row_count)).frame)
         hot = find_hot_keys(rows.sparkSession, rows, by, hot_rows)
         if hot is None:
-            return cls(by, order, rows, None)
+            return cls(by, order, in_bounded_tasks(rows, by, table.total_bytes), None)
         marked = hot.mark(rows)
-        ordinary = marked.where(F.col(PIECES).isNull()).drop(PIECES)
+        ordinary = in_bounded_tasks(marked.where(F.col(PIECES).isNull()).drop(PIECES), by, table.total_bytes)
         crowded = marked.where(F.col(PIECES).isNotNull()).drop(PIECES)
         return cls(by, order, ordinary, materialize(_in_ranges(crowded, [*by, *order], table.row_count)).frame)
 

@@ -1,5 +1,6 @@
 """DataFrames of known size. Every broadcast and single-task step is decided on these figures."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -79,6 +80,13 @@ def materialize(frame: DataFrame | Measured) -> Measured:
     return measure_while(frame, lambda observed: observed.checkpoint())
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], total_bytes: int) -> DataFrame:
+    """Deal rows of that size out by key, to as many tasks as keep each one's share the same at any size."""
+    spark = rows.sparkSession
+    tasks = math.ceil(total_bytes / settings.task_bytes(spark))
+    return rows if tasks <= 1 else rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few local rows, such as a job's report, as a DataFrame that needs no Python workers."""
     struct = T.StructType.fromDDL(schema)

@@ -1,12 +1,13 @@
-"""The two size limits that decide between a simple plan and a distributed one.
+"""The size limits that decide between a simple plan and a distributed one.
 
-Both are ordinary session settings. They change how a result is computed and how stored tables
+All are ordinary session settings. They change how a result is computed and how stored tables
 are filed, never which rows it has.
 """
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.rodante.taskRows"
+TASK_BYTES = "spark.rodante.taskBytes"
 BROADCAST_BYTES = "spark.rodante.broadcastBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -16,6 +17,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The uncompressed bytes of a measured table that one task sorts or aggregates."""
+    return int(spark.conf.get(TASK_BYTES, str(32 * 1024 * 1024)))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

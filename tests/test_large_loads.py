@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rodante import settings
 from rodante.incremental.current_records import CurrentRecords, RevocableRecords, latest_versions
+from rodante.incremental.history import record_versions
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
@@ -83,3 +84,10 @@ def test_a_summary_starts_from_records_that_were_shuffled_once(spark, tmp_path):
         summary.apply(coded(spark, [*range(1, 51), 1], avaluo="2"))
     assert "Exchange" not in plans[0]
     assert_rows(summary.read(), [("ALFA", "PICHINCHA", 50, 50, 100.0)])
+
+
+def test_a_longer_history_is_sorted_by_more_tasks(spark):
+    with session_settings(spark, {**SMALL_BUCKETS, settings.TASK_BYTES: "100"}):
+        sizes = [factor * (12 + spark.sparkContext.defaultParallelism) for factor in (2, 8)]
+        few, many = (record_versions([coded(spark, range(1, size))]).rdd.getNumPartitions() for size in sizes)
+    assert many > 3 * few
