@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rodante import settings
-from rodante.operators.sizing import Measured, materialize
+from rodante.operators.sizing import Measured, in_bounded_tasks, materialize
 from rodante.operators.skew import PIECES, KeySource, find_hot_keys
 
 _SALT = "_salt"
@@ -72,9 +72,25 @@ def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: KeySource | None = None
 ) -> DataFrame:
     """The shuffling plan of `lookup`, for a table that is known to be large and need not be measured."""
+    return null_safe_join(*_salted(rows, table, on, keys_from), how).drop(_SALT)
+
+
+def bounded_join(rows: DataFrame, table: Measured, key: str, row_bytes: int, keys_from: KeySource) -> DataFrame:
+    """An inner `lookup` by a key that is never null in the table, in tasks that don't grow with `row_bytes`."""
+    if table.fits_broadcast:
+        return lookup(rows, table, [key], "inner")
+    *sides, on = _salted(rows, table.frame, [key], keys_from)
+    left, right = (in_bounded_tasks(side, on, row_bytes + table.total_bytes) for side in sides)
+    return left.join(right, on).select(*rows.columns, *table.frame.drop(key).columns)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], keys_from: KeySource | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its columns, with a salt among them if any key is hot."""
     hot = find_hot_keys(rows.sparkSession, rows if keys_from is None else keys_from, on)
     if hot is None:
-        return null_safe_join(rows, table, on, how)
+        return rows, table, list(on)
 
     pieces = F.coalesce(F.col(PIECES), F.lit(1))
     # A salt by input partition also spreads identical rows, and unlike a random one survives a retried task.
@@ -82,4 +98,4 @@ def salted_join(
     # Equal keys only hash alike if they have the same type.
     same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     repeated = hot.mark(same_types).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return null_safe_join(salted, repeated.drop(PIECES), [*on, _SALT], how).drop(_SALT)
+    return salted, repeated.drop(PIECES), [*on, _SALT]

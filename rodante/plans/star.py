@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rodante.errors import require_columns
 from rodante.functions.dates import calendar_attributes
 from rodante.operators.dimension import POSITION, Dimension
-from rodante.operators.lookup import lookup
+from rodante.operators.lookup import bounded_join
 from rodante.operators.sizing import Measured, measure
 from rodante.operators.skew import KeySource
 from rodante.registry import readings
@@ -127,13 +127,13 @@ def build_fact(staged: DataFrame, stored: StoredTables, mode: Mode = Mode.RAW) -
 
 def describe_facts(fact: DataFrame, stored: StoredTables, attributes: Sequence[str]) -> DataFrame:
     """The facts with those of their members' attributes that are named."""
-    described = fact
+    described, fact_bytes = fact, stored[FACT].total_bytes if FACT in stored else 0
     for dimension in Mode.CONFORMED.dimensions:
         table = stored[dimension.name]
         wanted = [name for name in table.frame.columns if name in attributes and name not in fact.columns]
         if wanted:
             members = table.select(dimension.key, *wanted)
-            described = lookup(described, members, [dimension.key], "inner", keys_from=fact)
+            described = bounded_join(described, members, dimension.key, fact_bytes, keys_from=fact)
     return described
 
 

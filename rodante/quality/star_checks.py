@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rodante.operators.dimension import POSITION, Dimension, assign_keys, first_appearances
 from rodante.operators.lookup import null_safe_join
 from rodante.operators.rows import total_if, union_all
+from rodante.operators.sizing import in_bounded_tasks
+from rodante.operators.skew import thin_hot_keys
 from rodante.plans.refresh import published_star
 from rodante.plans.star import FACT, Mode, StoredTables, describe_facts
 from rodante.registry.fields import TECHNOLOGY, VEHICLE
@@ -53,18 +55,32 @@ def check_integrity(star: StoredTables) -> DataFrame:
     return figures.join(usage, "table_name", "left").fillna(0)
 
 
+def _contents(star: StoredTables) -> DataFrame:
+    """The content of the facts, each row standing for a number of `facts`."""
+    fact = star[FACT].frame
+    counted = thin_hot_keys(
+        fact.withColumn("facts", F.lit(1)),
+        fact.columns,
+        lambda hot: hot.groupBy(*fact.columns).agg(F.sum("facts").alias("facts")),
+    )
+    return describe_facts(counted, star, FACT_CONTENT).select(*FACT_CONTENT, "facts")
+
+
+def _content_bytes(star: StoredTables) -> int:
+    """About the size of the facts, each with an average member of every dimension."""
+    return star[FACT].row_count * sum(table.total_bytes // max(table.row_count, 1) for table in star.values())
+
+
 def compare_stars(spark: SparkSession, old_target: str, new_target: str) -> DataFrame:
     """The fact contents that two published stars hold a different number of times, as `old_rows` and `new_rows`.
 
     Facts are compared by what their members say, so keys and row order make no difference.
     """
-
-    def contents(target: str, is_new: bool) -> DataFrame:
-        star = published_star(spark, target)
-        return describe_facts(star[FACT].frame, star, FACT_CONTENT).select(*FACT_CONTENT, F.lit(is_new).alias("is_new"))
-
-    counts = F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
-    both = contents(old_target, False).union(contents(new_target, True))
+    old, new = published_star(spark, old_target), published_star(spark, new_target)
+    both = _contents(old).withColumn("is_new", F.lit(False)).union(_contents(new).withColumn("is_new", F.lit(True)))
+    both = in_bounded_tasks(both, FACT_CONTENT, _content_bytes(old) + _content_bytes(new))
+    is_new = F.col("is_new")
+    counts = total_if(~is_new, "facts").alias("old_rows"), total_if(is_new, "facts").alias("new_rows")
     return both.groupBy(*FACT_CONTENT).agg(*counts).where("old_rows <> new_rows")
 
 

@@ -9,6 +9,8 @@ from rodante.incremental.history import record_versions
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
+from rodante.plans.refresh import Source, refresh_star
+from rodante.quality.star_checks import compare_stars
 from rodante.session import session_settings
 from rodante.sources.ledger import StreamBatch
 from rodante.streaming.matches import CorrectionMatch, _statements
@@ -91,3 +93,13 @@ def test_a_longer_history_is_sorted_by_more_tasks(spark):
         sizes = [factor * (12 + spark.sparkContext.defaultParallelism) for factor in (2, 8)]
         few, many = (record_versions([coded(spark, range(1, size))]).rdd.getNumPartitions() for size in sizes)
     assert many > 3 * few
+
+
+def test_stars_are_compared_in_tasks_of_bounded_size(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    for target, models in ((old, [*range(9), *[0] * 30]), (new, [*range(1, 10), *[0] * 20])):
+        refresh_star(spark, Source(registrations(spark, [{"modelo": str(one)} for one in models])), target, "conformed")
+    with session_settings(spark, {**SMALL_BUCKETS, settings.BROADCAST_BYTES: "600", settings.TASK_BYTES: "1000"}):
+        found = compare_stars(spark, old, new).select("modelo", "old_rows", "new_rows")
+    assert_rows(found, [("0", 31, 20), ("9", 0, 1)])
+    assert found.rdd.getNumPartitions() > 20
