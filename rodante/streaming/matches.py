@@ -12,6 +12,7 @@ from rodante.functions.dates import MICROS_PER_DAY, periods_since_epoch
 from rodante.functions.text import fingerprint
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import lookup, sieved_lookup
+from rodante.operators.packing import Packing
 from rodante.operators.pair_join import pair_join
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import FIELDS
@@ -40,9 +41,12 @@ class Deduplication(StreamJob):
             for batch in batches:
                 yield batch.take(pc.index_in(pc.unique(batch["fingerprint"]), value_set=batch["fingerprint"]))
 
-        thinned = marked.mapInArrow(first_copies, marked.schema)
-        distinct = thinned.dropDuplicates(["fingerprint"]).drop("fingerprint")
-        return distinct.writeStream.format("parquet").option("path", f"{self.target}/{self.table_name}")
+        packing = Packing.of(marked)
+        packed = packing.pack(marked)
+        thinned = packed.mapInArrow(first_copies, packed.schema)
+        distinct = packing.unpack(thinned.dropDuplicates(["fingerprint"])).drop("fingerprint")
+        sink = distinct.writeStream.format("parquet").option("compression", "zstd")
+        return sink.option("path", f"{self.target}/{self.table_name}")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.target}/{self.table_name}")

@@ -13,7 +13,8 @@ from rodante.plans.refresh import Source, refresh_star
 from rodante.quality.star_checks import compare_stars
 from rodante.session import session_settings
 from rodante.sources.ledger import StreamBatch
-from rodante.streaming.matches import CorrectionMatch, _statements
+from rodante.streaming.job import registration_stream
+from rodante.streaming.matches import CorrectionMatch, Deduplication, _statements
 from tests.support import assert_rows, plan_of, registrations, shuffled_columns, written_plans
 
 SMALL_BUCKETS = {settings.TASK_ROWS: "12"}
@@ -103,3 +104,13 @@ def test_stars_are_compared_in_tasks_of_bounded_size(spark, tmp_path):
         found = compare_stars(spark, old, new).select("modelo", "old_rows", "new_rows")
     assert_rows(found, [("0", 31, 20), ("9", 0, 1)])
     assert found.rdd.getNumPartitions() > 20
+
+
+def test_deduplication_shuffles_the_fields_as_one_text(spark, tmp_path, capsys):
+    coded(spark, [1, 2, 1], marca="a\x1fb").union(coded(spark, [1, 1])).write.parquet(str(tmp_path / "inbox"))
+    job = Deduplication(spark, str(tmp_path / "target"))
+    query = job.start(registration_stream(spark, str(tmp_path / "inbox")))
+    query.awaitTermination()
+    query.explain()
+    assert "_joined_texts" in capsys.readouterr().out
+    assert_rows(job.read().select("codigo_vehiculo", "marca"), [("1", "a\x1fb"), ("2", "a\x1fb"), ("1", "ALFA")])
