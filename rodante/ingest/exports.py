@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from rodante.errors import require_columns
 from rodante.functions.numbers import to_integer, to_number
 from rodante.operators.dimension import POSITION
-from rodante.operators.ordered import number_rows
 from rodante.operators.rows import cells
 from rodante.operators.sizing import Measured, materialize
 from rodante.registry import tables
 from rodante.registry.fields import EXPORT_LAYOUT, FIELDS, REQUIRED
 from rodante.sources import deliveries
 from rodante.sources.csv_files import without_null_tokens
-from rodante.sources.ordered_csv import CsvFiles
+from rodante.sources.ordered_csv import CsvFiles, number_records
 from rodante.sources.tables import replace_table, table_location
 
 log = logging.getLogger(__name__)
@@ -53,7 +52,7 @@ def import_export(spark: SparkSession, export: str, data_dir: str, separator: st
     the folder. A missing, incomplete or damaged export fails before anything is written.
     """
     rows = without_null_tokens(read_export(CsvFiles(spark, export, separator))).withColumnRenamed(POSITION, "place")
-    numbered = number_rows(rows, ["place"], POSITION).select(POSITION, *FIELDS)
+    numbered = number_records(rows, "place", POSITION).select(POSITION, *FIELDS)
     return replace_table(numbered, tables.location(data_dir, "registrations"))
 
 

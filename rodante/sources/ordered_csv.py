@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rodante.errors import DamagedSourceError
 from rodante.operators.lookup import lookup
-from rodante.operators.ordered import OrderedGroups, following, previous, running_total
+from rodante.operators.ordered import OrderedGroups, following, number_rows, previous, running_total
+from rodante.operators.packing import Packing
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import Measured, materialize, small_frame
 from rodante.session import concurrently
@@ -34,6 +35,8 @@ MOST_INNER_RECORDS = 2
 _HEAD_BYTES = 256 * 1024
 # A position is a line's number followed by the record's number within the line.
 _RECORD_BITS = 22
+# Records are counted in blocks of this many times 64 lines.
+_WORDS_PER_BLOCK = 8
 
 
 class _Head(NamedTuple):
@@ -178,6 +181,30 @@ class CsvFiles:
         return parsed.select("file", "header_position", position, "cells", "lines", fault.alias("fault"))
 
 
+def number_records(records: DataFrame, position: str, name: str) -> DataFrame:
+    """Number the records of a `CsvFiles` 1..N in the order of their `position`.
+
+    One bit per line says whether a record starts there, so a record's number is a count of bits and
+    the records stay where they are read. They are only sorted if a line holds several of them.
+    """
+    line = F.shiftright(position, _RECORD_BITS)
+    word, bit = F.shiftright(line, 6) % _WORDS_PER_BLOCK, (line % 64).cast("int")
+    placed = records.withColumn("_block", F.call_function("div", line, F.lit(64 * _WORDS_PER_BLOCK)))
+    own_bit, words = F.call_function("shiftleft", F.expr("1L"), bit), [f"_word_{n}" for n in range(_WORDS_PER_BLOCK)]
+    starts = [F.bit_or(F.when(word == index, own_bit).otherwise(0)).alias(each) for index, each in enumerate(words)]
+    blocks = materialize(placed.groupBy("_block").agg(F.count("*").alias("_records"), *starts))
+    if not blocks.frame.where(F.col("_records") > sum(map(F.bit_count, words))).isEmpty():
+        packing = Packing.of(records)
+        return packing.unpack(number_rows(packing.pack(records), [position], name))
+
+    totals = OrderedGroups.of(blocks, [], ["_block"]).with_columns(_through=running_total(F.col("_records"))).frame
+    own_word = F.get(F.array(*words), word.cast("int"))
+    from_here = F.bit_count(F.call_function("shiftrightunsigned", own_word, bit))
+    from_here += sum(F.when(word < index, F.bit_count(each)).otherwise(0) for index, each in enumerate(words))
+    number = (F.col("_through") - from_here + 1).alias(name)
+    return lookup(placed, totals, ["_block"], "inner").select(*records.columns, number)
+
+
 def _below_header(records: DataFrame) -> DataFrame:
     return records.where(F.col("position") > F.col("header_position"))
 

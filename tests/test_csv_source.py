@@ -14,7 +14,8 @@ from rodante.errors import DamagedSourceError
 from rodante.session import concurrently, session_settings
 from rodante.sources import csv_grammar, ordered_csv
 from rodante.sources.csv_grammar import CsvGrammar
-from rodante.sources.ordered_csv import CsvFiles
+from rodante.sources.ordered_csv import CsvFiles, number_records
+from tests.support import assert_rows, plan_of, shuffled_columns
 
 MANY_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "200",
@@ -131,3 +132,13 @@ def test_records_of_only_quoted_cells_are_split_without_unquoting_each(spark, mo
     found = F.transform(F.lit([*texts, '"a"",""b"', '"\x1f"', '"', '"a",b"']), lambda text: CsvGrammar(",").cells(text))
     slow = ["unquoted one by one"]
     assert spark.range(1).select(found).first()[0] == [*rows, slow, slow, None, slow * 2]
+
+
+@pytest.mark.parametrize("odd_end", ["\n\n", "\r"])
+def test_records_are_numbered_where_they_are_read(spark, tmp_path, odd_end):
+    ends = [*[",b\n"] * 7, ',"two\nlines"\n', odd_end]
+    for name, numbers in (("1.csv", range(1, 1400)), ("2.csv", range(1400, 1500))):
+        (tmp_path / name).write_bytes("".join(["x,y\n", *(f"{n}{ends[n % 9]}" for n in numbers)]).encode())
+    numbered = number_records(CsvFiles(spark, str(tmp_path)).columns("at", x=0), "at", "number")
+    assert_rows(numbered.select("x", "number"), [(str(number), number) for number in range(1, 1500)])
+    assert "x" not in shuffled_columns(plan_of(numbered))
