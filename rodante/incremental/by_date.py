@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.errors import NothingStoredError
-from rodante.operators.lookup import lookup
+from rodante.operators.lookup import sieved_lookup
+from rodante.operators.packing import Packing
 from rodante.operators.rows import union_all
 from rodante.operators.sizing import materialize
 from rodante.registry.fields import REGISTRATION_SCHEMA
@@ -97,20 +98,14 @@ class RegistrationsByDate:
 
     def _prepare(self, incoming: DataFrame, delivery: int) -> None:
         incoming, stored = materialize(incoming).frame, self.read()
-        codes = materialize(incoming.select("record_code", F.lit(True).alias("is_deleted")).dropna().distinct())
-        marked = lookup(stored.select("fecha", "record_code"), codes, ["record_code"])
-        plan = (
-            union_all([marked, incoming.select("fecha", F.lit(True).alias("is_inserted"))])
-            .groupBy("fecha")
-            .agg(
-                F.count_if(F.col("is_inserted").isNull()).alias("rows_before"),
-                F.count("is_deleted").alias("rows_deleted"),
-                F.count("is_inserted").alias("rows_inserted"),
-            )
-        )
+        codes = materialize(incoming.select("record_code").dropna().distinct())
+        deleted = sieved_lookup(stored.select("fecha", "record_code"), codes, ["record_code"], "left_semi")
+        counted = {"rows_before": stored, "rows_deleted": deleted, "rows_inserted": incoming}
+        marked = union_all(rows.select("fecha", F.lit(True).alias(name)) for name, rows in counted.items())
+        plan = marked.groupBy("fecha").agg(*[F.count(name).alias(name) for name in counted])
         plan = replace_table(plan, self._plan_folder(delivery)).frame
         touched = [row.fecha for row in plan.where(F.col("rows_deleted") + F.col("rows_inserted") > 0).collect()]
-        kept = lookup(stored.where(_on_any_of(touched)), codes, ["record_code"], "left_anti")
+        kept = sieved_lookup(stored.where(_on_any_of(touched)), codes, ["record_code"], "left_anti")
         replace_table(kept.unionByName(incoming), self._pending)
 
     def _finish_pending(self) -> None:
@@ -129,5 +124,7 @@ class RegistrationsByDate:
 
     def _write_folders(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gathers a small date into one file, and splits a huge one over several tasks.
-        writer = rows.hint("rebalance", "fecha").write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._rows, mode="overwrite", partitionBy="fecha")
+        packing = Packing.of(rows)
+        gathered = packing.unpack(packing.pack(rows).hint("rebalance", "fecha"))
+        writer = gathered.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self._rows, mode="overwrite", partitionBy="fecha", compression="zstd")

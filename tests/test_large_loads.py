@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rodante import settings
+from rodante.incremental.by_date import RegistrationsByDate
 from rodante.incremental.current_records import CurrentRecords, RevocableRecords, latest_versions
 from rodante.incremental.history import record_versions
 from rodante.incremental.summary import BrandProvinceSummary
@@ -114,3 +115,14 @@ def test_deduplication_shuffles_the_fields_as_one_text(spark, tmp_path, capsys):
     query.explain()
     assert "_joined_texts" in capsys.readouterr().out
     assert_rows(job.read().select("codigo_vehiculo", "marca"), [("1", "a\x1fb"), ("2", "a\x1fb"), ("1", "ALFA")])
+
+
+def test_dated_rows_are_shuffled_as_one_text_and_sieved_before_deletion(spark, tmp_path):
+    table = RegistrationsByDate(spark, str(tmp_path))
+    with written_plans(f"{tmp_path}/rows") as plans:
+        table.load(coded(spark, range(1, 60)), 1)
+    assert "marca" not in shuffled_columns(*plans)
+    with session_settings(spark, {settings.BROADCAST_BYTES: "200"}), written_plans("pending") as plans:
+        table.apply(coded(spark, range(50, 70)), 2)
+    assert "_bits" in plans[0]
+    assert_rows(table.report(2).drop("fecha"), [(59, 10, 20, 69)])
