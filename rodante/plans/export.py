@@ -7,8 +7,11 @@ from rodante.functions.codes import decode
 from rodante.functions.text import ACCENTED_LETTERS, PLAIN_LETTERS
 from rodante.plans.star import FACT, StoredTables, describe_facts
 from rodante.registry.fields import PROVINCES, TECHNOLOGY, UNKNOWN_PROVINCE, VEHICLE
+from rodante.session import session_settings
 from rodante.sources.csv_files import read_written_csv, write_csv
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 WIDE_COLUMNS = (
     "categoria", *VEHICLE, *TECHNOLOGY, "categoria_cilindraje", "canton", "provincia_nombre",
     "fecha", "trimestre", "avaluo",
@@ -30,9 +33,11 @@ def export_by_province(star: StoredTables, folder: str) -> DataFrame:
     """Create or replace the export, a `provincia=NAME` folder per province. Returns it as read back.
 
     Rows are not gathered by province: each task writes its own file into each folder, so a
-    dominant province is written as widely in parallel as the rest.
+    dominant province is written as widely in parallel as the rest. A task keeps all its files
+    open, so it need not hold and sort its rows either.
     """
     wide = flatten(star)
     filed = wide.withColumn("provincia", decode(F.col("provincia_nombre"), PROVINCE_FOLDERS))
-    write_csv(filed, folder, folders_by=["provincia"])
+    with session_settings(wide.sparkSession, {OPEN_FILES: str(len(PROVINCE_FOLDERS) + 1)}):
+        write_csv(filed, folder, folders_by=["provincia"])
     return read_written_csv(wide.sparkSession, folder, wide.schema.toNullable().toDDL())

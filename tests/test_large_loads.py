@@ -10,7 +10,9 @@ from rodante.incremental.history import record_versions
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
+from rodante.plans import export
 from rodante.plans.refresh import Source, refresh_star
+from rodante.plans.star import load_star
 from rodante.quality.star_checks import compare_stars
 from rodante.session import session_settings
 from rodante.sources.ledger import StreamBatch
@@ -126,3 +128,17 @@ def test_dated_rows_are_shuffled_as_one_text_and_sieved_before_deletion(spark, t
         table.apply(coded(spark, range(50, 70)), 2)
     assert "_bits" in plans[0]
     assert_rows(table.report(2).drop("fecha"), [(59, 10, 20, 69)])
+
+
+def test_an_export_may_keep_a_file_open_for_every_province(spark, tmp_path, monkeypatch):
+    write_csv, open_files = export.write_csv, []
+
+    def write(*arguments, **options) -> None:
+        open_files.append(int(spark.conf.get(export.OPEN_FILES)))
+        write_csv(*arguments, **options)
+
+    monkeypatch.setattr(export, "write_csv", write)
+    cantons = ["17001", "09001", "17001"]
+    star = load_star(registrations(spark, [{"canton": canton} for canton in cantons]), str(tmp_path / "star"))
+    assert_rows(export.export_by_province(star, str(tmp_path / "export")).select("canton"), zip(cantons))
+    assert open_files[0] > len(export.PROVINCE_FOLDERS) and spark.conf.get(export.OPEN_FILES) == "0"
