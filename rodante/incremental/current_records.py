@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.errors import LoadConflictError
@@ -58,6 +58,17 @@ class Changes:
     is_gathered: bool = False
 
 
+def _details(replaced_fields: Sequence[str]) -> Column:
+    return F.struct(*TIME_ORDER, "first_delivery", *replaced_fields)
+
+
+def _unchallenged(latest: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
+    """The changes that a load's gathered `latest` rows make to an empty table."""
+    winners = latest.withColumn("first_delivery", F.lit(load.delivery))
+    nothing = F.when(F.lit(False), _details(replaced_fields))
+    return Changes(winners.withColumn("replaced", nothing), load.row_count or 0, is_gathered=True)
+
+
 class CurrentRecords:
     """A stored table with one row per record code: its latest version and its `first_delivery`.
 
@@ -103,26 +114,21 @@ class CurrentRecords:
 
     def changes(self, rows: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
         """What a load would change, with the `replaced_fields` of the rows that it displaces."""
-        return self._challenge(self._latest(rows, load), load, replaced_fields)
-
-    def _challenge(self, latest: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
-        details = F.struct(*TIME_ORDER, "first_delivery", *replaced_fields)
-        challengers = latest.withColumn("first_delivery", F.lit(load.delivery))
         if not self._records.exists():
-            winners = challengers.withColumn("replaced", F.when(F.lit(False), details))
-            return Changes(winners, load.row_count or 0, is_gathered=True)
+            return _unchallenged(self._latest(rows, load), load, replaced_fields)
 
-        offered = materialize(challengers)
-        stored = self._records.read_near(offered.frame).drop(*set(FIELDS).difference(replaced_fields))
-        challenged = sieved_lookup(stored, offered.select("record_code"), ["record_code"], "left_semi")
-        incumbents = _standing(challenged).select("record_code", details.alias("replaced"))
+        versions = _versions(rows, load.delivery)
+        codes = materialize(versions.select("record_code").distinct())
+        stored = self._records.read_near(codes.frame).drop(*set(FIELDS).difference(replaced_fields))
+        challenged = sieved_lookup(stored, codes, ["record_code"], "left_semi")
+        incumbents = _standing(challenged).select("record_code", _details(replaced_fields).alias("replaced"))
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])
         winners = (
-            offered.frame.join(incumbents, "record_code", "left")
+            self._records.gather_last(versions, TIME_ORDER, load.row_count or codes.row_count, beside=incumbents)
             .where(F.col("replaced").isNull() | (F.struct(*TIME_ORDER) > stored_time))
-            .withColumn("first_delivery", F.least("replaced.first_delivery", "first_delivery"))
+            .withColumn("first_delivery", F.least("replaced.first_delivery", F.lit(load.delivery)))
         )
-        return Changes(winners, offered.row_count)
+        return Changes(winners, codes.row_count, is_gathered=True)
 
     def commit(self, changes: Changes, load: Load) -> None:
         """Store changes that were worked out against the table as it still is."""
@@ -156,7 +162,7 @@ class RevocableRecords(CurrentRecords):
         if self._versions.needs(load.number):
             self._versions.append(latest(), load.number, load.row_count or 0, is_gathered=True)
         if self.needs(load):
-            self.commit(self._challenge(latest(), load), load)
+            self.commit(self.changes(rows, load) if self._records.exists() else _unchallenged(latest(), load), load)
 
     def withdraw(self, delivery: int) -> None:
         """Leave the records as if a delivery had never come. Offering it again does not bring it back."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rodante import settings
 from rodante.errors import NothingStoredError
 from rodante.operators.packing import Packing
-from rodante.operators.rows import last_per_key
+from rodante.operators.rows import last_per_key, union_all
 from rodante.operators.sizing import Measured, measure_while
 from rodante.operators.skew import thin_hot_keys
 from rodante.sources.files import Location, with_fixed_splits
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 PARTS_PER_MERGE = 8
 
 _BUCKET = "key_bucket"
+_IS_OWN = "_is_own"
 _MOST_BUCKETS = 1 << 16
 _TASKS_PER_BUCKET = 4
 
@@ -108,18 +109,28 @@ class LoadedTable:
                 folders += [f"{folder}/{name}" for name in wanted & Location(self._spark, folder).children().keys()]
         return self._open([], folders).frame
 
-    def gather_last(self, rows: DataFrame, order: Sequence[str], expected_rows: int) -> DataFrame:
-        """Each key's last row in `order`, *gathered*: ready to be written to the buckets of `expected_rows`.
+    def gather_last(
+        self, rows: DataFrame, order: Sequence[str], expected_rows: int, beside: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's last row in `order`, *gathered*: ready to be written to the buckets of up to `expected_rows`.
 
-        Many rows are shuffled once, to tasks of bounded size, however often the result is read.
+        Many rows are shuffled once, to tasks of bounded size, however often the result is read. The
+        same shuffle adds the columns of `beside`, which has at most one row per key, as a left join would.
         """
         buckets, packing = self._bucket_count(expected_rows), Packing.of(rows, [*self._key, *order])
-        if buckets == 1:
-            return packing.unpack(last_per_key(packing.pack(rows), self._key, order))
-        thinned = thin_hot_keys(packing.pack(rows), self._key, lambda hot: last_per_key(hot, self._key, order))
-        tasks = buckets * _TASKS_PER_BUCKET
-        dealt = thinned.withColumn(_BUCKET, self._bucket(tasks).cast("int")).repartitionById(tasks, _BUCKET)
-        return packing.unpack(with_fixed_splits(last_per_key(dealt, [*self._key, _BUCKET], order).drop(_BUCKET)))
+        packed, keys = packing.pack(rows), [*self._key]
+        if buckets > 1:
+            packed = thin_hot_keys(packed, keys, lambda hot: last_per_key(hot, self._key, order))
+        last = F.max_by(F.struct(*packed.drop(*keys).columns), F.when(F.col(_IS_OWN), F.struct(*order)))
+        mixed, added = packed.withColumn(_IS_OWN, F.lit(True)), []
+        if beside is not None:
+            mixed, added = union_all([mixed, beside]), beside.drop(*keys).columns
+        if buckets > 1:
+            tasks, keys = buckets * _TASKS_PER_BUCKET, [*keys, _BUCKET]
+            mixed = mixed.withColumn(_BUCKET, self._bucket(tasks).cast("int")).repartitionById(tasks, _BUCKET)
+        picked = mixed.groupBy(*keys).agg(last.alias("_row"), *[F.any_value(name, True).alias(name) for name in added])
+        gathered = picked.where("_row IS NOT NULL").select(*self._key, "_row.*", *added)
+        return packing.unpack(with_fixed_splits(gathered) if buckets > 1 else gathered)
 
     def append(self, rows: DataFrame, load: int, expected_rows: int = 0, is_gathered: bool = False) -> None:
         """Add the rows, unless this load is already in the table. `expected_rows` sizes their buckets."""

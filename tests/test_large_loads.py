@@ -18,7 +18,7 @@ from rodante.session import session_settings
 from rodante.sources.ledger import StreamBatch
 from rodante.streaming.job import registration_stream
 from rodante.streaming.matches import CorrectionMatch, Deduplication, _statements
-from tests.support import assert_rows, plan_of, registrations, shuffled_columns, written_plans
+from tests.support import assert_rows, at, plan_of, registrations, shuffled_columns, written_plans
 
 SMALL_BUCKETS = {settings.TASK_ROWS: "12"}
 
@@ -27,6 +27,20 @@ def coded(spark, codes, **fields):
     return registrations(spark, [{"codigo_vehiculo": str(code), **fields} for code in codes])
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The names of the columns that go into checkpoints."""
+    kind, names = type(spark.range(0)), set()
+    real_checkpoint = kind.checkpoint
+
+    def checkpoint(rows, *arguments):
+        names.update(rows.columns)
+        return real_checkpoint(rows, *arguments)
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    return names
+
+
 def test_packed_texts_come_back_as_they_were(spark):
     rows = registrations(spark, [{"marca": text} for text in (None, "", "ñ ", "\x1e", "a\x1fb", "broken")])
     rows = rows.withColumn("marca", F.expr("IF(marca = 'broken', string(X'41FF'), marca)"))
@@ -142,3 +156,14 @@ def test_an_export_may_keep_a_file_open_for_every_province(spark, tmp_path, monk
     star = load_star(registrations(spark, [{"canton": canton} for canton in cantons]), str(tmp_path / "star"))
     assert_rows(export.export_by_province(star, str(tmp_path / "export")).select("canton"), zip(cantons))
     assert open_files[0] > len(export.PROVINCE_FOLDERS) and spark.conf.get(export.OPEN_FILES) == "0"
+
+
+def test_corrections_meet_the_stored_rows_on_their_one_way_to_the_buckets(spark, tmp_path, checkpointed):
+    records = CurrentRecords(spark, str(tmp_path))
+    records.merge(coded(spark, range(1, 301), received_at=at(days=1)))
+    stale, fresh = coded(spark, range(1, 11)), coded(spark, [*range(261, 311), *[300] * 40], received_at=at(days=2))
+    with session_settings(spark, SMALL_BUCKETS), written_plans("CURRENT_RECORDS") as plans:
+        records.merge(stale.union(fresh))
+    assert "Exchange" not in plans[0] and checkpointed == {"record_code"}
+    expected = [(str(code), 1 + (code > 260), 1 + (code > 300)) for code in range(1, 311)]
+    assert_rows(records.read().select("record_code", "delivery", "first_delivery"), expected)
