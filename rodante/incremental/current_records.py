@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodante.errors import LoadConflictError
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import sieved_lookup
 from rodante.operators.rows import last_per_key, union_all
-from rodante.operators.sizing import Measured, materialize
+from rodante.operators.sizing import Measured, in_bounded_tasks, materialize
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
 from rodante.session import together
@@ -41,9 +41,13 @@ def latest_versions(rows: DataFrame, delivery: int) -> DataFrame:
 
 
 def _standing(stored: DataFrame) -> DataFrame:
-    """The row that stands for each record. In tables that don't note their rows' loads, that is the latest."""
-    order = [name for name in (_STORED_BY, *TIME_ORDER) if name in stored.columns]
-    return last_per_key(stored, ["record_code"], order).where(_HAS_VERSION).drop(_STORED_BY)
+    """The row that stands for each record. In tables that don't note their rows' loads, that is the latest.
+
+    A load stores one row per record, so no window is large. Fields that the reader drops are not shuffled.
+    """
+    order = [F.desc(name) for name in (_STORED_BY, *TIME_ORDER) if name in stored.columns]
+    ranked = stored.withColumn("_rank", F.row_number().over(Window.partitionBy("record_code").orderBy(*order)))
+    return ranked.where(f"_rank = 1 AND {_HAS_VERSION}").drop("_rank", _STORED_BY)
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,11 @@ class Changes:
     is_gathered: bool = False
 
 
+def _counted(load: Load, rows: DataFrame) -> Load:
+    """The load with the `row_count` that sizes its tasks. The ledger does not count a stream's batches."""
+    return load._replace(row_count=rows.count()) if load.row_count is None else load
+
+
 def _details(replaced_fields: Sequence[str]) -> Column:
     return F.struct(*TIME_ORDER, "first_delivery", *replaced_fields)
 
@@ -66,7 +75,7 @@ def _unchallenged(latest: DataFrame, load: Load, replaced_fields: Sequence[str]
     """The changes that a load's gathered `latest` rows make to an empty table."""
     winners = latest.withColumn("first_delivery", F.lit(load.delivery))
     nothing = F.when(F.lit(False), _details(replaced_fields))
-    return Changes(winners.withColumn("replaced", nothing), load.row_count or 0, is_gathered=True)
+    return Changes(winners.withColumn("replaced", nothing), load.row_count, is_gathered=True)
 
 
 class CurrentRecords:
@@ -95,7 +104,8 @@ class CurrentRecords:
         if changes is None:
             return first
         unchanged = sieved_lookup(first, changes.select("record_code"), ["record_code"], "left_anti")
-        return unchanged.unionByName(_standing(changes.frame))
+        dealt = in_bounded_tasks(changes.frame, ["record_code"], changes.total_bytes)
+        return unchanged.unionByName(_standing(dealt))
 
     def merge(self, rows: DataFrame, origin: Origin = None) -> Load:
         """Apply a delivery or batch once, and set its rows without a record code aside. Older rows never overwrite."""
@@ -110,10 +120,11 @@ class CurrentRecords:
             self.commit(self.changes(rows, load), load)
 
     def _latest(self, rows: DataFrame, load: Load) -> DataFrame:
-        return self._records.gather_last(_versions(rows, load.delivery), TIME_ORDER, load.row_count or 0)
+        return self._records.gather_last(_versions(rows, load.delivery), TIME_ORDER, load.row_count)
 
     def changes(self, rows: DataFrame, load: Load, replaced_fields: Sequence[str] = ()) -> Changes:
         """What a load would change, with the `replaced_fields` of the rows that it displaces."""
+        load = _counted(load, rows)
         if not self._records.exists():
             return _unchallenged(self._latest(rows, load), load, replaced_fields)
 
@@ -124,7 +135,7 @@ class CurrentRecords:
         incumbents = _standing(challenged).select("record_code", _details(replaced_fields).alias("replaced"))
         stored_time = F.struct(*[F.col("replaced")[name].alias(name) for name in TIME_ORDER])
         winners = (
-            self._records.gather_last(versions, TIME_ORDER, load.row_count or codes.row_count, beside=incumbents)
+            self._records.gather_last(versions, TIME_ORDER, load.row_count, beside=incumbents)
             .where(F.col("replaced").isNull() | (F.struct(*TIME_ORDER) > stored_time))
             .withColumn("first_delivery", F.least("replaced.first_delivery", F.lit(load.delivery)))
         )
@@ -158,9 +169,10 @@ class RevocableRecords(CurrentRecords):
         self._versions = LoadedTable(spark, f"{target}/RECORD_VERSIONS", key=["record_code"])
 
     def _apply(self, rows: DataFrame, load: Load) -> None:
+        load = _counted(load, rows)
         latest = cache(lambda: self._latest(rows, load))
         if self._versions.needs(load.number):
-            self._versions.append(latest(), load.number, load.row_count or 0, is_gathered=True)
+            self._versions.append(latest(), load.number, load.row_count, is_gathered=True)
         if self.needs(load):
             self.commit(self.changes(rows, load) if self._records.exists() else _unchallenged(latest(), load), load)
 

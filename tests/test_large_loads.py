@@ -167,3 +167,14 @@ def test_corrections_meet_the_stored_rows_on_their_one_way_to_the_buckets(spark,
     assert "Exchange" not in plans[0] and checkpointed == {"record_code"}
     expected = [(str(code), 1 + (code > 260), 1 + (code > 300)) for code in range(1, 311)]
     assert_rows(records.read().select("record_code", "delivery", "first_delivery"), expected)
+
+
+def test_stream_batches_are_sized_by_their_rows_and_read_without_unwanted_fields(spark, tmp_path):
+    records = CurrentRecords(spark, str(tmp_path))
+    with session_settings(spark, SMALL_BUCKETS):
+        records.merge(coded(spark, range(1, 61)), StreamBatch("feed", 0))
+    assert len(records.read().inputFiles()) == 8
+    records.merge(coded(spark, [1, 2], canton="09001"), StreamBatch("other", 0))
+    cantons = records.read().select("canton")
+    assert "modelo" not in plan_of(cantons)
+    assert_rows(cantons.groupBy("canton").count(), [("09001", 2), ("17001", 58)])
