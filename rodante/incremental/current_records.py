@@ -11,7 +11,7 @@ from rodante.errors import LoadConflictError
 from rodante.operators.dimension import POSITION
 from rodante.operators.lookup import sieved_lookup
 from rodante.operators.rows import last_per_key, union_all
-from rodante.operators.sizing import Measured, in_bounded_tasks, materialize
+from rodante.operators.sizing import in_bounded_tasks, materialize
 from rodante.registry.fields import FIELDS
 from rodante.registry.readings import reading
 from rodante.session import together
@@ -107,6 +107,10 @@ class CurrentRecords:
         dealt = in_bounded_tasks(changes.frame, ["record_code"], changes.total_bytes)
         return unchanged.unionByName(_standing(dealt))
 
+    def just_stored(self, load: Load) -> DataFrame:
+        """The winning rows of the load that was committed last."""
+        return self._records.last_part().where(F.col(_STORED_BY) == load.number).drop(_STORED_BY)
+
     def merge(self, rows: DataFrame, origin: Origin = None) -> Load:
         """Apply a delivery or batch once, and set its rows without a record code aside. Older rows never overwrite."""
         with exclusive_lease(self._spark, self._target):
@@ -145,14 +149,15 @@ class CurrentRecords:
         """Store changes that were worked out against the table as it still is."""
         winners = changes.winners.drop("replaced").withColumn(_STORED_BY, F.lit(load.number).cast("long"))
         if self._is_due_for_rewrite(changes):
-            self._rewrite(materialize(winners), load)
+            self._rewrite(winners if changes.is_gathered else materialize(winners).frame, load)
         else:
             self._records.append(winners, load.number, changes.at_most, changes.is_gathered)
 
-    def _rewrite(self, winners: Measured, load: Load) -> None:
-        kept = sieved_lookup(self.read(), winners.select("record_code"), ["record_code"], "left_anti")
-        at_most = self._records.measured().row_count + winners.row_count
-        self._records.replace(union_all([kept, winners.frame.where(_HAS_VERSION)]), load.number, at_most)
+    def _rewrite(self, winners: DataFrame, load: Load) -> None:
+        codes = materialize(winners.select("record_code"))
+        kept = sieved_lookup(self.read(), codes, ["record_code"], "left_anti")
+        at_most = self._records.measured().row_count + codes.row_count
+        self._records.replace(union_all([kept, winners.where(_HAS_VERSION)]), load.number, at_most)
 
     def _is_due_for_rewrite(self, changes: Changes) -> bool:
         if not self._records.exists():

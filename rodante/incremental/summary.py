@@ -1,13 +1,10 @@
 """A brand and province summary of the current records that follows corrections."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodante.incremental.current_records import CurrentRecords
 from rodante.operators.rows import total_if, union_all
-from rodante.operators.sizing import materialize
 from rodante.registry.readings import typed
 from rodante.sources.lease import exclusive_lease
 from rodante.sources.ledger import Load, Origin
@@ -65,10 +62,10 @@ class BrandProvinceSummary:
 
     def _follow(self, rows: DataFrame, load: Load) -> None:
         changes = self._records.changes(rows, load, _SOURCE_FIELDS)
-        winners = materialize(changes.winners).frame
-        replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+        replaced = changes.winners.where(F.col("replaced").isNotNull()).select("replaced.*")
         # The records are stored first, so that the summary can always be counted afresh from them.
-        self._records.commit(replace(changes, winners=winners), load)
+        self._records.commit(changes, load)
+        winners = self._records.just_stored(load)
         self._store([self._summary.read(), _contributions(winners, 1), _contributions(replaced, -1)], load.number)
 
     def _store(self, parts: list[DataFrame], load: int) -> None:

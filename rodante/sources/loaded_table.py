@@ -130,7 +130,7 @@ class LoadedTable:
             mixed = mixed.withColumn(_BUCKET, self._bucket(tasks).cast("int")).repartitionById(tasks, _BUCKET)
         picked = mixed.groupBy(*keys).agg(last.alias("_row"), *[F.any_value(name, True).alias(name) for name in added])
         gathered = picked.where("_row IS NOT NULL").select(*self._key, "_row.*", *added)
-        return packing.unpack(with_fixed_splits(gathered) if buckets > 1 else gathered)
+        return packing.unpack(with_fixed_splits(gathered) if buckets > 1 or added else gathered)
 
     def append(self, rows: DataFrame, load: int, expected_rows: int = 0, is_gathered: bool = False) -> None:
         """Add the rows, unless this load is already in the table. `expected_rows` sizes their buckets."""

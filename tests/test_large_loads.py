@@ -178,3 +178,13 @@ def test_stream_batches_are_sized_by_their_rows_and_read_without_unwanted_fields
     cantons = records.read().select("canton")
     assert "modelo" not in plan_of(cantons)
     assert_rows(cantons.groupBy("canton").count(), [("09001", 2), ("17001", 58)])
+
+
+@pytest.mark.parametrize("corrected", [5, 30])
+def test_a_summary_follows_corrections_without_a_second_copy_of_them(spark, tmp_path, checkpointed, corrected):
+    summary, kept = BrandProvinceSummary(spark, str(tmp_path)), 50 - corrected
+    summary.apply(coded(spark, range(1, 51), avaluo="2"))
+    summary.apply(coded(spark, range(1, corrected + 1), marca="NEW", avaluo="3"))
+    assert checkpointed == {"record_code"}
+    totals = summary.read().select("marca", "record_count", "avaluo_sum")
+    assert_rows(totals, [("ALFA", kept, 2.0 * kept), ("NEW", corrected, 3.0 * corrected)])
