@@ -21,7 +21,7 @@ from rodante.operators.sizing import Measured, small_frame
 from rodante.plans.star import FACT, STAGING, TABLES, Mode, StoredTables, build_fact, stage
 from rodante.plans.views import point_views
 from rodante.registry.fields import EXPORT_LAYOUT, REQUIRED
-from rodante.session import concurrently, together
+from rodante.session import concurrently, small_methods, together
 from rodante.sources.deliveries import classify_lines, file_headers, read_lines
 from rodante.sources.files import digest, list_files
 from rodante.sources.journal import Journal, State, describe_table, other_slot, reopen_table
@@ -180,7 +180,7 @@ def refresh_star(
     if brand_list is not None:
         _check_brand_list(spark, brand_list)
 
-    with exclusive_lease(spark, target):
+    with exclusive_lease(spark, target), small_methods(spark):
         run = _Run(spark, target, source, Mode(mode), day_first, views)
         return run.build_star(run.table(STAGING, lambda: typed_rows), stop_after_dimensions)
 
@@ -199,7 +199,7 @@ def refresh_from_delivery(
     read, are published together with the star; see `published_star`.
     """
     spark = lines.rows.sparkSession
-    with exclusive_lease(spark, target):
+    with exclusive_lease(spark, target), small_methods(spark):
         run = _Run(spark, target, lines, Mode(mode), day_first, views)
         headers = run.table(FILES_TABLE, lambda: file_headers(lines.rows, EXPORT_LAYOUT))
         classified = run.table(LINES_TABLE, lambda: classify_lines(lines.rows, headers, EXPORT_LAYOUT))

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -57,6 +58,14 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def small_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that parse many fields per row: the JVM never compiles a method of over 8,000 bytes.
+
+    A limit that the session already states is left alone.
+    """
+    return session_settings(spark, {} if spark.conf.get(METHOD_LIMIT, None) else {METHOD_LIMIT: "8000"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which every executor can reach.
 

@@ -43,7 +43,11 @@ class CsvGrammar:
 
     def is_one_record(self, line: Column, most_cells: int) -> Column:
         """Whether a line is, taken alone, blank or one sound record."""
-        return line.rlike(rf"\A\n?+{self._cell}(?:{self._between}{self._cell}){{0,{most_cells - 1}}}+\r?+\z")
+        is_sound = line.rlike(rf"\A\n?+{self._cell}(?:{self._between}{self._cell}){{0,{most_cells - 1}}}+\r?+\z")
+        # Without quotes and line ends, only a surplus separator can be wrong, which shows without a pattern.
+        is_plain = ~line.contains('"') & ~line.contains("\r") & ~line.contains("\n")
+        fits = F.octet_length(F.substring_index(line, self.separator, most_cells)) == F.octet_length(line)
+        return F.when(is_plain, fits).otherwise(is_sound)
 
     def opens_cell(self, text: Column) -> Column:
         """Whether a text that starts a record is sound so far, and ends inside a quoted cell."""

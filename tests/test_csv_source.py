@@ -142,3 +142,10 @@ def test_records_are_numbered_where_they_are_read(spark, tmp_path, odd_end):
     numbered = number_records(CsvFiles(spark, str(tmp_path)).columns("at", x=0), "at", "number")
     assert_rows(numbered.select("x", "number"), [(str(number), number) for number in range(1, 1500)])
     assert "x" not in shuffled_columns(plan_of(numbered))
+
+
+def test_lines_without_quotes_are_checked_without_a_pattern(spark, monkeypatch):
+    monkeypatch.setattr(CsvGrammar, "_cell", "(?!)")
+    lines = ["".join(letters) for length in range(5) for letters in product("ñ, ", repeat=length)]
+    found = F.transform(F.lit(lines), lambda line: CsvGrammar(",").is_one_record(line, 3))
+    assert spark.range(1).select(found).first()[0] == [line.count(",") < 3 for line in lines]

@@ -10,11 +10,11 @@ from rodante.incremental.history import record_versions
 from rodante.incremental.summary import BrandProvinceSummary
 from rodante.operators.lookup import null_safe_join, sieved_lookup
 from rodante.operators.packing import Packing
-from rodante.plans import export
+from rodante.plans import export, refresh
 from rodante.plans.refresh import Source, refresh_star
 from rodante.plans.star import load_star
 from rodante.quality.star_checks import compare_stars
-from rodante.session import session_settings
+from rodante.session import METHOD_LIMIT, session_settings
 from rodante.sources.ledger import StreamBatch
 from rodante.streaming.job import registration_stream
 from rodante.streaming.matches import CorrectionMatch, Deduplication, _statements
@@ -188,3 +188,16 @@ def test_a_summary_follows_corrections_without_a_second_copy_of_them(spark, tmp_
     assert checkpointed == {"record_code"}
     totals = summary.read().select("marca", "record_count", "avaluo_sum")
     assert_rows(totals, [("ALFA", kept, 2.0 * kept), ("NEW", corrected, 3.0 * corrected)])
+
+
+def test_a_refresh_parses_its_rows_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    replace_table, limits = refresh.replace_table, set()
+
+    def write(*arguments):
+        limits.add(spark.conf.get(METHOD_LIMIT))
+        return replace_table(*arguments)
+
+    monkeypatch.setattr(refresh, "replace_table", write)
+    counts = dict(refresh_star(spark, Source(coded(spark, [1, 2])), str(tmp_path)).collect())
+    assert counts["FACT_MATRICULACIONES"] == 2
+    assert limits == {"8000"} and spark.conf.get(METHOD_LIMIT, None) is None
