@@ -1,9 +1,13 @@
 """The search among the holders of a crowded seed. All contexts are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rodante.llm.crowds import CONTEXTS, CrowdSearch
+from rodante.llm.loops import Loops
 from rodante.llm.passages import PassageRule
 from rodante.llm.tasks import batch_of
 
@@ -45,3 +49,60 @@ def test_loops_too_short_for_a_passage_are_not_aligned_pair_by_pair(monkeypatch)
     holders = [holder(doc, 31 + doc % 15) for doc in range(100)] + [holder(100, 55), holder(101, 55)]
     assert np.transpose(search.matches(batch_of(holders, CONTEXTS))).tolist() == [[101, 100, 100, 100]]
     assert sum(aligned) < len(holders)
+
+
+def loop_contexts(search: CrowdSearch, before: np.ndarray, loop_words: int, after: np.ndarray) -> np.ndarray:
+    """The context of every seed in a loop of the word 1, between flanks of `search.reach` words."""
+    words = np.concatenate([before, np.ones(loop_words), after]).astype(np.uint16)
+    return np.lib.stride_tricks.sliding_window_view(words, 2 * search.reach + search.seed_words)
+
+
+def test_the_seeds_of_unrelated_loops_are_not_paired(monkeypatch):
+    search, compare, compared = PassageRule().crowd_search(10_000), CrowdSearch._share_enough, []
+
+    def counted(self, contexts, tallies):
+        compared.append(contexts.shape[1])
+        return compare(self, contexts, tallies)
+
+    holders = []
+    for doc, loop_words in enumerate([31 + doc % 15 for doc in range(30)] + [55, 55]):
+        flank = np.full(search.reach, doc + 2)
+        for turn, context in enumerate(loop_contexts(search, flank, loop_words, flank)):
+            holders.append((0, doc, 100 + turn, doc, doc % 2 == 0, turn > 0, 1 if turn else doc + 2, context.tobytes()))
+    monkeypatch.setattr(CrowdSearch, "_share_enough", counted)
+    doc, _, source, _ = search.matches(batch_of(holders, CONTEXTS))
+    assert set(zip(doc, source)) == {(31, 30)}
+    assert sum(compared) < len(holders)
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(20, 0.9), PassageRule(30, 0.67)])
+def test_loops_are_turned_down_only_if_no_two_of_their_seeds_make_a_passage(rule):
+    search, chance, turned_down = rule.crowd_search(1000), np.random.default_rng(2), 0
+    for _ in range(240):
+        common, both = chance.integers(2, 60_000, (2, search.reach)), []
+        for loop_words in chance.integers(rule.min_words * 3 // 4, rule.min_words + 4, 2):
+            share = chance.choice([0.1, 0.3, 0.6, 0.9], (2, 1))
+            flanks = np.where(chance.random(common.shape) < share, common, chance.integers(2, 60_000, common.shape))
+            flanks[:, 1:][chance.random((2, search.reach - 1)) < chance.choice([0, 0.1])] = 1
+            both.append(loop_contexts(search, flanks[0, ::-1], loop_words, flanks[1]))
+        rows, doc = np.arange(sum(map(len, both))), np.repeat([0, 1], [*map(len, both)])
+        loops = Loops(np.vstack(both), search.reach, rows, np.zeros_like(rows), doc, rows)
+        if not loops.may_repeat(np.array([0]), np.array([1]), rule.min_words, rule.min_identity)[0]:
+            turned_down += 1
+            for own, other in [*product(both[0], both[1][:1]), *product(both[0][:1], both[1])]:
+                assert not search._repeats(own, other)
+    assert 10 < turned_down < 220
+
+
+def test_crowds_are_summed_up_and_dropped_without_their_texts():
+    search = PassageRule().crowd_search(1000)
+    # The last run lies across two passages that touch, and the one before it ends one word past its passage.
+    requests = pa.record_batch({
+        "doc_id": [1, 2, 3],
+        "crowded": [[0, 1, 4, 7, 60, 1, 4, 8], [0, 1, 4, 7, 46, 2, 4, 8], [48, 1, 4, 7]],
+        "component": [1, 1, 3],
+        "spans": [[], [0, 50], [50, 50, 0, 50]],
+    })
+    assert [tuple(row.values()) for row in search.crowds(requests).to_pylist()] == [(7, 1, 3, 1, 1), (8, 1, 1, 1, 2)]
+    kept = search.only_crowds(requests, lambda crowd: crowd == 8)
+    assert kept["doc_id"].to_pylist() == [1, 2] and kept["crowded"].to_pylist() == [[60, 1, 4, 8], [46, 2, 4, 8]]

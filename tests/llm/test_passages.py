@@ -4,10 +4,12 @@ from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, common_words, extend
+from rodante.llm import chaining
+from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, common_words, extend, widen
 from rodante.llm.passages import PassageRule, remove_repeated_passages, repeated_passages
 from rodante.llm.queries import shared_passages
 from rodante.registry.tables import read
@@ -214,3 +216,24 @@ def test_a_passage_with_one_source_is_still_linked_to_a_hidden_different_one(spa
     texts = [f"<{n} {' '.join(own)} {n}>" for n, own in enumerate([known, *pieces, hidden, *pieces, words])]
     found = repeated_passages(documents(spark, enumerate(texts)))
     assert_rows(found.select("doc_id", "source_doc_id").distinct(), [(8, 0), (8, 4)])
+
+
+@pytest.mark.parametrize("min_identity", [0.5, 0.7, 0.8, 0.9])
+def test_skipping_unrelated_flanks_changes_no_alignment(min_identity, monkeypatch):
+    chance, cases = np.random.default_rng(3), []
+    for _ in range(150):
+        passage, vocabulary = np.arange(1000, 1000 + chance.integers(40, 55)), chance.choice([20, 60, 500])
+        flanks = [chance.integers(0, vocabulary, length) for length in chance.choice([0, 3, 14, 20, 50], 4)]
+        left, right = (memoryview(np.concatenate([flanks[side], passage, flanks[side + 2]])) for side in (0, 1))
+        cases.append((left, right, (len(flanks[0]), len(flanks[1])), chance.random(4) < 0.5))
+
+    def aligned() -> list:
+        return [
+            (core, widen(left, right, core, is_cut, 50, min_identity))
+            for left, right, anchor, is_cut in cases
+            for core in align_chain(left, right, [anchor], min_identity)
+        ]
+
+    found = aligned()
+    monkeypatch.setattr(chaining, "_is_dead_end", lambda *_: False)
+    assert found == aligned()
