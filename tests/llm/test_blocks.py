@@ -2,7 +2,8 @@ import numpy as np
 import pyarrow as pa
 
 from rodante.llm.arrays import run_offsets
-from rodante.llm.blocks import from_blocks, to_blocks
+from rodante.llm.blocks import Shares, from_blocks, to_blocks
+from rodante.llm.tasks import batch_of
 
 
 def test_seeds_reach_their_shares_unchanged_in_under_eight_bytes_each():
@@ -14,3 +15,24 @@ def test_seeds_reach_their_shares_unchanged_in_under_eight_bytes_each():
     assert blocks.nbytes < 8 * len(rows)
     arrived = from_blocks(blocks, run_offsets(blocks["share"].to_numpy()), 3)
     assert [sorted(own.tolist()) for own in arrived] == [sorted(rows[shares == share].tolist()) for share in range(7)]
+
+
+def test_more_data_is_split_where_it_arrives_instead_of_sent_in_more_blocks(spark):
+    large, larger = (Shares.of(spark, needed) for needed in (10_000, 100_000))
+    assert large.count == larger.count and larger.count * larger.parts >= 100_000
+
+    rows = np.column_stack([np.arange(6000), np.arange(6000) % 600])
+    blocks = spark.createDataFrame(pa.Table.from_batches(to_blocks([(rows[:, 1] % 2, rows)])))
+    schema = pa.schema({"keys": pa.list_(pa.int64())})
+
+    def keys(parts):
+        yield batch_of([(part[:, 1],) for part in parts], schema)
+
+    parts = [row["keys"] for row in Shares(2, 5).map(blocks, 2, 1, keys, schema).collect()]
+    assert len(parts) == 10 and sum(map(len, parts)) == 6000
+    assert sorted(key for part in parts for key in set(part)) == [*range(600)]
+
+
+def test_rows_of_zeros_arrive():
+    (blocks,) = to_blocks([(np.zeros(3, np.int64), np.zeros((3, 2), np.int64))])
+    assert next(from_blocks(blocks, np.array([0, 1]), 2)).tolist() == [[0, 0]] * 3

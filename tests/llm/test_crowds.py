@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rodante.llm.crowds import CONTEXTS, CrowdSearch
+from rodante.llm.crowds import CONTEXTS, CrowdSearch, promising_runs
 from rodante.llm.loops import Loops
 from rodante.llm.passages import PassageRule
 from rodante.llm.tasks import batch_of
+from rodante.llm.words import Words
 
 
 @pytest.mark.parametrize("rule", [PassageRule(), PassageRule(20, 0.9), PassageRule(30, 0.67)])
@@ -106,3 +107,37 @@ def test_crowds_are_summed_up_and_dropped_without_their_texts():
     assert [tuple(row.values()) for row in search.crowds(requests).to_pylist()] == [(7, 1, 3, 1, 1), (8, 1, 1, 1, 2)]
     kept = search.only_crowds(requests, lambda crowd: crowd == 8)
     assert kept["doc_id"].to_pylist() == [1, 2] and kept["crowded"].to_pylist() == [[60, 1, 4, 8], [46, 2, 4, 8]]
+
+
+def test_the_holders_in_a_loop_travel_as_one_row():
+    search = PassageRule().crowd_search(1000)
+    words = Words.between_spaces(pa.array(["first " + "again " * 33 + "last"]))
+    crowded = [member for x in range(1, 31) for member in (x, 1, 90, 7)]
+    requests = pa.record_batch({"doc_id": [5], "crowded": [crowded], "component": [2], "spans": [[0, 10]]})
+    (stretch,) = search.stretches(requests, words)
+    (holders,) = search.contexts(stretch, np.array([0, 1]))
+    assert len(stretch) == 1 and holders["position"].to_pylist() == [*range(1, 31)]
+    assert holders["is_open"].to_pylist() == [False] * 6 + [True] * 24
+    short, width = np.pad((words.hashes % 0xFFFF + 1).astype(np.uint16), search.reach), 2 * search.reach + 4
+    assert holders["context"].to_pylist() == [short[x : x + width].tobytes() for x in range(1, 31)]
+
+
+def test_equal_words_beyond_the_reach_of_any_alignment_make_no_candidate():
+    search = PassageRule().crowd_search(1000)
+    flanks = [np.array([[unequal] * gap + [9] * (search.reach - gap) for gap in (5, 20)]) for unequal in (2, 3)]
+    own, other = (np.vstack([loop_contexts(search, np.zeros(search.reach), 4, one) for one in two]) for two in flanks)
+    assert search._may_repeat(own, other).tolist() == [*map(search._repeats, own, other)] == [True, False]
+
+
+def test_a_seed_shared_with_another_component_is_searched_only_amid_enough_others():
+    rule = PassageRule()
+    # Beside that seed: seeds shared with a copy, with one stranger, with six, with a crowd, and an open holder.
+    requests = pa.record_batch({
+        "doc_id": [1, 2, 3, 4, 5],
+        "component": [1, 2, 3, 4, 5],
+        "crowded": [[0, 1, 4, 7]] * 3 + [[0, 1, 4, 7, 41, 6, 4, 7], [0, 1, 4, 8]],
+        "rare": [[1, 60, 9], [41, 6, 9], [member for x in range(10, 16) for member in (x, 1, x)], [], []],
+        "linked": [[9], [], [], [], []],
+    })
+    tests = (lambda crowd: crowd == 8), (lambda kin: np.ones(len(kin), bool)), (lambda crowd: crowd == 7)
+    assert promising_runs(requests, *tests, rule.seed_words, rule.seed_spans)["doc_id"].to_pylist() == [2, 4, 5]

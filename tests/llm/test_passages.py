@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rodante.llm import chaining
+from rodante.llm import passages as operator
 from rodante.llm.chaining import Match, align_chain, chain_scores, collinear_chains, common_words, extend, widen
 from rodante.llm.passages import PassageRule, remove_repeated_passages, repeated_passages
 from rodante.llm.queries import shared_passages
@@ -237,3 +238,26 @@ def test_skipping_unrelated_flanks_changes_no_alignment(min_identity, monkeypatc
     found = aligned()
     monkeypatch.setattr(chaining, "_is_dead_end", lambda *_: False)
     assert found == aligned()
+
+
+def test_requests_come_to_the_texts_however_wide_the_session_shuffles(spark):
+    with session_settings(spark, {**TINY_LIMITS, "spark.sql.shuffle.partitions": "300"}):
+        texts = operator.filed_by(operator._one_text_per_id(documents(spark, [(1, "a"), (2, "b")])), "doc_id", 2)
+        joined = operator._with_texts(spark.range(2, 4).toDF("doc_id").groupBy("doc_id").count(), texts)
+        assert joined.rdd.getNumPartitions() == texts.rdd.getNumPartitions()
+        assert_rows(joined, [(2, "b", 1)])
+
+
+def test_split_shares_and_waves_of_contexts_lose_no_hidden_source(spark, monkeypatch):
+    words = [f"w{number}" for number in range(60)]
+    known, hidden = (["changed" if place % 8 == at else word for place, word in enumerate(words)] for at in (1, 5))
+    pieces = [words[start : start + 24] for start in (0, 18, 36)]
+    texts = [f"<{n} {' '.join(own)} {n}>" for n, own in enumerate([known, *pieces, hidden, *pieces, words])]
+    search, waves = operator._crowd_matches, []
+    monkeypatch.setattr(operator, "_crowd_matches", lambda *given: waves.append(given) or search(*given))
+    monkeypatch.setattr(operator, "_CONTEXT_BYTES_PER_TEXT_BYTE", 16)
+    monkeypatch.setattr(operator, "task_bytes", lambda _: 1)
+    monkeypatch.setattr(operator.Shares, "of", lambda *_: operator.Shares(2, 3))
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "source_doc_id").distinct(), [(8, 0), (8, 4)])
+    assert len(waves) > 1
